@@ -2,48 +2,133 @@
 
 On its own ``from_json`` is too forgiving for an audit trail. It ignores whatever follows the first
 value, passes numbers through a double (``1.50`` comes back as ``1.5``) and returns a nested object
-as text that looks like any other string. Two cheap steps around it close these gaps:
+as text that looks like any other string. Two steps around it close these gaps:
 
 * the text is parsed as the first element of a list whose second element is a sentinel, which is only
   reached if the text is exactly one JSON value;
 * bare literals, and strings that could pass for an object or array, are turned into marked strings
   first. Most documents hold neither, and skip this step after one search.
 
-The parsers below return *members*: strings that :func:`scalar`, :func:`value_type` and
+The parsing functions return *members*: strings that :func:`scalar`, :func:`value_type` and
 :func:`json_text` interpret.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructField, StructType
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_SENTINEL = "__end_of_document__"
-_UNFIT = "_corrupt_record"
-_MARK = "\x01"
+_OPTIONS = (
+    "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'unfit')"
+)
+_SENTINEL_KEY = "__end_of_document__"
+_SENTINEL = f'{{"{_SENTINEL_KEY}":""}}'
+_MARK = "chr(1)"
 
-_STRING_BODY = r'(?:[^"\\]++|\\.)*+'
+_STRING_BODY = r'(?:[^"\\]*\\.)*+(?>[^"\\]*)'
 _LITERAL = r"(?:-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?|true|false)"
 _AMBIGUOUS_START = r"(?:[{\[]|\\u00(?:[57][bB]|01))"
-_END_OF_VALUE = r"(?=\s*+(?:[,}\]]|\z))"
-_MAY_NEED_MARKS = r'[:,\[]\s*+(?:[-0-9tf]|"[{\[\\])'
+_END_OF_VALUE = r"(?=\s*+[,}\]])"
+_MAY_NEED_MARKS = r':\s*+(?:[-0-9tf]|"[{\[\\])'
+# Group 1 steps over punctuation, keys and ordinary strings, so a match never starts inside a string.
 _NEXT_VALUE_TO_MARK = (
     rf'\G((?:[^"\-0-9tf]++|"(?!{_AMBIGUOUS_START}){_STRING_BODY}"|"{_STRING_BODY}"\s*+:)*+)'
     rf'(?:({_LITERAL})|"({_STRING_BODY})"){_END_OF_VALUE}'
 )
-_MARKED_VALUE = rf'(?<!\\)"\\u0001(?:({_LITERAL})"|({_STRING_BODY}")){_END_OF_VALUE}'
+_MARKED_VALUE = rf'(?<!\\)(?:"\\u0001({_LITERAL})"|(")\\u0001({_STRING_BODY}")){_END_OF_VALUE}'
+
+
+def is_json(text: str) -> Column:
+    """Whether ``text`` is exactly one JSON value of any type. Null text is not."""
+    return F.expr(_is_json(text))
+
+
+def all_members(text: str) -> Column:
+    """A map from each top-level key to its member; null unless ``text`` is exactly one JSON object."""
+    return F.expr(_object(text, "map<string, string>"))
+
+
+def named_members(text: str, keys: Iterable[str]) -> Column:
+    """A struct of the members under ``keys``; null unless ``text`` is exactly one JSON object.
+
+    Cheaper than :func:`all_members`, because the other values are checked but never built.
+    """
+    return F.expr(_object(text, _struct_of_members([*keys, _SENTINEL_KEY])))
+
+
+def keyed_records(text: str, key: str, fields: Iterable[str]) -> Column:
+    """The object under ``key`` as a map from its own keys to structs of the members named in ``fields``.
+
+    The map is null if ``text`` is not JSON and empty if it has no such object. An entry that is no object
+    has a null struct. Well-formed documents are parsed once; the others are taken apart level by level.
+    """
+    record = _struct_of_members(fields)
+    at_once = _object(text, f"struct<`{key}`: map<string, {record}>, {_SENTINEL_KEY}: string>")
+    member = f"{_object(text, _struct_of_members([key, _SENTINEL_KEY]))}.`{key}`"
+    entries = _let("m", member, "from_json(if(startswith(m, '{'), m, '{}'), 'map<string, string>')")
+    entry = f"struct(k, from_json(if(startswith(e[k], '{{'), e[k], null), '{record}'))"
+    by_level = _let("e", entries, f"map_from_entries(transform(array_distinct(map_keys(e)), k -> {entry}))")
+    choice = f"""
+        case when r is not null and size(array_distinct(map_keys(r))) = size(r) then r
+             when {_is_json(text)} then {by_level} end"""
+    return F.expr(_let("r", f"{at_once}.`{key}`", choice))
+
+
+def scalar(member: str) -> Column:
+    """A string's content, or a number's or boolean's text. Null for JSON null, objects and arrays."""
+    return F.expr(f"""
+        case when startswith({member}, {_MARK}) then substr({member}, 2)
+             when not (startswith({member}, '{{') or startswith({member}, '[')) then {member} end""")
+
+
+def value_type(member: str) -> Column:
+    """The member's JSON type: ``string``, ``number``, ``boolean``, ``null``, ``object`` or ``array``."""
+    return F.expr(rf"""
+        case when {member} is null then 'null'
+             when startswith({member}, '{{') then 'object'
+             when startswith({member}, '[') then 'array'
+             when not startswith({member}, {_MARK}) then 'string'
+             when {member} rlike r'\A.[tf]' then 'boolean'
+             when {member} rlike r'\A.[-0-9]' then 'number'
+             else 'string' end""")
+
+
+def is_filled_object(member: str) -> Column:
+    """Whether the member is an object with at least one key."""
+    return F.expr(f"""coalesce(startswith({member}, '{{"'), false)""")
+
+
+def json_text(member: str) -> Column:
+    """The member as compact JSON text, with every number spelled as it was."""
+    quoted = rf"regexp_extract(to_json(array({member})), r'(?s)\A\[(.*)\]\z', 1)"
+    marked = f"if(startswith({member}, '{{') or startswith({member}, '['), {member}, {quoted})"
+    restored = f"trim(trailing ',' from regexp_replace(concat(j, ','), r'{_MARKED_VALUE}', '$1$2$3'))"
+    return F.expr(_let("j", marked, rf"if(contains(j, r'\u0001'), {restored}, j)"))
+
+
+def _let(name: str, value: str, body: str) -> str:
+    """Evaluate ``value`` once, however often ``body`` mentions it."""
+    return f"transform(array({value}), {name} -> {body})[0]"
+
+
+def _struct_of_members(keys: Iterable[str]) -> str:
+    return f"struct<{', '.join(f'`{key}`: string' for key in keys)}>"
+
+
+def _with_sentinel(text: str, element_type: str) -> str:
+    wrapped = f"""concat('{{"items":[', {text}, ',{_SENTINEL}]}}')"""
+    return f"from_json({wrapped}, 'struct<items: array<{element_type}>, unfit: string>', {_OPTIONS})"
 
 
-def _with_marks(text: Column) -> Column:
-    marked = F.regexp_replace(text, _NEXT_VALUE_TO_MARK, r'$1"\\u0001$2$3"')
-    return F.when(text.rlike(_MAY_NEED_MARKS), marked).otherwise(text)
+def _is_json(text: str) -> str:
+    is_whole = f"p.unfit is null and size(p.items) = 2 and get(p.items, 1) = '{_SENTINEL}'"
+    return _let("p", _with_sentinel(text, "string"), f"coalesce({is_whole}, false)")
 
 
-def _without_marks(text: Column) -> Column:
-    bare_literals = F.regexp_replace(text, rf'(?<!\\)"\\u0001({_LITERAL})"{_END_OF_VALUE}', "$1")
-    restored = F.regexp_replace(bare_literals, rf'(?<!\\)"\\u0001({_STRING_BODY}"){_END_OF_VALUE}', '"$1')
-    return F.when(text.contains("\\u0001"), restored).otherwise(text)
+def _object(text: str, object_type: str) -> str:
+    with_marks = rf"""regexp_replace({text}, r'{_NEXT_VALUE_TO_MARK}', r'$1"\\u0001$2$3"')"""
+    marked = f"if({text} rlike r'{_MAY_NEED_MARKS}', {with_marks}, {text})"
+    is_whole = f"p.unfit is null and size(p.items) = 2 and get(p.items, 1).{_SENTINEL_KEY} = ''"
+    return _let("p", _with_sentinel(marked, object_type), f"if({is_whole}, get(p.items, 0), null)")
