@@ -5,7 +5,7 @@ Instants are ``timestamp_ntz`` values that mean UTC, so no result depends on a m
 
 from __future__ import annotations
 
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -59,3 +59,8 @@ def micros_between(start: str, end: str) -> Column:
 def seconds_between(start: str, end: str) -> Column:
     """The seconds from one instant to another, rounded down."""
     return F.floor(micros_between(start, end) / 1e6)
+
+
+def time_cell(moment: str, width: timedelta) -> Column:
+    """Numbers the cell that an instant falls into on a regular grid of time."""
+    return F.expr(f"({moment} - timestamp_ntz '0001-01-01') div interval '{width.total_seconds():f}' second")

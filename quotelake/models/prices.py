@@ -79,6 +79,11 @@ def staged_prices(bronze_prices: DataFrame, strict: bool = False) -> DataFrame:
     return latest_bars(accepted(type_bars(bronze_prices), strict))
 
 
+def staged_keys(bronze_prices: DataFrame) -> DataFrame:
+    """Just the symbols and dates of :func:`staged_prices`, which saves choosing among the pulls."""
+    return accepted(type_bars(bronze_prices)).select(*STG_DAILY_PRICES.key).distinct()
+
+
 def staged_prices_and_rejects(bronze_prices: DataFrame) -> DataFrame:
     """The rows of :func:`staged_prices` together with the distinct rejected ones, from one pass over the payloads."""
     details = [column for column in STG_DAILY_PRICES_QUARANTINE.columns if column != "symbol"]

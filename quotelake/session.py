@@ -1,9 +1,11 @@
-"""Spark session defaults, and two helpers for jobs that run several steps."""
+"""Spark session defaults, and helpers for jobs that run several steps."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from functools import cache
+from threading import Lock
 from typing import Any
 
 import pyarrow as pa
@@ -35,6 +37,17 @@ def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     return [step.result() for step in running]
 
 
+def once(step: Callable[[], Any]) -> Callable[[], Any]:
+    """``step``, run on first use only, even if concurrent steps ask for it at the same time."""
+    lock, remembered = Lock(), cache(step)
+
+    def result() -> Any:
+        with lock:
+            return remembered()
+
+    return result
+
+
 def report_frame(spark: SparkSession, rows: Iterable[Mapping[str, Any]], schema: str) -> DataFrame:
     """A job's few lines of status as a DataFrame that needs no Python worker to be read."""
     columns = StructType.fromDDL(schema)

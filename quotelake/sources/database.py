@@ -8,7 +8,7 @@ leaves no trace, and a job that changes several tables changes all or none. Noth
 from __future__ import annotations
 
 import json
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
 from threading import RLock
@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from quotelake.session import report_frame
+from quotelake.session import concurrently, report_frame
 from quotelake.sources.files import Folder
 from quotelake.sources.scratch import scratch_folder
 
@@ -120,9 +120,13 @@ class Database:
             return report_frame(self.spark, [], table.schema)
         return self.spark.read.schema(table.schema).option("recursiveFileLookup", True).parquet(*folders)
 
-    def partitions_of(self, table: Table, rows: DataFrame) -> list[object]:
-        """The partitions that ``rows`` fall into: a list no longer than the calendar or the number of buckets."""
-        return [row[0] for row in rows.select(self._partition_value(table.partitioning)).distinct().collect()]
+    def touched_folders(self, table: Table, rows: DataFrame) -> list[str]:
+        """The published folders of the partitions that ``rows`` fall into."""
+        if not self.folders(table):
+            return []
+        # There are never more partitions than days in the calendar, or than hash buckets.
+        partitions = rows.select(self._partition_value(table.partitioning)).distinct().collect()
+        return self.folders(table, [value for (value,) in partitions])
 
     def write(self, table: Table, rows: DataFrame) -> Write:
         """Write rows for ``table`` without publishing them."""
@@ -130,6 +134,10 @@ class Database:
         self._write_parquet(rows, table.columns, folder, table.partitioning)
         return self._written(table, folder)
 
+    def write_missing(self, table: Table, rows: DataFrame) -> Write:
+        """Write the distinct rows that ``table`` doesn't hold yet, so that repeating the append adds nothing."""
+        return self.write(table, rows.select(*table.columns).subtract(self.read(table)))
+
     def write_routed(self, tables: Sequence[Table], rows: DataFrame, target: Column) -> list[Write]:
         """Write rows for several tables in one pass; ``target`` names the table that each row belongs to.
 
@@ -167,6 +175,10 @@ class Database:
                 for write in writes:
                     self._register(write.table.name)
 
+    def publish_all(self, *writers: Callable[[], Write]) -> None:
+        """Run the writers side by side and publish their writes together."""
+        self.publish(*concurrently(self.spark, *writers))
+
     def save(self, table: Table | str, rows: DataFrame) -> DataFrame:
         """Replace a table and read it back. A bare name declares the table with the schema of ``rows``."""
         if isinstance(table, str):

@@ -1,0 +1,33 @@
+"""Plain DuckDB SQL that states what a query returns, independently of how Spark computes it.
+
+A statement lies in the ``sql`` folder of its query's package, under the name of the query's function. It selects
+from the input tables and from other statements, which it names in a line that starts with ``-- uses:``.
+"""
+
+from __future__ import annotations
+
+import re
+from collections.abc import Callable
+from functools import cache
+from pathlib import Path
+
+
+def has_statement(query: Callable) -> bool:
+    return query.__name__ in _texts()
+
+
+def statement_for(query: Callable | str) -> str:
+    """One runnable statement for a query or a statement's name, with all that it uses as table expressions."""
+    name = query if isinstance(query, str) else query.__name__
+    parts = ",\n".join(f"{part} as (\n{_texts()[part]})" for part in _with_dependencies(name))
+    return f"with {parts}\nselect * from {name}"
+
+
+@cache
+def _texts() -> dict[str, str]:
+    return {file.stem: file.read_text() for file in Path(__file__).parent.glob("*/sql/*.sql")}
+
+
+def _with_dependencies(name: str) -> list[str]:
+    uses = " ".join(re.findall(r"^-- uses:(.*)$", _texts()[name], re.MULTILINE)).replace(",", " ").split()
+    return list(dict.fromkeys([*(part for used in uses for part in _with_dependencies(used)), name]))
