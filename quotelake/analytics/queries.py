@@ -6,12 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotelake.analytics import companies, correlation, market, returns, sectors, sketches, splits
-from quotelake.models.companies import company_snapshots, latest_profiles
-from quotelake.models.fact import daily_fact
-from quotelake.models.prices import type_bars
-from quotelake.models.queries import read_dimension, read_prices, read_pulls
+from quotelake.models.companies import company_snapshots
+from quotelake.models.readers import read_bars, read_dimension, read_fact, read_prices, read_profiles, read_pulls
 from quotelake.sources.database import Database
-from quotelake.sources.inputs import read_bronze, read_bronze_payloads, read_payloads, read_table
+from quotelake.sources.inputs import read_bronze, read_table
 
 REPORT_YEAR = 2024
 
@@ -48,13 +46,12 @@ def market_beta(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def momentum_quintile_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """A monthly backtest of sorting the market into fifths by three-month momentum."""
-    bars = type_bars(read_payloads(spark, data_dir, "bronze_time_series_daily"))
-    return market.momentum_quintiles(bars, read_table(spark, data_dir, "trading_days"))
+    return market.momentum_quintiles(read_bars(spark, data_dir), read_table(spark, data_dir, "trading_days"))
 
 
 def monthly_price_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly bars, each with the company's sector and size at the month's last bar."""
-    return sectors.monthly_bars(_fact(spark, data_dir, "sector", "market_cap"))
+    return sectors.monthly_bars(read_fact(spark, data_dir, ["sector", "market_cap"]))
 
 
 def sector_cap_weighted_index(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,17 +66,17 @@ def sector_top_movers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def traded_value_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trading by point-in-time exchange, sector and month, with subtotals."""
-    return sectors.traded_value_rollup(_fact(spark, data_dir, "exchange", "sector"))
+    return sectors.traded_value_rollup(read_fact(spark, data_dir, ["exchange", "sector"]))
 
 
 def lookahead_bias_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much trading today's profiles would put in the wrong sector."""
-    return sectors.lookahead_bias(_fact(spark, data_dir, "sector"), _profiles(spark, data_dir))
+    return sectors.lookahead_bias(read_fact(spark, data_dir, ["sector"]), read_profiles(spark, data_dir))
 
 
 def split_adjusted_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily bars restated for the share splits that can be detected in them."""
-    return splits.split_adjusted(_fact(spark, data_dir, "market_cap"))
+    return splits.split_adjusted(read_fact(spark, data_dir, ["market_cap"]))
 
 
 def company_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,12 +101,12 @@ def ticker_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def industry_peer_correlation(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
     """For each company, the three of its industry whose returns moved most like its own."""
-    return correlation.industry_peers(_series(spark, data_dir, year), _profiles(spark, data_dir))
+    return correlation.industry_peers(_series(spark, data_dir, year), read_profiles(spark, data_dir))
 
 
 def comovement_clusters(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
     """The groups of companies in an industry whose prices move together."""
-    return correlation.comovement_clusters(_series(spark, data_dir, year), _profiles(spark, data_dir))
+    return correlation.comovement_clusters(_series(spark, data_dir, year), read_profiles(spark, data_dir))
 
 
 def approx_correlated_pairs(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
@@ -131,7 +128,7 @@ def approx_monthly_distincts(spark: SparkSession, data_dir: str, database: Datab
 
 def approx_volume_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated median and tail of daily volume per point-in-time sector and month."""
-    return sketches.volume_quantiles(_fact(spark, data_dir, "sector"))
+    return sketches.volume_quantiles(read_fact(spark, data_dir, ["sector"]))
 
 
 def approx_heavy_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -149,11 +146,3 @@ def _closes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _series(spark: SparkSession, data_dir: str, year: int) -> DataFrame:
     return correlation.return_series(*_prices_and_calendar(spark, data_dir), year)
-
-
-def _profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return latest_profiles(read_pulls(spark, data_dir))
-
-
-def _fact(spark: SparkSession, data_dir: str, *attributes: str) -> DataFrame:
-    return daily_fact(read_bronze_payloads(spark, data_dir), attributes)

@@ -57,9 +57,7 @@ def load_bronze(database: Database, files: DataFrame, replace: bool = False, str
     quarantined, or with ``strict`` raises :class:`BadFileError` before anything is written.
     """
     if strict:
-        bad = loadable_files(files).where("status != 'ok'").select("path", "status").first()
-        if bad:
-            raise BadFileError(f"{bad.path}: {bad.status}")
+        _refuse_bad_files(files)
     writes = write_files(database, files)
     if replace:
         writes = [database.replacing(write) if write.folders else write for write in writes]
@@ -67,7 +65,7 @@ def load_bronze(database: Database, files: DataFrame, replace: bool = False, str
     return _row_counts(database, writes)
 
 
-def load_new_pulls(database: Database, files: DataFrame) -> int:
+def load_new_pulls(database: Database, files: DataFrame, strict: bool = False) -> int:
     """Append only the pulls that bronze doesn't hold yet, and return the number of this run.
 
     A pull is identified by its table, symbol and stamp; of several files with one pull the smallest path is taken.
@@ -77,6 +75,8 @@ def load_new_pulls(database: Database, files: DataFrame) -> int:
     run = database.mark(_INCREMENTAL_RUNS) + 1
     file_identity = ["path", "modified_at"]
     unseen = join_null_safe(files, database.read(LOADED_FILES).select(*file_identity), file_identity, "anti")
+    if strict:
+        _refuse_bad_files(unseen)
     opened = materialize(loadable_files(unseen).withColumn("content", F.expr("if(status = 'ok', null, content)")))
 
     held = read_stored_bronze(database).stacked().select(*_PULL_IDENTITY).distinct()
@@ -97,6 +97,11 @@ def load_new_pulls(database: Database, files: DataFrame) -> int:
     return run
 
 
+def _refuse_bad_files(files: DataFrame) -> None:
+    if bad := loadable_files(files).where("status != 'ok'").select("path", "status").first():
+        raise BadFileError(f"{bad.path}: {bad.status}")
+
+
 def _row_counts(database: Database, writes: list[Write]) -> dict[str, int]:
     rows = union_all(database.read(w.table, w.folders).select(F.lit(w.table.name).alias("name")) for w in writes)
     return {write.table.name: 0 for write in writes} | dict(rows.groupBy("name").count().collect())

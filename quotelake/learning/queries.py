@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 from quotelake.analytics.queries import REPORT_YEAR, daily_returns
 from quotelake.learning import anomalies, risk, sectors, volume
 from quotelake.learning.registry import store_model
-from quotelake.models.fact import daily_fact
+from quotelake.models.readers import read_fact
 from quotelake.session import concurrently
 from quotelake.sources.database import Database
-from quotelake.sources.inputs import read_bronze_payloads, read_payloads, read_table
+from quotelake.sources.inputs import read_payloads, read_table
 from quotelake.sources.scratch import materialize
 
 
@@ -52,8 +52,7 @@ def risk_profile_clusters(
 
 def bar_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """A score for every bar, to catch bad ticks that pass the fixed range checks."""
-    fact = daily_fact(read_bronze_payloads(spark, data_dir), ["sector"])
-    return anomalies.score_bars(fact, read_table(spark, data_dir, "trading_days"))
+    return anomalies.score_bars(read_fact(spark, data_dir, ["sector"]), read_table(spark, data_dir, "trading_days"))
 
 
 def _store(database: Database, name: str, model: MLWritable | None, evaluation: DataFrame) -> None:

@@ -79,9 +79,9 @@ def staged_prices(bronze_prices: DataFrame, strict: bool = False) -> DataFrame:
     return latest_bars(accepted(type_bars(bronze_prices), strict))
 
 
-def staged_keys(bronze_prices: DataFrame) -> DataFrame:
-    """Just the symbols and dates of :func:`staged_prices`, which saves choosing among the pulls."""
-    return accepted(type_bars(bronze_prices)).select(*STG_DAILY_PRICES.key).distinct()
+def staged_keys(bars: DataFrame) -> DataFrame:
+    """Of screened bars, just the symbols and dates that get staged, which saves choosing among the pulls."""
+    return accepted(bars).select(*STG_DAILY_PRICES.key).distinct()
 
 
 def staged_prices_and_rejects(bronze_prices: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from quotelake.models import companies, fact, prices, revisions, tables
+from quotelake.models.readers import read_bars, read_pulls
 from quotelake.models.screening import accepted, rejected
 from quotelake.sources.database import Table
 from quotelake.sources.inputs import read_bronze_payloads, read_payloads
@@ -25,7 +26,7 @@ def stg_overview(spark: SparkSession, data_dir: str, strict: bool = False) -> Da
 
 def stg_daily_prices(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """The latest typed bar per symbol and date."""
-    bars = prices.type_bars(read_payloads(spark, data_dir, "bronze_time_series_daily"))
+    bars = read_bars(spark, data_dir)
     _publish_rejects(bars, tables.STG_DAILY_PRICES_QUARANTINE)
     return _published(prices.latest_bars(accepted(bars, strict)), tables.STG_DAILY_PRICES)
 
@@ -62,21 +63,6 @@ def price_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     return revisions.restatements(read_payloads(spark, data_dir, "bronze_time_series_daily"))
 
 
-def read_pulls(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The screened profile pulls of a folder of input tables."""
-    return companies.type_pulls(read_payloads(spark, data_dir, "bronze_overview"))
-
-
-def read_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The company dimension of a folder of input tables, without publishing it."""
-    return companies.company_dimension(read_payloads(spark, data_dir, "bronze_overview"))
-
-
-def read_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The staged prices of a folder of input tables, without publishing them."""
-    return prices.staged_prices(read_payloads(spark, data_dir, "bronze_time_series_daily"))
-
-
 def _published(model: DataFrame, table: Table) -> DataFrame:
     model.createOrReplaceTempView(table.name)
     return model

@@ -32,4 +32,5 @@ def line_items_with_customer_state(spark: SparkSession, data_dir: str) -> DataFr
         .selectExpr("l_orderkey", "l_linenumber", "cast(l_shipdate as date) as ship_date")
         .join(customers, "l_orderkey", "left")
     )
-    return point_in_time_join(lines, customer_order_history(spark, data_dir), ["o_custkey"], "ship_date")
+    history = customer_order_history(spark, data_dir).drop("is_current")
+    return point_in_time_join(lines, history, ["o_custkey"], "ship_date")

@@ -14,7 +14,7 @@ from quotelake.ingest.bronze import copy_bronze
 from quotelake.models import companies
 from quotelake.models.fact import daily_fact
 from quotelake.models.prices import BAR_VALUES
-from quotelake.models.queries import read_prices, read_pulls
+from quotelake.models.readers import read_prices, read_pulls
 from quotelake.models.tables import DIM_COMPANY, FCT_DAILY_PRICES, STG_DAILY_PRICES, STG_OVERVIEW
 from quotelake.operators.changes import compare
 from quotelake.plans import build, incremental

@@ -7,9 +7,9 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quotelake.models.fact import all_models, daily_fact
-from quotelake.models.prices import staged_keys, type_bars
-from quotelake.models.queries import read_prices, read_pulls
+from quotelake.models.fact import all_models
+from quotelake.models.prices import staged_keys
+from quotelake.models.readers import read_bars, read_fact, read_prices, read_pulls
 from quotelake.operators.profile import profile_columns
 from quotelake.quality import freshness, payloads, prices, quota, rules, suite
 from quotelake.sources.database import Database
@@ -71,8 +71,7 @@ def payload_key_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def missing_trading_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gaps in each symbol's price history, as date ranges to fetch again."""
-    bars = staged_keys(read_payloads(spark, data_dir, "bronze_time_series_daily"))
-    return prices.history_gaps(bars, read_table(spark, data_dir, "trading_days"))
+    return prices.history_gaps(staged_keys(read_bars(spark, data_dir)), read_table(spark, data_dir, "trading_days"))
 
 
 def bar_consistency_violations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,14 +81,12 @@ def bar_consistency_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bar_arrival_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long after each day's close its bars were first pulled."""
-    bars = type_bars(read_payloads(spark, data_dir, "bronze_time_series_daily"))
-    return prices.arrival_delays(bars, read_table(spark, data_dir, "trading_days"))
+    return prices.arrival_delays(read_bars(spark, data_dir), read_table(spark, data_dir, "trading_days"))
 
 
 def point_in_time_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's true, back-extended and failed company lookups in the fact."""
-    bars = staged_keys(read_payloads(spark, data_dir, "bronze_time_series_daily"))
-    return prices.company_coverage(bars, read_pulls(spark, data_dir))
+    return prices.company_coverage(staged_keys(read_bars(spark, data_dir)), read_pulls(spark, data_dir))
 
 
 def request_quota_usage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,4 +96,4 @@ def request_quota_usage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nulls, distinct values and range of every column of the fact."""
-    return profile_columns(daily_fact(read_bronze_payloads(spark, data_dir)))
+    return profile_columns(read_fact(spark, data_dir))

@@ -1,33 +1,52 @@
 """Plain DuckDB SQL that states what a query returns, independently of how Spark computes it.
 
-A statement lies in the ``sql`` folder of its query's package, under the name of the query's function. It selects
-from the input tables and from other statements, which it names in a line that starts with ``-- uses:``.
+A statement lies in the ``sql`` folder of its query's package, under the name of the query's function. It selects from
+the input tables and from the other statements that it names in a line ``-- uses: a, b``. A file with the line
+``-- repeats: a with b as c`` stands for the statement ``a`` with the rows of ``b`` in the place of ``c``.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from functools import cache
 from pathlib import Path
 
+_USES = re.compile(r"^-- uses: (.*)$", re.MULTILINE)
+_REPEATS = re.compile(r"^-- repeats: (\w+) with (\w+) as (\w+)$", re.MULTILINE)
+
 
 def has_statement(query: Callable) -> bool:
-    return query.__name__ in _texts()
+    return query.__name__ in _files()
 
 
 def statement_for(query: Callable | str) -> str:
     """One runnable statement for a query or a statement's name, with all that it uses as table expressions."""
     name = query if isinstance(query, str) else query.__name__
-    parts = ",\n".join(f"{part} as (\n{_texts()[part]})" for part in _with_dependencies(name))
-    return f"with {parts}\nselect * from {name}"
+    return _compose(((part, _body(part)) for part in _with_dependencies(name)), name)
 
 
 @cache
-def _texts() -> dict[str, str]:
+def _files() -> dict[str, str]:
     return {file.stem: file.read_text() for file in Path(__file__).parent.glob("*/sql/*.sql")}
 
 
-def _with_dependencies(name: str) -> list[str]:
-    uses = " ".join(re.findall(r"^-- uses:(.*)$", _texts()[name], re.MULTILINE)).replace(",", " ").split()
-    return list(dict.fromkeys([*(part for used in uses for part in _with_dependencies(used)), name]))
+def _with_dependencies(name: str, given: str | None = None) -> list[str]:
+    if name == given:
+        return []
+    text = _files()[name]
+    uses = [used for line in _USES.findall(text) for used in line.split(", ")]
+    uses += [stand_in for _, stand_in, _ in _REPEATS.findall(text)]
+    return list(dict.fromkeys([*(part for used in uses for part in _with_dependencies(used, given)), name]))
+
+
+def _body(name: str) -> str:
+    if not (repeats := _REPEATS.search(_files()[name])):
+        return _files()[name]
+    original, stand_in, replaced = repeats.groups()
+    parts = [(part, _body(part)) for part in _with_dependencies(original, given=replaced)]
+    return _compose([(replaced, f"select * from {stand_in}\n"), *parts], original)
+
+
+def _compose(parts: Iterable[tuple[str, str]], result: str) -> str:
+    return "with " + ",\n".join(f"{name} as (\n{body})" for name, body in parts) + f"\nselect * from {result}\n"

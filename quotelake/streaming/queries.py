@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quotelake.ingest.bronze import read_stored_bronze
-from quotelake.models.queries import read_dimension
+from quotelake.models.readers import read_dimension
 from quotelake.models.tables import DIM_COMPANY, FCT_DAILY_PRICES, STG_OVERVIEW
 from quotelake.sources.database import Database
 from quotelake.sources.inputs import read_bronze, read_payloads
