@@ -2,13 +2,13 @@
 
 A split shows as an opening price that is a simple fraction or multiple of the previous close and stays there. That
 tells it from a bad tick, which doesn't last, and from news, which moves the price by no particular ratio. Two more
-witnesses are heard: the trading volume and the share count that the company's market cap implies, which both move
-against the price in a split and have no reason to otherwise.
+witnesses are heard: the trading volume, and the share count that the company's market cap implies. Both change by
+the split ratio in a split, and have no reason to otherwise.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from quotelake.analytics.returns import in_date_order
@@ -16,16 +16,14 @@ from quotelake.models.prices import PRICES
 
 # Tolerances are differences of natural logarithms, so 0.04 is about 4%.
 _OVERNIGHT_TOLERANCE = 0.04
-_DRIFT_PER_ROOT_DAY = 0.025
-_LEVEL_TOLERANCE = 0.2
+_DRIFT_PER_ROOT_DAY = 0.04
+_SHIFT_TOLERANCE = 0.2
 _MAX_OVERNIGHT_DAYS = 5
-# A market cap says something about the share count only on the days just after it was pulled.
-_FRESH_CAP_DAYS = 7
 _WITNESS_BARS = 5
 
 
 def trusted_close() -> Column:
-    """The close as a double, held within the bar's own positive high and low so that a bad tick cannot pass for a move."""
+    """A positive close as a double, held within the bar's own high and low so that a bad tick is no move."""
     ends = "if(high_price > 0, high_price, null), if(low_price > 0, low_price, null)"
     return F.expr(f"nullif(greatest(double(least(greatest(close_price, least({ends})), greatest({ends}))), 0), 0)")
 
@@ -34,49 +32,30 @@ def with_split_ratio(fact: DataFrame) -> DataFrame:
     """Add ``split_ratio``, the new shares per old share, to the first bar after each split; it is null elsewhere.
 
     Overnight, the price decides unless both witnesses object. Across a gap in the data the price may have drifted,
-    so both must agree.
+    so both must agree, and only whole ratios are considered.
     """
-    before = in_date_order().rowsBetween(Window.unboundedPreceding, -1)
-    from_now_on = Window.partitionBy("symbol").orderBy(F.desc("price_date")).rowsBetween(Window.unboundedPreceding, 0)
-    cap_age = "datediff(price_date, cast(company_info_valid_from as date))"
-    measured = (
-        fact.withColumn("level", trusted_close())
-        .withColumns(
-            {
-                "shares": F.expr(f"if(market_cap > 0 and {cap_age} between 0 and {_FRESH_CAP_DAYS}, market_cap / level, null)"),
-                "traded": F.expr("if(volume > 0, double(volume), null)"),
-            }
-        )
-        .withColumns(
-            {
-                "last_level": F.last("level", ignorenulls=True).over(before),
-                "days_apart": F.datediff("price_date", F.lag("price_date").over(in_date_order())),
-                "shares_before": F.last("shares", ignorenulls=True).over(before),
-                **_neighbours("level"),
-                **_neighbours("traded"),
-            }
-        )
-        .withColumn("jump", F.expr("last_level / if(open_price > 0, double(open_price), level)"))
-        .withColumn("ratio", F.expr(f"if(jump > 1, {_simple_ratio('jump')}, 1 / {_simple_ratio('1 / jump')})"))
-        .withColumns({"level_shift": _shift("level"), "volume_shift": _shift("traded")})
-        .withColumn("share_shift", F.last("shares", ignorenulls=True).over(from_now_on) / F.col("shares_before"))
-    )
     volume_agrees, shares_agree = (f"ln({shift}) / ln(ratio) > 0.5" for shift in ("volume_shift", "share_shift"))
-    is_split = f"""
-        abs(ln(level_shift * jump)) < {_LEVEL_TOLERANCE}
-        and if(days_apart <= {_MAX_OVERNIGHT_DAYS},
-               abs(ln(jump / ratio)) < {_OVERNIGHT_TOLERANCE} and ({volume_agrees} or {shares_agree}) is not false,
-               abs(ln(jump / ratio)) < {_DRIFT_PER_ROOT_DAY} * sqrt(days_apart)
-                   and abs(ln(ratio)) > 2 * {_DRIFT_PER_ROOT_DAY} * sqrt(days_apart)
-                   and {volume_agrees} and {shares_agree})"""
-    return measured.select(*fact.columns, F.expr(f"if({is_split}, ratio, null) as split_ratio"))
+    overnight = f"""
+        abs(ln(jump / ratio)) < {_OVERNIGHT_TOLERANCE} and ({volume_agrees} or {shares_agree}) is not false"""
+    across_gap = f"""
+        abs(ln(jump / ratio)) < {_DRIFT_PER_ROOT_DAY} * sqrt(days_apart)
+        and abs(ln(share_shift / ratio)) < {_SHIFT_TOLERANCE} and {volume_agrees}"""
+    is_overnight = f"days_apart <= {_MAX_OVERNIGHT_DAYS}"
+    lasts = f"abs(ln(level_shift * jump)) < {_SHIFT_TOLERANCE}"
+    is_split = f"symbol is not null and {lasts} and if({is_overnight}, {overnight}, {across_gap})"
+    ratio = f"if({is_overnight}, {_simple_ratio('jump', 0.5)}, {_simple_ratio('sqrt(jump * share_shift)', 1)})"
+    return (
+        _with_evidence(fact)
+        .withColumn("ratio", F.expr(ratio))
+        .selectExpr(*fact.columns, f"if({is_split}, ratio, null) as split_ratio")
+    )
 
 
 def split_adjusted(fact: DataFrame) -> DataFrame:
-    """Every bar that has a symbol, with its prices divided and its volume multiplied by all later split ratios."""
-    later = Window.partitionBy("symbol").orderBy(F.desc("price_date")).rowsBetween(Window.unboundedPreceding, -1)
+    """Every bar with its prices divided, and its volume multiplied, by the ratios of all later splits."""
+    later = _newest_first().rowsBetween(Window.unboundedPreceding, -1)
     factor = F.coalesce(F.product("split_ratio").over(later), F.lit(1.0))
-    bars = with_split_ratio(fact.where("symbol is not null")).withColumn("adjustment_factor", factor)
+    bars = with_split_ratio(fact).withColumn("adjustment_factor", factor)
     return bars.selectExpr(
         "symbol",
         "price_date",
@@ -89,9 +68,50 @@ def split_adjusted(fact: DataFrame) -> DataFrame:
     )
 
 
-def _simple_ratio(jump: str) -> str:
-    """The nearest of 3:2, 2:1, 5:2, 3:1, 4:1 and so on; null for a jump that is too small to be a split."""
-    return f"(case when {jump} >= 3 then rint({jump}) when {jump} >= 1.25 then rint(2 * {jump}) / 2 end)"
+def _with_evidence(fact: DataFrame) -> DataFrame:
+    """Add each bar's ``jump`` from the bar before, and how the price level, volume and shares shift around it."""
+    before = in_date_order().rowsBetween(Window.unboundedPreceding, -1)
+    from_now_on = _newest_first().rowsBetween(Window.unboundedPreceding, 0)
+    # A market cap tells the share count only together with a price from the time when it was new.
+    is_new_cap = f"""
+        market_cap > 0 and datediff(price_date, cast(company_info_valid_from as date))
+            between 0 and least(days_apart - 1, {_MAX_OVERNIGHT_DAYS})"""
+    return (
+        fact.withColumns({"level": trusted_close(), "traded": F.expr("if(volume > 0, double(volume), null)")})
+        .withColumns(
+            {
+                "last_level": F.last("level", ignorenulls=True).over(before),
+                "days_apart": F.datediff("price_date", F.lag("price_date").over(in_date_order())),
+                **_neighbours("level"),
+                **_neighbours("traded"),
+            }
+        )
+        .withColumns(
+            {
+                "jump": F.expr("last_level / if(open_price > 0, double(open_price), level)"),
+                "shares": F.expr(f"if({is_new_cap}, market_cap / level, null)"),
+            }
+        )
+        .withColumns(
+            {
+                "level_shift": _shift("level"),
+                "volume_shift": _shift("traded"),
+                "shares_before": F.last("shares", ignorenulls=True).over(before),
+            }
+        )
+        .withColumn("share_shift", F.last("shares", ignorenulls=True).over(from_now_on) / F.col("shares_before"))
+    )
+
+
+def _newest_first() -> WindowSpec:
+    return Window.partitionBy("symbol").orderBy(F.desc("price_date"))
+
+
+def _simple_ratio(estimate: str, step: float) -> str:
+    """The nearest whole ratio or its inverse, going by ``step`` below 3:1; null if that is 1:1."""
+    size = f"greatest({estimate}, 1 / {estimate})"
+    rounded = f"nullif(if({size} >= 3, rint({size}), rint({size} / {step}) * {step}), 1)"
+    return f"if({estimate} > 1, {rounded}, 1 / {rounded})"
 
 
 def _neighbours(column: str) -> dict[str, Column]:
@@ -102,7 +122,7 @@ def _neighbours(column: str) -> dict[str, Column]:
 
 
 def _shift(column: str) -> Column:
-    """For a candidate split, the median of its :func:`_neighbours` after it relative to that of those before."""
+    """At a jump large enough to matter, the median of the :func:`_neighbours` after it relative to those before."""
     after, before = (f"array_compact({column}_{side})" for side in ("after", "before"))
     medians = (f"get(sort_array({values}), int(size({values}) / 2))" for values in (after, before))
-    return F.expr(f"if(ratio is null, null, {' / '.join(medians)})")
+    return F.expr(f"if(abs(ln(jump)) > {_SHIFT_TOLERANCE}, {' / '.join(medians)}, null)")

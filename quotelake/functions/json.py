@@ -31,7 +31,7 @@ _STRING_BODY = r'(?:[^"\\]*\\.)*+(?>[^"\\]*)'
 _LITERAL = r"(?:-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?|true|false)"
 _AMBIGUOUS_START = r"(?:[{\[]|\\u00(?:[57][bB]|01))"
 _END_OF_VALUE = r"(?=\s*+[,}\]])"
-_MAY_NEED_MARKS = r':\s*+(?:[-0-9tf]|"[{\[\\])'
+_MAY_NEED_MARKS = r':\s*+(?:[-0-9tf\[]|"[{\[\\])'
 # Group 1 steps over punctuation, keys and ordinary strings, so a match never starts inside a string.
 _NEXT_VALUE_TO_MARK = (
     rf'\G((?:[^"\-0-9tf]++|"(?!{_AMBIGUOUS_START}){_STRING_BODY}"|"{_STRING_BODY}"\s*+:)*+)'

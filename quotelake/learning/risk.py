@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from quotelake.session import report_frame
+from quotelake.session import concurrently, report_frame
 from quotelake.sources.database import Table
 
 RISK_SEGMENTS = Table(
@@ -18,6 +20,7 @@ RISK_SEGMENTS = Table(
 
 _MEASURES = ("movement", "liquidity")
 _SYMBOLS_PER_TASK = 500_000
+_RESTARTS = 4
 
 
 def risk_profiles(returns: DataFrame, year: int, min_days: int = 60) -> DataFrame:
@@ -35,21 +38,14 @@ def risk_profiles(returns: DataFrame, year: int, min_days: int = 60) -> DataFram
     )
 
 
-def fit_segments(profiles: DataFrame, count: int = 5, seed: int = 1) -> DataFrame:
+def fit_segments(profiles: DataFrame, count: int = 5) -> DataFrame:
     """The k-means centres of the standardised profiles, with the scaling. ``profiles`` should be materialized."""
-    moments = (f"avg({m}) as {m}_mean" for m in _MEASURES)
+    means = (f"avg({m}) as {m}_mean" for m in _MEASURES)
     scales = (f"if(min({m}) < max({m}), stddev_pop({m}), 1) as {m}_scale" for m in _MEASURES)
-    scaling = profiles.selectExpr("count(*) as symbols", *moments, *scales).first().asDict()
-    centres = []
-    if scaling["symbols"]:
-        # The seeding samples by position, so rows are laid out by symbol to make it independent of their order.
-        laid_out = profiles.repartition(4 + scaling["symbols"] // _SYMBOLS_PER_TASK, "symbol").sortWithinPartitions("symbol")
-        point = F.expr(f"array({', '.join(_standardised(m, scaling) for m in _MEASURES)})")
-        model = KMeans(k=count, seed=seed, tol=0.01).fit(laid_out.select(array_to_vector(point).alias("features")))
-        centres = sorted(centre.tolist() for centre in model.clusterCenters())
+    scaling = profiles.selectExpr("count(*) as symbols", *means, *scales).first().asDict()
     segments = (
         {"cluster": cluster, "movement_centre": movement, "liquidity_centre": liquidity, **scaling}
-        for cluster, (movement, liquidity) in enumerate(centres)
+        for cluster, (movement, liquidity) in enumerate(_centres(profiles, scaling, count))
     )
     return report_frame(profiles.sparkSession, segments, RISK_SEGMENTS.schema)
 
@@ -57,12 +53,25 @@ def fit_segments(profiles: DataFrame, count: int = 5, seed: int = 1) -> DataFram
 def assign_segments(profiles: DataFrame, segments: DataFrame) -> DataFrame:
     """Add the ``cluster`` with the nearest centre; they are numbered from calm to lively. Works for new symbols too."""
     distances = []
-    for segment in map(lambda row: row.asDict(), segments.collect()):
+    for segment in segments.collect():
         squares = (f"pow({_standardised(m, segment)} - {segment[f'{m}_centre']!r}D, 2)" for m in _MEASURES)
         distances.append(f"struct({' + '.join(squares)} as distance, {segment['cluster']} as cluster)")
     nearest = f"array_min(array({', '.join(distances)})).cluster" if distances else "int(null)"
     return profiles.withColumn("cluster", F.expr(nearest))
 
 
-def _standardised(measure: str, scaling: dict) -> str:
+def _centres(profiles: DataFrame, scaling: dict, count: int) -> list[list[float]]:
+    """The best of a few k-means runs, since a single one can get stuck on an outlier."""
+    if not scaling["symbols"]:
+        return []
+    # The seeding samples by position, so rows are laid out by symbol to make it independent of their order.
+    laid_out = profiles.repartition(2 + scaling["symbols"] // _SYMBOLS_PER_TASK, "symbol").sortWithinPartitions("symbol")
+    point = F.expr(f"array({', '.join(_standardised(m, scaling) for m in _MEASURES)})")
+    points = laid_out.select(array_to_vector(point).alias("features"))
+    runs = (partial(KMeans(k=count, seed=seed, tol=0.01).fit, points) for seed in range(_RESTARTS))
+    best = min(concurrently(profiles.sparkSession, *runs), key=lambda model: model.summary.trainingCost)
+    return sorted(centre.tolist() for centre in best.clusterCenters())
+
+
+def _standardised(measure: str, scaling: dict | Row) -> str:
     return f"({measure} - {scaling[f'{measure}_mean']!r}D) / {scaling[f'{measure}_scale']!r}D"

@@ -4,13 +4,15 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, StringIndexer
+from pyspark.ml.feature import CountVectorizer, CountVectorizerModel, StringIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotelake.models.companies import latest_pulls, type_pulls
 
+_ROWS_TO_JUDGE_WORDS = 20
+
 
 def labelled_texts(bronze_overview: DataFrame) -> DataFrame:
     """Each ticker's latest ``sector`` and ``words``, and its ``role``: unlabelled, test (a fixed fifth) or train."""
@@ -21,19 +23,22 @@ def labelled_texts(bronze_overview: DataFrame) -> DataFrame:
 
 
 def train_classifier(texts: DataFrame) -> PipelineModel | None:
-    """Naive Bayes on the hashed words of the training rows; none if there are no such rows.
+    """Naive Bayes on the word counts of the training rows; none if there are no such rows.
 
-    A word counts once per text, so that one very long description cannot outweigh the rest of its sector.
+    Given enough rows, it ignores the words that cannot tell sectors apart: those of a single company, such as its
+    name, and those that most companies use.
     """
     training = texts.where("role = 'train'")
-    if training.isEmpty():
+    rows = training.count()
+    if not rows:
         return None
-    stages = [
-        StringIndexer(inputCol="known_sector", outputCol="label", stringOrderType="alphabetAsc"),
-        HashingTF(inputCol="words", outputCol="features", numFeatures=1 << 14, binary=True),
-        NaiveBayes(smoothing=0.05),
-    ]
-    return Pipeline(stages=stages).fit(training.withColumnRenamed("sector", "known_sector"))
+    telling_words = {"minDF": 2, "maxDF": 0.5} if rows >= _ROWS_TO_JUDGE_WORDS else {}
+    columns = {"inputCol": "words", "outputCol": "features"}
+    counter = CountVectorizer(**columns, **telling_words).fit(training)
+    if not counter.vocabulary:
+        counter = CountVectorizerModel.from_vocabulary([""], **columns)
+    indexer = StringIndexer(inputCol="known_sector", outputCol="label", stringOrderType="alphabetAsc")
+    return Pipeline(stages=[indexer, counter, NaiveBayes()]).fit(training.withColumnRenamed("sector", "known_sector"))
 
 
 def predict_sectors(texts: DataFrame, classifier: PipelineModel | None) -> DataFrame:

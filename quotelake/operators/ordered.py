@@ -59,5 +59,5 @@ def with_running_total(
         .unionByName(carried.withColumn("_is_row", F.lit(False)), allowMissingColumns=True)
         .withColumns({"running_total": F.sum("_amount").over(so_far), "group_total": F.max("group_total").over(so_far)})
         .where("_is_row")
-        .drop("_amount", "_slice", "_is_row")
+        .select(*frame.columns, "running_total", "group_total")
     )

@@ -64,11 +64,11 @@ def _daily_starts(
 ) -> DataFrame:
     """The versions that cover at least one date, each with the date ``_start`` from which it applies."""
     own_start = f"cast(`{valid_from}` as date)"
-    # Every version bids for the beginning of time, and the earliest of its key gets it.
-    starts = f"date '{extend_to}', greatest({own_start}, date '{extend_to}')" if extend_to else own_start
-    bids = (
-        history.where(" and ".join(f"`{column}` is not null" for column in (*keys, valid_from)))
-        .withColumn("_start", F.expr(f"explode(array({starts}))"))
-        .where(f"`{valid_to}` is null or _start < cast(`{valid_to}` as date)")
-    )
-    return first_per_key(bids, [*keys, "_start"], [valid_from]) if extend_to else bids
+    versions = history.where(" and ".join(f"`{column}` is not null" for column in (*keys, valid_from)))
+    covers_a_date = f"(_start < cast(`{valid_to}` as date)) is not false"
+    if not extend_to:
+        return versions.withColumn("_start", F.expr(own_start)).where(covers_a_date)
+    # Besides its own start every version bids for the beginning of time, and the earliest of its key gets it.
+    bids = versions.withColumn("_start", F.expr(f"explode(array({own_start}, null))")).where(covers_a_date)
+    winners = first_per_key(bids, [*keys, "_start"], [valid_from])
+    return winners.withColumn("_start", F.expr(f"greatest(_start, date '{extend_to}')")).where(covers_a_date)

@@ -1,12 +1,14 @@
 """The raw landing folder: one JSON file per pull, in one subfolder per vendor function.
 
 Jobs see the folder as a table of ``path`` (relative), ``modified_at`` and ``content``. On disk, characters that
-a file system would misread, as in the symbols ``BRK/B``, ``TSX:RY`` or ``.DJI``, are percent-encoded.
+a file system would misread, as in the symbols ``BRK/B``, ``TSX:RY`` or ``.DJI``, are percent-encoded. A name
+that is too long continues in a subfolder after ``%%``, which also stands in for an empty name.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cache
 from urllib.parse import quote, unquote, urlsplit
 from uuid import uuid4
 
@@ -20,6 +22,8 @@ from quotelake.sources.files import Folder
 from quotelake.sources.inputs import SCHEMAS
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+_MAX_NAME = 240
+_FILLER = "%%"
 
 
 def read_raw_folder(spark: SparkSession, raw_folder: str, list_empty_files: bool = True) -> DataFrame:
@@ -63,15 +67,18 @@ def write_raw_files(files: DataFrame, raw_folder: str) -> int:
 
     def on_disk(name: str) -> str:
         encoded = quote(name, safe=" ()^+")
-        return f"%{ord(encoded[0]):02X}{encoded[1:]}" if encoded.startswith((".", "_")) else encoded
+        if encoded.startswith((".", "_")):
+            encoded = f"%{ord(encoded[0]):02X}{encoded[1:]}"
+        pieces = (encoded[start : start + _MAX_NAME] for start in range(0, len(encoded), _MAX_NAME))
+        return f"/{_FILLER}".join(pieces) or _FILLER
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = fs.FileSystem.from_uri(uri)
+        create_folder = cache(system.create_dir)
         for batch in batches:
-            for subfolder in batch["subfolder"].unique().to_pylist():
-                system.create_dir(f"{root}/{on_disk(subfolder)}")
             for subfolder, file_name, content in zip(*batch.columns):
                 target = f"{root}/{on_disk(subfolder.as_py())}/{on_disk(file_name.as_py())}"
+                create_folder(target.rpartition("/")[0])
                 draft = f"{root}/.draft-{uuid4().hex}" if needs_rename else target
                 with system.open_output_stream(draft, compression=None) as stream:
                     stream.write(content.as_buffer())
@@ -84,7 +91,7 @@ def write_raw_files(files: DataFrame, raw_folder: str) -> int:
 
 
 def _as_listing(files: DataFrame, folder: Folder) -> DataFrame:
-    relative = f"substr(path, {len(folder.location) + 2})"
+    relative = f"regexp_replace(substr(path, {len(folder.location) + 2}), '/?{_FILLER}', '')"
     return files.selectExpr(
         f"coalesce(try_url_decode(replace({relative}, '+', '%2B')), {relative}) as path",
         "timestamp_ntz '1970-01-01' + unix_micros(modificationTime) * interval '0.000001' second as modified_at",

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import os
+from itertools import count
 from pathlib import Path
 
 import pytest
@@ -40,3 +41,34 @@ def data_dir(data_root) -> str:
 @pytest.fixture
 def database(spark, tmp_path) -> Database:
     return Database(spark, str(tmp_path / "database"), buckets=2)
+
+
+@pytest.fixture
+def uncoalesced_spark(spark):
+    """A session that keeps small shuffles in several partitions, as large ones would be."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    return session
+
+
+@pytest.fixture
+def interrupt(monkeypatch):
+    """Run a job that stops, as if killed, when it is about to publish for the n-th time; tell whether it did."""
+
+    def run(job, at_publish: int = 1) -> bool:
+        publish, attempts = Database.publish, count(1)
+
+        def stopping(*arguments, **options):
+            if next(attempts) >= at_publish:
+                raise InterruptedError
+            publish(*arguments, **options)
+
+        with monkeypatch.context() as patch:
+            patch.setattr(Database, "publish", stopping)
+            try:
+                job()
+            except InterruptedError:
+                return True
+        return False
+
+    return run
