@@ -12,7 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quotelake import reports
 from quotelake.ingest import retention
-from quotelake.ingest.bronze import BadFileError, copy_bronze, load_bronze, load_new_pulls, read_stored_bronze
+from quotelake.ingest.bronze import (
+    BadFileError,
+    copy_bronze,
+    load_bronze,
+    load_new_pulls,
+    read_stored_bronze,
+    read_stored_payloads,
+)
 from quotelake.ingest.envelopes import validate_files
 from quotelake.ingest.responses import land_responses
 from quotelake.models.tables import MODELS
@@ -25,7 +32,7 @@ from quotelake.quality.freshness import table_freshness
 from quotelake.quality.rules import RULE_REPORT, run_rules
 from quotelake.session import build_session
 from quotelake.sources.database import Database
-from quotelake.sources.inputs import SCHEMAS, Bronze, use_all_cores
+from quotelake.sources.inputs import SCHEMAS, Bronze
 from quotelake.sources.raw_folder import read_raw_folder, stream_raw_folder
 from quotelake.streaming.warehouse import ingest_raw_files
 
@@ -197,7 +204,7 @@ def _read(spark: SparkSession, path: str, table: str) -> DataFrame:
 
 
 def _payloads(spark: SparkSession, bronze: str) -> Bronze:
-    return read_stored_bronze(_open(spark, bronze)).map(use_all_cores)
+    return read_stored_payloads(_open(spark, bronze))
 
 
 def _print(summary: DataFrame) -> list:

@@ -20,21 +20,21 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_OPTIONS = (
-    "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'unfit')"
-)
+_OPTIONS = "'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'unfit'"
+_OPTIONS_REFUSING_NUMBERS = f"{_OPTIONS}, 'maxNumLen', '0'"
 _SENTINEL_KEY = "__end_of_document__"
 _SENTINEL = f'{{"{_SENTINEL_KEY}":""}}'
 _MARK = "chr(1)"
 
-_STRING_BODY = r'(?:[^"\\]*\\.)*+(?>[^"\\]*)'
+_STRING_BODY = r'(?>[^"\\]*)(?:\\.(?>[^"\\]*))*+'
 _LITERAL = r"(?:-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?|true|false)"
 _AMBIGUOUS_START = r"(?:[{\[]|\\u00(?:[57][bB]|01))"
 _END_OF_VALUE = r"(?=\s*+[,}\]])"
 _MAY_NEED_MARKS = r':\s*+(?:[-0-9tf\[]|"[{\[\\])'
+_SCALARS_MAY_NEED_MARKS = r':\s*+(?:-?\d++[.eE]|-0|"[{\[\\])'
 # Group 1 steps over punctuation, keys and ordinary strings, so a match never starts inside a string.
 _NEXT_VALUE_TO_MARK = (
-    rf'\G((?:[^"\-0-9tf]++|"(?!{_AMBIGUOUS_START}){_STRING_BODY}"|"{_STRING_BODY}"\s*+:)*+)'
+    rf'\G((?:(?>[^"\-0-9tf]+)|"(?!{_AMBIGUOUS_START}){_STRING_BODY}"|"{_STRING_BODY}"\s*+:)*+)'
     rf'(?:({_LITERAL})|"({_STRING_BODY})"){_END_OF_VALUE}'
 )
 _MARKED_VALUE = rf'(?<!\\)(?:"\\u0001({_LITERAL})"|(")\\u0001({_STRING_BODY}")){_END_OF_VALUE}'
@@ -47,33 +47,38 @@ def is_json(text: str) -> Column:
 
 def all_members(text: str) -> Column:
     """A map from each top-level key to its member; null unless ``text`` is exactly one JSON object."""
-    return F.expr(_object(text, "map<string, string>"))
+    return F.expr(_object(_marked_if(text, _MAY_NEED_MARKS), "map<string, string>"))
 
 
 def named_members(text: str, keys: Iterable[str]) -> Column:
     """A struct of the members under ``keys``; null unless ``text`` is exactly one JSON object.
 
-    Cheaper than :func:`all_members`, because the other values are checked but never built.
+    Cheaper than :func:`all_members`, because the other values are checked but never built, and because integers and
+    booleans may go unmarked: :func:`value_type` and :func:`json_text` would take them for strings.
     """
-    return F.expr(_object(text, _struct_of_members([*keys, _SENTINEL_KEY])))
+    return F.expr(_object(_marked_if(text, _SCALARS_MAY_NEED_MARKS), _struct_of_members([*keys, _SENTINEL_KEY])))
 
 
 def keyed_records(text: str, key: str, fields: Iterable[str]) -> Column:
-    """The object under ``key`` as a map from its own keys to structs of the members named in ``fields``.
+    """The object under ``key`` as a map from its own keys to structs like those of :func:`named_members`.
 
-    The map is null if ``text`` is not JSON and empty if it has no such object. An entry that is no object
-    has a null struct. Well-formed documents are parsed once; the others are taken apart level by level.
+    The map is null if ``text`` is not JSON and empty if it has no such object. An entry that is no object has a null
+    struct. These documents are long, so the usual one is not even searched: a parser that refuses bare numbers reads
+    it in one go, and only what that refuses is marked and taken apart level by level.
     """
     record = _struct_of_members(fields)
-    at_once = _object(text, f"struct<`{key}`: map<string, {record}>, {_SENTINEL_KEY}: string>")
-    member = f"{_object(text, _struct_of_members([key, _SENTINEL_KEY]))}.`{key}`"
-    entries = _let("m", member, "from_json(if(startswith(m, '{'), m, '{}'), 'map<string, string>')")
-    entry = f"struct(k, from_json(if(startswith(e[k], '{{'), e[k], null), '{record}'))"
-    by_level = _let("e", entries, f"map_from_entries(transform(array_distinct(map_keys(e)), k -> {entry}))")
-    choice = f"""
-        case when r is not null and size(array_distinct(map_keys(r))) = size(r) then r
-             when {_is_json(text)} then {by_level} end"""
-    return F.expr(_let("r", f"{at_once}.`{key}`", choice))
+    may_be_ambiguous = " or ".join(f"contains({text}, r'{start}')" for start in ('"{', "[", r"\u00"))
+    document = f"struct<`{key}`: map<string, {record}>, {_SENTINEL_KEY}: string>"
+    at_once = _object(f"if({may_be_ambiguous}, null, {text})", document, _OPTIONS_REFUSING_NUMBERS)
+
+    entries = f"from_json(if(startswith(d.`{key}`, '{{'), d.`{key}`, '{{}}'), 'map<string, string>')"
+    entry = f"struct(k, from_json({_let('v', 'e[k]', "if(startswith(v, '{'), v, null)")}, '{record}'))"
+    records = _let("e", entries, f"map_from_entries(transform(array_distinct(map_keys(e)), k -> {entry}))")
+    top_level = _object(_marked(text), _struct_of_members([key, _SENTINEL_KEY]))
+    by_level = _let("d", top_level, f"if(d is not null or {_is_json(text)}, {records}, null)")
+
+    has_no_repeats = "r is not null and size(array_distinct(map_keys(r))) = size(r)"
+    return F.expr(_let("r", f"{at_once}.`{key}`", f"if({has_no_repeats}, r, {by_level})"))
 
 
 def scalar(member: str) -> Column:
@@ -110,16 +115,24 @@ def json_text(member: str) -> Column:
 
 def _let(name: str, value: str, body: str) -> str:
     """Evaluate ``value`` once, however often ``body`` mentions it."""
-    return f"transform(array({value}), {name} -> {body})[0]"
+    return f"aggregate(array(), {value}, (kept, unused) -> kept, {name} -> {body})"
 
 
 def _struct_of_members(keys: Iterable[str]) -> str:
     return f"struct<{', '.join(f'`{key}`: string' for key in keys)}>"
 
 
-def _with_sentinel(text: str, element_type: str) -> str:
+def _marked(text: str) -> str:
+    return rf"""regexp_replace({text}, r'{_NEXT_VALUE_TO_MARK}', r'$1"\\u0001$2$3"')"""
+
+
+def _marked_if(text: str, pattern: str) -> str:
+    return f"if({text} rlike r'{pattern}', {_marked(text)}, {text})"
+
+
+def _with_sentinel(text: str, element_type: str, options: str = _OPTIONS) -> str:
     wrapped = f"""concat('{{"items":[', {text}, ',{_SENTINEL}]}}')"""
-    return f"from_json({wrapped}, 'struct<items: array<{element_type}>, unfit: string>', {_OPTIONS})"
+    return f"from_json({wrapped}, 'struct<items: array<{element_type}>, unfit: string>', map({options}))"
 
 
 def _is_json(text: str) -> str:
@@ -127,8 +140,6 @@ def _is_json(text: str) -> str:
     return _let("p", _with_sentinel(text, "string"), f"coalesce({is_whole}, false)")
 
 
-def _object(text: str, object_type: str) -> str:
-    with_marks = rf"""regexp_replace({text}, r'{_NEXT_VALUE_TO_MARK}', r'$1"\\u0001$2$3"')"""
-    marked = f"if({text} rlike r'{_MAY_NEED_MARKS}', {with_marks}, {text})"
+def _object(text: str, object_type: str, options: str = _OPTIONS) -> str:
     is_whole = f"p.unfit is null and size(p.items) = 2 and get(p.items, 1).{_SENTINEL_KEY} = ''"
-    return _let("p", _with_sentinel(marked, object_type), f"if({is_whole}, get(p.items, 0), null)")
+    return _let("p", _with_sentinel(text, object_type, options), f"if({is_whole}, get(p.items, 0), null)")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from quotelake.ingest.envelopes import loadable_files
 from quotelake.operators.relational import join_null_safe, union_all
 from quotelake.sources.database import Database, Table, Write
-from quotelake.sources.inputs import BRONZE_SCHEMA, OVERVIEW, TIME_SERIES_DAILY, Bronze
+from quotelake.sources.inputs import BRONZE_SCHEMA, OVERVIEW, TIME_SERIES_DAILY, Bronze, use_all_cores
 from quotelake.sources.scratch import materialize
 
 BRONZE_OVERVIEW = Table(OVERVIEW, BRONZE_SCHEMA)
@@ -34,6 +34,11 @@ def read_stored_bronze(database: Database) -> Bronze:
     return Bronze(*(database.read(table) for table in BRONZE_TABLES))
 
 
+def read_stored_payloads(database: Database) -> Bronze:
+    """Both bronze tables, for jobs that parse their JSON. Loads differ in size, so splits must be plenty to even out."""
+    return read_stored_bronze(database).map(lambda scan: use_all_cores(scan, splits_per_core=2))
+
+
 def copy_bronze(database: Database, data_dir: str) -> None:
     """Start the database's bronze tables as writable copies of those in a folder of input tables."""
     for table in BRONZE_TABLES:

@@ -19,13 +19,13 @@ STG_DAILY_PRICES = Table(
     "stg_daily_prices",
     f"symbol string, price_date date, ingested_at_ts timestamp_ntz, {_BAR}",
     key=("symbol", "price_date"),
-    partitioning=Partitioning.by_month("price_date"),
+    partitioning=Partitioning.by_quarter("price_date"),
 )
 DIM_COMPANY = Table(
     "dim_company_overview_scd2",
     f"ticker string, {_ATTRIBUTES}, dbt_valid_from timestamp_ntz, dbt_valid_to timestamp_ntz, is_current boolean",
     key=("ticker", "dbt_valid_from"),
-    partitioning=Partitioning.by_month("dbt_valid_from"),
+    partitioning=Partitioning.by_quarter("dbt_valid_from"),
 )
 FCT_DAILY_PRICES = Table(
     "fct_daily_prices",

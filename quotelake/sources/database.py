@@ -10,7 +10,7 @@ from __future__ import annotations
 import json
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, replace
-from functools import cached_property
+from functools import cached_property, lru_cache
 from threading import RLock
 from uuid import uuid4
 
@@ -33,6 +33,10 @@ class Partitioning:
     name: str
     value: str
 
+    @classmethod
+    def by_quarter(cls, column: str) -> Partitioning:
+        return cls("quarter", f"trunc(cast({column} as date), 'quarter')")
+
     @classmethod
     def by_month(cls, column: str) -> Partitioning:
         return cls("month", f"trunc(cast({column} as date), 'month')")
@@ -85,6 +89,8 @@ class Database:
         self.name = name
         self.folder = Folder(spark, location)
         self._lock = RLock()
+        # A written folder never changes, so its files need to be listed only once.
+        self._scan = lru_cache(maxsize=16)(self._scan)
         self._listing = {"number": 0, "buckets": buckets, "tables": {}, "marks": {}}
         for newest in self.folder.names(_LISTINGS)[-1:]:
             self._listing = json.loads(self.folder.read_text(f"{_LISTINGS}/{newest}"))
@@ -116,9 +122,7 @@ class Database:
     def read(self, table: Table, folders: Sequence[str] | None = None) -> DataFrame:
         """The table as it is published now, or just ``folders`` of it. Later writes don't affect the result."""
         folders = self.folders(table) if folders is None else folders
-        if not folders:
-            return report_frame(self.spark, [], table.schema)
-        return self.spark.read.schema(table.schema).option("recursiveFileLookup", True).parquet(*folders)
+        return self._scan(table.schema, tuple(folders))
 
     def touched_folders(self, table: Table, rows: DataFrame) -> list[str]:
         """The published folders of the partitions that ``rows`` fall into."""
@@ -199,6 +203,11 @@ class Database:
                 unused += [leaf for leaf in self._leaves(f"{name}/{write}") if leaf not in used]
         return unused
 
+    def _scan(self, schema: str, folders: tuple[str, ...]) -> DataFrame:
+        if not folders:
+            return report_frame(self.spark, [], schema)
+        return self.spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*folders)
+
     def _current(self) -> dict:
         with self._lock:
             while self.folder.exists(following := _listing_file(self._listing["number"] + 1)):

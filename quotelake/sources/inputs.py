@@ -72,10 +72,10 @@ def read_bronze_payloads(spark: SparkSession, data_dir: str) -> Bronze:
     return read_bronze(spark, data_dir).map(use_all_cores)
 
 
-def use_all_cores(scan: DataFrame) -> DataFrame:
-    """Spread a file scan that has too few splits to keep the cores busy. Large scans are left alone.
+def use_all_cores(scan: DataFrame, splits_per_core: float = 0.75) -> DataFrame:
+    """Spread a file scan that has fewer splits than it takes to keep the cores busy. Large scans are left alone.
 
     Compressed JSON takes far longer to parse than its size on disk suggests, so a small table is worth a shuffle.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() < splits_per_core * cores else scan

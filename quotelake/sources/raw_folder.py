@@ -22,6 +22,7 @@ from quotelake.sources.files import Folder
 from quotelake.sources.inputs import SCHEMAS
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+_SPLITS_PER_TASK = 256
 _MAX_NAME = 240
 _FILLER = "%%"
 
@@ -35,9 +36,10 @@ def read_raw_folder(spark: SparkSession, raw_folder: str, list_empty_files: bool
     folder = Folder(spark, raw_folder)
     if not folder.exists():
         return report_frame(spark, [], SCHEMAS["raw_files"])
-    files = spark.read.load(folder.location, "binaryFile", _FILE_SCHEMA, recursiveFileLookup=True)
+    scan = spark.read.load(folder.location, "binaryFile", _FILE_SCHEMA, recursiveFileLookup=True)
+    files = _pack_small_files(scan)
     if list_empty_files:
-        names = ({"path": unquote(uri).replace(":///", ":/", 1)} for uri in files.inputFiles())
+        names = ({"path": unquote(uri).replace(":///", ":/", 1)} for uri in scan.inputFiles())
         empty = report_frame(spark, names, "path string").join(files.select("path"), "path", "anti")
         files = files.unionByName(empty.withColumn("content", F.lit(b"")), allowMissingColumns=True)
     return _as_listing(files, folder)
@@ -50,7 +52,7 @@ def stream_raw_folder(spark: SparkSession, raw_folder: str, files_per_batch: int
     files = spark.readStream.load(
         folder.location, "binaryFile", _FILE_SCHEMA, recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch
     )
-    return _as_listing(files, folder)
+    return _as_listing(files.coalesce(spark.sparkContext.defaultParallelism), folder)
 
 
 def write_raw_files(files: DataFrame, raw_folder: str) -> int:
@@ -90,6 +92,15 @@ def write_raw_files(files: DataFrame, raw_folder: str) -> int:
     return written.agg(F.sum("files")).first()[0] or 0
 
 
+def _pack_small_files(scan: DataFrame) -> DataFrame:
+    """Give each task of a scan thousands of raw files instead of dozens, but keep all cores busy.
+
+    Spark reckons every file at 4 MB or more. Left at that, a load would write a tiny Parquet file per 32 pulls.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.coalesce(max(cores, scan.rdd.getNumPartitions() // _SPLITS_PER_TASK))
+
+
 def _as_listing(files: DataFrame, folder: Folder) -> DataFrame:
     relative = f"regexp_replace(substr(path, {len(folder.location) + 2}), '/?{_FILLER}', '')"
     return files.selectExpr(

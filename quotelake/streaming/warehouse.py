@@ -20,7 +20,7 @@ from quotelake.streaming.runner import start_stream
 
 # The streamed fact also keeps each bar's pull time, which a later arrival has to beat.
 STREAMED_FACT = replace(
-    FCT_DAILY_PRICES, name="fct_daily_prices_live", schema=f"{FCT_DAILY_PRICES.schema}, ingested_at_ts timestamp_ntz"
+    STG_DAILY_PRICES, name="fct_daily_prices_live", schema=f"{FCT_DAILY_PRICES.schema}, ingested_at_ts timestamp_ntz"
 )
 
 
