@@ -10,7 +10,7 @@ from quotelake.models.screening import accepted
 from quotelake.operators.components import with_component
 from quotelake.operators.history import number_versions
 from quotelake.operators.ordered import with_previous, with_running_total
-from quotelake.operators.relational import join_null_safe
+from quotelake.operators.relational import join_null_safe, with_group_totals
 from quotelake.sources.scratch import materialize
 
 CLASSIFICATION = ["sector", "industry", "exchange"]
@@ -72,5 +72,5 @@ def identity_groups(pulls: DataFrame) -> DataFrame:
         .agg(F.max("latest").alias("latest"))
     )
     members = with_component(names, "name", answers.select("symbol", "ticker"), "group_id")
-    groups = members.groupBy("group_id").agg(F.expr("count(*) as group_size"), F.expr("max(latest).ticker as current_ticker"))
-    return members.join(groups, "group_id").select("name", "group_id", "group_size", "current_ticker")
+    totals = F.expr("count(*) as group_size"), F.expr("max(latest).ticker as current_ticker")
+    return with_group_totals(members, ["group_id"], *totals).drop("latest")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from quotelake.analytics.returns import usable_closes, with_returns
 from quotelake.operators import similarity
 from quotelake.operators.components import with_component
+from quotelake.operators.relational import with_group_totals
 from quotelake.sources.scratch import materialize
 
 
@@ -46,11 +47,10 @@ def comovement_clusters(series: DataFrame, profiles: DataFrame, threshold: float
     members = _in_industries(series, profiles)
     links = materialize(similarity.similarity_links(members, ["industry"], threshold))
     clustered = with_component(members.select("id", "industry"), "id", links.select("id", "anchor"), "cluster_id")
-    sizes = clustered.groupBy("cluster_id").agg(F.count("*").alias("cluster_size"))
     degrees = links.groupBy("id").agg(F.sum("links").alias("links"))
     return (
-        clustered.join(degrees, "id", "left")
-        .join(sizes, "cluster_id")
+        with_group_totals(clustered, ["cluster_id"], F.count("*").alias("cluster_size"))
+        .join(degrees, "id", "left")
         .selectExpr("id as symbol", "industry", "cluster_id", "cluster_size", "coalesce(links, 0) as links")
     )
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,6 +34,7 @@ from quotelake.session import build_session
 from quotelake.sources.database import Database
 from quotelake.sources.inputs import SCHEMAS, Bronze
 from quotelake.sources.raw_folder import read_raw_folder, stream_raw_folder
+from quotelake.streaming.jobs import STREAMING_JOBS
 from quotelake.streaming.warehouse import ingest_raw_files
 
 _OPTIONS = {
@@ -48,12 +49,13 @@ _OPTIONS = {
     "exclude": {"nargs": "+", "default": [], "choices": list(MODELS), "metavar": "MODEL", "help": "models to leave"},
     "warnings-as-errors": {"action": "store_true", "help": "let every failed check block dependants"},
     "resume": {"action": "store_true", "help": "reuse the models that the previous build finished"},
-    "as-of": {"type": datetime.fromisoformat, "help": "the moment to judge, in UTC (default: now)"},
+    "as-of": {"type": datetime.fromisoformat, "help": "the moment to check, in UTC (default: now)"},
     "older-than": {"type": datetime.fromisoformat, "required": True, "help": "only pulls before this moment, in UTC"},
     "first-day": {"type": date.fromisoformat, "required": True},
     "last-day": {"type": date.fromisoformat, "required": True},
     "rules": {"help": "Parquet table of further, declared rules"},
     "every": {"help": "keep running, looking for files at this interval, such as '1 minute'"},
+    "job": {"required": True, "choices": list(STREAMING_JOBS), "help": "what to keep current"},
     "name": {"required": True, "choices": sorted(reports.by_name()), "metavar": "REPORT", "help": "see 'list-reports'"},
     "output": {"help": "new folder for the result as Parquet (default: print the first rows)"},
 }
@@ -89,6 +91,11 @@ def stream(spark: SparkSession, raw: str, bronze: str, every: str | None) -> Non
     ingest_raw_files(stream_raw_folder(spark, raw), _open(spark, bronze), every).awaitTermination()
 
 
+def follow(spark: SparkSession, job: str, data: str, target: str, every: str | None) -> None:
+    """Keep a table current from input tables that grow by new files."""
+    STREAMING_JOBS[job](data, _open(spark, target), every).awaitTermination()
+
+
 def freshness(spark: SparkSession, bronze: str, as_of: datetime | None) -> bool:
     """Check how long ago each bronze table got its last pull."""
     report = table_freshness(read_stored_bronze(_open(spark, bronze)), [as_of or datetime.now(UTC)])
@@ -161,10 +168,24 @@ def report(spark: SparkSession, name: str, data: str, output: str | None) -> Non
         result.show()
 
 
-_COMMANDS: Sequence[Callable] = (
-    *(land, validate, load, import_bronze, stream, freshness),
-    *(build, check, refresh, update, backfill),
-    *(compact, archive, list_unused, list_reports, report),
+_COMMANDS = (
+    land,
+    validate,
+    load,
+    import_bronze,
+    stream,
+    follow,
+    freshness,
+    build,
+    check,
+    refresh,
+    update,
+    backfill,
+    compact,
+    archive,
+    list_unused,
+    list_reports,
+    report,
 )
 
 

@@ -100,11 +100,6 @@ def value_type(member: str) -> Column:
              else 'string' end""")
 
 
-def is_filled_object(member: str) -> Column:
-    """Whether the member is an object with at least one key."""
-    return F.expr(f"""coalesce(startswith({member}, '{{"'), false)""")
-
-
 def json_text(member: str) -> Column:
     """The member as compact JSON text, with every number spelled as it was."""
     quoted = rf"regexp_extract(to_json(array({member})), r'(?s)\A\[(.*)\]\z', 1)"

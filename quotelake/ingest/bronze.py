@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from quotelake.ingest.envelopes import loadable_files
 from quotelake.operators.relational import join_null_safe, union_all
+from quotelake.session import concurrently
 from quotelake.sources.database import Database, Table, Write
 from quotelake.sources.inputs import BRONZE_SCHEMA, OVERVIEW, TIME_SERIES_DAILY, Bronze, use_all_cores
 from quotelake.sources.scratch import materialize
@@ -21,6 +22,7 @@ LOADED_FILES = Table(
     "outcome string, run int",
 )
 
+_FILE_IDENTITY = ["path", "modified_at"]
 _PULL_IDENTITY = ["table_name", "symbol", "ingested_at"]
 _INCREMENTAL_RUNS = "incremental_load"
 
@@ -35,7 +37,7 @@ def read_stored_bronze(database: Database) -> Bronze:
 
 
 def read_stored_payloads(database: Database) -> Bronze:
-    """Both bronze tables, for jobs that parse their JSON. Loads differ in size, so splits must be plenty to even out."""
+    """Both bronze tables, for jobs that parse their JSON. Loads differ in size, so it takes more splits than usual."""
     return read_stored_bronze(database).map(lambda scan: use_all_cores(scan, splits_per_core=2))
 
 
@@ -47,11 +49,7 @@ def copy_bronze(database: Database, data_dir: str) -> None:
 
 def write_files(database: Database, files: DataFrame) -> list[Write]:
     """Parse each file once, and write it for its bronze table or for the quarantine."""
-    opened = loadable_files(files).withColumns(
-        {"content": F.expr("if(status = 'ok', null, content)"), "raw_json": F.expr("if(status = 'ok', raw_json, null)")}
-    )
-    target = F.expr(f"if(status = 'ok', table_name, '{FILE_QUARANTINE.name}')")
-    return database.write_routed([*BRONZE_TABLES, FILE_QUARANTINE], opened, target)
+    return _write_opened(database, loadable_files(files))
 
 
 def load_bronze(database: Database, files: DataFrame, replace: bool = False, strict: bool = False) -> dict[str, int]:
@@ -78,28 +76,35 @@ def load_new_pulls(database: Database, files: DataFrame, strict: bool = False) -
     is modified. The notes are published together with the rows, so a stop can neither lose nor repeat a pull.
     """
     run = database.mark(_INCREMENTAL_RUNS) + 1
-    file_identity = ["path", "modified_at"]
-    unseen = join_null_safe(files, database.read(LOADED_FILES).select(*file_identity), file_identity, "anti")
-    if strict:
-        _refuse_bad_files(unseen)
-    opened = materialize(loadable_files(unseen).withColumn("content", F.expr("if(status = 'ok', null, content)")))
+    noted = database.read(LOADED_FILES).select(*_FILE_IDENTITY)
+    unseen = materialize(files.select(*_FILE_IDENTITY).subtract(noted))
+    writes = []
+    if run == 1 or not unseen.isEmpty():
+        new_files = join_null_safe(files, unseen, _FILE_IDENTITY, "semi")
+        if strict:
+            _refuse_bad_files(new_files)
+        writes = _write_new_pulls(database, materialize(loadable_files(new_files)), run)
+    database.publish(*writes, marks={_INCREMENTAL_RUNS: run})
+    return run
+
 
+def _write_new_pulls(database: Database, opened: DataFrame, run: int) -> list[Write]:
     held = read_stored_bronze(database).stacked().select(*_PULL_IDENTITY).distinct()
     offered = opened.where("status = 'ok'").groupBy(*_PULL_IDENTITY).agg(F.min("path").alias("path"))
     chosen = join_null_safe(offered, held, _PULL_IDENTITY, "anti").selectExpr("path", "true as is_new")
     outcome = "case when is_new then 'appended' when status = 'ok' then 'duplicate' else 'quarantined' end"
-    destination = f"case when is_new then table_name when status != 'ok' then '{FILE_QUARANTINE.name}' end"
-    routed = (
-        opened.join(chosen, "path", "left")
-        .withColumns({"outcome": F.expr(outcome), "run": F.lit(run)})
-        .withColumn("destination", F.expr(f"explode(array_compact(array('{LOADED_FILES.name}', {destination})))"))
-        .withColumns(
-            {text: F.expr(f"if(destination = '{LOADED_FILES.name}', null, {text})") for text in ("content", "raw_json")}
-        )
+    decided = opened.join(chosen, "path", "left").withColumns({"outcome": F.expr(outcome), "run": F.lit(run)})
+    loaded, notes = concurrently(
+        database.spark,
+        lambda: _write_opened(database, decided.where("outcome != 'duplicate'")),
+        lambda: database.write(LOADED_FILES, decided),
     )
-    writes = database.write_routed([*BRONZE_TABLES, FILE_QUARANTINE, LOADED_FILES], routed, F.col("destination"))
-    database.publish(*writes, marks={_INCREMENTAL_RUNS: run})
-    return run
+    return [*loaded, notes]
+
+
+def _write_opened(database: Database, opened: DataFrame) -> list[Write]:
+    target = F.expr(f"if(status = 'ok', table_name, '{FILE_QUARANTINE.name}')")
+    return database.write_routed([*BRONZE_TABLES, FILE_QUARANTINE], opened, target)
 
 
 def _refuse_bad_files(files: DataFrame) -> None:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quotelake.functions.json import all_members, json_text, scalar
 from quotelake.operators.relational import computed_once, labels_where
-from quotelake.sources.inputs import OVERVIEW, TIME_SERIES_DAILY, Bronze
+from quotelake.sources.inputs import BRONZE_NAMES, Bronze
 
 # The envelope key behind each bronze column, and the key of the payload itself.
 HEADER_KEYS = {"ingested_at": "_ingested_at", "source": "_source", "function": "_function", "symbol": "_symbol"}
@@ -15,7 +15,7 @@ PAYLOAD_KEY = "data"
 
 BRONZE_COLUMNS = [*HEADER_KEYS, "raw_json"]
 FILE_NAME = "concat(symbol, '_', ingested_at, '.json')"
-_LOADABLE_PATH = rf"\A({OVERVIEW}|{TIME_SERIES_DAILY})/[^/]+\.json\z"
+_LOADABLE_PATH = rf"\A({'|'.join(BRONZE_NAMES)})/[^/]+\.json\z"
 
 
 def envelope(payload: str) -> Column:
@@ -47,16 +47,21 @@ def open_envelopes(files: DataFrame) -> DataFrame:
     )
 
 
-def loadable_files(files: DataFrame, tables: tuple[str, ...] = (OVERVIEW, TIME_SERIES_DAILY)) -> DataFrame:
-    """The opened ``.json`` files that lie directly in the folder of one of ``tables``, with its ``table_name``."""
+def loadable_files(files: DataFrame, tables: tuple[str, ...] = BRONZE_NAMES) -> DataFrame:
+    """The opened ``.json`` files that lie directly in the folder of one of ``tables``, with its ``table_name``.
+
+    Only a good file has a ``raw_json``, and only a bad one keeps its ``content``.
+    """
     named = files.withColumn("table_name", F.regexp_extract("path", _LOADABLE_PATH, 1))
-    return open_envelopes(named.where(F.col("table_name").isin(*tables)))
+    return open_envelopes(named.where(F.col("table_name").isin(*tables))).withColumns(
+        {"content": F.expr("if(status = 'ok', null, content)"), "raw_json": F.expr("if(status = 'ok', raw_json, null)")}
+    )
 
 
 def bronze_rows(opened: DataFrame) -> Bronze:
     """The bronze rows of the good ones among :func:`loadable_files`."""
     good = opened.where("status = 'ok'")
-    return Bronze(*(good.where(f"table_name = '{name}'").select(*BRONZE_COLUMNS) for name in (OVERVIEW, TIME_SERIES_DAILY)))
+    return Bronze(*(good.where(f"table_name = '{name}'").select(*BRONZE_COLUMNS) for name in BRONZE_NAMES))
 
 
 def validate_files(files: DataFrame) -> DataFrame:

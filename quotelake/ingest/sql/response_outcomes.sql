@@ -1,2 +1,2 @@
--- uses: judged_responses
-select request_id, function, symbol, outcome, message from judged_responses
+-- uses: classified_responses
+select request_id, function, symbol, outcome, message from classified_responses

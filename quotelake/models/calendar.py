@@ -2,19 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 
 def numbered_days(trading_days: DataFrame) -> DataFrame:
     """Each trading day as ``price_date``, with its ``day_number``, ``previous_day`` and ``next_day``.
 
-    The calendar has one row per date whatever the size of the market, so one task can order it.
+    The calendar has one row per date whatever the size of the market; a century of it is a list of 100 KB.
     """
-    in_order = Window.orderBy("trade_date")
-    return trading_days.select(
-        F.col("trade_date").alias("price_date"),
-        F.row_number().over(in_order).alias("day_number"),
-        F.lag("trade_date").over(in_order).alias("previous_day"),
-        F.lead("trade_date").over(in_order).alias("next_day"),
-    )
+    day = "struct(day as price_date, n + 1 as day_number, get(days, n - 1) as previous_day, get(days, n + 1) as next_day)"
+    in_order = trading_days.selectExpr("sort_array(collect_set(trade_date)) as days")
+    return in_order.selectExpr(f"inline(transform(days, (day, n) -> {day}))")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quotelake.operators.relational import join_null_safe, with_group_totals
 from quotelake.sources.scratch import materialize
 
 
@@ -35,15 +36,17 @@ def _child_to_parent(edges: DataFrame) -> DataFrame:
 
 def _hook_larger_neighbours(links: DataFrame) -> DataFrame:
     grandparents = links.groupBy("child").agg(F.min("parent")).toDF("parent", "grandparent")
-    return links.join(grandparents, "parent", "left").selectExpr("child", "coalesce(grandparent, parent) as parent")
+    lineage = join_null_safe(links, grandparents, ["parent"], "left")
+    return lineage.selectExpr("child", "coalesce(grandparent, parent) as parent")
 
 
 def _hook_smaller_neighbours(links: DataFrame) -> DataFrame:
-    smallest = links.groupBy("child").agg(F.min("parent").alias("b"))
-    return _child_to_parent(links.join(smallest, "child").selectExpr("if(parent = b, child, parent) as a", "b"))
+    with_smallest = with_group_totals(links, ["child"], F.min("parent").alias("b"))
+    return _child_to_parent(with_smallest.selectExpr("if(parent = b, child, parent) as a", "b"))
 
 
 def _is_forest_of_stars(links: DataFrame) -> bool:
     """Whether every child has one parent and no other link."""
     ends = links.selectExpr("stack(2, child, true, parent, false) as (node, is_child)")
-    return ends.groupBy("node").agg(F.expr("any(is_child) and count(*) > 1 as is_tangled")).where("is_tangled").isEmpty()
+    nodes = ends.groupBy("node").agg(F.expr("any(is_child) and count(*) > 1 as is_tangled"))
+    return nodes.where("is_tangled").isEmpty()

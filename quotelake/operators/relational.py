@@ -24,6 +24,15 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return joined.drop(*twins.values())
 
 
+def with_group_totals(frame: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """Add aggregates of each row's group, as a window would, but without gathering a group in one task.
+
+    Adaptive execution splits a hot key of a join only if both sides come straight from a shuffle. A plain join would
+    reuse the aggregation's shuffle and lose that; the null-safe one has its own.
+    """
+    return join_null_safe(frame, frame.groupBy(*keys).agg(*aggregates), keys)
+
+
 def computed_once(columns: Mapping[str, Column]) -> Column:
     """Columns for a ``select`` that later filters will not compute again.
 

@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotelake.operators.latest import top_per_key
+from quotelake.operators.relational import with_group_totals
 
 # Tasks carry this module's code with them, so executors don't need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -195,9 +196,8 @@ def _map_tiles(
             for part in kernel(_Tile(left, right, similarity, is_diagonal)):
                 yield from part.to_batches()
 
-    sizes = vectors.groupBy(*groups).agg(F.expr(f"ceil(count(*) / {block_size}) as blocks"))
     placed = (
-        vectors.join(sizes, list(groups))
+        with_group_totals(vectors, groups, F.expr(f"ceil(count(*) / {block_size}) as blocks"))
         .selectExpr("*", "pmod(xxhash64(id), blocks) as block", "explode(sequence(0, blocks - 1)) as other")
         .withColumn("tile", F.expr("least(block, other) * blocks + greatest(block, other)"))
     )

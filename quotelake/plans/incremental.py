@@ -21,7 +21,7 @@ from quotelake.operators.relational import join_null_safe
 from quotelake.plans.merge import write_changes, write_recomputed, write_upsert
 from quotelake.session import concurrently
 from quotelake.sources.database import Database, Table, Write
-from quotelake.sources.inputs import OVERVIEW, TIME_SERIES_DAILY, Bronze
+from quotelake.sources.inputs import BRONZE_NAMES, Bronze
 from quotelake.sources.scratch import materialize
 
 FACT_FEED = Table("fct_daily_prices_changes", f"{FCT_DAILY_PRICES.schema}, action string, refresh int")
@@ -29,9 +29,9 @@ FACT_FEED = Table("fct_daily_prices_changes", f"{FCT_DAILY_PRICES.schema}, actio
 _REFRESHES = "fact_refresh"
 
 
-def admit_files(database: Database, files: DataFrame, folders: tuple[str, ...] = (OVERVIEW, TIME_SERIES_DAILY)) -> Bronze:
+def admit_files(database: Database, files: DataFrame, folders: tuple[str, ...] = BRONZE_NAMES) -> Bronze:
     """The new pulls in some folders of the raw files. Malformed and incomplete files are quarantined."""
-    opened = materialize(loadable_files(files, folders).withColumn("content", F.expr("if(status = 'ok', null, content)")))
+    opened = materialize(loadable_files(files, folders))
     database.publish(database.write_missing(FILE_QUARANTINE, opened.where("status != 'ok'")))
     return bronze_rows(opened)
 
@@ -60,8 +60,8 @@ def merge_company_history(database: Database, new_overview: DataFrame) -> DataFr
     pulls = materialize(companies.require_pull_time(companies.type_pulls(new_overview)))
     arrived = companies.company_snapshots(pulls)
     tickers = arrived.select("ticker").distinct()
-    known = database.read(COMPANY_PULLS, database.touched_folders(COMPANY_PULLS, arrived)).join(tickers, "ticker", "semi")
-    stale = database.read(DIM_COMPANY).join(tickers, "ticker", "semi")
+    known = _rows_of(tickers, database.read(COMPANY_PULLS, database.touched_folders(COMPANY_PULLS, arrived)))
+    stale = _rows_of(tickers, database.read(DIM_COMPANY))
     database.publish_all(
         lambda: write_recomputed(database, DIM_COMPANY, stale, companies.company_versions(known.unionByName(arrived))),
         lambda: database.write(COMPANY_PULLS, arrived.subtract(known)),
@@ -81,14 +81,12 @@ def refresh_fact(database: Database, new_pulls: Bronze) -> DataFrame:
         lambda: upsert_prices(database, new_pulls.time_series_daily),
         lambda: merge_company_history(database, new_pulls.overview),
     )
-    affected = symbols.union(tickers).distinct()
-
-    def of_affected(table: Table) -> DataFrame:
-        return join_null_safe(database.read(table), affected.toDF(table.key[0]), table.key[:1], "semi")
-
-    fresh = fact_rows(of_affected(STG_DAILY_PRICES), of_affected(DIM_COMPANY))
+    affected = materialize(symbols.union(tickers).distinct())
+    prices, dimension, stale = (
+        _rows_of(affected, database.read(table)) for table in (STG_DAILY_PRICES, DIM_COMPANY, FCT_DAILY_PRICES)
+    )
+    differences = changes(stale, fact_rows(prices, dimension), FCT_DAILY_PRICES.key)
     refresh = database.mark(_REFRESHES) + 1
-    differences = changes(of_affected(FCT_DAILY_PRICES), fresh, FCT_DAILY_PRICES.key)
     feed = database.write(FACT_FEED, differences.withColumn("refresh", F.lit(refresh)))
     changed = database.read(FACT_FEED, feed.folders).drop("refresh")
     database.publish(feed, write_changes(database, FCT_DAILY_PRICES, changed), marks={_REFRESHES: refresh})
@@ -98,3 +96,9 @@ def refresh_fact(database: Database, new_pulls: Bronze) -> DataFrame:
 def write_rejects(database: Database, screened: DataFrame, quarantine: Table) -> Write:
     """The screened rows with a reason that the quarantine doesn't hold yet."""
     return database.write_missing(quarantine, rejected(screened, quarantine))
+
+
+def _rows_of(symbols: DataFrame, table: DataFrame) -> DataFrame:
+    """The rows of a table whose first column, its symbol or ticker, is among ``symbols``."""
+    key = table.columns[0]
+    return join_null_safe(table, symbols.toDF(key), [key], "semi")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from quotelake.functions.stamps import compact_time, instant, micros_between, pull_time, seconds_between
 from quotelake.operators.relational import union_all
 from quotelake.quality.payloads import with_usability
-from quotelake.sources.inputs import OVERVIEW, TIME_SERIES_DAILY, Bronze
+from quotelake.sources.inputs import BRONZE_NAMES, OVERVIEW, TIME_SERIES_DAILY, Bronze
 
 # How long a source may go without a pull.
 WARN_AFTER = timedelta(days=2)
@@ -47,16 +47,15 @@ def table_freshness(bronze: Bronze, as_of: Sequence[datetime]) -> DataFrame:
     )
 
 
-def symbol_freshness(watchlist: DataFrame, bronze: Bronze, as_of: datetime) -> DataFrame:
-    """The last usable pull of each watched symbol in each table; one busy symbol cannot hide the stale ones."""
+def watched_at(watchlist: DataFrame, as_of: datetime) -> DataFrame:
+    """The distinct pairs of ``symbol`` and ``account_id`` that are on the watchlist on the date of ``as_of``."""
     today = instant(as_of).cast("date")
-    watched = (
-        watchlist.where(F.coalesce(F.col("added_on") <= today, F.lit(True)))
-        .where(F.coalesce(F.col("removed_on") > today, F.lit(True)))
-        .groupBy("symbol")
-        .agg(F.count_distinct("account_id").alias("accounts"))
-        .withColumn("table_name", F.explode(F.lit([OVERVIEW, TIME_SERIES_DAILY])))
-    )
+    is_off_the_list = (F.col("added_on") > today) | (F.col("removed_on") <= today)
+    return watchlist.where(~is_off_the_list.eqNullSafe(True)).select("symbol", "account_id").distinct()
+
+
+def with_last_pulls(symbols: DataFrame, bronze: Bronze, as_of: datetime) -> DataFrame:
+    """Each row of ``symbols`` once per ``table_name``, with its last usable pull there and that pull's ``status``."""
     last_pulls = (
         with_usability(bronze)
         .withColumn("pulled_at", pull_time())
@@ -64,9 +63,16 @@ def symbol_freshness(watchlist: DataFrame, bronze: Bronze, as_of: datetime) -> D
         .groupBy("symbol", "table_name")
         .agg(F.max("pulled_at").alias("last_pull"))
     )
-    status = F.coalesce(staleness("last_pull", "as_of"), F.lit("never"))
     return (
-        watched.join(last_pulls, ["symbol", "table_name"], "left")
+        symbols.withColumn("table_name", F.explode(F.lit(list(BRONZE_NAMES))))
+        .join(last_pulls, ["symbol", "table_name"], "left")
         .withColumn("as_of", instant(as_of))
-        .select("symbol", "table_name", "accounts", "last_pull", status.alias("status"))
+        .withColumn("status", F.coalesce(staleness("last_pull", "as_of"), F.lit("never")))
+        .drop("as_of")
     )
+
+
+def symbol_freshness(watchlist: DataFrame, bronze: Bronze, as_of: datetime) -> DataFrame:
+    """The freshness of each watched symbol in each table, where one busy symbol cannot hide the stale ones."""
+    watched = watched_at(watchlist, as_of).groupBy("symbol").agg(F.count("*").alias("accounts"))
+    return with_last_pulls(watched, bronze, as_of)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotelake.functions.json import all_members, is_filled_object, is_json, named_members, scalar, value_type
+from quotelake.functions.json import all_members, is_json, keyed_records, named_members, scalar, value_type
 from quotelake.functions.stamps import compact_time, pull_time
 from quotelake.models.companies import PROFILE_KEYS, type_pulls
 from quotelake.models.prices import BAR_KEYS, SERIES_KEY, is_refused, unnest_bars
@@ -69,10 +69,12 @@ def refused_values(bronze: Bronze) -> DataFrame:
 def with_usability(bronze: Bronze) -> DataFrame:
     """The stacked bronze rows with ``is_usable``: whether a profile names a ticker, or a series holds a bar."""
     ticker_key = PROFILE_KEYS["ticker"]
-    parsed = bronze.stacked().select("*", computed_once({"payload": named_members("raw_json", [ticker_key, SERIES_KEY])}))
-    has_ticker, has_bars = F.isnotnull(scalar(f"payload.{ticker_key}")), is_filled_object(f"payload.`{SERIES_KEY}`")
-    is_usable = F.when(F.col("table_name") == OVERVIEW, has_ticker).otherwise(has_bars)
-    return parsed.withColumn("is_usable", is_usable).drop("payload")
+    profiles = bronze.overview.select("*", computed_once({"payload": named_members("raw_json", [ticker_key])}))
+    has_bars = F.coalesce(F.size(keyed_records("raw_json", SERIES_KEY, [])) > 0, F.lit(False))
+    return Bronze(
+        profiles.withColumn("is_usable", F.isnotnull(scalar(f"payload.{ticker_key}"))).drop("payload"),
+        bronze.time_series_daily.select("*", computed_once({"is_usable": has_bars})),
+    ).stacked()
 
 
 def unusable_payloads(bronze: Bronze) -> DataFrame:
@@ -110,3 +112,38 @@ def key_drift(bronze: Bronze) -> DataFrame:
         F.min("pulled_at").alias("first_seen"),
         F.max("pulled_at").alias("last_seen"),
     )
+
+
+def bar_reconciliation(bars: DataFrame) -> DataFrame:
+    """What became of each symbol's screened bars: every delivered one is staged, superseded or quarantined."""
+    per_date = bars.groupBy("symbol", "price_date").agg(
+        F.expr("count_if(reason is null) as accepted"),
+        F.expr("count_if(reason != 'invalid_json') as quarantined"),
+        F.expr("count_if(reason = 'invalid_json') as broken_payloads"),
+    )
+    return per_date.groupBy("symbol").agg(
+        F.expr("sum(accepted + quarantined) as delivered"),
+        F.expr("count_if(accepted > 0) as staged"),
+        F.expr("sum(greatest(accepted - 1, 0)) as superseded"),
+        F.expr("sum(quarantined) as quarantined"),
+        F.expr("sum(broken_payloads) as broken_payloads"),
+    )
+
+
+def mismatched_tickers(pulls: DataFrame) -> DataFrame:
+    """The pairs of requested symbol and reported ticker that differ, with the kind of difference and its period.
+
+    Prices are keyed by the symbol and companies by the ticker, so such a symbol's bars may miss their company.
+    """
+    kind = """
+        case when symbol is null then 'no_symbol' when upper(trim(symbol)) = upper(trim(ticker)) then 'spelling'
+             else 'other_ticker' end as kind"""
+    return (
+        pulls.where("symbol is distinct from ticker")
+        .groupBy("symbol", "ticker", F.expr(kind))
+        .agg(
+            F.count("*").alias("pulls"),
+            F.min("ingested_at_ts").alias("first_pull"),
+            F.max("ingested_at_ts").alias("last_pull"),
+        )
+    )

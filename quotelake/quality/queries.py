@@ -94,6 +94,21 @@ def request_quota_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     return quota.quota_usage(read_payloads(spark, data_dir, "api_responses"))
 
 
+def due_requests(spark: SparkSession, data_dir: str, as_of: datetime = _FRESHNESS_MOMENTS[0]) -> DataFrame:
+    """The work list of the fetch job: a request for everything stale, timed within each account's quota."""
+    return quota.due_requests(read_table(spark, data_dir, "watchlist"), read_bronze_payloads(spark, data_dir), as_of)
+
+
+def bar_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each symbol's delivered bars, accounted for as staged, superseded or quarantined."""
+    return payloads.bar_reconciliation(read_bars(spark, data_dir))
+
+
+def symbol_ticker_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The requested symbols that the vendor answered under another ticker, and when."""
+    return payloads.mismatched_tickers(read_pulls(spark, data_dir))
+
+
 def fact_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nulls, distinct values and range of every column of the fact."""
     return profile_columns(read_fact(spark, data_dir))

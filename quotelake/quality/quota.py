@@ -1,22 +1,32 @@
-"""Use of the vendor's request quota."""
+"""The vendor's request quota: how it was used, and what to spend it on next."""
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quotelake.functions.stamps import micros_between
+from quotelake.functions.stamps import instant, micros_between
 from quotelake.ingest.responses import distinct_requests
+from quotelake.operators.latest import first_per_key
+from quotelake.operators.ordered import with_running_total
+from quotelake.operators.relational import with_group_totals
+from quotelake.quality.freshness import watched_at, with_last_pulls
+from quotelake.sources.inputs import Bronze
 
-# The vendor's limits for one account.
+# The vendor's limits for one account, and the pause between requests that stays below the first.
 REQUESTS_PER_MINUTE = 5
 REQUESTS_PER_DAY = 25
+PAUSE = timedelta(seconds=13)
 
 _MINUTE = 60_000_000
 _SLICE = 10 * _MINUTE
 
 
-def quota_usage(responses: DataFrame, per_minute: int = REQUESTS_PER_MINUTE, per_day: int = REQUESTS_PER_DAY) -> DataFrame:
+def quota_usage(
+    responses: DataFrame, per_minute: int = REQUESTS_PER_MINUTE, per_day: int = REQUESTS_PER_DAY
+) -> DataFrame:
     """Each account's requests per day against both limits. A request's load counts the 60 seconds up to it.
 
     An account's time is cut into ten-minute slices that also see the last minute of the slice before, so a busy
@@ -45,3 +55,24 @@ def quota_usage(responses: DataFrame, per_minute: int = REQUESTS_PER_MINUTE, per
             F.expr("sum(rate_limited) as rate_limited"),
         )
     )
+
+
+def due_requests(watchlist: DataFrame, bronze: Bronze, as_of: datetime, per_day: int = REQUESTS_PER_DAY) -> DataFrame:
+    """The requests that would bring every stale watched symbol up to date, timed to stay within the quota.
+
+    A symbol on several lists is fetched once, by the account with the shortest list. Each account starts at ``as_of``
+    with its stalest data, pauses between requests, and goes on 24 hours later when a day's quota is spent.
+    """
+    lists = with_group_totals(watched_at(watchlist, as_of), ["account_id"], F.count("*").alias("list_length"))
+    fetchers = first_per_key(lists, ["symbol"], ["list_length", "account_id"]).select("symbol", "account_id")
+    due = with_last_pulls(fetchers, bronze, as_of).where("status != 'pass'")
+    queued = with_running_total(due, ["account_id"], ["last_pull", "symbol", "table_name"], F.lit(1))
+    day, turn = (F.expr(f"(running_total - 1) {operator} {per_day}") for operator in ("div", "%"))
+    return queued.select(
+        "account_id",
+        (instant(as_of) + day * F.lit(timedelta(days=1)) + turn * F.lit(PAUSE)).alias("request_at"),
+        "symbol",
+        F.upper("table_name").alias("function"),
+        "last_pull",
+        "status",
+    )

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 OVERVIEW = "overview"
 TIME_SERIES_DAILY = "time_series_daily"
+BRONZE_NAMES = (OVERVIEW, TIME_SERIES_DAILY)
 
 BRONZE_SCHEMA = "ingested_at string, source string, function string, symbol string, raw_json string"
 SCHEMAS = {
@@ -64,7 +65,7 @@ def read_payloads(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_bronze(spark: SparkSession, data_dir: str) -> Bronze:
     """Both bronze tables, for jobs that look at symbols and stamps only."""
-    return Bronze(*(read_table(spark, data_dir, f"bronze_{name}") for name in (OVERVIEW, TIME_SERIES_DAILY)))
+    return Bronze(*(read_table(spark, data_dir, f"bronze_{name}") for name in BRONZE_NAMES))
 
 
 def read_bronze_payloads(spark: SparkSession, data_dir: str) -> Bronze:

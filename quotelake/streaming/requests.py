@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from quotelake.functions.stamps import time_cell
 from quotelake.ingest.responses import classify_responses, distinct_requests
 from quotelake.operators.intervals import with_island_start
+from quotelake.operators.relational import join_null_safe
 from quotelake.plans.merge import write_changes, write_recomputed
 from quotelake.sources.database import Database, Partitioning, Table
 from quotelake.sources.scratch import materialize
@@ -102,8 +103,8 @@ def track_fetch_runs(responses: DataFrame, database: Database, every: str | None
             (F.min("requested_at") - F.lit(MAX_PAUSE)).alias("since"),
             (F.max("requested_at") + F.lit(MAX_PAUSE)).alias("until"),
         )
-        nearby = database.read(FETCH_RUNS).join(reach, "account_id").where("ended_at >= since and started_at <= until")
-        stale = nearby.select(*FETCH_RUNS.columns)
+        of_accounts = database.read(FETCH_RUNS).join(reach, "account_id")
+        stale = of_accounts.where("ended_at >= since and started_at <= until").select(*FETCH_RUNS.columns)
         spans = stale.groupBy("account_id").agg(F.min("started_at").alias("since"), F.max("ended_at").alias("until"))
         known = _stored_within(database, RUN_REQUESTS, spans, ["account_id"])
         database.publish_all(
@@ -165,7 +166,7 @@ def track_pull_pairs(responses: DataFrame, database: Database, every: str | None
 
 def _within(rows: DataFrame, spans: DataFrame, keys: list[str]) -> DataFrame:
     """The rows requested between ``since`` and ``until`` of their key's one span."""
-    return rows.join(spans, keys).where("requested_at between since and until").select(*rows.columns)
+    return join_null_safe(rows, spans, keys).where("requested_at between since and until").select(*rows.columns)
 
 
 def _stored_within(database: Database, table: Table, spans: DataFrame, keys: list[str]) -> DataFrame:

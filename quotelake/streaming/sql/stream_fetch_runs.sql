@@ -1,7 +1,7 @@
--- uses: judged_responses
+-- uses: classified_responses
 with pauses as (
     select *, requested_at - lag(requested_at) over (partition by account_id order by requested_at) as pause
-    from judged_responses
+    from classified_responses
 ),
 numbered as (
     select *, count(*) filter (pause > interval 5 minute) over (partition by account_id order by requested_at) as run

@@ -1,5 +1,5 @@
--- uses: judged_responses
+-- uses: classified_responses
 select date_trunc('hour', requested_at) as hour_start, function, outcome, count(*) as requests,
     sum(coalesce(strlen(body), 0))::bigint as body_bytes
-from judged_responses
+from classified_responses
 group by all

@@ -1,14 +1,16 @@
 from __future__ import annotations
 
 from collections import Counter
+from datetime import datetime
 from decimal import Decimal
 
 import pyarrow.parquet as pq
 
 from quotelake.models.tables import MODELS
 from quotelake.quality.queries import declared_rule_checks
+from quotelake.quality.quota import due_requests, quota_usage
 from quotelake.quality.rules import RULE_REPORT, run_rules
-from tests.builders import frame, table
+from tests.builders import bronze, frame, response, table
 from tests.comparing import rows_of, stated_rows
 
 ROWS = [("a", 1), ("a", 1), ("A", 5), (None, 10), (None, 10), ("it's", None)]
@@ -80,3 +82,11 @@ def test_declared_rules_match_brute_force_and_are_reported(spark, data_dir, data
     report = declared_rule_checks(spark, data_dir, database)
     assert dict(report.select("rule_id", "failures").collect()) == expected
     assert rows_of(database.read(RULE_REPORT)) == rows_of(report)
+
+
+def test_due_requests_stay_within_the_quota(spark):
+    watchlist = table(spark, "watchlist", [(f"S{n}", 1, None, None) for n in range(30)] + [("S0", 2, None, None)])
+    due = due_requests(watchlist, bronze(spark), datetime(2024, 3, 9)).collect()
+    made = [response(n, row.request_at, row.symbol, account=row.account_id) for n, row in enumerate(due)]
+    usage = rows_of(quota_usage(table(spark, "api_responses", made)), "account_id", "requests", "over_minute_limit")
+    assert usage == Counter([(1, 25, 0), (1, 25, 0), (1, 8, 0), (2, 2, 0)])

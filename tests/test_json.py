@@ -7,16 +7,7 @@ from hypothesis import HealthCheck, Phase, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from quotelake.functions.json import (
-    all_members,
-    is_filled_object,
-    is_json,
-    json_text,
-    keyed_records,
-    named_members,
-    scalar,
-    value_type,
-)
+from quotelake.functions.json import all_members, is_json, json_text, keyed_records, named_members, scalar, value_type
 from tests.builders import frame
 
 # Deliberately corrupted documents, made up for the test.
@@ -148,7 +139,7 @@ def test_a_repeated_key_gives_one_record(spark):
     assert [value for (value,) in records] in (["1"], ["2"])
 
 
-def test_only_an_object_with_a_key_is_filled(spark):
+def test_records_can_be_counted_without_reading_any_field(spark):
     docs = ['{"a": {"k": null}}', '{"a": { }}', '{"a": [{"k": 1}]}', '{"a": "{\\"k\\": 1}"}', '{"a": null}', "{}"]
-    filled = documents(spark, docs).select(all_members("doc").alias("m")).select(is_filled_object("m.a")).collect()
-    assert [value for (value,) in filled] == [True, False, False, False, False, False]
+    sizes = documents(spark, docs).select(F.size(keyed_records("doc", "a", []))).collect()
+    assert [size for (size,) in sizes] == [1, 0, 0, 0, 0, 0]

@@ -5,10 +5,12 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from quotelake.analytics import queries as analytics
 from quotelake.models import queries as models
 from quotelake.models.fact import all_models
+from quotelake.operators.relational import with_group_totals
 from quotelake.quality import queries as quality
 from quotelake.quality.suite import check_models, rows_behind_failures
 from quotelake.sources.inputs import read_bronze
@@ -56,3 +58,13 @@ def test_per_symbol_steps_share_one_shuffle(spark, data_dir, final_plan, query):
 @pytest.mark.parametrize("query", [quality.source_freshness, quality.ingest_stamp_parse, analytics.approx_heavy_symbols])
 def test_reports_on_stamps_and_symbols_read_no_payload(spark, data_dir, final_plan, query):
     assert "raw_json" not in final_plan(query(spark, data_dir))
+
+
+def test_group_totals_split_a_hot_group_when_nothing_can_be_broadcast(spark, final_plan):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", "false")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
+    rows = session.range(0, 100_000, 1, 8).selectExpr("id", "if(id % 10 = 0, id, 1) as key")
+    assert "skew=true" in final_plan(with_group_totals(rows, ["key"], F.sum("id")))
