@@ -22,10 +22,11 @@ def change_log(snapshots: DataFrame) -> DataFrame:
     Two versions differ exactly where the pulls on either side of their boundary do, so no versions are built.
     """
     pairs = ", ".join(f"'{name}', string(previous.{name}), string({name})" for name in ATTRIBUTES)
+    one_row_each = f"stack({len(ATTRIBUTES)}, {pairs}) as (attribute, old_value, new_value)"
     return (
         with_previous(deciding_snapshots(snapshots), ["ticker"], "pulled_at", ATTRIBUTES)
         .where("previous is not null")
-        .selectExpr("ticker", "pulled_at as changed_at", f"stack({len(ATTRIBUTES)}, {pairs}) as (attribute, old_value, new_value)")
+        .selectExpr("ticker", "pulled_at as changed_at", one_row_each)
         .where("old_value is distinct from new_value")
     )
 
@@ -53,7 +54,8 @@ def month_end_snapshots(dimension: DataFrame, year: int) -> DataFrame:
     last_month = f"least(add_months(trunc(cast(dbt_valid_to as date), 'month'), -1), make_date({year}, 12, 1))"
     month = f"explode(sequence({first_month}, {last_month}, interval 1 month)) as month"
     covering = dimension.where(f"{first_month} <= {last_month}")
-    universe = materialize(covering.selectExpr(month, "ticker", "company_name", "sector", "exchange", "currency", "market_cap"))
+    described = ["ticker", "company_name", "sector", "exchange", "currency", "market_cap"]
+    universe = materialize(covering.selectExpr(month, *described))
 
     peers = ["month", "sector"]
     sizes = universe.where("market_cap is not null").groupBy(*peers, "market_cap").agg(F.count("*").alias("tied"))

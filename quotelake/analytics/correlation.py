@@ -1,4 +1,4 @@
-"""Which symbols move together, judged by the correlation of a year's daily returns."""
+"""Which symbols move together, measured by the correlation of a year's daily returns."""
 
 from __future__ import annotations
 
@@ -32,7 +32,8 @@ def return_series(prices: DataFrame, trading_days: DataFrame, year: int, min_day
         )
         .where(f"days >= {min_days} and (lowest < highest or (lowest != 0 and days < {length}))")
     )
-    return series.select("id", "days", similarity.standardized("points.position", "points.log_return", length).alias("vector"))
+    vector = similarity.standardized("points.position", "points.log_return", length)
+    return series.select("id", "days", vector.alias("vector"))
 
 
 def industry_peers(series: DataFrame, profiles: DataFrame, count: int = 3) -> DataFrame:

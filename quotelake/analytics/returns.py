@@ -32,7 +32,8 @@ def usable_closes(prices: DataFrame, trading_days: DataFrame) -> DataFrame:
 
 def on_previous_day(column: str) -> Column:
     """A column of :func:`usable_closes` on the trading day before; null if the symbol has no row on that day."""
-    return F.when(F.lag("price_date").over(in_date_order()) == F.col("previous_day"), F.lag(column).over(in_date_order()))
+    is_adjacent = F.lag("price_date").over(in_date_order()) == F.col("previous_day")
+    return F.when(is_adjacent, F.lag(column).over(in_date_order()))
 
 
 def with_returns(closes: DataFrame) -> DataFrame:
@@ -110,7 +111,8 @@ def filled_closes(prices: DataFrame, trading_days: DataFrame) -> DataFrame:
         usable_closes(prices, trading_days)
         .withColumn("days_to_next", days_to_next)
         .withColumn("days_stale", F.expr("explode(sequence(0, coalesce(days_to_next, 1) - 1))"))
-        .selectExpr("symbol", "close_price", "price_date as observed_on", "days_stale", "day_number + days_stale as day_number")
+        .withColumns({"observed_on": F.col("price_date"), "day_number": F.expr("day_number + days_stale")})
+        .drop("price_date")
     )
     filled = carried.join(numbered_days(trading_days), "day_number")
     return filled.select("symbol", "price_date", "close_price", "observed_on", "days_stale")
@@ -125,7 +127,9 @@ def max_drawdown(closes: DataFrame) -> DataFrame:
         .withColumn("peak_date", F.max(F.expr("if(close_price <= peak, null, price_date)")).over(so_far))
         .withColumn("drawdown", F.expr("if(close_price < peak, 1 - double(close_price) / double(peak), null)"))
     )
-    fall = F.expr("if(drawdown is null, null, struct(-round(drawdown, 9) as depth, price_date, drawdown, peak, peak_date))")
+    details = "struct(-round(drawdown, 9) as depth, price_date, drawdown, peak, peak_date)"
+    fall = F.expr(f"if(drawdown is null, null, {details})")
+    has_recovered = "price_date > worst.price_date and close_price >= worst.peak"
     return (
         falls.withColumn("worst", F.min(fall).over(Window.partitionBy("symbol")))
         .groupBy("symbol")
@@ -133,6 +137,6 @@ def max_drawdown(closes: DataFrame) -> DataFrame:
             F.expr("coalesce(max(worst.drawdown), 0) as max_drawdown"),
             F.expr("max(worst.peak_date) as peak_date"),
             F.expr("max(worst.price_date) as trough_date"),
-            F.expr("min(if(price_date > worst.price_date and close_price >= worst.peak, price_date, null)) as recovery_date"),
+            F.expr(f"min(price_date) filter (where {has_recovered}) as recovery_date"),
         )
     )

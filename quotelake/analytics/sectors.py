@@ -54,10 +54,10 @@ def top_movers(closes: DataFrame, dimension: DataFrame, count: int = 3) -> DataF
     moves = (
         with_returns(with_company(closes, dimension, ["sector", "company_name"]))
         .where("sector is not null and daily_return != 0")
-        .withColumns({"side": F.expr("if(daily_return > 0, 'gainer', 'loser')"), "size": F.expr("abs(round(daily_return, 9))")})
+        .withColumn("side", F.expr("if(daily_return > 0, 'gainer', 'loser')"))
     )
     ranking = ["sector", "price_date", "side"]
-    ranked = top_per_key(moves, ranking, [F.desc("size"), "symbol"], count)
+    ranked = top_per_key(moves, ranking, [F.expr("abs(round(daily_return, 9))").desc(), "symbol"], count)
     return ranked.select(*ranking, "position", "symbol", "company_name", "daily_return")
 
 
@@ -93,6 +93,7 @@ def lookahead_bias(fact: DataFrame, profiles: DataFrame) -> DataFrame:
     )
     return (
         per_symbol.join(profiles.selectExpr("ticker as symbol", "sector as sector_now"), "symbol", "left")
-        .groupBy("month", "sector_then", "sector_now", F.expr("sector_then is distinct from sector_now as is_reclassified"))
+        .withColumn("is_reclassified", F.expr("sector_then is distinct from sector_now"))
+        .groupBy("month", "sector_then", "sector_now", "is_reclassified")
         .agg(F.sum("bars").alias("bars"), F.count("*").alias("symbols"), F.sum("traded_value").alias("traded_value"))
     )

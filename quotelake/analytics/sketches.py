@@ -9,7 +9,9 @@ from quotelake.functions.stamps import pull_time
 from quotelake.sources.database import Table
 from quotelake.sources.inputs import Bronze
 
-MONTHLY_SKETCHES = Table("monthly_sketches", "table_name string, month string, row_count bigint, symbols binary, pulls binary")
+MONTHLY_SKETCHES = Table(
+    "monthly_sketches", "table_name string, month string, row_count bigint, symbols binary, pulls binary"
+)
 
 # 2^14 registers count with a standard error of 0.8%.
 _HLL_BITS = 14
@@ -55,11 +57,12 @@ def volume_quantiles(fact: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("bars"),
             F.min("volume").alias("min_volume"),
-            F.expr(f"kll_sketch_get_quantile_bigint(kll_sketch_agg_bigint(volume, {_KLL_SIZE}), array(.5D, .9D, .99D)) as q"),
+            F.expr(f"kll_sketch_agg_bigint(volume, {_KLL_SIZE}) as sketch"),
             F.max("volume").alias("max_volume"),
         )
     )
-    return groups.selectExpr("sector", "month", "bars", "min_volume", "q[0] as p50", "q[1] as p90", "q[2] as p99", "max_volume")
+    quantiles = (f"kll_sketch_get_quantile_bigint(sketch, 0.{percent}D) as p{percent}" for percent in (50, 90, 99))
+    return groups.selectExpr("sector", "month", "bars", "min_volume", *quantiles, "max_volume")
 
 
 def heavy_symbols(bronze: Bronze) -> DataFrame:

@@ -102,9 +102,12 @@ def freshness(spark: SparkSession, bronze: str, as_of: datetime | None) -> bool:
     return _has_errors(_print(report))
 
 
-def build(spark: SparkSession, bronze: str, target: str, exclude: list[str], warnings_as_errors: bool, resume: bool) -> bool:
+def build(
+    spark: SparkSession, bronze: str, target: str, exclude: list[str], warnings_as_errors: bool, resume: bool
+) -> bool:
     """Build, store and check the four models."""
-    return _summarize(build_warehouse(_payloads(spark, bronze), _open(spark, target), exclude, warnings_as_errors, resume))
+    results = build_warehouse(_payloads(spark, bronze), _open(spark, target), exclude, warnings_as_errors, resume)
+    return _summarize(results)
 
 
 def check(spark: SparkSession, target: str, rules: str | None) -> bool:

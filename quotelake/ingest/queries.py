@@ -21,9 +21,9 @@ log = logging.getLogger(__name__)
 def response_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcome of every request; the failed ones are also quarantined."""
     classified = responses.classify_responses(read_payloads(spark, data_dir, "api_responses"))
-    judged = materialize(classified.withColumn("body", F.expr("if(outcome = 'ok', null, body)")).distinct())
-    responses.quarantine_failures(judged, Database.scratch(spark))
-    return judged.select("request_id", "function", "symbol", "outcome", "message")
+    outcomes = materialize(classified.withColumn("body", F.expr("if(outcome = 'ok', null, body)")).distinct())
+    responses.quarantine_failures(outcomes, Database.scratch(spark))
+    return outcomes.select("request_id", "function", "symbol", "outcome", "message")
 
 
 def land_raw_envelopes(spark: SparkSession, data_dir: str, raw_folder: str | None = None) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Judge the vendor's answers and land the good ones as raw files."""
+"""Classify the vendor's answers and land the good ones as raw files."""
 
 from __future__ import annotations
 
@@ -37,8 +37,8 @@ def classify_responses(responses: DataFrame) -> DataFrame:
     for failure, key in FAILURE_KEYS.items():
         outcome = outcome.when(F.map_contains_key("members", key), failure)
     deciding = " ".join(f"when '{failure}' then members['{key}']" for failure, key in FAILURE_KEYS.items())
-    judged = parsed.withColumn("outcome", outcome.otherwise("ok"))
-    return judged.withColumn("message", scalar(f"case outcome {deciding} end")).drop("members")
+    classified = parsed.withColumn("outcome", outcome.otherwise("ok"))
+    return classified.withColumn("message", scalar(f"case outcome {deciding} end")).drop("members")
 
 
 def distinct_requests(responses: DataFrame) -> DataFrame:

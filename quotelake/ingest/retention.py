@@ -50,10 +50,10 @@ def archive_superseded(database: Database, older_than: datetime) -> None:
         .selectExpr("symbol", "pulled_at", "true as is_needed")
         .distinct()
     )
-    judged = join_null_safe(pulls.withColumn("pulled_at", pull_time()), needed, ["symbol", "pulled_at"], "left")
+    marked = join_null_safe(pulls.withColumn("pulled_at", pull_time()), needed, ["symbol", "pulled_at"], "left")
     is_obsolete = F.isnull("is_needed") & (F.col("pulled_at") < instant(older_than))
     target = F.when(is_obsolete, PRICE_ARCHIVE.name).otherwise(BRONZE_PRICES.name)
     was_compacted = any(f"/{_BY_PULL_DATE.name}=" in folder for folder in folders)
     bronze = replace(BRONZE_PRICES, partitioning=_BY_PULL_DATE) if was_compacted else BRONZE_PRICES
-    kept, archived = database.write_routed([bronze, PRICE_ARCHIVE], judged, target)
+    kept, archived = database.write_routed([bronze, PRICE_ARCHIVE], marked, target)
     database.publish(archived, kept.superseding(folders))

@@ -7,7 +7,7 @@ market's where the history is short. A bar's score is its largest signal in unit
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotelake.analytics.returns import in_date_order
@@ -23,6 +23,16 @@ _MIN_NORMAL = {"intraday_move": 0.002, "range": 0.002, "turnover": 0.05}
 # The market's normal size counts as much as this many of a symbol's own bars.
 _MARKET_WEIGHT = 10
 _MIN_SECTOR_BARS = 5
+_MAX_SECTOR_MOVE = 0.2
+
+_SCORES = {
+    "intraday_move": "abs(intraday_move - coalesce(sector_move, 0)) / normal_intraday_move",
+    "close_spike": "spike / normal_intraday_move",
+    "wide_range": "range / normal_range",
+    # Clean bars have no disorder at all, so a tenth of a normal day's range is enough to reach the threshold.
+    "prices_out_of_order": f"least(10 * disorder / normal_range, 2) * {ANOMALY_THRESHOLD}D",
+    "unusual_volume": "turnover / normal_turnover",
+}
 
 
 def bar_signals(fact: DataFrame, trading_days: DataFrame) -> DataFrame:
@@ -34,7 +44,7 @@ def bar_signals(fact: DataFrame, trading_days: DataFrame) -> DataFrame:
     * ``disorder``: by how much the high and low fail to enclose the other prices;
     * ``turnover``: the traded value against the symbol's median.
 
-    ``defect`` names what is wrong with a bar that needs no statistics to be judged.
+    ``defect`` names what is wrong with a bar that is plainly bad without any statistics.
     """
     calendar = trading_days.selectExpr("trade_date as price_date", "true as is_trading_day")
     logs = fact.withColumns(
@@ -73,42 +83,34 @@ def score_bars(fact: DataFrame, trading_days: DataFrame, threshold: float = ANOM
     A move that the bar's whole sector made on that day is not held against it.
     """
     signals = materialize(bar_signals(fact, trading_days))
-    market = signals.selectExpr(*(f"approx_percentile(abs({name}), 0.5, 200) as {name}" for name in _MIN_NORMAL)).first()
-    sector_days = (
-        signals.groupBy("sector", "price_date")
-        .agg(F.expr("avg(greatest(least(intraday_move, 0.2), -0.2)) filter (where intraday_move is not null) as sector_move"), F.count("intraday_move").alias("bars"))
-        .where(f"bars >= {_MIN_SECTOR_BARS}")
-        .drop("bars")
+    candidates = ", ".join(
+        f"struct(least(coalesce({score}, 0), {MAX_SCORE}D) as anomaly_score, '{reason}' as reason)"
+        for reason, score in _SCORES.items()
     )
-    own = Window.partitionBy("symbol")
-    normals = {}
-    for name, floor in _MIN_NORMAL.items():
-        bars, median = F.count(name).over(own), F.coalesce(F.median(F.abs(name)).over(own), F.lit(0))
-        blended = (bars * median + _MARKET_WEIGHT * (market[name] or floor)) / (bars + _MARKET_WEIGHT)
-        normals[f"normal_{name}"] = F.greatest(blended, F.lit(floor))
-
-    # Clean bars have no disorder at all, so a tenth of a normal day's range is already enough to reach the threshold.
-    scores = {
-        "intraday_move": "abs(intraday_move - coalesce(sector_move, 0)) / normal_intraday_move",
-        "close_spike": "spike / normal_intraday_move",
-        "wide_range": "range / normal_range",
-        "prices_out_of_order": f"least(10 * disorder / normal_range, 2) * {ANOMALY_THRESHOLD}D",
-        "unusual_volume": "turnover / normal_turnover",
-    }
-    candidates = [f"struct(least(coalesce({score}, 0), {MAX_SCORE}D) as score, '{name}' as reason)" for name, score in scores.items()]
-    worst = f"if(defect is null, greatest({', '.join(candidates)}), struct({MAX_SCORE}D as score, defect as reason))"
+    worst = f"if(defect is null, greatest({candidates}), struct({MAX_SCORE}D as anomaly_score, defect as reason))"
     return (
-        signals.join(sector_days, ["sector", "price_date"], "left")
-        .withColumns(normals)
+        signals.join(_sector_moves(signals), ["sector", "price_date"], "left")
+        .withColumns(_normal_sizes(signals))
         .withColumn("worst", F.expr(worst))
-        .selectExpr(
-            "symbol",
-            "price_date",
-            "sector",
-            "close_price",
-            "volume",
-            "worst.score as anomaly_score",
-            "worst.reason as reason",
-            f"worst.score >= {threshold} as is_anomaly",
-        )
+        .select("symbol", "price_date", "sector", "close_price", "volume", "worst.*")
+        .withColumn("is_anomaly", F.col("anomaly_score") >= threshold)
     )
+
+
+def _sector_moves(signals: DataFrame) -> DataFrame:
+    """Each sector's mean move of each day on which it has enough bars, with single moves cut off at a limit."""
+    limited = f"greatest(least(intraday_move, {_MAX_SECTOR_MOVE}), -{_MAX_SECTOR_MOVE})"
+    moves = signals.where("intraday_move is not null").groupBy("sector", "price_date")
+    return moves.agg(F.expr(f"if(count(*) >= {_MIN_SECTOR_BARS}, avg({limited}), 0) as sector_move"))
+
+
+def _normal_sizes(signals: DataFrame) -> dict[str, Column]:
+    market = signals.select(*(F.approx_percentile(F.abs(name), 0.5).alias(name) for name in _MIN_NORMAL)).first()
+    own, sizes = Window.partitionBy("symbol"), {}
+    for name, least in _MIN_NORMAL.items():
+        # Two digits are all that an approximate median can promise whatever the row order.
+        usual = float(f"{market[name] or least:.2g}")
+        bars, median = F.count(name).over(own), F.coalesce(F.median(F.abs(name)).over(own), F.lit(0))
+        blended = (bars * median + _MARKET_WEIGHT * usual) / (bars + _MARKET_WEIGHT)
+        sizes[f"normal_{name}"] = F.greatest(blended, F.lit(least))
+    return sizes

@@ -65,7 +65,8 @@ def _centres(profiles: DataFrame, scaling: dict, count: int) -> list[list[float]
     if not scaling["symbols"]:
         return []
     # The seeding samples by position, so rows are laid out by symbol to make it independent of their order.
-    laid_out = profiles.repartition(2 + scaling["symbols"] // _SYMBOLS_PER_TASK, "symbol").sortWithinPartitions("symbol")
+    tasks = 2 + scaling["symbols"] // _SYMBOLS_PER_TASK
+    laid_out = profiles.repartition(tasks, "symbol").sortWithinPartitions("symbol")
     point = F.expr(f"array({', '.join(_standardised(m, scaling) for m in _MEASURES)})")
     points = laid_out.select(array_to_vector(point).alias("features"))
     runs = (partial(KMeans(k=count, seed=seed, tol=0.01).fit, points) for seed in range(_RESTARTS))

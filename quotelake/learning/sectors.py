@@ -44,7 +44,8 @@ def train_classifier(texts: DataFrame) -> PipelineModel | None:
 def predict_sectors(texts: DataFrame, classifier: PipelineModel | None) -> DataFrame:
     """Each ticker's most probable sector and its probability. The classifier never sees the true sector."""
     if classifier is None:
-        return texts.selectExpr("ticker", "role", "sector", "string(null) as predicted_sector", "double(null) as confidence")
+        unknown = ["string(null) as predicted_sector", "double(null) as confidence"]
+        return texts.selectExpr("ticker", "role", "sector", *unknown)
     indexer, *scoring = classifier.stages
     return PipelineModel(scoring).transform(texts).select(
         "ticker",

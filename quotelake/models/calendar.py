@@ -10,6 +10,6 @@ def numbered_days(trading_days: DataFrame) -> DataFrame:
 
     The calendar has one row per date whatever the size of the market; a century of it is a list of 100 KB.
     """
-    day = "struct(day as price_date, n + 1 as day_number, get(days, n - 1) as previous_day, get(days, n + 1) as next_day)"
-    in_order = trading_days.selectExpr("sort_array(collect_set(trade_date)) as days")
-    return in_order.selectExpr(f"inline(transform(days, (day, n) -> {day}))")
+    neighbours = "get(days, n - 1) as previous_day, get(days, n + 1) as next_day"
+    numbered = f"transform(days, (day, n) -> struct(day as price_date, n + 1 as day_number, {neighbours}))"
+    return trading_days.selectExpr("sort_array(collect_set(trade_date)) as days").selectExpr(f"inline({numbered})")

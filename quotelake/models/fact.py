@@ -8,7 +8,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from quotelake.functions.stamps import instant, pull_time
-from quotelake.models.companies import company_dimension, company_snapshots, company_versions, latest_profiles, type_pulls
+from quotelake.models import companies
 from quotelake.models.prices import staged_prices
 from quotelake.models.tables import DIM_COMPANY, FCT_DAILY_PRICES, STG_DAILY_PRICES, STG_OVERVIEW
 from quotelake.operators.point_in_time import point_in_time_join
@@ -40,7 +40,7 @@ def fact_rows(prices: DataFrame, dimension: DataFrame, attributes: Sequence[str]
 def daily_fact(bronze: Bronze, attributes: Sequence[str] = FACT_ATTRIBUTES, strict: bool = False) -> DataFrame:
     """The fact straight from bronze. Naming fewer ``attributes`` makes the rows narrower and nothing else."""
     prices = staged_prices(bronze.time_series_daily, strict)
-    return fact_rows(prices, company_dimension(bronze.overview, strict), attributes)
+    return fact_rows(prices, companies.company_dimension(bronze.overview, strict), attributes)
 
 
 def as_known_at(bronze: Bronze, known_at: datetime) -> Bronze:
@@ -51,11 +51,11 @@ def as_known_at(bronze: Bronze, known_at: datetime) -> Bronze:
 
 def all_models(bronze: Bronze) -> dict[str, DataFrame]:
     """The four models by name. They share their plans, so a query over several parses the prices only once."""
-    pulls = type_pulls(bronze.overview)
+    pulls = companies.type_pulls(bronze.overview)
     prices = staged_prices(bronze.time_series_daily)
-    dimension = company_versions(company_snapshots(pulls))
+    dimension = companies.company_versions(companies.company_snapshots(pulls))
     return {
-        STG_OVERVIEW.name: latest_profiles(pulls),
+        STG_OVERVIEW.name: companies.latest_profiles(pulls),
         STG_DAILY_PRICES.name: prices,
         DIM_COMPANY.name: dimension,
         FCT_DAILY_PRICES.name: fact_rows(prices, dimension),

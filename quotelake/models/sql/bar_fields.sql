@@ -1,7 +1,8 @@
 -- One row per bar and field of every price payload, as written and typed.
 -- uses: bronze_pulls
 with payloads as (
-    select row_number() over () as pull_id, symbol, ingested_at, pulled_at, payload -> '$."Time Series (Daily)"' as series
+    select row_number() over () as pull_id, symbol, ingested_at, pulled_at,
+        payload -> '$."Time Series (Daily)"' as series
     from bronze_pulls
     where table_name = 'time_series_daily' and json_type(payload, '$."Time Series (Daily)"') = 'OBJECT'
 ),
@@ -15,7 +16,8 @@ texts as (
 select *,
     case when regexp_full_match(date_key, '\d{4}-\d\d-\d\d') then try_cast(date_key as date) end as price_date,
     case
-        when field = '5. volume' then if(regexp_full_match(raw_value, '\s*[+-]?\d+\s*'), try_cast(raw_value as bigint), null)
+        when field = '5. volume'
+            then if(regexp_full_match(raw_value, '\s*[+-]?\d+\s*'), try_cast(raw_value as bigint), null)
         when regexp_full_match(raw_value, '\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*')
             then try_cast(raw_value as decimal(38, 9))
     end as amount,

@@ -40,6 +40,7 @@ def history_from_snapshots(
     )
     # A run that opens its slice may only continue the last run of the slice before. It then starts no version,
     # and passes on its own end, if it has one, as the end of that version.
+    next_change = F.lead(F.expr("if(_is_version, valid_from, _next)")).over(in_slice)
     stitched = (
         runs.withColumns(
             {
@@ -50,7 +51,7 @@ def history_from_snapshots(
         .withColumn("_before", F.lag("_state").over(in_slice))
         .withColumn("_is_version", F.expr("_is_version or _state is distinct from _before"))
         .where("_is_version or _next is not null")
-        .withColumn("valid_to", F.coalesce("_next", F.lead(F.expr("if(_is_version, valid_from, _next)")).over(in_slice)))
+        .withColumn("valid_to", F.coalesce("_next", next_change))
         .where("_is_version")
     )
     return stitched.select(*keys, "_state.*", "valid_from", "valid_to", F.isnull("valid_to").alias("is_current"))

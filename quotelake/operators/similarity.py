@@ -42,7 +42,9 @@ class _Tile:
     is_diagonal: bool
 
 
-def nearest_neighbours(vectors: DataFrame, groups: Sequence[str], count: int, block_size: int = BLOCK_SIZE) -> DataFrame:
+def nearest_neighbours(
+    vectors: DataFrame, groups: Sequence[str], count: int, block_size: int = BLOCK_SIZE
+) -> DataFrame:
     """Each vector's ``count`` most similar ones in its group, exactly; ties go to the smaller id.
 
     Returns ``id``, ``neighbour``, ``similarity`` and ``position``.
@@ -66,7 +68,9 @@ def nearest_neighbours(vectors: DataFrame, groups: Sequence[str], count: int, bl
     return top_per_key(candidates, ["id"], [F.desc("score"), "neighbour"], count).drop("score")
 
 
-def similarity_links(vectors: DataFrame, groups: Sequence[str], threshold: float, block_size: int = BLOCK_SIZE) -> DataFrame:
+def similarity_links(
+    vectors: DataFrame, groups: Sequence[str], threshold: float, block_size: int = BLOCK_SIZE
+) -> DataFrame:
     """A summary of the graph that links the vectors of a group whose similarity is at least ``threshold``.
 
     Returns ``id``, ``anchor`` and ``links``, at most once per vector and tile however dense the graph is. The sum of a
@@ -182,7 +186,11 @@ def as_lists(matrix: np.ndarray) -> pa.Array:
 
 
 def _map_tiles(
-    vectors: DataFrame, groups: Sequence[str], block_size: int, kernel: Callable[[_Tile], Iterator[pa.Table]], schema: str
+    vectors: DataFrame,
+    groups: Sequence[str],
+    block_size: int,
+    kernel: Callable[[_Tile], Iterator[pa.Table]],
+    schema: str,
 ) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = pa.Table.from_batches(batches).sort_by("id")

@@ -7,4 +7,5 @@ select n.*,
         when o.ingested_at_ts is distinct from n.ingested_at_ts then 'refreshed'
         else 'unchanged'
     end as action
-from rebuilt_prices n left join stg_daily_prices o on o.symbol is not distinct from n.symbol and o.price_date = n.price_date
+from rebuilt_prices n
+left join stg_daily_prices o on o.symbol is not distinct from n.symbol and o.price_date = n.price_date

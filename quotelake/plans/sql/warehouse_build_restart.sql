@@ -8,5 +8,6 @@ select 1 as run, model, if(is_skipped, 'skipped', 'built') as action,
     if(is_skipped, null, stored_rows) as row_count
 from first_run
 union all
-select 2, model, case when status = 'skipped' then 'skipped' when is_skipped then 'built' else 'reused' end, status, row_count
+select 2, model, case when status = 'skipped' then 'skipped' when is_skipped then 'built' else 'reused' end,
+    status, row_count
 from warehouse_build join first_run using (model)

@@ -51,6 +51,7 @@ def refused_values(bronze: Bronze) -> DataFrame:
     suspects = {"date": "if(price_date is null, date_key, null)"}
     suspects |= {key: f"if({is_refused(column)}, {column}_text, null)" for column, key in BAR_KEYS.items()}
     fields = ", ".join(f"struct('{field}', {value})" for field, value in suspects.items())
+    is_clean = f"coalesce({', '.join(suspects.values())}) is null"
     bar_values = (
         unnest_bars(bronze.time_series_daily)
         .selectExpr(
@@ -58,7 +59,7 @@ def refused_values(bronze: Bronze) -> DataFrame:
             "symbol",
             "ingested_at",
             "date_key",
-            f"inline(if(coalesce({', '.join(suspects.values())}) is null, null, array({fields}))) as (field, raw_value)",
+            f"inline(if({is_clean}, null, array({fields}))) as (field, raw_value)",
         )
         .where("raw_value is not null")
     )
@@ -90,21 +91,21 @@ def unusable_payloads(bronze: Bronze) -> DataFrame:
         unusable.withColumns({"members": all_members("raw_json"), "pulled_at": pull_time()})
         .withColumn("reason", reason)
         .groupBy("table_name", "symbol", "reason")
-        .agg(F.count("*").alias("payloads"), F.min("pulled_at").alias("first_pull"), F.max("pulled_at").alias("last_pull"))
+        .agg(
+            F.count("*").alias("payloads"),
+            F.min("pulled_at").alias("first_pull"),
+            F.max("pulled_at").alias("last_pull"),
+        )
     )
 
 
 def key_drift(bronze: Bronze) -> DataFrame:
     """Each top-level key and JSON type that the payloads use: how widely, and from when to when."""
+    entries = "transform(array_distinct(map_keys(members)), key -> struct(key, members[key]))"
     keys = (
         bronze.stacked()
         .select("table_name", "symbol", computed_once({"pulled_at": pull_time(), "members": all_members("raw_json")}))
-        .selectExpr(
-            "table_name",
-            "symbol",
-            "pulled_at",
-            "inline(transform(array_distinct(map_keys(members)), key -> struct(key, members[key]))) as (json_key, member)",
-        )
+        .selectExpr("table_name", "symbol", "pulled_at", f"inline({entries}) as (json_key, member)")
     )
     return keys.groupBy("table_name", "json_key", value_type("member").alias("json_type")).agg(
         F.count("*").alias("payloads"),

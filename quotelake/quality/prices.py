@@ -31,7 +31,8 @@ BAR_RULES = {
 def rule_violations(prices: DataFrame, trading_days: DataFrame) -> DataFrame:
     """One row for each staged bar and rule of ``BAR_RULES`` that it breaks."""
     calendar = trading_days.selectExpr("trade_date as price_date", "true as is_trading_day")
-    suspects = prices.join(calendar, "price_date", "left").where(" or ".join(f"({rule})" for rule in BAR_RULES.values()))
+    breaks_a_rule = " or ".join(f"({rule})" for rule in BAR_RULES.values())
+    suspects = prices.join(calendar, "price_date", "left").where(breaks_a_rule)
     return suspects.select("symbol", "price_date", F.explode(labels_where(BAR_RULES)).alias("rule"), *BAR_VALUES)
 
 

@@ -19,11 +19,13 @@ findings (model, check_name, column_name, symbol, price_date, valid_from, bad_te
     from bars
     union all
     select 'fct_daily_prices', 'between', unnest(['close_price', 'volume']), symbol, price_date, null, null,
-        unnest([close_price, volume]), unnest([close_price not between 0 and 100000, volume not between 0 and 10000000000])
+        unnest([close_price, volume]),
+        unnest([close_price not between 0 and 100000, volume not between 0 and 10000000000])
     from fct_daily_prices
     union all
     select 'dim_company_overview_scd2', unnest(['not_null', 'between']), unnest(['ticker', 'market_cap']), ticker, null,
-        dbt_valid_from, null, unnest([null, market_cap]), unnest([ticker is null, market_cap not between 0 and 10000000000000])
+        dbt_valid_from, null, unnest([null, market_cap]),
+        unnest([ticker is null, market_cap not between 0 and 10000000000000])
     from dim_company_overview_scd2
 )
 select model, check_name, column_name, if(check_name = 'not_null', 'error', 'warn') as severity,

@@ -7,7 +7,8 @@ with cells as (
 select column_name, sum(weight)::bigint as row_count, row_count - count(cell) as null_count,
     count(distinct cell) as distinct_count, min(amount) as min_number, max(amount) as max_number
 from (
-    select *, if(regexp_matches(column_name, '_price$|volume|market_cap'), try_cast(cell as decimal(38, 9)), null) as amount
+    select *,
+        if(regexp_matches(column_name, '_price$|volume|market_cap'), try_cast(cell as decimal(38, 9)), null) as amount
     from cells
 )
 group by column_name

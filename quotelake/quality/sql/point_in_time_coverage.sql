@@ -9,7 +9,8 @@ with counts as (
     group by symbol
 ),
 answers as (
-    select distinct on (symbol) symbol, ticker from profile_pulls where not is_refused order by ingested_at_ts desc, ticker desc
+    select distinct on (symbol) symbol, ticker
+    from profile_pulls where not is_refused order by ingested_at_ts desc, ticker desc
 )
 select counts.*, if(unknown_company > 0, ticker, null) as suggested_ticker
 from counts left join answers using (symbol)

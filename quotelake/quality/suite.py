@@ -41,7 +41,8 @@ MODEL_CHECKS = {
 }
 
 CHECK_REPORT = Table(
-    "check_report", "model string, check_name string, column_name string, severity string, failures bigint, status string"
+    "check_report",
+    "model string, check_name string, column_name string, severity string, failures bigint, status string",
 )
 
 # How a row of each model is named in the audit table: by symbol, price date and start of validity.

@@ -23,8 +23,8 @@ def stream_raw_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_latest_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest profile per ticker, as maintained from a stream of profile pulls."""
-    database = Database.scratch(spark)
-    replay(read_payloads(spark, data_dir, "bronze_overview"), lambda pulls: warehouse.maintain_profiles(pulls, database))
+    database, log = Database.scratch(spark), read_payloads(spark, data_dir, "bronze_overview")
+    replay(log, lambda pulls: warehouse.maintain_profiles(pulls, database))
     return database.read(STG_OVERVIEW)
 
 

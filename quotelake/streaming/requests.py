@@ -33,7 +33,8 @@ HOURLY_OUTCOMES = Table(
 )
 FETCH_RUNS = Table(
     "fetch_runs",
-    "account_id bigint, started_at timestamp_ntz, ended_at timestamp_ntz, requests bigint, symbols bigint, failed bigint",
+    "account_id bigint, started_at timestamp_ntz, ended_at timestamp_ntz, "
+    "requests bigint, symbols bigint, failed bigint",
     key=("account_id", "started_at"),
     partitioning=Partitioning.by_day("started_at"),
 )

@@ -55,6 +55,9 @@ def current_silences(database: Database) -> DataFrame:
     stretches = database.read(PULL_STRETCHES)
     horizons = stretches.groupBy("table_name").agg(F.max("last_pull").alias("horizon"))
     silences = stretches.join(horizons, "table_name").selectExpr(
-        *_FEED, "last_pull as silent_from", "coalesce(next_pull, horizon) as silent_until", "next_pull is null as is_open"
+        *_FEED,
+        "last_pull as silent_from",
+        "coalesce(next_pull, horizon) as silent_until",
+        "next_pull is null as is_open",
     )
     return silences.withColumn("severity", staleness("silent_from", "silent_until")).where("severity != 'pass'")

@@ -45,7 +45,9 @@ def maintain_company_history(overview: DataFrame, database: Database, every: str
     return start_stream(overview, database, "history", lambda batch, _: merge_company_history(database, batch), every)
 
 
-def maintain_fact(prices: DataFrame, dimension: DataFrame, database: Database, every: str | None = None) -> StreamingQuery:
+def maintain_fact(
+    prices: DataFrame, dimension: DataFrame, database: Database, every: str | None = None
+) -> StreamingQuery:
     """Upsert the bars of a stream of price pulls into ``fct_daily_prices_live``, against a fixed ``dimension``."""
 
     def upsert(batch: DataFrame, _: int) -> None:

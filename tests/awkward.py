@@ -140,7 +140,8 @@ def _raw_files(random: Random, rows: list[tuple]) -> list[tuple]:
         names = [f"{folder}/{number}.json", f"{folder}/old/{number}.json", f"{folder}/{number}.json.tmp"]
         path = random.choice([None] * 6 + [*names, f"Overview/{number}.json", f"overview/moved {number}.json"])
         path, modified_at, content = raw_file(row, path, datetime(2024, 12, random.choice([23, 24, 25])))
-        damaged = [content[:40], "", f"[{content}]", f"{content} x", content.replace('"_s', '"s'), content[:-1] + ',"n":1}']
+        other_keys = [content.replace('"_s', '"s'), content[:-1] + ',"n":1}']
+        damaged = [content[:40], "", f"[{content}]", f"{content} x", *other_keys]
         files[path] = (path, modified_at, random.choice([content] * 24 + damaged))
     replaced = raw_file(overview_row("AAA", "20240310T235900Z", profile("REPLACED")))
     return [*(file for path, file in files.items() if path != replaced[0]), replaced]

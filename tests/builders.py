@@ -87,7 +87,8 @@ def raw_file(row: tuple, path: str | None = None, modified_at: datetime = dateti
 
 
 def response(request_id, requested_at, symbol="AAA", body=None, function="OVERVIEW", status=200, account=1) -> tuple:
-    return request_id, account, requested_at, function, symbol, status, as_text(profile(symbol) if body is None else body)
+    text = as_text(profile(symbol) if body is None else body)
+    return request_id, account, requested_at, function, symbol, status, text
 
 
 def weekdays(first: date, last: date) -> list[date]:

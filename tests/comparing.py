@@ -40,7 +40,7 @@ def assert_matches_sql(spark, query, data_dir: str) -> None:
 
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     """Same names, types and rows. Doubles may differ by rounding noise, and JSON text by spacing and escapes."""
-    assert list(zip(actual.column_names, actual.schema.types)) == list(zip(expected.column_names, expected.schema.types))
+    assert (actual.column_names, actual.schema.types) == (expected.column_names, expected.schema.types)
     found, wanted = _sorted_rows(actual), _sorted_rows(expected)
     found_keys, wanted_keys = (Counter(exact for exact, _ in rows) for rows in (found, wanted))
     extra, missing = list(found_keys - wanted_keys), list(wanted_keys - found_keys)

@@ -59,7 +59,8 @@ def test_warnings_and_errors_of_unrelated_models_block_nothing(spark, database):
 def test_excluded_models_are_left_alone_and_dependants_read_what_is_stored(spark, database):
     source, dimension = bronze(spark, PROFILES, PRICES), [tables.DIM_COMPANY.name]
     assert build_warehouse(source, database, exclude=dimension)[FCT_DAILY_PRICES.name].action == "skipped"
-    results = build_warehouse(bronze(spark, PROFILES), database, exclude=[STG_OVERVIEW.name, tables.STG_DAILY_PRICES.name])
+    staging = [STG_OVERVIEW.name, tables.STG_DAILY_PRICES.name]
+    results = build_warehouse(bronze(spark, PROFILES), database, exclude=staging)
     assert [action for action, _ in outcomes(results)] == ["excluded", "excluded", "built", "built"]
     assert results[FCT_DAILY_PRICES.name].row_count == 8
     with pytest.raises(ValueError, match="nonsense"):
@@ -115,7 +116,8 @@ def test_a_backfill_changes_its_range_and_rewrites_no_other_month(spark, databas
 
 def test_a_restarted_refresh_grows_bronze_but_gives_the_same_fact(spark, database, tmp_path, interrupt):
     moment, bars = datetime(2024, 4, 1), series({day: bar("1") for day in DAYS})
-    responses = table(spark, "api_responses", [response(1, moment), response(2, moment, body=bars, function="TIME_SERIES_DAILY")])
+    answers = [response(1, moment), response(2, moment, body=bars, function="TIME_SERIES_DAILY")]
+    responses = table(spark, "api_responses", answers)
 
     def refresh():
         return refresh_warehouse(responses, str(tmp_path / "raw"), database, database)

@@ -34,13 +34,15 @@ def test_decimals(spark):
         "0e99": "0",
         "9" * 29: "9" * 29,
     }
-    refused = ["", ".", "N/A", "NaN", "Infinity", "1,5", "1e", "e5", "1e5d", "1.5f", "١٢", "1e29", "1e999999999", "9" * 30]
+    too_large = ["1e29", "1e999999999", "9" * 30]
+    refused = ["", ".", "N/A", "NaN", "Infinity", "1,5", "1e", "e5", "1e5d", "1.5f", "١٢", *too_large]
     assert_maps(spark, to_decimal, {text: Decimal(value) for text, value in accepted.items()}, refused)
 
 
 def test_dates(spark):
     accepted = {"2024-02-29": date(2024, 2, 29), "1969-12-31": date(1969, 12, 31)}
-    refused = ["2024-02-30", "2024-07", "2024-7-1", "2024/07/01", " 2024-07-01", "2024-07-01\n", "2024-07-01T", "0000-01-01"]
+    padded = [" 2024-07-01", "2024-07-01\n", "2024-07-01T"]
+    refused = ["2024-02-30", "2024-07", "2024-7-1", "2024/07/01", "0000-01-01", *padded]
     assert_maps(spark, to_date, accepted, refused)
 
 
@@ -69,12 +71,14 @@ def test_compact_stamp_cuts_to_seconds_even_in_a_skipped_local_hour(spark):
 
 def test_durations_ignore_clock_changes_and_round_down(spark):
     start = datetime(2024, 3, 9, 12)
-    spans = frame(spark, "a timestamp_ntz, b timestamp_ntz", [(start, start + timedelta(seconds=s)) for s in (86400, -0.5, 0.5)])
+    ends = [start + timedelta(seconds=seconds) for seconds in (86400, -0.5, 0.5)]
+    spans = frame(spark, "a timestamp_ntz, b timestamp_ntz", [(start, end) for end in ends])
     assert [row[0] for row in spans.select(seconds_between("a", "b")).collect()] == [86400, -1, 0]
     cells = spans.select(time_cell("b", timedelta(hours=1)) - time_cell("a", timedelta(hours=1)))
     assert [row[0] for row in cells.collect()] == [24, -1, 0]
 
 
 def test_instants_with_a_zone_become_utc(spark):
-    moments = [datetime(2024, 1, 1, 5), datetime(2024, 1, 1, 5, tzinfo=UTC), datetime(2024, 1, 1, 7, tzinfo=timezone(timedelta(hours=2)))]
+    east = timezone(timedelta(hours=2))
+    moments = [datetime(2024, 1, 1, 5), datetime(2024, 1, 1, 5, tzinfo=UTC), datetime(2024, 1, 1, 7, tzinfo=east)]
     assert set(spark.range(1).select(*map(instant, moments)).first()) == {datetime(2024, 1, 1, 5)}

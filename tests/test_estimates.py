@@ -70,7 +70,8 @@ def test_volume_quantiles_are_real_volumes_of_nearly_the_right_rank(spark, data_
 
 def test_volume_quantiles_of_a_large_group_keep_every_digit(spark):
     base = 2**62 + 1
-    fact = spark.range(0, 200_000, 1, 7).selectExpr("'A' as sector", "date '2024-01-02' as price_date", f"{base} + 2 * id as volume")
+    columns = ["'A' as sector", "date '2024-01-02' as price_date", f"{base} + 2 * id as volume"]
+    fact = spark.range(0, 200_000, 1, 7).selectExpr(*columns)
     assert_quantiles_fit(sketches.volume_quantiles(fact).first(), base + 2 * np.arange(200_000))
 
 
@@ -83,7 +84,8 @@ def assert_quantiles_fit(row, volumes: np.ndarray) -> None:
 
 
 def test_heavy_symbols_match_exact_counts(spark, data_dir):
-    counts = Counter((row["table_name"], row["symbol"]) for row in stated_rows("bronze_rows", data_dir) if row["symbol"])
+    log = stated_rows("bronze_rows", data_dir)
+    counts = Counter((row["table_name"], row["symbol"]) for row in log if row["symbol"] is not None)
     totals = Counter(name for name, _ in counts.elements())
     found = {row[:2]: row for row in queries.approx_heavy_symbols(spark, data_dir).collect()}
     assert {key for key, rows in counts.items() if rows >= 0.01 * totals[key[0]]} <= set(found)
@@ -93,7 +95,9 @@ def test_heavy_symbols_match_exact_counts(spark, data_dir):
 
 
 def test_heavy_symbols_are_found_among_far_more_symbols_than_the_sketch_holds(spark):
-    symbol = "case when id < 3000 then 'early' when id % 3 = 0 then 'hot' when id % 210 = 1 then 'light' else string(id) end"
+    symbol = """
+        case when id < 3000 then 'early' when id % 3 = 0 then 'hot' when id % 210 = 1 then 'light'
+             else string(id) end"""
     log = spark.range(0, 300_000, 1, 5).selectExpr(f"{symbol} as symbol")
     found = {row.symbol: row.estimated_rows for row in sketches.heavy_symbols(Bronze(log, log.limit(0))).collect()}
     assert found == pytest.approx({"hot": 99_000, "early": 3000}, abs=1500)

@@ -54,7 +54,8 @@ def test_landing_writes_one_envelope_per_pull_and_can_be_repeated(spark, databas
 
 
 def test_no_symbol_or_function_can_leave_the_raw_folder_or_stop_the_landing(spark, database, tmp_path):
-    names = [("OVERVIEW", "../../x"), ("..", "x"), ("/etc", "a:b*?"), ("", "x"), ("OVERVIEW", "\0"), ("F", "long" * 100)]
+    names = [("OVERVIEW", symbol) for symbol in ("../../x", "a:b*?", "\0", "long" * 100)]
+    names += [(function, "x") for function in ("..", "/etc", "")]
     responses = [response(n, MOMENT, symbol, function=function) for n, (function, symbol) in enumerate(names)]
     raw = tmp_path / "deep/down/raw folder"
     land_responses(table(spark, "api_responses", responses), str(raw), database)
@@ -70,7 +71,8 @@ def test_a_real_folder_reads_like_its_listing(spark, tmp_path):
     assert rows_of(folder, "path", "content") == rows_of(listing, "path", "content")
     assert folder.where("content = ''").count() > 0
     first = folder.where("content != ''").first()
-    assert first.modified_at.replace(tzinfo=UTC).timestamp() == pytest.approx((tmp_path / first.path).stat().st_mtime, abs=1)
+    modified_at = first.modified_at.replace(tzinfo=UTC).timestamp()
+    assert modified_at == pytest.approx((tmp_path / first.path).stat().st_mtime, abs=1)
 
 
 def test_a_missing_or_empty_folder_creates_the_tables_and_changes_nothing(spark, database, tmp_path):

@@ -76,7 +76,9 @@ def documents(spark, docs):
 
 
 @many_documents
-@given(objects=st.lists(st.dictionaries(texts, values, min_size=1, max_size=4), min_size=25, max_size=25), layout=layouts)
+@given(
+    objects=st.lists(st.dictionaries(texts, values, min_size=1, max_size=4), min_size=25, max_size=25), layout=layouts
+)
 def test_members_agree_with_an_independent_parser(spark, objects, layout):
     docs = {json.dumps(value, **layout) for value in objects}
     members = documents(spark, docs).select("doc", F.explode(all_members("doc")).alias("key", "member"))
@@ -117,7 +119,8 @@ def test_text_that_is_not_exactly_one_json_value_has_no_members(spark):
 
 def test_json_that_is_no_object_is_valid_but_has_no_members(spark):
     docs = documents(spark, ["null", "1.5", '""', "true", "[]", '[{"a": {"b": 1}}]', ' "a" '])
-    for doc, *parsed in docs.select("doc", is_json("doc"), all_members("doc"), keyed_records("doc", "a", ["b"])).collect():
+    parsers = [is_json("doc"), all_members("doc"), keyed_records("doc", "a", ["b"])]
+    for doc, *parsed in docs.select("doc", *parsers).collect():
         assert parsed == [True, None, {}], doc
 
 

@@ -29,14 +29,16 @@ def test_sectors_are_learned_without_looking_at_test_labels(spark, data_root, da
     data_dir = str(data_root / "sf0.1")
     rows = queries.sector_imputation(spark, data_dir, database).collect()
     accuracy = np.mean([row.sector == row.predicted_sector for row in rows if row.role == "test"])
-    assert {(row.ticker, row.sector) for row in rows} == {(r["ticker"], r["sector"]) for r in stated_rows("stg_overview", data_dir)}
+    staged = {(row["ticker"], row["sector"]) for row in stated_rows("stg_overview", data_dir)}
+    assert {(row.ticker, row.sector) for row in rows} == staged
     assert {row.predicted_sector for row in rows} <= {row.sector for row in rows if row.role == "train"}
     assert accuracy >= 0.75 and all(0 <= row.confidence <= 1 for row in rows)
     assert database.read(Table("sector_classifier_evaluation", "accuracy double")).first()[0] == pytest.approx(accuracy)
 
     texts = materialize(sectors.labelled_texts(read_payloads(spark, data_dir, "bronze_overview")))
     relabelled = texts.withColumn("sector", F.expr("if(role = 'test', 'CHANGED', sector)"))
-    for classifier in (PipelineModel.load(model_path(database, "sector_classifier")), sectors.train_classifier(relabelled)):
+    stored = PipelineModel.load(model_path(database, "sector_classifier"))
+    for classifier in (stored, sectors.train_classifier(relabelled)):
         predicted = sectors.predict_sectors(relabelled, classifier).select("ticker", "predicted_sector")
         assert dict(predicted.collect()) == {row.ticker: row.predicted_sector for row in rows}
 
@@ -50,12 +52,14 @@ def test_sector_imputation_with_no_or_one_known_sector(spark, tmp_path, sector,
 
 def test_the_volume_forecast_beats_the_last_volume_and_never_sees_the_future(spark, data_dir, database):
     rows = queries.volume_forecast(spark, data_dir, database=database).collect()
-    error, naive_error = (math.sqrt(np.mean([(row[name] - row.actual) ** 2 for row in rows])) for name in ("predicted", "naive"))
+    misses = np.array([(row.predicted - row.actual, row.naive - row.actual) for row in rows])
+    error, naive_error = np.sqrt(np.mean(misses**2, axis=0))
     assert len(rows) >= 1000 and error <= 0.95 * naive_error
     reported = database.read(Table("volume_forecaster_evaluation", "predicted_rmse double, naive_rmse double")).first()
     assert tuple(reported) == pytest.approx((error, naive_error))
 
-    traded = sorted((r["symbol"], r["price_date"], r["volume"]) for r in stated_rows("daily_returns", data_dir) if (r["volume"] or 0) > 0)
+    days = stated_rows("daily_returns", data_dir)
+    traded = sorted((day["symbol"], day["price_date"], day["volume"]) for day in days if (day["volume"] or 0) > 0)
     expected = {
         (symbol, day): math.log(traded[n - 1][2])
         for n, (symbol, day, _) in enumerate(traded)
@@ -76,7 +80,8 @@ def test_the_volume_forecast_beats_the_last_volume_and_never_sees_the_future(spa
 def test_the_volume_forecast_with_too_little_to_learn_from(spark, tmp_path, training_cases):
     days = DAYS[DAYS.index(date(2024, 10, 1)) - 20 - training_cases :]
     pulls = [price_row("A", None, series({day: bar("5") for day in days}))]
-    rows = queries.volume_forecast(spark, write_tables(tmp_path, bronze_time_series_daily=pulls, trading_days=calendar(DAYS))).collect()
+    data_dir = write_tables(tmp_path, bronze_time_series_daily=pulls, trading_days=calendar(DAYS))
+    rows = queries.volume_forecast(spark, data_dir).collect()
     assert rows and all(row.predicted == pytest.approx(row.naive) for row in rows)
 
 
@@ -94,7 +99,8 @@ def test_risk_segments_are_tight_and_independent_of_row_order(spark, data_dir, d
 
 
 def test_equal_risk_profiles_share_a_segment(spark):
-    profiles = frame(spark, "symbol string, movement double, liquidity double", [("A", 0.1, 5.0), ("B", 0.1, 5.0), ("C", 0.1, 6.0)])
+    rows = [("A", 0.1, 5.0), ("B", 0.1, 5.0), ("C", 0.1, 6.0)]
+    profiles = frame(spark, "symbol string, movement double, liquidity double", rows)
     assigned = dict(risk.assign_segments(profiles, risk.fit_segments(profiles)).select("symbol", "cluster").collect())
     assert assigned["A"] == assigned["B"] != assigned["C"]
 
@@ -119,13 +125,19 @@ def company(symbol: str, splits=None, shocks=None, missing=range(0), ticks=None)
 
 @pytest.fixture(scope="module")
 def planted(spark, tmp_path_factory) -> str:
-    whole_bar = dict.fromkeys(["1. open", "2. high", "3. low", "4. close"], 2)
+    ticks = {
+        30: {"4. close": 10},
+        60: dict.fromkeys(["1. open", "2. high", "3. low", "4. close"], 2),
+        90: {"5. volume": 1000},
+        120: {"2. high": 0.95},
+        150: {"4. close": 0},
+    }
     market = [
         company("SPLITS", splits={52: 2, 101: 1.5, 153: 0.1}),
         company("HIDDEN", splits={70: 4}, missing=range(60, 80)),
         company("CRASH", shocks={52: 0.5, 120: 0.57}),
         company("DRIFT", shocks={70: 0.25}, missing=range(60, 80)),
-        company("TICKS", ticks={30: {"4. close": 10}, 60: whole_bar, 90: {"5. volume": 1000}, 120: {"2. high": 0.95}, 150: {"4. close": 0}}),
+        company("TICKS", ticks=ticks),
         company("QUIET"),
     ]
     return write_tables(
@@ -143,14 +155,16 @@ def test_splits_are_told_from_crashes_drift_and_bad_ticks(spark, planted):
     adjusted = [row for row in rows if row.symbol == "SPLITS"]
     assert (adjusted[0].adjustment_factor, adjusted[-1].adjustment_factor) == pytest.approx((0.3, 1))
     assert np.abs(np.diff(np.log([row.adjusted_close for row in adjusted]))).max() < 0.06
-    assert all(row.adjusted_close * row.adjusted_volume == pytest.approx(float(row.close_price) * row.volume) for row in rows)
+    traded_values = [float(row.close_price) * row.volume for row in rows]
+    assert [row.adjusted_close * row.adjusted_volume for row in rows] == pytest.approx(traded_values)
 
 
 def test_planted_bad_ticks_are_the_only_anomalies(spark, planted):
     flagged = queries.bar_anomaly_scores(spark, planted).where("is_anomaly").collect()
     reasons = {(row.symbol, DAYS.index(row.price_date)): row.reason for row in flagged}
     assert set(reasons) == {("TICKS", n) for n in (30, 60, 90, 120, 150)}
-    assert [reasons["TICKS", n] for n in (60, 90, 120, 150)] == ["close_spike", "unusual_volume", "prices_out_of_order", "impossible_value"]
+    expected = ["close_spike", "unusual_volume", "prices_out_of_order", "impossible_value"]
+    assert [reasons["TICKS", n] for n in (60, 90, 120, 150)] == expected
 
 
 def test_awkward_bars_are_all_scored_and_adjusted(spark, tmp_path):

@@ -23,8 +23,8 @@ PROFILES = [
 ]
 # The last payload is cut off on purpose.
 PRICES = [
-    price_row("AAA", stamp("2024-02-01"), series({day: bar("1") for day in ("1969-12-31", "2024-01-02", "2024-01-19")})),
-    price_row("AAA", stamp("2024-02-02"), series({"2024-01-19": bar("N/A"), "2024-01-20": bar("2"), "latest": bar("2")})),
+    price_row("AAA", "2024-02-01", series({day: bar("1") for day in ("1969-12-31", "2024-01-02", "2024-01-19")})),
+    price_row("AAA", "2024-02-02", series({"2024-01-19": bar("N/A"), "2024-01-20": bar("2"), "latest": bar("2")})),
     price_row("aaa", stamp("2024-02-02"), series({"2024-01-20": bar("3")})),
     price_row("AAA", stamp("2024-02-03"), '{"Time Series (Daily)": {"2024-01-20": {"4. close": "9"}'),
 ]
@@ -37,7 +37,8 @@ def folder(spark, tmp_path_factory):
 
 def test_the_fact_uses_the_version_of_each_date(spark, folder):
     queries.fct_daily_prices(spark, folder)
-    published = rows_of(spark.table("fct_daily_prices"), "symbol", "price_date", "close_price", "sector", "company_info_valid_from")
+    columns = ["symbol", "price_date", "close_price", "sector", "company_info_valid_from"]
+    published = rows_of(spark.table("fct_daily_prices"), *columns)
     assert published == Counter(
         [
             ("AAA", date(1969, 12, 31), 1, None, None),
@@ -54,14 +55,17 @@ def test_models_are_published_next_to_their_quarantine(spark, folder):
         query(spark, folder)
     assert rows_of(spark.table("stg_overview"), "sector") == {("EVENING",): 1}
     assert rows_of(spark.table("stg_overview_quarantine"), "reason", "record") == {("bad_market_cap", "None"): 1}
-    assert set(rows_of(spark.table("dim_company_overview_scd2_quarantine"), "reason")) == {("bad_market_cap",), ("unreadable_time",)}
+    reasons = rows_of(spark.table("dim_company_overview_scd2_quarantine"), "reason")
+    assert reasons == {("bad_market_cap",): 1, ("unreadable_time",): 1}
     refused = {row.reason: row for row in spark.table("stg_daily_prices_quarantine").collect()}
-    assert {reason: row.date_key for reason, row in refused.items()} == {"bad_number": "2024-01-19", "bad_date": "latest", "invalid_json": None}
+    date_keys = {reason: row.date_key for reason, row in refused.items()}
+    assert date_keys == {"bad_number": "2024-01-19", "bad_date": "latest", "invalid_json": None}
     assert refused["invalid_json"].record == PRICES[-1][-1] and '"4. close":"N/A"' in refused["bad_number"].record
 
 
 @pytest.mark.parametrize(
-    "query", [queries.stg_overview, queries.stg_daily_prices, queries.dim_company_overview_scd2, queries.fct_daily_prices]
+    "query",
+    [queries.stg_overview, queries.stg_daily_prices, queries.dim_company_overview_scd2, queries.fct_daily_prices],
 )
 def test_strict_mode_fails_on_rows_that_would_be_quarantined(spark, folder, tmp_path, query):
     with pytest.raises(Exception, match="Strict typing refused"):
@@ -71,14 +75,16 @@ def test_strict_mode_fails_on_rows_that_would_be_quarantined(spark, folder, tmp_
 
 
 def test_bare_numbers_are_typed_from_their_text(spark):
+    payload = '{"Time Series (Daily)": {"2024-01-02": {"4. close": 12345678901234567890.1234567895}}}'
     tables = bronze(
         spark,
         [overview_row("A", None, f'{{"Symbol": 1.50, "MarketCapitalization": {cap}}}') for cap in ("7", "8.0", "9e0")],
-        [price_row("A", None, '{"Time Series (Daily)": {"2024-01-02": {"4. close": 12345678901234567890.1234567895}}}')],
+        [price_row("A", None, payload)],
     )
     profiles = companies.latest_profiles(companies.type_pulls(tables.overview))
     assert rows_of(profiles, "ticker", "market_cap") == {("1.50", 7): 1}
-    assert prices.staged_prices(tables.time_series_daily).first().close_price == Decimal("12345678901234567890.123456790")
+    staged = prices.staged_prices(tables.time_series_daily).first()
+    assert staged.close_price == Decimal("12345678901234567890.123456790")
 
 
 def test_row_order_and_repeated_loads_change_no_model(spark):

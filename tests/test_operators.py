@@ -35,10 +35,11 @@ def random_snapshots(seed: int, count: int = 1500) -> list[tuple]:
     """Dense and sparse hours, long runs, ties and nulls."""
     random = Random(seed)
     keys, values = ["hot"] * 12 + ["warm"] * 3 + ["cold", None], ["A"] * 8 + ["B", "a", None]
-    return [
-        (random.choice(keys), at(random.randrange(1200) / 12) if random.random() < 0.98 else None, random.choice(values))
-        for _ in range(count)
-    ]
+
+    def moment() -> datetime | None:
+        return at(random.randrange(1200) / 12) if random.random() < 0.98 else None
+
+    return [(random.choice(keys), moment(), random.choice(values)) for _ in range(count)]
 
 
 def timelines(snapshots) -> dict[str, list[tuple]]:
@@ -62,7 +63,8 @@ def versions(snapshots) -> list[tuple]:
 
 
 def test_latest_per_key_keeps_whole_rows_and_is_idempotent(spark):
-    rows = [("a", at(1), "old"), ("a", at(2), None), ("b", None, "x"), ("b", None, "y"), (None, at(1), "p"), (None, None, "q")]
+    rows = [("a", at(1), "old"), ("a", at(2), None), ("b", None, "x"), ("b", None, "y")]
+    rows += [(None, at(1), "p"), (None, None, "q")]
     latest = latest_per_key(frame(spark, SNAPSHOT, rows * 2), ["key"], "at", ["value"])
     assert rows_of(latest) == Counter([("a", at(2), None), ("b", None, "y"), (None, at(1), "p")])
     assert rows_of(latest_per_key(latest, ["key"], "at")) == rows_of(latest)
@@ -165,7 +167,8 @@ def test_components_of_a_long_chain_a_hub_and_a_cycle(spark):
 
 
 def test_profile_counts_values_exactly(spark):
-    table = frame(spark, "text string, number int, other int", [("a", 1, None), ("A", 1, None), ("", -2, None), (None, 1, None)])
+    rows = [("a", 1, None), ("A", 1, None), ("", -2, None), (None, 1, None)]
+    table = frame(spark, "text string, number int, other int", rows)
     assert rows_of(profile_columns(table)) == Counter(
         [("text", 4, 1, 3, None, None), ("number", 4, 0, 2, Decimal(-2), Decimal(1)), ("other", 4, 4, 0, None, None)]
     )

@@ -55,7 +55,9 @@ def test_per_symbol_steps_share_one_shuffle(spark, data_dir, final_plan, query):
     assert len(re.findall(r"Exchange hashpartitioning\(symbol#\d+, \d+\)", final_plan(query(spark, data_dir)))) == 1
 
 
-@pytest.mark.parametrize("query", [quality.source_freshness, quality.ingest_stamp_parse, analytics.approx_heavy_symbols])
+@pytest.mark.parametrize(
+    "query", [quality.source_freshness, quality.ingest_stamp_parse, analytics.approx_heavy_symbols]
+)
 def test_reports_on_stamps_and_symbols_read_no_payload(spark, data_dir, final_plan, query):
     assert "raw_json" not in final_plan(query(spark, data_dir))
 

@@ -39,7 +39,8 @@ def arrive(spark, database, tmp_path):
         (tmp_path / log).mkdir(exist_ok=True)
         if rows:
             pq.write_table(arrow_table(SCHEMAS[log], rows), tmp_path / log / f"{next(numbers)}.parquet")
-        job(read_stream(spark, str(tmp_path / log), SCHEMAS[log]), Database(spark, database.folder.location)).awaitTermination()
+        stream = read_stream(spark, str(tmp_path / log), SCHEMAS[log])
+        job(stream, Database(spark, database.folder.location)).awaitTermination()
 
     return run
 
@@ -79,7 +80,7 @@ def test_raw_files_are_appended_exactly_once(spark, database, tmp_path: Path, cr
 
 def test_late_pulls_split_move_and_remove_versions(database, arrive, crash_after_publishing):
     def pulls(*sectors_by_minute):
-        rows = [overview_row("A", stamp(at(minute)), profile("A", Sector=sector)) for minute, sector in sectors_by_minute]
+        rows = [overview_row("A", stamp(at(n)), profile("A", Sector=sector)) for n, sector in sectors_by_minute]
         arrive(warehouse.maintain_company_history, "bronze_overview", [*rows, overview_row("A", "unreadable")])
         return sorted(rows_of(database.read(DIM_COMPANY), "dbt_valid_from", "sector", "is_current").elements())
 
