@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotelake.analytics.returns import usable_closes, with_returns
+from quotelake.analytics.returns import returns_in
+from quotelake.models.calendar import numbered_days
 from quotelake.operators import similarity
 from quotelake.operators.components import with_component
 from quotelake.operators.relational import with_group_totals
@@ -17,18 +18,16 @@ def return_series(prices: DataFrame, trading_days: DataFrame, year: int, min_day
 
     A series has one value per trading day, 0 where the return is unknown. Constant series are left out.
     """
-    earlier_days, length = trading_days.selectExpr(
-        f"count_if(year(trade_date) < {year})", f"count_if(year(trade_date) = {year})"
-    ).first()
+    days = numbered_days(trading_days).where(f"year(price_date) = {year}")
+    first_number, length = days.selectExpr("coalesce(min(day_number), 0)", "count(*)").first()
     series = (
-        with_returns(usable_closes(prices, trading_days))
-        .where(f"year(price_date) = {year} and log_return is not null")
+        returns_in(year, prices, trading_days)
         .groupBy(F.col("symbol").alias("id"))
         .agg(
             F.expr("count(*) as days"),
             F.expr("min(log_return) as lowest"),
             F.expr("max(log_return) as highest"),
-            F.expr(f"collect_list(struct(day_number - {earlier_days + 1} as position, log_return)) as points"),
+            F.expr(f"collect_list(struct(day_number - {first_number} as position, log_return)) as points"),
         )
         .where(f"days >= {min_days} and (lowest < highest or (lowest != 0 and days < {length}))")
     )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from datetime import date
 
 import pandas as pd
 import pyarrow as pa
@@ -50,6 +51,14 @@ def daily_returns(prices: DataFrame, trading_days: DataFrame) -> DataFrame:
     return returns.select("symbol", "price_date", "close_price", "volume", "prev_close", "daily_return", "log_return")
 
 
+def returns_in(year: int, prices: DataFrame, trading_days: DataFrame) -> DataFrame:
+    """The known returns of one year, with their calendar columns. Other years' bars go before the first shuffle."""
+    eve = trading_days.where(f"year(trade_date) < {year}").agg(F.max("trade_date")).first()[0]
+    needed = prices.where(F.col("price_date").between(eve or date(year, 1, 1), date(year, 12, 31)))
+    returns = with_returns(usable_closes(needed, trading_days))
+    return returns.where(f"year(price_date) = {year} and log_return is not null")
+
+
 def rolling_indicators(returns: DataFrame) -> DataFrame:
     """Moving averages of 20 and 50 rows, the high of 252 rows and the annualised volatility of 20."""
     rolled = returns.withColumn("close", F.expr("double(close_price)")).withColumns(
@@ -125,18 +134,21 @@ def max_drawdown(closes: DataFrame) -> DataFrame:
     falls = (
         closes.withColumn("peak", F.max("close_price").over(before))
         .withColumn("peak_date", F.max(F.expr("if(close_price <= peak, null, price_date)")).over(so_far))
-        .withColumn("drawdown", F.expr("if(close_price < peak, 1 - double(close_price) / double(peak), null)"))
+        .withColumn("peak", F.greatest("peak", "close_price"))
+        .withColumn("drawdown", F.expr("1 - double(close_price) / double(peak)"))
     )
-    details = "struct(-round(drawdown, 9) as depth, price_date, drawdown, peak, peak_date)"
-    fall = F.expr(f"if(drawdown is null, null, {details})")
+    fall = F.expr("struct(-round(drawdown, 9) as depth, price_date, drawdown, peak, peak_date)")
     has_recovered = "price_date > worst.price_date and close_price >= worst.peak"
+    dates = {
+        "peak_date": "max(worst.peak_date)",
+        "trough_date": "max(worst.price_date)",
+        "recovery_date": f"min(price_date) filter (where {has_recovered})",
+    }
     return (
         falls.withColumn("worst", F.min(fall).over(Window.partitionBy("symbol")))
         .groupBy("symbol")
         .agg(
-            F.expr("coalesce(max(worst.drawdown), 0) as max_drawdown"),
-            F.expr("max(worst.peak_date) as peak_date"),
-            F.expr("max(worst.price_date) as trough_date"),
-            F.expr(f"min(price_date) filter (where {has_recovered}) as recovery_date"),
+            F.expr("max(worst.drawdown) as max_drawdown"),
+            *(F.expr(f"if(any(close_price < peak), {value}, null) as {name}") for name, value in dates.items()),
         )
     )

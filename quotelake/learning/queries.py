@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotelake.analytics.queries import REPORT_YEAR, daily_returns
+from quotelake.analytics.returns import returns_in
 from quotelake.learning import anomalies, risk, sectors, volume
 from quotelake.learning.registry import store_model
-from quotelake.models.readers import read_fact
+from quotelake.models.readers import read_fact, read_prices
 from quotelake.session import concurrently
 from quotelake.sources.database import Database
 from quotelake.sources.inputs import read_payloads, read_table
@@ -45,7 +46,8 @@ def risk_profile_clusters(
     spark: SparkSession, data_dir: str, year: int = REPORT_YEAR, database: Database | None = None
 ) -> DataFrame:
     """Each symbol's risk profile and segment. Stores the centres and scaling as ``risk_segments``."""
-    profiles = materialize(risk.risk_profiles(daily_returns(spark, data_dir), year))
+    returns = returns_in(year, read_prices(spark, data_dir), read_table(spark, data_dir, "trading_days"))
+    profiles = materialize(risk.risk_profiles(returns))
     segments = (database or Database.scratch(spark)).save(risk.RISK_SEGMENTS, risk.fit_segments(profiles))
     return risk.assign_segments(profiles, segments)
 

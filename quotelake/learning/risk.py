@@ -23,10 +23,10 @@ _SYMBOLS_PER_TASK = 500_000
 _RESTARTS = 4
 
 
-def risk_profiles(returns: DataFrame, year: int, min_days: int = 60) -> DataFrame:
-    """Each symbol's mean absolute log return (``movement``) and mean log traded value (``liquidity``) in a year."""
+def risk_profiles(returns: DataFrame, min_days: int = 60) -> DataFrame:
+    """Each symbol's mean absolute log return (``movement``) and mean log traded value (``liquidity``)."""
     return (
-        returns.where(f"year(price_date) = {year} and log_return is not null and volume > 0")
+        returns.where("log_return is not null and volume > 0")
         .groupBy("symbol")
         .agg(
             F.expr("avg(abs(log_return)) as movement"),

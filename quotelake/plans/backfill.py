@@ -18,19 +18,27 @@ from quotelake.sources.inputs import Bronze
 def backfill_fact(database: Database, bronze: Bronze, first_day: date, last_day: date) -> None:
     """Replace the fact's rows from ``first_day`` to ``last_day`` with those that all of ``bronze`` gives.
 
-    Only the months that overlap the range are read or written, and they change together. Bars outside the range
-    are dropped before the first shuffle; company versions come from the whole history.
+    Only the months that overlap the range are read or written, and they change together. Payloads that don't
+    mention those months are not parsed, and other bars go before the first shuffle. Company versions come from the
+    whole history. The models under the fact are left as they are.
     """
     if last_day < first_day:
         raise ValueError(f"the range ends on {last_day}, before it starts on {first_day}")
     in_range = F.col("price_date").between(first_day, last_day)
-    prices = latest_bars(accepted(type_bars(bronze.time_series_daily)).where(in_range))
+    months = _months(first_day, last_day)
+    prices = latest_bars(accepted(type_bars(bronze.time_series_daily.where(_may_mention(months)))).where(in_range))
     rebuilt = fact_rows(prices, company_dimension(bronze.overview))
-    touched = database.folders(FCT_DAILY_PRICES, _months(first_day, last_day))
+    touched = database.folders(FCT_DAILY_PRICES, months)
     rows = database.read(FCT_DAILY_PRICES, touched).where(~in_range).unionByName(rebuilt)
     database.publish(database.write(FCT_DAILY_PRICES, rows).superseding(touched))
 
 
+def _may_mention(months: list[date]) -> str:
+    """SQL that is false only for payloads without a date in ``months``. An escape could hide any date."""
+    clues = {f"{month.year:04}-" if len(months) > 6 else f"{month.year:04}-{month.month:02}-" for month in months}
+    return " or ".join(f"contains(raw_json, r'{clue}')" for clue in [*sorted(clues), "\\u00"])
+
+
 def _months(first_day: date, last_day: date) -> list[date]:
     first, last = (12 * day.year + day.month - 1 for day in (first_day, last_day))
     return [date(month // 12, month % 12 + 1, 1) for month in range(first, last + 1)]

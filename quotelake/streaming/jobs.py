@@ -10,36 +10,41 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quotelake.models.readers import read_dimension
 from quotelake.sources.database import Database
-from quotelake.sources.inputs import BRONZE_NAMES, SCHEMAS, Bronze
+from quotelake.sources.inputs import BRONZE_NAMES, Bronze
 from quotelake.sources.scratch import materialize
 from quotelake.streaming import requests, silences, warehouse
 from quotelake.streaming.runner import read_stream
 
 
-def _log(name: str, data_dir: str, database: Database) -> DataFrame:
-    return read_stream(database.spark, f"{data_dir}/{name}.parquet", SCHEMAS[name])
+def _following(
+    job: Callable, name: str, data_dir: str, database: Database, every: str | None = None
+) -> StreamingQuery:
+    return job(read_stream(database.spark, data_dir, name), database, every)
 
 
-def _from_log(job: Callable, name: str, data_dir: str, database: Database, every: str | None) -> StreamingQuery:
-    return job(_log(name, data_dir, database), database, every)
+def follow_prices(
+    data_dir: str, database: Database, every: str | None = None, dimension: DataFrame | None = None
+) -> StreamingQuery:
+    """Maintain the fact against ``dimension``, or else against the company history as it is at the start."""
+    dimension = materialize(read_dimension(database.spark, data_dir)) if dimension is None else dimension
+    pulls = read_stream(database.spark, data_dir, "bronze_time_series_daily")
+    return warehouse.maintain_fact(pulls, dimension, database, every)
 
 
-def _fact(data_dir: str, database: Database, every: str | None) -> StreamingQuery:
-    dimension = materialize(read_dimension(database.spark, data_dir))
-    return warehouse.maintain_fact(_log("bronze_time_series_daily", data_dir, database), dimension, database, every)
-
-
-def _silences(data_dir: str, database: Database, every: str | None) -> StreamingQuery:
-    both = Bronze(*(_log(f"bronze_{name}", data_dir, database) for name in BRONZE_NAMES))
+def follow_both_logs(data_dir: str, database: Database, every: str | None = None) -> StreamingQuery:
+    """Track the silences of both bronze tables."""
+    both = Bronze(*(read_stream(database.spark, data_dir, f"bronze_{name}") for name in BRONZE_NAMES))
     return silences.track_silences(both.stacked(), database, every)
 
 
-STREAMING_JOBS: dict[str, Callable[[str, Database, str | None], StreamingQuery]] = {
-    "profiles": partial(_from_log, warehouse.maintain_profiles, "bronze_overview"),
-    "history": partial(_from_log, warehouse.maintain_company_history, "bronze_overview"),
-    "fact": _fact,
-    "outcomes": partial(_from_log, requests.monitor_outcomes, "api_responses"),
-    "runs": partial(_from_log, requests.track_fetch_runs, "api_responses"),
-    "pairs": partial(_from_log, requests.track_pull_pairs, "api_responses"),
-    "silences": _silences,
+# Each takes the folder, a database and optionally the interval at which to keep running.
+STREAMING_JOBS: dict[str, Callable[..., StreamingQuery]] = {
+    "files": partial(_following, warehouse.ingest_raw_files, "raw_files"),
+    "profiles": partial(_following, warehouse.maintain_profiles, "bronze_overview"),
+    "history": partial(_following, warehouse.maintain_company_history, "bronze_overview"),
+    "fact": follow_prices,
+    "outcomes": partial(_following, requests.monitor_outcomes, "api_responses"),
+    "runs": partial(_following, requests.track_fetch_runs, "api_responses"),
+    "pairs": partial(_following, requests.track_pull_pairs, "api_responses"),
+    "silences": follow_both_logs,
 }

@@ -8,65 +8,59 @@ from quotelake.ingest.bronze import read_stored_bronze
 from quotelake.models.readers import read_dimension
 from quotelake.models.tables import DIM_COMPANY, FCT_DAILY_PRICES, STG_OVERVIEW
 from quotelake.sources.database import Database
-from quotelake.sources.inputs import read_bronze, read_payloads
+from quotelake.sources.inputs import BRONZE_NAMES, read_payloads, read_table
 from quotelake.sources.scratch import materialize
 from quotelake.streaming import requests, silences, warehouse
+from quotelake.streaming.jobs import STREAMING_JOBS
 from quotelake.streaming.runner import replay
 
 
 def stream_raw_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both bronze tables after the raw files were streamed into them."""
-    database = Database.scratch(spark)
-    replay(read_payloads(spark, data_dir, "raw_files"), lambda files: warehouse.ingest_raw_files(files, database))
-    return read_stored_bronze(database).stacked()
+    return read_stored_bronze(_replayed(spark, data_dir, "raw_files", "files")).stacked()
 
 
 def stream_latest_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest profile per ticker, as maintained from a stream of profile pulls."""
-    database, log = Database.scratch(spark), read_payloads(spark, data_dir, "bronze_overview")
-    replay(log, lambda pulls: warehouse.maintain_profiles(pulls, database))
-    return database.read(STG_OVERVIEW)
+    return _replayed(spark, data_dir, "bronze_overview", "profiles").read(STG_OVERVIEW)
 
 
 def stream_company_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The company dimension, as maintained from a stream of profile pulls."""
-    database, log = Database.scratch(spark), read_payloads(spark, data_dir, "bronze_overview")
-    replay(log, lambda pulls: warehouse.maintain_company_history(pulls, database))
-    return database.read(DIM_COMPANY)
+    return _replayed(spark, data_dir, "bronze_overview", "history").read(DIM_COMPANY)
 
 
 def stream_fct_daily_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact, as maintained from a stream of price pulls."""
-    database, log = Database.scratch(spark), read_payloads(spark, data_dir, "bronze_time_series_daily")
     dimension = materialize(read_dimension(spark, data_dir))
-    replay(log, lambda pulls: warehouse.maintain_fact(pulls, dimension, database))
+    database = _replayed(spark, data_dir, "bronze_time_series_daily", "fact", dimension=dimension)
     return database.read(warehouse.STREAMED_FACT).select(*FCT_DAILY_PRICES.columns)
 
 
 def stream_hourly_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests and bytes per hour, function and outcome."""
-    database = Database.scratch(spark)
-    replay(read_payloads(spark, data_dir, "api_responses"), lambda rows: requests.monitor_outcomes(rows, database))
-    return database.read(requests.HOURLY_OUTCOMES)
+    return _replayed(spark, data_dir, "api_responses", "outcomes").read(requests.HOURLY_OUTCOMES)
 
 
 def stream_fetch_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's fetch runs, with their duration and failures."""
-    database = Database.scratch(spark)
-    replay(read_payloads(spark, data_dir, "api_responses"), lambda rows: requests.track_fetch_runs(rows, database))
-    return database.read(requests.FETCH_RUNS)
+    return _replayed(spark, data_dir, "api_responses", "runs").read(requests.FETCH_RUNS)
 
 
 def stream_pull_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each successful price pull with the profile pull that followed it, if any did."""
-    database = Database.scratch(spark)
-    replay(read_payloads(spark, data_dir, "api_responses"), lambda rows: requests.track_pull_pairs(rows, database))
-    return database.read(requests.PULL_PAIRS)
+    return _replayed(spark, data_dir, "api_responses", "pairs").read(requests.PULL_PAIRS)
 
 
 def stream_feed_silences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stretch in which a symbol went unpulled for longer than the warning limit."""
-    database = Database.scratch(spark)
-    log = read_bronze(spark, data_dir).stacked().select("table_name", "symbol", "ingested_at")
-    replay(log, lambda pulls: silences.track_silences(pulls, database))
+    database, names = Database.scratch(spark), [f"bronze_{name}" for name in BRONZE_NAMES]
+    logs = {name: read_table(spark, data_dir, name).drop("raw_json") for name in names}
+    replay(spark, logs, lambda inbox: STREAMING_JOBS["silences"](inbox, database))
     return silences.current_silences(database)
+
+
+def _replayed(spark: SparkSession, data_dir: str, log: str, job: str, **options: DataFrame) -> Database:
+    database, logs = Database.scratch(spark), {log: read_payloads(spark, data_dir, log)}
+    replay(spark, logs, lambda inbox: STREAMING_JOBS[job](inbox, database, **options))
+    return database

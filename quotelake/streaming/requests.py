@@ -6,8 +6,9 @@ a narrow table partitioned by day, and each batch repairs only the stretch of ti
 
 from __future__ import annotations
 
-from dataclasses import replace
-from datetime import timedelta
+from dataclasses import dataclass, replace
+from datetime import date, timedelta
+from functools import cached_property
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from quotelake.functions.stamps import time_cell
 from quotelake.ingest.responses import classify_responses, distinct_requests
 from quotelake.operators.intervals import with_island_start
 from quotelake.operators.relational import join_null_safe
-from quotelake.plans.merge import write_changes, write_recomputed
+from quotelake.plans.merge import write_changes
 from quotelake.sources.database import Database, Partitioning, Table
 from quotelake.sources.scratch import materialize
 from quotelake.streaming.runner import start_stream
@@ -100,17 +101,20 @@ def track_fetch_runs(responses: DataFrame, database: Database, every: str | None
 
     def repair(batch: DataFrame, _: int) -> None:
         arrived = materialize(distinct_requests(batch))
-        reach = arrived.groupBy("account_id").agg(
-            (F.min("requested_at") - F.lit(MAX_PAUSE)).alias("since"),
-            (F.max("requested_at") + F.lit(MAX_PAUSE)).alias("until"),
+        reach = _spans(arrived, ["account_id"], MAX_PAUSE)
+        spans = (
+            join_null_safe(database.read(FETCH_RUNS), reach, ["account_id"])
+            .where("ended_at >= since and started_at <= until")
+            .groupBy("account_id")
+            .agg(F.min("started_at").alias("since"), F.max("ended_at").alias("until"))
         )
-        of_accounts = database.read(FETCH_RUNS).join(reach, "account_id")
-        stale = of_accounts.where("ended_at >= since and started_at <= until").select(*FETCH_RUNS.columns)
-        spans = stale.groupBy("account_id").agg(F.min("started_at").alias("since"), F.max("ended_at").alias("until"))
-        known = _stored_within(database, RUN_REQUESTS, spans, ["account_id"])
+        scope = _Scope(materialize(spans), ["account_id"])
+        requests = scope.requests(database, RUN_REQUESTS, arrived)
+        touched = database.folders(FETCH_RUNS, scope.days)
+        runs = scope.outside(database.read(FETCH_RUNS, touched), "started_at").unionByName(fetch_runs(requests))
         database.publish_all(
-            lambda: write_recomputed(database, FETCH_RUNS, stale, fetch_runs(known.union(arrived).distinct())),
-            lambda: database.write(RUN_REQUESTS, arrived.join(known, "request_id", "anti")),
+            lambda: database.write(FETCH_RUNS, runs).superseding(touched),
+            lambda: database.write(RUN_REQUESTS, requests.where("is_new")),
         )
 
     return start_stream(responses, database, FETCH_RUNS.name, repair, every)
@@ -151,27 +155,50 @@ def track_pull_pairs(responses: DataFrame, database: Database, every: str | None
 
     def repair(batch: DataFrame, _: int) -> None:
         arrived = materialize(distinct_requests(batch).where("outcome = 'ok'"))
-        affected = arrived.groupBy(*_PAIR_KEY).agg(
-            (F.min("requested_at") - F.lit(MAX_PAIR_DELAY)).alias("since"), F.max("requested_at").alias("until")
-        )
-        with_partners = affected.withColumn("until", F.col("until") + F.lit(MAX_PAIR_DELAY))
-        known = _stored_within(database, PAIR_REQUESTS, with_partners, _PAIR_KEY)
-        fresh = _within(pull_pairs(known.union(arrived).distinct()), affected, _PAIR_KEY)
+        reach = _spans(arrived, _PAIR_KEY, MAX_PAIR_DELAY)
+        scope = _Scope(reach, _PAIR_KEY)
+        requests = scope.requests(database, PAIR_REQUESTS, arrived)
+        # A price request after the last arrival keeps its partner, which may lie beyond the scope.
+        affected = _Scope(reach.withColumn("until", F.col("until") - F.lit(MAX_PAIR_DELAY)), _PAIR_KEY)
+        touched = database.folders(PULL_PAIRS, scope.days)
+        pairs = affected.outside(database.read(PULL_PAIRS, touched)).unionByName(affected.inside(pull_pairs(requests)))
         database.publish_all(
-            lambda: write_changes(database, PULL_PAIRS, materialize(fresh.withColumn("action", F.lit("updated")))),
-            lambda: database.write(PAIR_REQUESTS, arrived.join(known, "request_id", "anti")),
+            lambda: database.write(PULL_PAIRS, pairs).superseding(touched),
+            lambda: database.write(PAIR_REQUESTS, requests.where("is_new")),
         )
 
     return start_stream(responses, database, PULL_PAIRS.name, repair, every)
 
 
-def _within(rows: DataFrame, spans: DataFrame, keys: list[str]) -> DataFrame:
-    """The rows requested between ``since`` and ``until`` of their key's one span."""
-    return join_null_safe(rows, spans, keys).where("requested_at between since and until").select(*rows.columns)
+def _spans(requests: DataFrame, keys: list[str], margin: timedelta) -> DataFrame:
+    return requests.groupBy(*keys).agg(
+        (F.min("requested_at") - F.lit(margin)).alias("since"), (F.max("requested_at") + F.lit(margin)).alias("until")
+    )
+
+
+@dataclass
+class _Scope:
+    """What a batch has to repair: for each of some keys, one span of time from ``since`` to ``until``."""
+
+    spans: DataFrame
+    keys: list[str]
+
+    @cached_property
+    def days(self) -> list[date]:
+        """The distinct days that the spans cover."""
+        covered = self.spans.selectExpr("explode(sequence(cast(since as date), cast(until as date)))").distinct()
+        return [day for (day,) in covered.collect()]
+
+    def inside(self, rows: DataFrame, time: str = "requested_at") -> DataFrame:
+        matched = join_null_safe(rows, self.spans, self.keys)
+        return matched.where(f"{time} between since and until").select(*rows.columns)
 
+    def outside(self, rows: DataFrame, time: str = "requested_at") -> DataFrame:
+        matched = join_null_safe(rows, self.spans, self.keys, "left")
+        return matched.where(f"({time} between since and until) is not true").select(*rows.columns)
 
-def _stored_within(database: Database, table: Table, spans: DataFrame, keys: list[str]) -> DataFrame:
-    """The stored requests :func:`_within` the spans, read only from the days that those cover."""
-    days = spans.selectExpr("cast(since as date) as since", "cast(until as date) as until").distinct()
-    touched = database.touched_folders(table, days.selectExpr("explode(sequence(since, until)) as requested_at"))
-    return _within(database.read(table, touched), spans, keys)
+    def requests(self, database: Database, log: Table, arrived: DataFrame) -> DataFrame:
+        """The arrived requests and the stored ones in scope, each once; ``is_new`` marks those not stored yet."""
+        stored = self.inside(database.read(log, database.folders(log, self.days)))
+        both = stored.withColumn("is_new", F.lit(False)).unionByName(arrived.withColumn("is_new", F.lit(True)))
+        return materialize(both.groupBy(*log.columns).agg(F.every("is_new").alias("is_new")))

@@ -2,23 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from quotelake.sources.database import Database
 from quotelake.sources.files import Folder
+from quotelake.sources.inputs import SCHEMAS
 from quotelake.sources.scratch import scratch_folder
 
 
-def read_stream(spark: SparkSession, folder: str, schema: StructType | str, files_per_batch: int = 10_000) -> DataFrame:
-    """The Parquet files that arrive anywhere below ``folder``, as a stream."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(
-        folder, recursiveFileLookup=True
-    )
+def read_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 10_000) -> DataFrame:
+    """An input table that is a folder growing by new Parquet files, as a stream with the table's declared schema."""
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(f"{data_dir}/{name}.parquet", recursiveFileLookup=True)
 
 
 def start_stream(
@@ -39,18 +38,21 @@ def start_stream(
     return writer.start(checkpointLocation=database.folder / f"_streams/{name}")
 
 
-def replay(log: DataFrame, start: Callable[[DataFrame], StreamingQuery], arrivals: int = 3) -> None:
-    """Send a stored log through a streaming job in several arrivals, stopping and restarting it in between.
+def replay(
+    spark: SparkSession, logs: Mapping[str, DataFrame], start: Callable[[str], StreamingQuery], arrivals: int = 3
+) -> None:
+    """Send stored input tables through a streaming job in several arrivals, stopping and restarting it in between.
 
-    Rows are dealt out in turn, so each arrival spans all of the log's time: most rows are late, and the copies of a
-    row land in different arrivals.
+    ``start`` gets the folder in which the tables grow. Rows are dealt out in turn, so each arrival spans all of the
+    logs' time: most rows are late, and the copies of a row land in different arrivals.
     """
-    spark = log.sparkSession
-    folder = Folder(spark, scratch_folder(spark))
-    dealt = log.withColumn("arrival", F.monotonically_increasing_id() % arrivals)
-    dealt.write.partitionBy("arrival").parquet(folder / "waiting")
-    folder.make("inbox")
+    inbox = Folder(spark, scratch_folder(spark))
+    for name, log in logs.items():
+        dealt = log.withColumn("arrival", F.monotonically_increasing_id() % arrivals)
+        dealt.write.partitionBy("arrival").parquet(inbox / f"waiting/{name}")
+        inbox.make(f"{name}.parquet")
     for arrival in range(arrivals):
-        if folder.exists(f"waiting/arrival={arrival}"):
-            folder.move(f"waiting/arrival={arrival}", f"inbox/{arrival}")
-        start(read_stream(spark, folder / "inbox", log.schema)).awaitTermination()
+        for name in logs:
+            if inbox.exists(waiting := f"waiting/{name}/arrival={arrival}"):
+                inbox.move(waiting, f"{name}.parquet/{arrival}")
+        start(inbox.location).awaitTermination()

@@ -36,10 +36,11 @@ def arrive(spark, database, tmp_path):
     numbers = count()
 
     def run(job, log: str, rows) -> None:
-        (tmp_path / log).mkdir(exist_ok=True)
+        folder = tmp_path / f"{log}.parquet"
+        folder.mkdir(exist_ok=True)
         if rows:
-            pq.write_table(arrow_table(SCHEMAS[log], rows), tmp_path / log / f"{next(numbers)}.parquet")
-        stream = read_stream(spark, str(tmp_path / log), SCHEMAS[log])
+            pq.write_table(arrow_table(SCHEMAS[log], rows), folder / f"{next(numbers)}.parquet")
+        stream = read_stream(spark, str(tmp_path), log)
         job(stream, Database(spark, database.folder.location)).awaitTermination()
 
     return run
