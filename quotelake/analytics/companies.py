@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotelake.models.companies import ATTRIBUTES, deciding_snapshots
-from quotelake.models.screening import accepted
+from quotelake.models.companies import ATTRIBUTES, deciding_snapshots, requests_and_answers
 from quotelake.operators.components import with_component
 from quotelake.operators.history import number_versions
 from quotelake.operators.ordered import with_previous, with_running_total
@@ -66,7 +65,7 @@ def month_end_snapshots(dimension: DataFrame, year: int) -> DataFrame:
 
 def identity_groups(pulls: DataFrame) -> DataFrame:
     """Group the requested symbols and reported tickers that chains of pulls connect, such as after renames."""
-    answers = materialize(accepted(pulls).groupBy("symbol", "ticker").agg(F.max("ingested_at_ts").alias("last_pull")))
+    answers = materialize(requests_and_answers(pulls))
     names = (
         answers.selectExpr("explode(array(symbol, ticker)) as name", "struct(last_pull, ticker) as latest")
         .where("name is not null")

@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotelake.analytics import companies, correlation, market, returns, sectors, sketches, splits
-from quotelake.models.companies import company_snapshots
+from quotelake.models.companies import company_snapshots, company_versions, latest_profiles
+from quotelake.models.fact import fact_rows
 from quotelake.models.readers import read_bars, read_dimension, read_fact, read_prices, read_profiles, read_pulls
 from quotelake.sources.database import Database
 from quotelake.sources.inputs import read_bronze, read_table
+from quotelake.sources.scratch import materialize
 
 REPORT_YEAR = 2024
 
@@ -71,7 +73,9 @@ def traded_value_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lookahead_bias_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much trading today's profiles would put in the wrong sector."""
-    return sectors.lookahead_bias(read_fact(spark, data_dir, ["sector"]), read_profiles(spark, data_dir))
+    pulls = materialize(read_pulls(spark, data_dir))
+    fact = fact_rows(read_prices(spark, data_dir), company_versions(company_snapshots(pulls)), ["sector"])
+    return sectors.lookahead_bias(fact, latest_profiles(pulls))
 
 
 def split_adjusted_prices(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotelake.functions.stamps import pull_time
-from quotelake.sources.database import Table
 from quotelake.sources.inputs import Bronze
+from quotelake.sources.tables import Table
 
 MONTHLY_SKETCHES = Table(
     "monthly_sketches", "table_name string, month string, row_count bigint, symbols binary, pulls binary"

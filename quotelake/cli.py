@@ -152,8 +152,9 @@ def archive(spark: SparkSession, bronze: str, older_than: datetime) -> None:
 
 def list_unused(spark: SparkSession, database: str) -> None:
     """List the folders of a database that no table refers to any more."""
-    for folder in _open(spark, database).unused_folders():
-        print(folder)
+    opened = _open(spark, database)
+    for folder in opened.unused_folders():
+        print(opened.folder / folder)
 
 
 def list_reports(spark: SparkSession) -> None:

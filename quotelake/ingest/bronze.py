@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from quotelake.ingest.envelopes import loadable_files
 from quotelake.operators.relational import join_null_safe, union_all
 from quotelake.session import concurrently
-from quotelake.sources.database import Database, Table, Write
+from quotelake.sources.database import Database, Write
 from quotelake.sources.inputs import BRONZE_SCHEMA, OVERVIEW, TIME_SERIES_DAILY, Bronze, use_all_cores
 from quotelake.sources.scratch import materialize
+from quotelake.sources.tables import Table
 
 BRONZE_OVERVIEW = Table(OVERVIEW, BRONZE_SCHEMA)
 BRONZE_PRICES = Table(TIME_SERIES_DAILY, BRONZE_SCHEMA)

@@ -11,9 +11,10 @@ from quotelake.ingest.envelopes import FILE_NAME, envelope
 from quotelake.operators.latest import latest_per_key
 from quotelake.operators.relational import computed_once
 from quotelake.session import concurrently
-from quotelake.sources.database import Database, Table
+from quotelake.sources.database import Database
 from quotelake.sources.inputs import SCHEMAS
 from quotelake.sources.raw_folder import write_raw_files
+from quotelake.sources.tables import Table
 
 SOURCE = "quote_feed"
 # The top-level keys with which the vendor reports a failure under a success status, in order of precedence.

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import replace
-from datetime import datetime
+from datetime import datetime, timedelta
 from functools import partial
 
 from pyspark.sql import functions as F
@@ -14,8 +14,10 @@ from quotelake.models.prices import type_bars
 from quotelake.models.screening import accepted
 from quotelake.operators.relational import join_null_safe
 from quotelake.session import concurrently
-from quotelake.sources.database import Database, Partitioning, Table, Write
+from quotelake.sources.database import Database, Write
 from quotelake.sources.inputs import BRONZE_SCHEMA, use_all_cores
+from quotelake.sources.scratch import materialize
+from quotelake.sources.tables import Partitioning, Table
 
 PRICE_ARCHIVE = Table(f"{BRONZE_PRICES.name}_archive", BRONZE_SCHEMA)
 
@@ -39,21 +41,24 @@ def compact_bronze(database: Database) -> None:
 def archive_superseded(database: Database, older_than: datetime) -> None:
     """Move the price pulls from before ``older_than`` that supply no staged bar from bronze to the archive.
 
-    Both are written in full before either changes, and then change together.
+    Both are written in full before either changes, and then change together. Of a compacted table, the partitions
+    after that date are not rewritten.
     """
-    folders = database.folders(BRONZE_PRICES)
-    pulls = use_all_cores(database.read(BRONZE_PRICES, folders))
-    needed = (
-        accepted(type_bars(pulls))
+    pull_dates = {folder: folder.partition(f"/{_BY_PULL_DATE.name}=")[2] for folder in database.folders(BRONZE_PRICES)}
+    needed = materialize(
+        accepted(type_bars(use_all_cores(database.read(BRONZE_PRICES, list(pull_dates)))))
         .groupBy("symbol", "price_date")
         .agg(F.max("ingested_at_ts").alias("pulled_at"))
+        .where(F.col("pulled_at") < instant(older_than))
         .selectExpr("symbol", "pulled_at", "true as is_needed")
         .distinct()
     )
-    marked = join_null_safe(pulls.withColumn("pulled_at", pull_time()), needed, ["symbol", "pulled_at"], "left")
+    # A day's margin allows for a limit that is given in another time zone.
+    folders = [folder for folder, day in pull_dates.items() if day <= str(older_than.date() + timedelta(days=1))]
+    pulls = database.read(BRONZE_PRICES, folders).withColumn("pulled_at", pull_time())
+    marked = join_null_safe(pulls, needed, ["symbol", "pulled_at"], "left")
     is_obsolete = F.isnull("is_needed") & (F.col("pulled_at") < instant(older_than))
     target = F.when(is_obsolete, PRICE_ARCHIVE.name).otherwise(BRONZE_PRICES.name)
-    was_compacted = any(f"/{_BY_PULL_DATE.name}=" in folder for folder in folders)
-    bronze = replace(BRONZE_PRICES, partitioning=_BY_PULL_DATE) if was_compacted else BRONZE_PRICES
+    bronze = replace(BRONZE_PRICES, partitioning=_BY_PULL_DATE) if any(pull_dates.values()) else BRONZE_PRICES
     kept, archived = database.write_routed([bronze, PRICE_ARCHIVE], marked, target)
     database.publish(archived, kept.superseding(folders))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from quotelake.session import concurrently, report_frame
-from quotelake.sources.database import Table
+from quotelake.sources.tables import Table
 
 RISK_SEGMENTS = Table(
     "risk_segments",

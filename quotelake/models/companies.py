@@ -65,6 +65,12 @@ def latest_profiles(pulls: DataFrame, strict: bool = False) -> DataFrame:
     return latest_pulls(pulls, strict).select(*STG_OVERVIEW.columns)
 
 
+def requests_and_answers(pulls: DataFrame) -> DataFrame:
+    """Each pair of requested ``symbol`` and reported ``ticker`` among the accepted pulls, with its first and last."""
+    times = F.min("ingested_at_ts").alias("first_pull"), F.max("ingested_at_ts").alias("last_pull")
+    return accepted(pulls).groupBy("symbol", "ticker").agg(*times)
+
+
 def company_snapshots(pulls: DataFrame, strict: bool = False) -> DataFrame:
     """The accepted pulls that have a time, as ``ticker``, ``pulled_at`` and the tracked attributes."""
     return accepted(require_pull_time(pulls), strict).selectExpr("ticker", "ingested_at_ts as pulled_at", *ATTRIBUTES)

@@ -13,6 +13,7 @@ from quotelake.models.prices import staged_prices
 from quotelake.models.tables import DIM_COMPANY, FCT_DAILY_PRICES, STG_DAILY_PRICES, STG_OVERVIEW
 from quotelake.operators.point_in_time import point_in_time_join
 from quotelake.sources.inputs import Bronze
+from quotelake.sources.scratch import materialize
 
 FACT_ATTRIBUTES = ("company_name", "sector", "industry", "exchange", "country", "market_cap")
 
@@ -50,8 +51,11 @@ def as_known_at(bronze: Bronze, known_at: datetime) -> Bronze:
 
 
 def all_models(bronze: Bronze) -> dict[str, DataFrame]:
-    """The four models by name. They share their plans, so a query over several parses the prices only once."""
-    pulls = companies.type_pulls(bronze.overview)
+    """The four models by name. A query over several of them still parses each payload only once.
+
+    The typed profile pulls are stored for that; the two price models simply share their first shuffle.
+    """
+    pulls = materialize(companies.type_pulls(bronze.overview))
     prices = staged_prices(bronze.time_series_daily)
     dimension = companies.company_versions(companies.company_snapshots(pulls))
     return {

@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from quotelake.models import companies, fact, prices, revisions, tables
 from quotelake.models.readers import read_bars, read_pulls
 from quotelake.models.screening import accepted, rejected
-from quotelake.sources.database import Table
 from quotelake.sources.inputs import read_bronze_payloads, read_payloads
+from quotelake.sources.tables import Table
 
 
 def stg_overview(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:

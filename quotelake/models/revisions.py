@@ -68,15 +68,18 @@ def _hot_symbols_apart(
 ) -> DataFrame:
     """Apply ``step`` to the accepted bars of ordinary symbols and, separately, to those of hot ones.
 
-    A bar has at most as many versions as its symbol has pulls, and pulls can be counted without parsing them. So
-    only the symbols that need it pay for the sliced operators, and no payload is parsed twice.
+    A bar has at most as many versions as its symbol has pulls, and pulls can be counted without parsing them. So the
+    versions of an ordinary symbol's bar can meet in one shuffle, and only hot symbols pay for the sliced operators.
     """
 
     def bars(pulls: DataFrame) -> DataFrame:
         return accepted(type_bars(pulls)).select(*STG_DAILY_PRICES.columns)
 
+    def ordinary(pulls: DataFrame) -> DataFrame:
+        return step(bars(pulls).repartition(*_BAR_KEY), False)
+
     hot = hot_keys(bronze_prices, ["symbol"], pulls_per_task)
     if hot.isEmpty():
-        return step(bars(bronze_prices), False)
-    ordinary = step(bars(join_null_safe(bronze_prices, hot, ["symbol"], "anti")), False)
-    return ordinary.unionByName(step(bars(join_null_safe(bronze_prices, hot, ["symbol"], "semi")), True))
+        return ordinary(bronze_prices)
+    of_hot, of_others = (join_null_safe(bronze_prices, hot, ["symbol"], how) for how in ("semi", "anti"))
+    return ordinary(of_others).unionByName(step(bars(of_hot), True))

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from quotelake.sources.database import Table
+from quotelake.sources.tables import Table
 
 
 def accepted(screened: DataFrame, strict: bool = False) -> DataFrame:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from quotelake.functions.casts import DECIMAL
-from quotelake.sources.database import Partitioning, Table
+from quotelake.sources.tables import Partitioning, Table
 
 _PROFILE = "company_name string, sector string, industry string, exchange string, country string"
 _ATTRIBUTES = f"{_PROFILE}, currency string, market_cap bigint"

@@ -16,9 +16,10 @@ from quotelake.models.screening import rejected
 from quotelake.models.tables import DIM_COMPANY, FCT_DAILY_PRICES, MODELS, STG_DAILY_PRICES, STG_OVERVIEW
 from quotelake.quality.suite import CHECK_REPORT, check_model
 from quotelake.session import concurrently, once, report_frame
-from quotelake.sources.database import Database, Table, Write
+from quotelake.sources.database import Database, Write
 from quotelake.sources.inputs import Bronze
 from quotelake.sources.scratch import materialize
+from quotelake.sources.tables import Table
 
 BUILD_RUNS = Table(
     "build_runs",

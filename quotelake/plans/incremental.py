@@ -20,9 +20,10 @@ from quotelake.operators.changes import changes
 from quotelake.operators.relational import join_null_safe
 from quotelake.plans.merge import write_changes, write_recomputed, write_upsert
 from quotelake.session import concurrently
-from quotelake.sources.database import Database, Table, Write
+from quotelake.sources.database import Database, Write
 from quotelake.sources.inputs import BRONZE_NAMES, Bronze
 from quotelake.sources.scratch import materialize
+from quotelake.sources.tables import Table
 
 FACT_FEED = Table("fct_daily_prices_changes", f"{FCT_DAILY_PRICES.schema}, action string, refresh int")
 

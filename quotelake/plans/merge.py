@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame
 
 from quotelake.operators.changes import apply_changes, changes
 from quotelake.operators.latest import latest_per_key
-from quotelake.sources.database import Database, Table, Write
+from quotelake.sources.database import Database, Write
 from quotelake.sources.scratch import materialize
+from quotelake.sources.tables import Table
 
 
 def write_upsert(

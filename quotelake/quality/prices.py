@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from quotelake.functions.stamps import seconds_between
 from quotelake.models.calendar import numbered_days
-from quotelake.models.companies import company_snapshots
+from quotelake.models.companies import requests_and_answers
 from quotelake.models.prices import BAR_VALUES, PRICES
 from quotelake.models.screening import accepted
 from quotelake.operators.latest import latest_per_key
 from quotelake.operators.ordered import with_running_total
 from quotelake.operators.point_in_time import EPOCH
 from quotelake.operators.relational import labels_where
+from quotelake.sources.scratch import materialize
 
 BAR_RULES = {
     "missing_value": " or ".join(f"{column} is null" for column in BAR_VALUES),
@@ -82,13 +83,9 @@ def company_coverage(prices: DataFrame, pulls: DataFrame) -> DataFrame:
     A ticker's versions cover all time from its first pull on, so that pull's date decides every case and the fact
     itself need not be built.
     """
-    first_pulls = (
-        company_snapshots(pulls)
-        .groupBy(F.col("ticker").alias("symbol"))
-        .agg(F.expr("cast(min(pulled_at) as date) as known_since"))
-    )
-    requested = accepted(pulls).select("symbol", "ingested_at_ts", "ticker")
-    answers = latest_per_key(requested, ["symbol"], "ingested_at_ts", ["ticker"])
+    links = materialize(requests_and_answers(pulls))
+    first_pulls = links.groupBy(F.col("ticker").alias("symbol")).agg(F.expr("date(min(first_pull)) as known_since"))
+    answers = latest_per_key(links, ["symbol"], "last_pull", ["ticker"])
     in_time = f"price_date >= date '{EPOCH}'"
     counts = (
         prices.join(first_pulls, "symbol", "left")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from quotelake.operators.relational import union_all
 from quotelake.quality.checks import Check, count_failures, status_of
-from quotelake.sources.database import Table
+from quotelake.sources.tables import Table
 
 RULE_REPORT = Table("rule_report", "rule_id bigint, failures bigint, status string")
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from quotelake.models.tables import DIM_COMPANY, FCT_DAILY_PRICES, STG_DAILY_PRICES, STG_OVERVIEW
 from quotelake.operators.relational import union_all
 from quotelake.quality.checks import Check, count_failures, failing_rows, status_of
-from quotelake.sources.database import Table
+from quotelake.sources.tables import Table
 
 # The exchanges and value ranges that the warehouse expects; anything else raises a warning.
 KNOWN_EXCHANGES = ("NYSE", "NASDAQ", "BATS", "AMEX")

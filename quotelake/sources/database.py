@@ -1,8 +1,11 @@
 """Parquet tables that are written first and published afterwards.
 
-Every write goes to a new folder. A small numbered listing names the folders that make up each table, and
-publishing is the creation of the next listing. So readers never see half a write, a job that stops early
-leaves no trace, and a job that changes several tables changes all or none. Nothing is overwritten or deleted.
+Every write goes to a new folder ``data/<id>/table=<name>``. A small numbered listing names the folders that make up
+each table, and publishing is the creation of the next listing. So readers never see half a write, and a job that
+changes several tables changes all or none. Nothing is overwritten or deleted.
+
+Plain Parquet cannot promise this: Spark's overwrite removes the old files first. Where a transactional table format is
+at hand, this is the one module to replace.
 """
 
 from __future__ import annotations
@@ -10,61 +13,23 @@ from __future__ import annotations
 import json
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, replace
-from functools import cached_property, lru_cache
+from functools import lru_cache
 from threading import RLock
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from quotelake.session import concurrently, report_frame
+from quotelake.sources import catalog
 from quotelake.sources.files import Folder
 from quotelake.sources.scratch import scratch_folder
+from quotelake.sources.tables import Partitioning, Table
 
 _LISTINGS = "_listings"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
-@dataclass(frozen=True)
-class Partitioning:
-    """A table's subfolders: ``name=value``, where the value is a SQL expression over its columns."""
-
-    name: str
-    value: str
-
-    @classmethod
-    def by_quarter(cls, column: str) -> Partitioning:
-        return cls("quarter", f"trunc(cast({column} as date), 'quarter')")
-
-    @classmethod
-    def by_month(cls, column: str) -> Partitioning:
-        return cls("month", f"trunc(cast({column} as date), 'month')")
-
-    @classmethod
-    def by_day(cls, column: str) -> Partitioning:
-        return cls("day", f"cast({column} as date)")
-
-    @classmethod
-    def by_hash(cls, column: str) -> Partitioning:
-        """One subfolder per hash bucket. Their number is a setting of the database."""
-        return cls("bucket", f"pmod(xxhash64({column}), :buckets)")
-
-
-@dataclass(frozen=True)
-class Table:
-    """A table's declaration. ``key`` names the columns that identify a row, if any do."""
-
-    name: str
-    schema: str
-    key: tuple[str, ...] = ()
-    partitioning: Partitioning | None = None
-
-    @cached_property
-    def columns(self) -> list[str]:
-        return StructType.fromDDL(self.schema).names
-
-
 @dataclass(frozen=True)
 class Write:
     """Rows that are on disk but not yet published, and the folders that they will take the place of."""
@@ -92,12 +57,11 @@ class Database:
         # A written folder never changes, so its files need to be listed only once.
         self._scan = lru_cache(maxsize=16)(self._scan)
         self._listing = {"number": 0, "buckets": buckets, "tables": {}, "marks": {}}
-        for newest in self.folder.names(_LISTINGS)[-1:]:
-            self._listing = json.loads(self.folder.read_text(f"{_LISTINGS}/{newest}"))
+        if listings := self.folder.names(_LISTINGS):
+            self._listing = json.loads(self.folder.read_text(f"{_LISTINGS}/{listings[-1]}"))
         if name:
-            spark.sql(f"create database if not exists `{name}` location {_quoted(self.folder.location)}")
-            for table_name in self._listing["tables"]:
-                self._register(table_name)
+            catalog.create_database(spark, name, self.folder.location)
+            self._register(self._listing["tables"])
 
     @classmethod
     def scratch(cls, spark: SparkSession, name: str | None = None) -> Database:
@@ -119,11 +83,6 @@ class Database:
         wanted = {f"{table.partitioning.name}={_NULL_PARTITION if value is None else value}" for value in partitions}
         return [folder for folder in folders if folder.rpartition("/")[2] in wanted]
 
-    def read(self, table: Table, folders: Sequence[str] | None = None) -> DataFrame:
-        """The table as it is published now, or just ``folders`` of it. Later writes don't affect the result."""
-        folders = self.folders(table) if folders is None else folders
-        return self._scan(table.schema, tuple(folders))
-
     def touched_folders(self, table: Table, rows: DataFrame) -> list[str]:
         """The published folders of the partitions that ``rows`` fall into."""
         if not self.folders(table):
@@ -132,11 +91,13 @@ class Database:
         partitions = rows.select(self._partition_value(table.partitioning)).distinct().collect()
         return self.folders(table, [value for (value,) in partitions])
 
+    def read(self, table: Table, folders: Sequence[str] | None = None) -> DataFrame:
+        """The table as it is published now, or just ``folders`` of it. Later writes don't affect the result."""
+        return self._scan(table.schema, tuple(self.folders(table) if folders is None else folders))
+
     def write(self, table: Table, rows: DataFrame) -> Write:
         """Write rows for ``table`` without publishing them."""
-        folder = f"{table.name}/write={uuid4().hex}"
-        self._write_parquet(rows, table.columns, folder, table.partitioning)
-        return self._written(table, folder)
+        return self.write_routed([table], rows, F.lit(table.name))[0]
 
     def write_missing(self, table: Table, rows: DataFrame) -> Write:
         """Write the distinct rows that ``table`` doesn't hold yet, so that repeating the append adds nothing."""
@@ -147,15 +108,17 @@ class Database:
 
         Only the first of the tables may be partitioned.
         """
-        write_id, partitioning = uuid4().hex, tables[0].partitioning
+        routes = {"table": target}
+        if partitioning := tables[0].partitioning:
+            routes[partitioning.name] = F.when(target == tables[0].name, self._partition_value(partitioning))
+        columns = dict.fromkeys(column for table in tables for column in table.columns)
+        routed = rows.select(*columns, *(route.alias(name) for name, route in routes.items()))
         if partitioning:
-            partitioning = replace(partitioning, value=f"if(target = '{tables[0].name}', {partitioning.value}, null)")
-        columns = list(dict.fromkeys(column for table in tables for column in table.columns))
-        self._write_parquet(rows.withColumn("target", target), columns, f"_routed/{write_id}", partitioning, ["target"])
-        for routed in self.folder.names(f"_routed/{write_id}"):
-            if routed.startswith("target="):
-                self.folder.move(f"_routed/{write_id}/{routed}", f"{routed.removeprefix('target=')}/write={write_id}")
-        return [self._written(table, f"{table.name}/write={write_id}") for table in tables]
+            # Rebalancing gathers a small partition into one file and splits a large one over many tasks.
+            routed = routed.hint("rebalance", partitioning.name)
+        folder = f"data/{uuid4().hex}"
+        routed.write.partitionBy(*routes).parquet(self.folder / folder)
+        return [Write(table, self._leaves(f"{folder}/table={table.name}")) for table in tables]
 
     def replacing(self, write: Write) -> Write:
         """``write`` as the whole new content of its table. On its own a write is an append."""
@@ -176,8 +139,7 @@ class Database:
             self.folder.write_text(_listing_file(new["number"]), json.dumps(new, indent=1))
             self._listing = new
             if self.name:
-                for write in writes:
-                    self._register(write.table.name)
+                self._register({name: entry for name, entry in tables.items() if entry != old["tables"].get(name)})
 
     def publish_all(self, *writers: Callable[[], Write]) -> None:
         """Run the writers side by side and publish their writes together."""
@@ -196,17 +158,9 @@ class Database:
 
     def unused_folders(self) -> list[str]:
         """Folders that no table refers to. They can be expired once no job is running on the database."""
-        unused = []
-        for name, entry in self._current()["tables"].items():
-            used = set(entry["folders"])
-            for write in self.folder.names(name):
-                unused += [leaf for leaf in self._leaves(f"{name}/{write}") if leaf not in used]
-        return unused
-
-    def _scan(self, schema: str, folders: tuple[str, ...]) -> DataFrame:
-        if not folders:
-            return report_frame(self.spark, [], schema)
-        return self.spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*folders)
+        used = {folder for entry in self._current()["tables"].values() for folder in entry["folders"]}
+        tables = (table for write in self.folder.names("data") for table in self._leaves(f"data/{write}"))
+        return [leaf for table in tables for leaf in self._leaves(table) if leaf not in used]
 
     def _current(self) -> dict:
         with self._lock:
@@ -214,54 +168,27 @@ class Database:
                 self._listing = json.loads(self.folder.read_text(following))
             return self._listing
 
-    def _partition_value(self, partitioning: Partitioning) -> Column:
-        return F.expr(partitioning.value.replace(":buckets", str(self._listing["buckets"]))).alias(partitioning.name)
-
-    def _write_parquet(
-        self,
-        rows: DataFrame,
-        columns: Sequence[str],
-        folder: str,
-        partitioning: Partitioning | None,
-        routes: Sequence[str] = (),
-    ) -> None:
-        if partitioning:
-            rows = rows.select(*columns, *routes, self._partition_value(partitioning))
-            routes = [*routes, partitioning.name]
-            # Rebalancing gathers a small partition into one file and splits a large one over many tasks.
-            rows = rows.hint("rebalance", *routes)
-        rows.select(*columns, *routes).write.partitionBy(*routes).parquet(self.folder / folder)
+    def _scan(self, schema: str, folders: tuple[str, ...]) -> DataFrame:
+        if not folders:
+            return report_frame(self.spark, [], schema)
+        paths = [self.folder / folder for folder in folders]
+        return self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
 
-    def _written(self, table: Table, folder: str) -> Write:
-        return Write(table, self._leaves(folder))
+    def _partition_value(self, partitioning: Partitioning) -> Column:
+        return F.expr(partitioning.value.replace(":buckets", str(self._listing["buckets"])))
 
     def _leaves(self, folder: str) -> list[str]:
+        """The ``name=value`` subfolders of a folder, or else the folder itself if it has any data."""
         names = [name for name in self.folder.names(folder) if not name.startswith(("_", "."))]
-        partitions = [self.folder / f"{folder}/{name}" for name in names if "=" in name]
-        return partitions or ([self.folder / folder] if names else [])
-
-    def _register(self, table_name: str) -> None:
-        entry = self._listing["tables"][table_name]
-        fields = StructType.fromDDL(entry["schema"]).fields
-        if entry["folders"]:
-            columns = ", ".join(f"`{field.name}`" for field in fields)
-            by_root: dict[str, list[str]] = {}
-            for folder in entry["folders"]:
-                root = self.folder / table_name
-                root = root if folder.startswith(f"{root}/") else folder.rpartition("/")[0]
-                by_root.setdefault(root, []).append(folder.removeprefix(f"{root}/"))
-            query = " union all ".join(
-                f"select {columns} from parquet.`{root}/{{{','.join(parts)}}}`" for root, parts in by_root.items()
-            )
-        else:
-            columns = ", ".join(f"cast(null as {field.dataType.simpleString()}) as `{field.name}`" for field in fields)
-            query = f"select {columns} limit 0"
-        self.spark.sql(f"create or replace view `{self.name}`.`{table_name}` as {query}")
+        return [f"{folder}/{name}" for name in names if "=" in name] or ([folder] if names else [])
 
+    def _register(self, tables: Mapping[str, dict]) -> None:
+        def register(name: str, schema: str, folders: Sequence[str]) -> Callable[[], None]:
+            paths = [self.folder / folder for folder in folders]
+            return lambda: catalog.point_at(self.spark, self.name, name, schema, paths)
 
-def _listing_file(number: int) -> str:
-    return f"{_LISTINGS}/{number:012d}.json"
+        concurrently(self.spark, *(register(name, **entry) for name, entry in tables.items()))
 
 
-def _quoted(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+def _listing_file(number: int) -> str:
+    return f"{_LISTINGS}/{number:012d}.json"

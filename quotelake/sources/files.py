@@ -17,7 +17,8 @@ class Folder:
         self.location: str = self._fs.makeQualified(root).toString()
 
     def __truediv__(self, relative: str) -> str:
-        return f"{self.location}/{relative}"
+        """The full path of something in the folder. A path that names its own file system is full already."""
+        return relative if ":/" in relative else f"{self.location}/{relative}"
 
     def exists(self, relative: str = "") -> bool:
         return self._fs.exists(self._path(relative))

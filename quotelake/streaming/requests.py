@@ -19,8 +19,9 @@ from quotelake.ingest.responses import classify_responses, distinct_requests
 from quotelake.operators.intervals import with_island_start
 from quotelake.operators.relational import join_null_safe
 from quotelake.plans.merge import write_changes
-from quotelake.sources.database import Database, Partitioning, Table
+from quotelake.sources.database import Database
 from quotelake.sources.scratch import materialize
+from quotelake.sources.tables import Partitioning, Table
 from quotelake.streaming.runner import start_stream
 
 MAX_PAUSE = timedelta(minutes=5)

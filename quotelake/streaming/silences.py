@@ -14,7 +14,8 @@ from pyspark.sql.streaming import StreamingQuery
 from quotelake.functions.stamps import pull_time, time_cell
 from quotelake.operators.intervals import with_island_start
 from quotelake.quality.freshness import WARN_AFTER, staleness
-from quotelake.sources.database import Database, Partitioning, Table
+from quotelake.sources.database import Database
+from quotelake.sources.tables import Partitioning, Table
 from quotelake.streaming.runner import start_stream
 
 PULL_STRETCHES = Table(

@@ -7,8 +7,9 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from quotelake.sources.database import Database, Partitioning, Table
+from quotelake.sources.database import Database
 from quotelake.sources.scratch import materialize, shared_folder
+from quotelake.sources.tables import Partitioning, Table
 from tests.builders import frame
 from tests.comparing import rows_of
 

@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from quotelake.analytics.queries import daily_returns, split_adjusted_prices
 from quotelake.learning import queries, risk, sectors, volume
 from quotelake.learning.registry import model_path
-from quotelake.sources.database import Table
 from quotelake.sources.inputs import read_payloads
 from quotelake.sources.scratch import materialize
+from quotelake.sources.tables import Table
 from tests.awkward import awkward_tables
 from tests.builders import bar, calendar, frame, overview_row, price_row, profile, series, stamp, weekdays, write_tables
 from tests.comparing import rows_of, stated_rows
