@@ -10,7 +10,6 @@ from quotelake.functions.stamps import compact_stamp
 from quotelake.ingest.envelopes import FILE_NAME, envelope
 from quotelake.operators.latest import latest_per_key
 from quotelake.operators.relational import computed_once
-from quotelake.session import concurrently
 from quotelake.sources.database import Database
 from quotelake.sources.inputs import SCHEMAS
 from quotelake.sources.raw_folder import write_raw_files
@@ -70,11 +69,7 @@ def land_responses(responses: DataFrame, raw_folder: str, database: Database, so
     """
     classified = classify_responses(responses).persist()
     try:
-        files, _ = concurrently(
-            database.spark,
-            lambda: write_raw_files(to_raw_files(classified, source), raw_folder),
-            lambda: quarantine_failures(classified, database),
-        )
-        return files
+        quarantine_failures(classified, database)
+        return write_raw_files(to_raw_files(classified, source), raw_folder)
     finally:
         classified.unpersist()

@@ -81,5 +81,5 @@ def _hot_symbols_apart(
     hot = hot_keys(bronze_prices, ["symbol"], pulls_per_task)
     if hot.isEmpty():
         return ordinary(bronze_prices)
-    of_hot, of_others = (join_null_safe(bronze_prices, hot, ["symbol"], how) for how in ("semi", "anti"))
+    of_hot, of_others = (join_null_safe(bronze_prices, F.broadcast(hot), ["symbol"], how) for how in ("semi", "anti"))
     return ordinary(of_others).unionByName(step(bars(of_hot), True))

@@ -19,4 +19,4 @@ def hot_keys(frame: DataFrame, keys: Sequence[str], rows_per_task: int = ROWS_PE
     """
     sizes = frame.groupBy(*keys).agg(F.count("*").alias("_rows")).where(f"_rows > {rows_per_task}")
     largest = sizes.orderBy(F.desc("_rows"), *keys).limit(MAX_HOT_KEYS)
-    return F.broadcast(largest.select(*keys, F.expr(f"ceil(_rows / {rows_per_task})").alias("_pieces")))
+    return largest.select(*keys, F.expr(f"ceil(_rows / {rows_per_task})").alias("_pieces"))

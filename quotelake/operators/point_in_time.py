@@ -42,7 +42,7 @@ def point_in_time_join(
     versions = starts.select(*keys, F.col("_start").alias(fact_date), F.struct(*attached).alias("_version"))
     rows, timeline_keys = facts, keys
     if not one_fact_per_day:
-        hot = hot_keys(facts.select(F.xxhash64(*keys).alias("_hash")), ["_hash"], rows_per_task)
+        hot = F.broadcast(hot_keys(facts.select(F.xxhash64(*keys).alias("_hash")), ["_hash"], rows_per_task))
         is_hot, pieces = F.xxhash64(*keys) == F.col("_hash"), F.expr("coalesce(_pieces, 1)")
         salt = F.pmod(F.xxhash64(fact_date, F.spark_partition_id()), pieces)
         rows = facts.join(hot, is_hot, "left").withColumn("_salt", salt)

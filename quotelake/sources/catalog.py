@@ -2,30 +2,39 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
-from pyspark.sql.types import StructType
 
-_FILE_SYSTEM_AND_PATH = re.compile(r"([^/]*(?://[^/]*)?)/(.*)")
+from quotelake.sources.files import Folder
+from quotelake.sources.tables import Table
 
 
-def create_database(spark: SparkSession, name: str, location: str) -> None:
+def create_database(spark: SparkSession, name: str, root: Folder) -> None:
     """Create a catalog database unless it exists."""
-    escaped = location.replace("\\", "\\\\").replace("'", "\\'")
-    spark.sql(f"create database if not exists `{name}` location '{escaped}'")
-
-
-def point_at(spark: SparkSession, database: str, name: str, schema: str, folders: Sequence[str]) -> None:
-    """Let ``database.name`` show the rows in some Parquet folders. As a view it can switch to others at once."""
-    fields = StructType.fromDDL(schema).fields
-    paths_by_system: dict[str, list[str]] = {}
-    for folder in folders:
-        system, path = _FILE_SYSTEM_AND_PATH.fullmatch(folder).groups()
-        paths_by_system.setdefault(system, []).append(path)
-    columns = ", ".join(f"`{field.name}`" for field in fields)
-    patterns = (system + "/{" + ",".join(paths) + "}" for system, paths in paths_by_system.items())
-    rows = " union all ".join(f"select {columns} from parquet.`{pattern}`" for pattern in patterns)
-    nulls = ", ".join(f"cast(null as {field.dataType.simpleString()}) as `{field.name}`" for field in fields)
-    spark.sql(f"create or replace view `{database}`.`{name}` as {rows or f'select {nulls} limit 0'}")
+    spark.sql(f"create database if not exists `{name}` location {_quoted(root.location)}")
+
+
+def expose_table(spark: SparkSession, database: str, root: Folder, table: Table, folders: Sequence[str]) -> None:
+    """Let ``database.table`` show the rows in some folders, creating it if it is missing.
+
+    Each folder becomes a partition of the external table ``<table>_folders``. The name itself is a view of the current
+    ones, so that it switches from one set to the next in a single step.
+    """
+    name, backing = (f"`{database}`.`{table.name}{suffix}`" for suffix in ("", "_folders"))
+    own = [folder for folder in folders if root / folder != folder]
+    spark.sql(f"""
+        create table if not exists {backing} ({table.schema}, _folder string) using parquet
+        partitioned by (_folder) location {_quoted(root / "data")}""")
+    if own:
+        partitions = (f"partition (_folder = {_quoted(folder)}) location {_quoted(root / folder)}" for folder in own)
+        spark.sql(f"alter table {backing} add if not exists {' '.join(partitions)}")
+    sources = [f"{backing} where _folder in ({', '.join(map(_quoted, own)) or 'null'})"]
+    sources += [f"parquet.`{folder}`" for folder in folders if folder not in own]
+    columns = ", ".join(f"`{column}`" for column in table.columns)
+    rows = " union all ".join(f"select {columns} from {source}" for source in sources)
+    spark.sql(f"create or replace view {name} as {rows}")
+
+
+def _quoted(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -13,7 +13,7 @@ from __future__ import annotations
 import json
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, replace
-from functools import lru_cache
+from functools import lru_cache, partial
 from threading import RLock
 from uuid import uuid4
 
@@ -60,7 +60,8 @@ class Database:
         if listings := self.folder.names(_LISTINGS):
             self._listing = json.loads(self.folder.read_text(f"{_LISTINGS}/{listings[-1]}"))
         if name:
-            catalog.create_database(spark, name, self.folder.location)
+            self.folder.make("data")
+            catalog.create_database(spark, name, self.folder)
             self._register(self._listing["tables"])
 
     @classmethod
@@ -110,7 +111,7 @@ class Database:
         """
         routes = {"table": target}
         if partitioning := tables[0].partitioning:
-            routes[partitioning.name] = F.when(target == tables[0].name, self._partition_value(partitioning))
+            routes[partitioning.name] = F.when(target.isin(tables[0].name), self._partition_value(partitioning))
         columns = dict.fromkeys(column for table in tables for column in table.columns)
         routed = rows.select(*columns, *(route.alias(name) for name, route in routes.items()))
         if partitioning:
@@ -183,11 +184,9 @@ class Database:
         return [f"{folder}/{name}" for name in names if "=" in name] or ([folder] if names else [])
 
     def _register(self, tables: Mapping[str, dict]) -> None:
-        def register(name: str, schema: str, folders: Sequence[str]) -> Callable[[], None]:
-            paths = [self.folder / folder for folder in folders]
-            return lambda: catalog.point_at(self.spark, self.name, name, schema, paths)
-
-        concurrently(self.spark, *(register(name, **entry) for name, entry in tables.items()))
+        expose = partial(catalog.expose_table, self.spark, self.name, self.folder)
+        steps = (partial(expose, Table(name, entry["schema"]), entry["folders"]) for name, entry in tables.items())
+        concurrently(self.spark, *steps)
 
 
 def _listing_file(number: int) -> str:
