@@ -200,8 +200,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("quotelake").setLevel(logging.INFO)
     try:
         has_failed = options.pop("command")(SparkSession.getActiveSession() or build_session(), **options)
-    except BadFileError as error:
-        print("Nothing was loaded:", error)
+    except (BadFileError, incremental.NeedsFullBuildError) as error:
+        print("Stopped:", error)
         return 1
     return 1 if has_failed else 0
 

@@ -6,8 +6,8 @@ as text that looks like any other string. Two steps around it close these gaps:
 
 * the text is parsed as the first element of a list whose second element is a sentinel, which is only
   reached if the text is exactly one JSON value;
-* bare literals, and strings that could pass for an object or array, are turned into marked strings
-  first. Most documents hold neither, and skip this step after one search.
+* bare literals, and strings that could pass for an object or array, are first turned into strings that
+  start with a mark, the character U+0001. Most documents hold neither, and skip this step.
 
 The parsing functions return *members*: strings that :func:`scalar`, :func:`value_type` and
 :func:`json_text` interpret.
@@ -26,17 +26,23 @@ _SENTINEL_KEY = "__end_of_document__"
 _SENTINEL = f'{{"{_SENTINEL_KEY}":""}}'
 _MARK = "chr(1)"
 
+# Pieces of JSON syntax as Java regular expressions. None of them backtracks.
 _STRING_BODY = r'(?>[^"\\]*)(?:\\.(?>[^"\\]*))*+'
 _LITERAL = r"(?:-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?|true|false)"
 _AMBIGUOUS_START = r"(?:[{\[]|\\u00(?:[57][bB]|01))"
 _END_OF_VALUE = r"(?=\s*+[,}\]])"
+
+# Quick searches for something to mark. A false alarm only costs time.
 _MAY_NEED_MARKS = r':\s*+(?:[-0-9tf\[]|"[{\[\\])'
 _SCALARS_MAY_NEED_MARKS = r':\s*+(?:-?\d++[.eE]|-0|"[{\[\\])'
-# Group 1 steps over punctuation, keys and ordinary strings, so a match never starts inside a string.
+
+# Group 1 steps over punctuation, keys and ordinary strings, so a match never starts inside a string. Then comes a
+# literal (group 2) or the body of an ambiguous string (group 3).
 _NEXT_VALUE_TO_MARK = (
     rf'\G((?:(?>[^"\-0-9tf]+)|"(?!{_AMBIGUOUS_START}){_STRING_BODY}"|"{_STRING_BODY}"\s*+:)*+)'
     rf'(?:({_LITERAL})|"({_STRING_BODY})"){_END_OF_VALUE}'
 )
+# The reverse: the groups hold everything but the mark, and but the quotes around a literal.
 _MARKED_VALUE = rf'(?<!\\)(?:"\\u0001({_LITERAL})"|(")\\u0001({_STRING_BODY}")){_END_OF_VALUE}'
 
 
@@ -70,15 +76,8 @@ def keyed_records(text: str, key: str, fields: Iterable[str]) -> Column:
     may_be_ambiguous = " or ".join(f"contains({text}, r'{start}')" for start in ('"{', "[", r"\u00"))
     document = f"struct<`{key}`: map<string, {record}>, {_SENTINEL_KEY}: string>"
     at_once = _object(f"if({may_be_ambiguous}, null, {text})", document, _OPTIONS_REFUSING_NUMBERS)
-
-    entries = f"from_json(if(startswith(d.`{key}`, '{{'), d.`{key}`, '{{}}'), 'map<string, string>')"
-    entry = f"struct(k, from_json({_let('v', 'e[k]', "if(startswith(v, '{'), v, null)")}, '{record}'))"
-    records = _let("e", entries, f"map_from_entries(transform(array_distinct(map_keys(e)), k -> {entry}))")
-    top_level = _object(_marked(text), _struct_of_members([key, _SENTINEL_KEY]))
-    by_level = _let("d", top_level, f"if(d is not null or {_is_json(text)}, {records}, null)")
-
     has_no_repeats = "r is not null and size(array_distinct(map_keys(r))) = size(r)"
-    return F.expr(_let("r", f"{at_once}.`{key}`", f"if({has_no_repeats}, r, {by_level})"))
+    return F.expr(_let("r", f"{at_once}.`{key}`", f"if({has_no_repeats}, r, {_records_by_level(text, key, record)})"))
 
 
 def scalar(member: str) -> Column:
@@ -108,6 +107,15 @@ def json_text(member: str) -> Column:
     return F.expr(_let("j", marked, rf"if(contains(j, r'\u0001'), {restored}, j)"))
 
 
+def _records_by_level(text: str, key: str, record: str) -> str:
+    """The slow way to :func:`keyed_records`, which copes with any shape: the document, the object, then each entry."""
+    document = _object(_marked(text), _struct_of_members([key, _SENTINEL_KEY]))
+    entries = f"from_json(if(startswith(d.`{key}`, '{{'), d.`{key}`, '{{}}'), 'map<string, string>')"
+    entry = _let("v", "e[k]", f"from_json(if(startswith(v, '{{'), v, null), '{record}')")
+    records = _let("e", entries, f"map_from_entries(transform(array_distinct(map_keys(e)), k -> struct(k, {entry})))")
+    return _let("d", document, f"if(d is not null or {_is_json(text)}, {records}, null)")
+
+
 def _let(name: str, value: str, body: str) -> str:
     """Evaluate ``value`` once, however often ``body`` mentions it."""
     return f"aggregate(array(), {value}, (kept, unused) -> kept, {name} -> {body})"

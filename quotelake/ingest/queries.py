@@ -30,7 +30,7 @@ def land_raw_envelopes(spark: SparkSession, data_dir: str, raw_folder: str | Non
     """Land the good responses as envelope files, and read the files back."""
     raw_folder = raw_folder or scratch_folder(spark)
     responses.land_responses(read_payloads(spark, data_dir, "api_responses"), raw_folder, Database.scratch(spark))
-    landed = envelopes.open_envelopes(read_raw_folder(spark, raw_folder, list_empty_files=False))
+    landed = envelopes.open_envelopes(read_raw_folder(spark, raw_folder))
     return landed.selectExpr("path", *envelopes.HEADER_KEYS, "raw_json as data")
 
 

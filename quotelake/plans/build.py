@@ -100,9 +100,9 @@ def build_warehouse(
     def process(table: Table, write: Callable[[], list[Write]]) -> ModelResult:
         if table.name in exclude:
             return ModelResult(table.name, "excluded")
-        is_finished = target.mark(f"build:{table.name}") == build
+        is_finished = target.mark(_build_mark(table)) == build
         if not is_finished:
-            target.publish(*map(target.replacing, write()), marks={f"build:{table.name}": build})
+            target.publish(*map(target.replacing, write()), marks={_build_mark(table): build})
         return _checked(target, table, "reused" if is_finished else "built", warnings_as_errors)
 
     pulls = once(lambda: materialize(companies.type_pulls(bronze.overview)))
@@ -121,6 +121,16 @@ def build_warehouse(
     return results
 
 
+def is_fact_current(target: Database) -> bool:
+    """Whether no build has replaced a model under the fact without replacing the fact too."""
+    return all(target.mark(_build_mark(model)) <= target.mark(_build_mark(FCT_DAILY_PRICES)) for model in _FACT_PARENTS)
+
+
+def _build_mark(model: Table) -> str:
+    """The name of the mark that tells which build last stored a model."""
+    return f"build:{model.name}"
+
+
 def _write_all(target: Database, contents: dict[Table, DataFrame]) -> list[Write]:
     return concurrently(target.spark, *(partial(target.write, table, rows) for table, rows in contents.items()))
 

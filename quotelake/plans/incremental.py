@@ -18,6 +18,7 @@ from quotelake.models.screening import accepted, rejected
 from quotelake.models.tables import COMPANY_PULLS, DIM_COMPANY, FCT_DAILY_PRICES, STG_DAILY_PRICES, STG_OVERVIEW
 from quotelake.operators.changes import changes
 from quotelake.operators.relational import join_null_safe
+from quotelake.plans.build import is_fact_current
 from quotelake.plans.merge import write_changes, write_recomputed, write_upsert
 from quotelake.session import concurrently
 from quotelake.sources.database import Database, Write
@@ -30,6 +31,10 @@ FACT_FEED = Table("fct_daily_prices_changes", f"{FCT_DAILY_PRICES.schema}, actio
 _REFRESHES = "fact_refresh"
 
 
+class NeedsFullBuildError(RuntimeError):
+    """What is stored is no complete model, so an update would not make it one."""
+
+
 def admit_files(database: Database, files: DataFrame, folders: tuple[str, ...] = BRONZE_NAMES) -> Bronze:
     """The new pulls in some folders of the raw files. Malformed and incomplete files are quarantined."""
     opened = materialize(loadable_files(files, folders))
@@ -58,6 +63,8 @@ def upsert_prices(database: Database, new_prices: DataFrame) -> DataFrame:
 
 def merge_company_history(database: Database, new_overview: DataFrame) -> DataFrame:
     """Merge new profile pulls into the dimension by recomputing only their tickers, and return those."""
+    if database.has(DIM_COMPANY) and not database.has(COMPANY_PULLS):
+        raise NeedsFullBuildError("the dimension was stored without the pulls behind it")
     pulls = materialize(companies.require_pull_time(companies.type_pulls(new_overview)))
     arrived = companies.company_snapshots(pulls)
     tickers = arrived.select("ticker").distinct()
@@ -77,6 +84,8 @@ def refresh_fact(database: Database, new_pulls: Bronze) -> DataFrame:
     Only the symbols that the new pulls name are recomputed. The changed rows are appended to the table
     ``fct_daily_prices_changes`` under the number of this refresh, and appear there exactly when the fact changes.
     """
+    if not is_fact_current(database):
+        raise NeedsFullBuildError("the last build did not get as far as the fact")
     symbols, tickers = concurrently(
         database.spark,
         lambda: upsert_prices(database, new_pulls.time_series_daily),

@@ -28,6 +28,8 @@ SCHEMAS = {
         "bounds struct<min_value: double, max_value: double>, accepted array<string>, severity string"
     ),
 }
+# By default a file stream ignores every file that is a week older than the newest one it has seen.
+FILE_STREAM_OPTIONS = {"recursiveFileLookup": "true", "maxFileAge": "100000d"}
 
 
 @dataclass(frozen=True)

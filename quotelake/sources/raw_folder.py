@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import cache
-from urllib.parse import quote, unquote, urlsplit
+from urllib.parse import quote
 from uuid import uuid4
 
 import pyarrow as pa
@@ -19,39 +19,30 @@ from pyspark.sql import functions as F
 
 from quotelake.session import report_frame
 from quotelake.sources.files import Folder
-from quotelake.sources.inputs import SCHEMAS
+from quotelake.sources.inputs import BRONZE_NAMES, FILE_STREAM_OPTIONS, SCHEMAS
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _SPLITS_PER_TASK = 256
+_HIDDEN = (".", "_")
 _MAX_NAME = 240
 _FILLER = "%%"
 
 
-def read_raw_folder(spark: SparkSession, raw_folder: str, list_empty_files: bool = True) -> DataFrame:
-    """The files below ``raw_folder``; none if it is missing.
-
-    Spark's scans skip files of no bytes. To have them quarantined like any other broken file, their names are
-    taken from the scan's own file index, and they have no ``modified_at``.
-    """
+def read_raw_folder(spark: SparkSession, raw_folder: str) -> DataFrame:
+    """The files below ``raw_folder``; none if it is missing."""
     folder = Folder(spark, raw_folder)
     if not folder.exists():
         return report_frame(spark, [], SCHEMAS["raw_files"])
     scan = spark.read.load(folder.location, "binaryFile", _FILE_SCHEMA, recursiveFileLookup=True)
-    files = _pack_small_files(scan)
-    if list_empty_files:
-        names = ({"path": unquote(uri).replace(":///", ":/", 1)} for uri in scan.inputFiles())
-        empty = report_frame(spark, names, "path string").join(files.select("path"), "path", "anti")
-        files = files.unionByName(empty.withColumn("content", F.lit(b"")), allowMissingColumns=True)
-    return _as_listing(files, folder)
+    return _as_listing(_pack_small_files(scan).unionByName(_skipped_files(spark, folder)), folder)
 
 
 def stream_raw_folder(spark: SparkSession, raw_folder: str, files_per_batch: int = 100_000) -> DataFrame:
-    """The files that arrive below ``raw_folder``, as a stream."""
+    """The files that arrive below ``raw_folder``, as a stream. It cannot see empty or hidden files."""
     folder = Folder(spark, raw_folder)
     folder.make()
-    files = spark.readStream.load(
-        folder.location, "binaryFile", _FILE_SCHEMA, recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch
-    )
+    reader = spark.readStream.options(**FILE_STREAM_OPTIONS, maxFilesPerTrigger=files_per_batch)
+    files = reader.load(folder.location, "binaryFile", _FILE_SCHEMA)
     return _as_listing(files.coalesce(spark.sparkContext.defaultParallelism), folder)
 
 
@@ -61,15 +52,13 @@ def write_raw_files(files: DataFrame, raw_folder: str) -> int:
     Spark's writers choose their own file names, so tasks write these through Arrow's file systems. A file appears
     whole or not at all, and a repeated task writes the same bytes again.
     """
-    location = Folder(files.sparkSession, raw_folder).location
-    scheme = urlsplit(location).scheme
+    uri = _arrow_uri(Folder(files.sparkSession, raw_folder))
     # An object store shows an upload only when it is complete; elsewhere a rename does the same.
-    needs_rename = scheme in ("file", "hdfs", "viewfs")
-    uri = quote(location.replace("s3a://", "s3://", 1), safe=":/@")
+    needs_rename = uri.startswith(("file:", "hdfs:", "viewfs:"))
 
     def on_disk(name: str) -> str:
         encoded = quote(name, safe=" ()^+")
-        if encoded.startswith((".", "_")):
+        if encoded.startswith(_HIDDEN):
             encoded = f"%{ord(encoded[0]):02X}{encoded[1:]}"
         pieces = (encoded[start : start + _MAX_NAME] for start in range(0, len(encoded), _MAX_NAME))
         return f"/{_FILLER}".join(pieces) or _FILLER
@@ -92,6 +81,26 @@ def write_raw_files(files: DataFrame, raw_folder: str) -> int:
     return written.agg(F.sum("files")).first()[0] or 0
 
 
+def _skipped_files(spark: SparkSession, folder: Folder) -> DataFrame:
+    """The loadable files that Spark's scans pass over without a word: those that are empty or have a hidden name."""
+    uri, location = _arrow_uri(folder), folder.location
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, root = fs.FileSystem.from_uri(uri)
+        for subfolder in (BRONZE_NAMES[number] for batch in batches for number in batch["id"].to_pylist()):
+            for file in system.get_file_info(fs.FileSelector(f"{root}/{subfolder}", allow_not_found=True)):
+                if file.is_file and file.extension == "json" and (not file.size or file.base_name.startswith(_HIDDEN)):
+                    with system.open_input_file(file.path) as opened:
+                        details = {"modificationTime": file.mtime, "length": file.size, "content": opened.read()}
+                    yield pa.RecordBatch.from_pylist([{"path": f"{location}/{subfolder}/{file.base_name}", **details}])
+
+    return spark.range(len(BRONZE_NAMES), numPartitions=len(BRONZE_NAMES)).mapInArrow(find, _FILE_SCHEMA)
+
+
+def _arrow_uri(folder: Folder) -> str:
+    return quote(folder.location.replace("s3a://", "s3://", 1), safe=":/@")
+
+
 def _pack_small_files(scan: DataFrame) -> DataFrame:
     """Give each task of a scan thousands of raw files instead of dozens, but keep all cores busy.
 

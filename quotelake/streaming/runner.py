@@ -10,14 +10,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quotelake.sources.database import Database
 from quotelake.sources.files import Folder
-from quotelake.sources.inputs import SCHEMAS
+from quotelake.sources.inputs import FILE_STREAM_OPTIONS, SCHEMAS
 from quotelake.sources.scratch import scratch_folder
 
 
 def read_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 10_000) -> DataFrame:
     """An input table that is a folder growing by new Parquet files, as a stream with the table's declared schema."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(f"{data_dir}/{name}.parquet", recursiveFileLookup=True)
+    reader = spark.readStream.schema(SCHEMAS[name]).options(**FILE_STREAM_OPTIONS, maxFilesPerTrigger=files_per_batch)
+    return reader.parquet(f"{data_dir}/{name}.parquet")
 
 
 def start_stream(

@@ -48,6 +48,8 @@ def test_an_error_skips_dependants_but_the_failing_model_stays_stored(spark, dat
     assert [database.read(quarantine).count() for quarantine in QUARANTINES] == [1, 2, 1]
     failed = database.read(CHECK_REPORT).where("status != 'pass'")
     assert rows_of(failed) == {("stg_daily_prices", "not_null", "symbol", "error", 1, "error"): 1}
+    with pytest.raises(incremental.NeedsFullBuildError):
+        incremental.refresh_fact(database, bronze(spark, prices=PRICES))
 
 
 def test_warnings_and_errors_of_unrelated_models_block_nothing(spark, database):

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import json
-import re
 from collections import Counter
 from datetime import UTC, datetime
 from pathlib import Path
@@ -65,7 +64,8 @@ def test_no_symbol_or_function_can_leave_the_raw_folder_or_stop_the_landing(spar
 
 
 def test_a_real_folder_reads_like_its_listing(spark, tmp_path):
-    files = [file for file in [*awkward_tables()["raw_files"], EMPTY_FILE] if not re.search("/_|:", file[0])]
+    hidden = ("overview/_hidden.json", *PROFILE_FILE[1:])
+    files = [file for file in [*awkward_tables()["raw_files"], EMPTY_FILE, hidden] if ":" not in file[0]]
     folder, listing = read_raw_folder(spark, write_folder(tmp_path, files)), table(spark, "raw_files", files)
     assert rows_of(validate_files(folder)) == rows_of(validate_files(listing))
     assert rows_of(folder, "path", "content") == rows_of(listing, "path", "content")

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import json
+from random import Random
 
 import pytest
 from hypothesis import HealthCheck, Phase, given, settings
@@ -117,6 +118,29 @@ def test_text_that_is_not_exactly_one_json_value_has_no_members(spark):
         assert parsed == [False, None, None, None], doc
 
 
+def test_random_damage_is_noticed_exactly_when_an_independent_parser_notices_it(spark):
+    random, docs = Random(5), set()
+    originals = [
+        '{"m": {"k": "v"}, "s": {"d1": {"v": "1.5", "w": "x"}, "d2": {"v": "2"}}, "z": "end"}',
+        '{"m": [1, true, null], "s": {"d1": {"v": -1.5e3, "w": "a\\"b"}, "d2": null}, "z": "[\\u00e9"}',
+    ]
+    while len(docs) < 6000:
+        doc = random.choice(originals)
+        for _ in range(random.choice([1, 1, 2, 3])):
+            position = random.randrange(len(doc))
+            doc = doc[:position] + random.choice(["", *'{}[]":,\\ 0-.et\n']) + doc[position + random.randrange(3) :]
+        docs.add(doc)
+    parsers = [is_json("doc"), all_members("doc"), named_members("doc", ["z"]), keyed_records("doc", "s", ["v"])]
+    for doc, is_valid, members, named, records in documents(spark, docs).select("doc", *parsers).collect():
+        try:
+            value = json.loads(doc)
+        except ValueError:
+            assert (is_valid, members, named, records) == (False, None, None, None), doc
+        else:
+            assert is_valid and named is not None and set(members) == set(value), doc
+            assert set(records) == set(value["s"] if isinstance(value.get("s"), dict) else ()), doc
+
+
 def test_json_that_is_no_object_is_valid_but_has_no_members(spark):
     docs = documents(spark, ["null", "1.5", '""', "true", "[]", '[{"a": {"b": 1}}]', ' "a" '])
     parsers = [is_json("doc"), all_members("doc"), keyed_records("doc", "a", ["b"])]

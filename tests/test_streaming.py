@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from collections import Counter
 from datetime import datetime, timedelta
 from itertools import count
@@ -64,7 +65,7 @@ def crash_after_publishing(monkeypatch):
     return run
 
 
-def test_raw_files_are_appended_exactly_once(spark, database, tmp_path: Path, crash_after_publishing):
+def test_raw_files_are_appended_once_however_old(spark, database, tmp_path: Path, crash_after_publishing):
     def ingest():
         warehouse.ingest_raw_files(stream_raw_folder(spark, str(tmp_path / "raw")), database).awaitTermination()
 
@@ -73,6 +74,7 @@ def test_raw_files_are_appended_exactly_once(spark, database, tmp_path: Path, cr
     write_folder(tmp_path / "raw", [raw_file(pull), ("overview/cut.json", None, '{"cut off for the test')])
     crash_after_publishing(ingest)
     write_folder(tmp_path / "raw", [raw_file(pull, "overview/copy.json"), raw_file(pull, "overview/old/ignored.json")])
+    os.utime(tmp_path / "raw/overview/copy.json", (0, 86400))
     ingest()
     ingest()
     assert rows_of(database.read(BRONZE_OVERVIEW), "symbol") == {("AAA",): 2}
