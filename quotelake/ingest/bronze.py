@@ -23,8 +23,8 @@ LOADED_FILES = Table(
     "outcome string, run int",
 )
 
+PULL_IDENTITY = ["table_name", "symbol", "ingested_at"]
 _FILE_IDENTITY = ["path", "modified_at"]
-_PULL_IDENTITY = ["table_name", "symbol", "ingested_at"]
 _INCREMENTAL_RUNS = "incremental_load"
 
 
@@ -44,8 +44,7 @@ def read_stored_payloads(database: Database) -> Bronze:
 
 def copy_bronze(database: Database, data_dir: str) -> None:
     """Start the database's bronze tables as writable copies of those in a folder of input tables."""
-    for table in BRONZE_TABLES:
-        database.adopt(table, f"{data_dir}/bronze_{table.name}.parquet")
+    database.adopt({table: f"{data_dir}/bronze_{table.name}.parquet" for table in BRONZE_TABLES})
 
 
 def write_files(database: Database, files: DataFrame) -> list[Write]:
@@ -90,9 +89,9 @@ def load_new_pulls(database: Database, files: DataFrame, strict: bool = False) -
 
 
 def _write_new_pulls(database: Database, opened: DataFrame, run: int) -> list[Write]:
-    held = read_stored_bronze(database).stacked().select(*_PULL_IDENTITY).distinct()
-    offered = opened.where("status = 'ok'").groupBy(*_PULL_IDENTITY).agg(F.min("path").alias("path"))
-    chosen = join_null_safe(offered, held, _PULL_IDENTITY, "anti").selectExpr("path", "true as is_new")
+    held = read_stored_bronze(database).stacked().select(*PULL_IDENTITY).distinct()
+    offered = opened.where("status = 'ok'").groupBy(*PULL_IDENTITY).agg(F.min("path").alias("path"))
+    chosen = join_null_safe(offered, held, PULL_IDENTITY, "anti").selectExpr("path", "true as is_new")
     outcome = "case when is_new then 'appended' when status = 'ok' then 'duplicate' else 'quarantined' end"
     decided = opened.join(chosen, "path", "left").withColumns({"outcome": F.expr(outcome), "run": F.lit(run)})
     loaded, notes = concurrently(

@@ -1,15 +1,19 @@
-"""The ingestion jobs as trial runs: each works in scratch space and returns what it stored there."""
+"""The ingestion jobs as trial runs: each works in scratch space and returns what it stored there.
+
+Raw files come from the table ``raw_files``, unless a real ``raw_folder`` is given.
+"""
 
 from __future__ import annotations
 
 import logging
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotelake.functions.stamps import instant, pull_time
 from quotelake.ingest import bronze, envelopes, responses, retention
+from quotelake.ingest.bronze import PULL_IDENTITY
 from quotelake.sources.database import Database
 from quotelake.sources.inputs import read_payloads
 from quotelake.sources.raw_folder import read_raw_folder
@@ -34,27 +38,32 @@ def land_raw_envelopes(spark: SparkSession, data_dir: str, raw_folder: str | Non
     return landed.selectExpr("path", *envelopes.HEADER_KEYS, "raw_json as data")
 
 
-def raw_file_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+def raw_file_validation(spark: SparkSession, data_dir: str, raw_folder: str | None = None) -> DataFrame:
     """What a load would make of each raw file, and whether it is named after its content."""
-    return envelopes.validate_files(read_payloads(spark, data_dir, "raw_files"))
+    return envelopes.validate_files(_raw_files(spark, data_dir, raw_folder))
 
 
-def bronze_reload(spark: SparkSession, data_dir: str) -> DataFrame:
+def bronze_reload(
+    spark: SparkSession,
+    data_dir: str,
+    raw_folder: str | None = None,
+    database: Database | None = None,
+    strict: bool = False,
+) -> DataFrame:
     """Bronze after two replacing loads of the raw files; the second must change nothing."""
-    database, files = Database.scratch(spark, "bronze"), read_payloads(spark, data_dir, "raw_files")
+    database, files = database or Database.scratch(spark, "bronze"), _raw_files(spark, data_dir, raw_folder)
     for _ in range(2):
-        log.info("Rows loaded: %s", bronze.load_bronze(database, files, replace=True))
+        log.info("Rows loaded: %s", bronze.load_bronze(database, files, replace=True, strict=strict))
     return bronze.read_stored_bronze(database).stacked()
 
 
-def bronze_append(spark: SparkSession, data_dir: str) -> DataFrame:
+def bronze_append(spark: SparkSession, data_dir: str, raw_folder: str | None = None) -> DataFrame:
     """The rows of each pull before and after appending the raw files to a copy of bronze."""
     database = _copy_of_bronze(spark, data_dir, "bronze")
     before = bronze.read_stored_bronze(database).stacked()
-    log.info("Rows loaded: %s", bronze.load_bronze(database, read_payloads(spark, data_dir, "raw_files")))
-    identity = ["table_name", "symbol", "ingested_at"]
-    counts = _before_and_after(before, database).groupBy(*identity).agg(*_row_counts())
-    return counts.selectExpr(*identity, "rows_before", "rows_after - rows_before as rows_appended", "rows_after")
+    log.info("Rows loaded: %s", bronze.load_bronze(database, _raw_files(spark, data_dir, raw_folder)))
+    counts = _before_and_after(before, database).groupBy(*PULL_IDENTITY).agg(*_row_counts())
+    return counts.selectExpr(*PULL_IDENTITY, "rows_before", "rows_after - rows_before as rows_appended", "rows_after")
 
 
 def bronze_incremental_load(
@@ -99,6 +108,10 @@ def bronze_archive_superseded(
     )
 
 
+def _raw_files(spark: SparkSession, data_dir: str, raw_folder: str | None) -> DataFrame:
+    return read_raw_folder(spark, raw_folder) if raw_folder else read_payloads(spark, data_dir, "raw_files")
+
+
 def _copy_of_bronze(spark: SparkSession, data_dir: str, name: str | None = None) -> Database:
     database = Database.scratch(spark, name)
     bronze.copy_bronze(database, data_dir)
@@ -106,12 +119,11 @@ def _copy_of_bronze(spark: SparkSession, data_dir: str, name: str | None = None)
 
 
 def _before_and_after(before: DataFrame, database: Database) -> DataFrame:
-    identity = ["table_name", "symbol", "ingested_at"]
     after = bronze.read_stored_bronze(database).stacked()
-    return before.selectExpr(*identity, "false as is_after", "0 as payload_bytes").union(
-        after.selectExpr(*identity, "true", "octet_length(raw_json)")
+    return before.selectExpr(*PULL_IDENTITY, "false as is_after", "0 as payload_bytes").union(
+        after.selectExpr(*PULL_IDENTITY, "true", "octet_length(raw_json)")
     )
 
 
-def _row_counts() -> list:
+def _row_counts() -> list[Column]:
     return [F.expr("count_if(not is_after) as rows_before"), F.expr("count_if(is_after) as rows_after")]

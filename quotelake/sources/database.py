@@ -153,9 +153,10 @@ class Database:
         self.publish(self.replacing(self.write(table, rows)))
         return self.read(table)
 
-    def adopt(self, table: Table, path: str) -> None:
-        """Start a writable copy of existing Parquet data without copying it; the original is never changed."""
-        self.publish(self.replacing(Write(table, [Folder(self.spark, path).location])))
+    def adopt(self, paths: Mapping[Table, str]) -> None:
+        """Start writable copies of existing Parquet data without copying it; the originals are never changed."""
+        writes = (Write(table, [Folder(self.spark, path).location]) for table, path in paths.items())
+        self.publish(*map(self.replacing, writes))
 
     def unused_folders(self) -> list[str]:
         """Folders that no table refers to. They can be expired once no job is running on the database."""

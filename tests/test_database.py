@@ -82,7 +82,7 @@ def test_a_named_database_can_be_queried_with_sql(spark, tmp_path):
     database.save(EVENTS, events(spark))
     assert spark.table("named_for_test.events").collect() == []
     database.save(EVENTS, events(spark, (1, JANUARY), (2, FEBRUARY)))
-    database.adopt(NOTES, str(tmp_path / "existing"))
+    database.adopt({NOTES: str(tmp_path / "existing")})
     database.publish(database.write(NOTES, events(spark, (2, None))))
     assert rows_of(spark.table("named_for_test.events")) == rows_of(database.read(EVENTS))
     assert ids(spark.table("named_for_test.notes")) == [1, 2]

@@ -11,12 +11,15 @@ import pytest
 
 from quotelake.ingest import bronze, retention
 from quotelake.ingest.envelopes import validate_files
+from quotelake.ingest.queries import bronze_reload
 from quotelake.ingest.responses import RESPONSE_QUARANTINE, land_responses
 from quotelake.models.prices import staged_prices
+from quotelake.sources.inputs import read_table
 from quotelake.sources.raw_folder import read_raw_folder
+from quotelake.sql_statements import statement_for
 from tests.awkward import awkward_tables
 from tests.builders import bar, overview_row, price_row, raw_file, response, series, table, write_folder, write_tables
-from tests.comparing import rows_of
+from tests.comparing import assert_same_table, rows_of, run_sql
 
 MOMENT = datetime(2024, 5, 6, 7, 8, 9)
 PROFILE_FILE = raw_file(overview_row("AAA", "20240101T000000Z"))
@@ -133,3 +136,9 @@ def test_upkeep_changes_no_staged_price_and_can_be_repeated_or_interrupted(spark
     assert rows_of(kept) + rows_of(database.read(retention.PRICE_ARCHIVE)) == rows_of(original.distinct())
     assert rows_of(staged_prices(kept)) == rows_of(staged_prices(original))
     assert Path(source, "bronze_time_series_daily.parquet").read_bytes() == untouched
+
+
+def test_a_reload_from_a_real_folder_equals_one_from_its_listing(spark, data_dir, database, tmp_path):
+    raw_folder = write_folder(tmp_path / "raw", read_table(spark, data_dir, "raw_files").collect())
+    reloaded = bronze_reload(spark, data_dir, raw_folder, database)
+    assert_same_table(reloaded.toArrow(), run_sql(statement_for(bronze_reload), data_dir))
