@@ -32,13 +32,6 @@ class Folder:
     def make(self, relative: str = "") -> None:
         self._fs.mkdirs(self._path(relative))
 
-    def make_temporary(self, prefix: str) -> str:
-        """Create a subfolder with a new name that goes away when the application ends, and return its path."""
-        name = f"{prefix}-{uuid4().hex}"
-        self.make(name)
-        self._fs.deleteOnExit(self._path(name))
-        return self / name
-
     def move(self, source: str, target: str) -> None:
         """Rename a file or folder. An existing target is never replaced."""
         if self.exists(target):
@@ -66,3 +59,17 @@ class Folder:
 
     def _path(self, relative: str):
         return self._new_path(self / relative)
+
+
+class TemporaryFolder(Folder):
+    """A newly created subfolder of ``parent``, with a name of its own. It goes away when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, f"{parent}/quotelake-{uuid4().hex}")
+        self.make()
+        self._fs.deleteOnExit(self._path(""))
+
+    def discard(self) -> None:
+        """Remove the folder now."""
+        self._fs.delete(self._path(""), True)
+        self._fs.cancelDeleteOnExit(self._path(""))

@@ -3,10 +3,15 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quotelake.sources.files import Folder
+from quotelake.sources.files import TemporaryFolder
+
+_cleanup: ContextVar[ExitStack | None] = ContextVar("scratch_cleanup", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -21,8 +26,19 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A new, empty folder that lasts as long as the application."""
-    return Folder(spark, shared_folder(spark)).make_temporary("quotelake")
+    """A new, empty folder that lasts as long as the application, or as the enclosing :func:`short_lived_scratch`."""
+    folder = TemporaryFolder(spark, shared_folder(spark))
+    if cleanup := _cleanup.get():
+        cleanup.callback(folder.discard)
+    return folder.location
+
+
+@contextmanager
+def short_lived_scratch() -> Iterator[None]:
+    """Give back the scratch space that a block takes as soon as it ends, as a stream must after each batch."""
+    with ExitStack() as cleanup:
+        cleanup.callback(_cleanup.reset, _cleanup.set(cleanup))
+        yield
 
 
 def materialize(frame: DataFrame) -> DataFrame:

@@ -60,7 +60,7 @@ _PAIR_KEY = ["account_id", "symbol"]
 def monitor_outcomes(responses: DataFrame, database: Database, every: str | None = None) -> StreamingQuery:
     """Keep ``hourly_outcomes`` current: requests and bytes per hour, function and outcome, each request once.
 
-    The state holds one id per request, so a long-running monitor should use the RocksDB state store.
+    The state holds one id per request, which is why the recommended session keeps state on disk, in RocksDB.
     """
     hour_start = "cast(concat(left(cast(requested_at as string), 13), ':00:00') as timestamp_ntz) as hour_start"
     totals = (

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from quotelake.sources.database import Database
 from quotelake.sources.files import Folder
 from quotelake.sources.inputs import FILE_STREAM_OPTIONS, SCHEMAS
-from quotelake.sources.scratch import scratch_folder
+from quotelake.sources.scratch import scratch_folder, short_lived_scratch
 
 
 def read_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 10_000) -> DataFrame:
@@ -33,8 +33,13 @@ def start_stream(
     Progress is kept in the database under ``name``, so starting again resumes. The query stops when it has caught
     up, unless ``every`` gives an interval such as ``"1 minute"`` at which to keep going.
     """
+
+    def apply_and_tidy_up(batch: DataFrame, batch_id: int) -> None:
+        with short_lived_scratch():
+            apply_batch(batch, batch_id)
+
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = stream.writeStream.outputMode(output_mode).foreachBatch(apply_batch).trigger(**trigger)
+    writer = stream.writeStream.outputMode(output_mode).foreachBatch(apply_and_tidy_up).trigger(**trigger)
     return writer.start(checkpointLocation=database.folder / f"_streams/{name}")
 
 

@@ -18,6 +18,7 @@ from quotelake.models.tables import DIM_COMPANY, DIM_COMPANY_QUARANTINE
 from quotelake.sources.database import Database
 from quotelake.sources.inputs import SCHEMAS, Bronze
 from quotelake.sources.raw_folder import stream_raw_folder
+from quotelake.sources.scratch import materialize
 from quotelake.streaming import requests, silences, warehouse
 from quotelake.streaming.runner import read_stream
 from tests.awkward import awkward_tables
@@ -94,6 +95,14 @@ def test_late_pulls_split_move_and_remove_versions(database, arrive, crash_after
     assert database.read(DIM_COMPANY_QUARANTINE).count() == 1
 
 
+def test_a_batch_gives_back_its_own_scratch_space_and_no_other(spark, arrive):
+    earlier, shared = materialize(spark.range(3)), Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.iterdir())
+    for minute in (1, 0):
+        arrive(warehouse.maintain_company_history, "bronze_overview", [overview_row("A", stamp(at(minute)))])
+    assert set(shared.iterdir()) == before and earlier.count() == 3
+
+
 def test_a_request_counts_once_across_batches_and_crashes(database, arrive, crash_after_publishing):
     first, second = response(1, at(0), body="{}"), response(2, at(1), body='["é"]')
     arrive(requests.monitor_outcomes, "api_responses", [first, first])
