@@ -44,7 +44,7 @@ def archive_superseded(database: Database, older_than: datetime) -> None:
     Both are written in full before either changes, and then change together. Of a compacted table, the partitions
     after that date are not rewritten.
     """
-    pull_dates = {folder: folder.partition(f"/{_BY_PULL_DATE.name}=")[2] for folder in database.folders(BRONZE_PRICES)}
+    pull_dates = {folder: _BY_PULL_DATE.value_in(folder) for folder in database.folders(BRONZE_PRICES)}
     needed = materialize(
         accepted(type_bars(use_all_cores(database.read(BRONZE_PRICES, list(pull_dates)))))
         .groupBy("symbol", "price_date")

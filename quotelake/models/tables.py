@@ -41,7 +41,7 @@ MODELS = {table.name: table for table in (STG_OVERVIEW, STG_DAILY_PRICES, DIM_CO
 COMPANY_PULLS = Table(
     "company_pulls",
     f"ticker string, pulled_at timestamp_ntz, {_ATTRIBUTES}",
-    partitioning=Partitioning.by_hash("ticker"),
+    partitioning=Partitioning.by_quarter("pulled_at"),
 )
 
 _REJECTED_PULL = "symbol string, ingested_at string, ticker string, reason string, record string"

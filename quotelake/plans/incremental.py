@@ -6,6 +6,8 @@ repeated, and a step that is interrupted or run twice does no harm.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,7 +19,8 @@ from quotelake.models.prices import BAR_VALUES, type_bars
 from quotelake.models.screening import accepted, rejected
 from quotelake.models.tables import COMPANY_PULLS, DIM_COMPANY, FCT_DAILY_PRICES, STG_DAILY_PRICES, STG_OVERVIEW
 from quotelake.operators.changes import changes
-from quotelake.operators.relational import join_null_safe
+from quotelake.operators.point_in_time import EPOCH
+from quotelake.operators.relational import join_null_safe, union_all
 from quotelake.plans.build import is_fact_current
 from quotelake.plans.merge import write_changes, write_recomputed, write_upsert
 from quotelake.session import concurrently
@@ -52,52 +55,62 @@ def upsert_profiles(database: Database, new_overview: DataFrame) -> None:
 
 
 def upsert_prices(database: Database, new_prices: DataFrame) -> DataFrame:
-    """Upsert the bars of new price pulls into ``stg_daily_prices``, and return their symbols."""
+    """Upsert the bars of new price pulls into ``stg_daily_prices``; return each ``symbol`` and its earliest date."""
     bars = materialize(type_bars(new_prices))
     database.publish_all(
         lambda: write_upsert(database, STG_DAILY_PRICES, accepted(bars), "ingested_at_ts", BAR_VALUES),
         lambda: write_rejects(database, bars, tables.STG_DAILY_PRICES_QUARANTINE),
     )
-    return accepted(bars).select("symbol").distinct()
+    return accepted(bars).groupBy("symbol").agg(F.min("price_date").alias("since"))
 
 
 def merge_company_history(database: Database, new_overview: DataFrame) -> DataFrame:
-    """Merge new profile pulls into the dimension by recomputing only their tickers, and return those."""
+    """Merge new profile pulls into the dimension; return each ``ticker`` and the time of its earliest new pull.
+
+    Nothing before that time can change, except for the end of the version that was then in force. So a ticker's
+    history is recomputed only from that version on, and pulls that arrive in order need no older pull at all.
+    """
     if database.has(DIM_COMPANY) and not database.has(COMPANY_PULLS):
         raise NeedsFullBuildError("the dimension was stored without the pulls behind it")
     pulls = materialize(companies.require_pull_time(companies.type_pulls(new_overview)))
     arrived = companies.company_snapshots(pulls)
-    tickers = arrived.select("ticker").distinct()
-    known = _rows_of(tickers, database.read(COMPANY_PULLS, database.touched_folders(COMPANY_PULLS, arrived)))
-    stale = _rows_of(tickers, database.read(DIM_COMPANY))
+    earliest = arrived.groupBy("ticker").agg(F.min("pulled_at").alias("since"))
+
+    known = _rows_where(_pulls_from_quarter_of(database, arrived), earliest, "pulled_at >= since").drop("since")
+    stale = _rows_where(database.read(DIM_COMPANY), earliest, "is_current or dbt_valid_to >= since")
+    in_force = stale.where("dbt_valid_from < since").withColumnRenamed("dbt_valid_from", "pulled_at")
+    fresh = companies.company_versions(union_all([in_force.select(*arrived.columns), known, arrived]))
     database.publish_all(
-        lambda: write_recomputed(database, DIM_COMPANY, stale, companies.company_versions(known.unionByName(arrived))),
+        lambda: write_recomputed(database, DIM_COMPANY, stale, fresh),
         lambda: database.write(COMPANY_PULLS, arrived.subtract(known)),
         lambda: write_rejects(database, pulls, tables.DIM_COMPANY_QUARANTINE),
     )
-    return tickers
+    return earliest
 
 
 def refresh_fact(database: Database, new_pulls: Bronze) -> DataFrame:
     """Refresh the fact and the two models under it, and return the fact rows that changed.
 
-    Only the symbols that the new pulls name are recomputed. The changed rows are appended to the table
-    ``fct_daily_prices_changes`` under the number of this refresh, and appear there exactly when the fact changes.
+    Only the symbols that the new pulls name are recomputed, each from the first date that they can affect. The
+    changed rows are appended to the table ``fct_daily_prices_changes`` under the number of this refresh, and appear
+    there exactly when the fact changes.
     """
     if not is_fact_current(database):
         raise NeedsFullBuildError("the last build did not get as far as the fact")
-    symbols, tickers = concurrently(
+    new_bars, new_profiles = concurrently(
         database.spark,
         lambda: upsert_prices(database, new_pulls.time_series_daily),
         lambda: merge_company_history(database, new_pulls.overview),
     )
-    affected = materialize(symbols.union(tickers).distinct())
-    prices, dimension, stale = (
-        _rows_of(affected, database.read(table)) for table in (STG_DAILY_PRICES, DIM_COMPANY, FCT_DAILY_PRICES)
-    )
-    differences = changes(stale, fact_rows(prices, dimension), FCT_DAILY_PRICES.key)
+    dimension = database.read(DIM_COMPANY)
+    reasons = new_bars.unionByName(_dates_reached(new_profiles, dimension))
+    affected = materialize(reasons.groupBy("symbol").agg(F.min("since").alias("since")))
+    prices = _rows_where(database.read(STG_DAILY_PRICES), affected, "price_date >= since").drop("since")
+    stale = _rows_where(database.read(FCT_DAILY_PRICES), affected, "price_date >= since")
+    fresh = fact_rows(prices, dimension.join(affected, F.col("ticker") == F.col("symbol"), "semi"))
+
     refresh = database.mark(_REFRESHES) + 1
-    feed = database.write(FACT_FEED, differences.withColumn("refresh", F.lit(refresh)))
+    feed = database.write(FACT_FEED, changes(stale, fresh, FCT_DAILY_PRICES.key).withColumn("refresh", F.lit(refresh)))
     changed = database.read(FACT_FEED, feed.folders).drop("refresh")
     database.publish(feed, write_changes(database, FCT_DAILY_PRICES, changed), marks={_REFRESHES: refresh})
     return changed
@@ -108,7 +121,28 @@ def write_rejects(database: Database, screened: DataFrame, quarantine: Table) ->
     return database.write_missing(quarantine, rejected(screened, quarantine))
 
 
-def _rows_of(symbols: DataFrame, table: DataFrame) -> DataFrame:
-    """The rows of a table whose first column, its symbol or ticker, is among ``symbols``."""
-    key = table.columns[0]
-    return join_null_safe(table, symbols.toDF(key), [key], "semi")
+def _rows_where(table: DataFrame, limits: DataFrame, condition: str) -> DataFrame:
+    """The rows that meet a condition on ``since``, which ``limits`` gives for each value of its first column."""
+    return join_null_safe(table, limits, limits.columns[:1]).where(condition)
+
+
+def _pulls_from_quarter_of(database: Database, arrived: DataFrame) -> DataFrame:
+    """The stored pulls from the quarter of the earliest arrival on."""
+    folders, by_quarter = database.folders(COMPANY_PULLS), COMPANY_PULLS.partitioning
+    if folders:
+        first = arrived.selectExpr(f"min({by_quarter.value})").first()[0] or date.max
+        folders = [folder for folder in folders if by_quarter.value_in(folder) >= str(first)]
+    return database.read(COMPANY_PULLS, folders)
+
+
+def _dates_reached(new_profiles: DataFrame, dimension: DataFrame) -> DataFrame:
+    """Per symbol, the first date whose company columns new pulls can change: the start of the version before them.
+
+    A first version also covers all earlier dates, so without two versions before the new pulls every date is reached.
+    """
+    start = "if(dbt_valid_from < since, date(dbt_valid_from), null)"
+    return (
+        join_null_safe(dimension, new_profiles, ["ticker"])
+        .groupBy(F.col("ticker").alias("symbol"))
+        .agg(F.expr(f"if(count({start}) > 1, max({start}), date '{EPOCH}') as since"))
+    )

@@ -81,8 +81,8 @@ class Database:
         folders = self._current()["tables"].get(table.name, {}).get("folders", [])
         if partitions is None:
             return folders
-        wanted = {f"{table.partitioning.name}={_NULL_PARTITION if value is None else value}" for value in partitions}
-        return [folder for folder in folders if folder.rpartition("/")[2] in wanted]
+        wanted = {_NULL_PARTITION if value is None else str(value) for value in partitions}
+        return [folder for folder in folders if table.partitioning.value_in(folder) in wanted]
 
     def touched_folders(self, table: Table, rows: DataFrame) -> list[str]:
         """The published folders of the partitions that ``rows`` fall into."""

@@ -15,6 +15,10 @@ class Partitioning:
     name: str
     value: str
 
+    def value_in(self, folder: str) -> str:
+        """The partition value that a folder is named after, as text; empty if it is no such partition."""
+        return folder.partition(f"/{self.name}=")[2]
+
     @classmethod
     def by_quarter(cls, column: str) -> Partitioning:
         return cls("quarter", f"trunc(cast({column} as date), 'quarter')")

@@ -17,6 +17,7 @@ from quotelake.plans.build import build_warehouse
 from quotelake.plans.refresh import refresh_warehouse
 from quotelake.quality.suite import CHECK_REPORT
 from quotelake.sources.database import Database
+from tests.awkward import awkward_tables
 from tests.builders import bar, bronze, overview_row, price_row, profile, response, series, stamp, table
 from tests.comparing import rows_of
 
@@ -98,6 +99,20 @@ def test_an_update_equals_a_rebuild_however_often_it_is_interrupted_or_repeated(
     assert [database.read(quarantine).count() for quarantine in QUARANTINES] == [1, 2, 1]
 
 
+def test_updates_with_narrow_stretches_of_time_in_any_order_equal_a_rebuild(spark, database):
+    log = awkward_tables()
+    profiles = sorted(log["bronze_overview"], key=lambda row: (row[0] or "").replace("-", ""))
+    seen = bronze(spark)
+    for step, stretch in enumerate((1, 3, 2, 0)):
+        prices = log["bronze_time_series_daily"] if step == 0 else LATE_PRICES[step - 1 : step]
+        new = bronze(spark, profiles[stretch * 98 : (stretch + 1) * 98], prices)
+        incremental.refresh_fact(database, new)
+        seen = seen.union(new)
+        rebuilt = all_models(seen)
+        for model in (tables.DIM_COMPANY, FCT_DAILY_PRICES):
+            assert rows_of(database.read(model)) == rows_of(rebuilt[model.name])
+
+
 def test_a_backfill_changes_its_range_and_rewrites_no_other_month(spark, database, interrupt):
     old = bronze(spark, PROFILES, PRICES)
     everything = old.union(bronze(spark, LATE_PROFILES, LATE_PRICES))
