@@ -13,7 +13,6 @@ from quotelake.ingest.bronze import BRONZE_PRICES, BRONZE_TABLES
 from quotelake.models.prices import type_bars
 from quotelake.models.screening import accepted
 from quotelake.operators.relational import join_null_safe
-from quotelake.session import concurrently
 from quotelake.sources.database import Database, Write
 from quotelake.sources.inputs import BRONZE_SCHEMA, use_all_cores
 from quotelake.sources.scratch import materialize
@@ -35,7 +34,7 @@ def compact_bronze(database: Database) -> None:
         rows = database.read(table, folders).distinct().withColumn("pulled_at", pull_time())
         return database.write(replace(table, partitioning=_BY_PULL_DATE), rows).superseding(folders)
 
-    database.publish(*concurrently(database.spark, *(partial(compacted, table) for table in BRONZE_TABLES)))
+    database.publish_all(*(partial(compacted, table) for table in BRONZE_TABLES))
 
 
 def archive_superseded(database: Database, older_than: datetime) -> None:

@@ -94,15 +94,17 @@ def build_warehouse(
     if unknown := set(exclude) - set(MODELS):
         raise ValueError(f"unknown models: {', '.join(sorted(unknown))}")
     run = target.mark("run") + 1
-    build = target.mark("build") if resume and target.mark("build") else run
-    target.publish(marks={"run": run, "build": build})
+    first_run = target.mark("first_run", run) if resume else run
+    target.publish(marks={"run": run, "first_run": first_run})
 
     def process(table: Table, write: Callable[[], list[Write]]) -> ModelResult:
         if table.name in exclude:
             return ModelResult(table.name, "excluded")
-        is_finished = target.mark(_build_mark(table)) == build
+        is_finished = target.mark(_build_mark(table)) >= first_run
+        if table is FCT_DAILY_PRICES:
+            is_finished = is_finished and is_fact_current(target)
         if not is_finished:
-            target.publish(*map(target.replacing, write()), marks={_build_mark(table): build})
+            target.publish(*map(target.replacing, write()), marks={_build_mark(table): run})
         return _checked(target, table, "reused" if is_finished else "built", warnings_as_errors)
 
     pulls = once(lambda: materialize(companies.type_pulls(bronze.overview)))
@@ -122,12 +124,12 @@ def build_warehouse(
 
 
 def is_fact_current(target: Database) -> bool:
-    """Whether no build has replaced a model under the fact without replacing the fact too."""
+    """Whether no run has replaced a model under the fact without replacing the fact too."""
     return all(target.mark(_build_mark(model)) <= target.mark(_build_mark(FCT_DAILY_PRICES)) for model in _FACT_PARENTS)
 
 
 def _build_mark(model: Table) -> str:
-    """The name of the mark that tells which build last stored a model."""
+    """The name of the mark that tells which run last stored a model."""
     return f"build:{model.name}"
 
 

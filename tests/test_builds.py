@@ -66,6 +66,9 @@ def test_excluded_models_are_left_alone_and_dependants_read_what_is_stored(spark
     results = build_warehouse(bronze(spark, PROFILES), database, exclude=staging)
     assert [action for action, _ in outcomes(results)] == ["excluded", "excluded", "built", "built"]
     assert results[FCT_DAILY_PRICES.name].row_count == 8
+    resumed = build_warehouse(bronze(spark, PROFILES, PRICES[:1]), database, resume=True)
+    assert [action for action, _ in outcomes(resumed)] == ["built", "built", "reused", "built"]
+    assert resumed[FCT_DAILY_PRICES.name].row_count == 4
     with pytest.raises(ValueError, match="nonsense"):
         build_warehouse(source, database, exclude=["nonsense"])
 
