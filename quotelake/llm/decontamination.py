@@ -15,12 +15,12 @@ from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotelake.llm.arrays import as_lists, mix, offsets_of, ranges, row_of_each
-from quotelake.llm.identity import document_key, without_documents
+from quotelake.llm.bit_filter import BitFilter
+from quotelake.llm.identity import document_key, thinned
 from quotelake.llm.texts import ALPHANUMERIC, Words, gram_hashes, text_function
 from quotelake.operators.relational import join_null_safe
 from quotelake.sources.scratch import materialize
@@ -29,8 +29,6 @@ _WINNOWED = (
     "struct<n_words: bigint, marks: array<struct<fingerprint: bigint, length: int, start: bigint, "
     "context: array<string>>>>"
 )
-_FILTER_CELLS_PER_FINGERPRINT = 32
-_MAX_FILTER_CELLS = 1 << 21
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, *, window: int = 10, gram: int = 5) -> DataFrame:
@@ -57,12 +55,11 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, *, window: int = 1
 
     items = benchmark.select("item_id", F.inline_outer(text_function(winnow_items, _WINNOWED)("text")["marks"]))
     item_marks = materialize(items.where("fingerprint is not null"))
-    marks_by_length = dict(item_marks.groupBy("length").count().collect())
-    bits = _bit_filter(item_marks, sum(marks_by_length.values()))
+    lengths = [length for (length,) in item_marks.select("length").distinct().collect()] or [window]
+    known = BitFilter(item_marks.select("fingerprint"), bits_per_hash=2048)
 
     def winnow_documents(texts: list[bytes]) -> pa.Array:
-        lengths = sorted(marks_by_length) or [window]
-        return _winnowed(Words(texts, ALPHANUMERIC), lengths, gram, lambda _, __, found: _may_hold(bits.value, found))
+        return _winnowed(Words(texts, ALPHANUMERIC), lengths, gram, lambda _, __, found: known.may_hold(found))
 
     winnowed = docs.select(document_key(), text_function(winnow_documents, _WINNOWED)("text").alias("winnowed"))
     scanned = materialize(winnowed.select("key", "winnowed.*", F.monotonically_increasing_id().alias("row_id")))
@@ -83,7 +80,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, *, window: int = 1
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options: int) -> DataFrame:
     """The rows of ``docs``, with all their columns, in which :func:`find_contamination` finds nothing."""
     contaminated = find_contamination(docs, benchmark, **options).where("size(spans) > 0")
-    return without_documents(docs, materialize(contaminated.select("key").distinct()))
+    return thinned(docs, contaminated.selectExpr("key", "false as spare_one").distinct())
 
 
 def _winnowed(
@@ -132,22 +129,6 @@ def _least_in_each_window(grams: np.ndarray, owner: np.ndarray, length: int, siz
     return np.flatnonzero(chosen)
 
 
-def _bit_filter(marks: DataFrame, count: int) -> Broadcast:
-    """A table of 64-bit cells, 16 MB at most, in which every fingerprint has set one bit."""
-    cells = np.zeros(min(_FILTER_CELLS_PER_FINGERPRINT << count.bit_length(), _MAX_FILTER_CELLS), np.int64)
-    filled = (
-        marks.groupBy(F.expr(f"shiftright(fingerprint, 6) & {len(cells) - 1}").alias("cell"))
-        .agg(F.expr("bit_or(shiftleft(1L, int(fingerprint & 63))) as bits"))
-        .toArrow()
-    )
-    cells[filled["cell"].to_numpy()] = filled["bits"].to_numpy()
-    return marks.sparkSession.sparkContext.broadcast(cells)
-
-
-def _may_hold(cells: np.ndarray, fingerprints: np.ndarray) -> np.ndarray:
-    return (cells[(fingerprints >> 6) & (len(cells) - 1)] >> (fingerprints & 63)) & 1 == 1
-
-
 def _extended(marks: DataFrame, owner: str) -> DataFrame:
     """Every window around each fingerprint: its words as ``passage``, and its ``first`` and ``last`` place."""
     shifted = marks.selectExpr("*", "explode(sequence(0, size(context) - length)) as shift")

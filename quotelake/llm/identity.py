@@ -1,27 +1,39 @@
-"""Telling documents apart, and filtering them, in tables whose ids may be null or repeated."""
+"""Telling documents apart, and picking some by key, in tables whose ids may be null or repeated.
+
+The keys are usually a small part of a corpus. A bit filter keeps the other texts out of the joins' shuffles.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quotelake.llm.bit_filter import BitFilter
+from quotelake.operators.latest import first_per_key
+from quotelake.operators.relational import union_all
+from quotelake.sources.scratch import materialize
+
 
 def document_key() -> Column:
     """``key``: equal for rows with the same ``doc_id`` and ``text``. It is never null and sorts by id, nulls last."""
     return F.struct(F.isnull("doc_id").alias("lacks_id"), "doc_id", F.xxhash64("text").alias("text_hash")).alias("key")
 
 
-def without_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
-    """The rows of ``docs``, with all their columns, whose ``key`` is not in ``unwanted``."""
-    return _keyed(docs).join(unwanted.select("key"), "key", "left_anti").select("row.*")
-
+def may_be_among(keys: DataFrame) -> Column:
+    """True for every row whose ``key`` is in the stored frame ``keys``, and for few others."""
+    return BitFilter(keys.select(F.xxhash64("key"))).admits(F.xxhash64("key"))
 
-def one_row_of_each(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """One row of ``docs`` for each ``key`` in ``wanted``. The choice among repeats does not depend on their order."""
-    repeats = Window.partitionBy("key").orderBy(F.xxhash64(F.col("row").cast("string")))
-    distinct = _keyed(docs).withColumn("repeat", F.row_number().over(repeats)).where("repeat = 1")
-    return distinct.join(wanted.select("key"), "key", "left_semi").select("row.*")
 
+def thinned(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """``docs`` with all their columns, less the rows that ``verdicts`` removes.
 
-def _keyed(docs: DataFrame) -> DataFrame:
-    return docs.select(document_key(), F.struct("*").alias("row"))
+    It names each ``key`` at most once. Where ``spare_one`` is true, one of the key's rows stays, chosen regardless of
+    their order; otherwise all of them go.
+    """
+    verdicts = materialize(verdicts.select("key", "spare_one"))
+    keyed, is_suspect = docs.select(document_key(), F.struct("*").alias("row")), may_be_among(verdicts)
+    # Of the suspects only two kinds are left: the repeats to choose from, and the filter's false alarms.
+    judged = materialize(keyed.where(is_suspect).join(verdicts, "key", "left").where("spare_one is not false"))
+    spared = first_per_key(judged.where("spare_one"), ["key"], [F.xxhash64(F.col("row").cast("string"))])
+    parts = (keyed.where(~is_suspect), judged.where("spare_one is null"), spared)
+    return union_all(part.select("row") for part in parts).select("row.*")

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from quotelake.llm.arrays import as_lists, from_lists, offsets_of, row_of_each
 from quotelake.llm.divide_skip import InvertedIndex
-from quotelake.llm.identity import document_key, one_row_of_each
+from quotelake.llm.identity import document_key, thinned
 from quotelake.llm.texts import NON_SPACE, Words, gram_hashes, text_function
 from quotelake.operators.components import with_component
 from quotelake.operators.relational import join_null_safe, with_group_totals
@@ -73,7 +73,8 @@ def jaccard_join(
 
 def drop_near_duplicates(docs: DataFrame, **options: int) -> DataFrame:
     """Keep, with all its columns, one row of each component of :func:`jaccard_join`: that with the smallest id."""
-    return one_row_of_each(docs, materialize(jaccard_join(docs, **options).where("is_first").select("key")))
+    keys = jaccard_join(docs, **options).groupBy("key", F.col("is_first").alias("spare_one")).count()
+    return thinned(docs, keys.where("count > 1 or not spare_one"))
 
 
 def shingle_set(text: Column | str, size: int) -> Column:
