@@ -34,10 +34,11 @@ _CAPACITY_PER_LOG_ODDS = 100
 class Weights(NamedTuple):
     """The classifier's log-odds for each feature of a block, and the cost of parting two blocks, on the same scale."""
 
-    bias: float = -3.0
-    in_article: float = 5.0
+    bias: float = -4.0
+    in_article: float = 6.0
     in_furniture: float = -12.0
-    headline: float = 4.0
+    in_insert: float = -6.0
+    headline: float = 5.0
     prose_tag: float = 0.5
     ends_sentence: float = 0.5
     doubled_length: float = 0.3
@@ -84,6 +85,7 @@ def _log_odds(block: Block, is_headline: bool, regions: Regions, weights: Weight
         weights.bias
         + weights.in_article * (block.element in regions.article)
         + weights.in_furniture * (block.element in regions.furniture)
+        + weights.in_insert * (block.element in regions.inserts)
         + weights.headline * is_headline
         + weights.prose_tag * is_prose
         + weights.ends_sentence * block.text.endswith(_SENTENCE_ENDS)

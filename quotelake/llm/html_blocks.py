@@ -46,18 +46,24 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 
 @dataclass(eq=False)
 class Element:
-    """An element with the text of its class, id and role. It holds the page's blocks ``first`` to ``end - 1``."""
+    """Holds the page's blocks ``first`` to ``end - 1``. ``style`` is its class; ``names`` adds its id and role."""
 
     tag: str
-    names: str
     parent: Element | None
     first: int
     end: int = 0
+    style: str = ""
+    names: str = ""
     is_hidden: bool = False
     is_link: bool = False
     # The nearest element, itself included, that starts a new line.
     box: Element | None = None
 
+    @property
+    def make(self) -> tuple[str, str]:
+        """What elements that a page's template produced for the same purpose have in common."""
+        return self.tag, self.style
+
 
 class Block(NamedTuple):
     """A line of text, the element that holds most of it, and the share of it that is inside links."""
@@ -71,7 +77,7 @@ class Page:
     """The ``blocks`` of a page and its ``elements``, both in page order."""
 
     def __init__(self, html: str):
-        root = Element("html", "", None, 0)
+        root = Element("html", None, 0)
         root.box = root
         self.elements, self.blocks = [root], []
         self._current, self._open, self._runs = root, Counter(), []
@@ -100,11 +106,13 @@ class Page:
         if tag in _VOID_TAGS or (attributes.endswith("/") and tag != "a" and tag not in _BLOCK_TAGS):
             return
         parent = self._current
-        names, is_hidden = _read_attributes(attributes) if attributes else ("", False)
-        element = Element(tag, names, parent, len(self.blocks))
+        values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
+        names = " ".join(values[name] for name in ("class", "id", "role", "itemprop") if name in values)
+        element = Element(tag, parent, len(self.blocks), style=values.get("class", ""), names=names)
+        is_hidden = "hidden" in values or bool(_HIDING_STYLE.search(values.get("style", "")))
         # Pages that hide their whole body show it again by script.
         element.is_hidden = parent.is_hidden or tag in _UNSEEN_TAGS or (is_hidden and tag not in ("html", "body"))
-        element.is_link = parent.is_link or (tag == "a" and "href" in attributes.lower())
+        element.is_link = parent.is_link or (tag == "a" and "href" in values)
         element.box = element if tag in _BLOCK_TAGS else parent.box
         self.elements.append(element)
         self._open[tag] += 1
@@ -143,10 +151,3 @@ def _decoded(text: str) -> str:
     except ValueError:
         # A character number of thousands of digits, which Python refuses to read, is far beyond Unicode.
         return unescape(re.sub(r"&#\d{100,};?", "\N{REPLACEMENT CHARACTER}", text))
-
-
-def _read_attributes(attributes: str) -> tuple[str, bool]:
-    """The text that names an element's purpose, and whether the element is hidden."""
-    values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
-    names = " ".join(values[name] for name in ("class", "id", "role", "itemprop") if name in values)
-    return names, "hidden" in values or bool(_HIDING_STYLE.search(values.get("style", "")))

@@ -20,16 +20,25 @@ _FURNITURE_WORDS = frozenset(
 )
 _HEADER_WORDS = frozenset(("head", "header"))
 _CONTENT_WORDS = frozenset("article content entry main post story".split())
+_TEXT_WORDS = _CONTENT_WORDS | frozenset("body chapter code highlight paragraph quote section table text".split())
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 # Names such as "has-sidebar" or "category-social" describe an element's state or topic, not its purpose.
 _INCIDENTAL_NAME = re.compile(r"\b(?:has|with|without|no|tag|category)[-_]\S*")
+# Captions over readers' comments and lists of other articles.
+_FURNITURE_CAPTION = re.compile(
+    r"[\W\d]*(?:(?:readers?'? |user )?(?:comments?|replies|responses)|leave a (?:comment|reply)|kommentare|commentaires"
+    r"|comentarios|(?:related|popular|more|recent) (?:articles|posts|stories)|most read|you may also like)[\W\d]*",
+    re.IGNORECASE,
+)
+_GROUPING_TAGS = ("div", "section")
+_PAGE_TAGS = ("html", "body")
 
 _MARKED_BONUS = 4
 _HEADLINE_REACH = 3
 
 
 class Regions:
-    """``furniture`` and ``article`` are sets of elements. ``headline`` is the number of the article's title block."""
+    """The sets of elements ``furniture``, ``article`` and ``inserts``, and the number of the ``headline`` block."""
 
     def __init__(self, page: Page):
         self._page = page
@@ -42,16 +51,19 @@ class Regions:
             if self._is_title[number] and block.element not in self.furniture
         }
         self.article: set[Element] = set()
+        self.inserts: set[Element] = set()
         self.headline: int | None = None
         if core := self._densest_container():
             self.headline = self._title_near(core)
             self.article = self._article_around(core)
+            self.inserts = self._inserts_around(core)
 
     def _marked_parts(self) -> tuple[set[Element], set[Element]]:
         """The elements in or under one that is marked as furniture, and those in or under one marked as content."""
         blocks, elements = self._page.blocks, self._page.elements
         body = [0 if block.element.box.tag in HEADINGS else size for block, size in zip(blocks, self._prose)]
         body_before, titles_before = [0, *accumulate(body)], [0, *accumulate(self._is_title)]
+        captions = {number for number, block in enumerate(blocks) if _FURNITURE_CAPTION.fullmatch(block.text)}
         around_main = set(_lineage(next((element for element in elements if element.tag == "main"), None)))
 
         def wraps_page(element: Element) -> bool:
@@ -65,8 +77,10 @@ class Regions:
             words = _purpose_words(element)
             in_content = element.parent in content
             is_page_header = (element.tag == "header" or words & _HEADER_WORDS) and not in_content
-            is_marked = (element.tag in _FURNITURE_TAGS or words & _FURNITURE_WORDS) and not wraps_page(element)
-            if element.parent in furniture or is_marked or (is_page_header and element not in around_main):
+            is_captioned = element.tag in _GROUPING_TAGS and element.first in captions
+            is_marked = element.tag in _FURNITURE_TAGS or words & _FURNITURE_WORDS or is_captioned
+            is_furniture = (is_marked and not wraps_page(element)) or (is_page_header and element not in around_main)
+            if is_furniture or element.parent in furniture:
                 furniture.add(element)
             elif in_content or element.tag in ("article", "main") or words & _CONTENT_WORDS:
                 content.add(element)
@@ -81,7 +95,7 @@ class Regions:
                 holds_lines = box.tag != "p" and box.end - box.first > 1
                 container = box if holds_lines or box.tag in ("article", "main") or not box.parent else box.parent.box
                 prose[container] += size
-                if container.parent:
+                if container.parent and container.parent.box.tag not in _PAGE_TAGS:
                     prose[container.parent.box] += size / 2
 
         def weight(element: Element) -> float:
@@ -102,19 +116,38 @@ class Regions:
         The root is the nearest ``article`` around the core, or else the nearest element that opens with a title or
         is marked as content.
         """
-        lineage = list(takewhile(lambda element: element.tag not in ("body", "html"), _lineage(core)))
+        lineage = list(takewhile(lambda element: element.tag not in _PAGE_TAGS, _lineage(core)))
         likely = [element for element in lineage if element.tag == "article"]
         likely += [element for element in lineage if element.first in self._titles]
         likely += [element for element in lineage if element.tag == "main" or _purpose_words(element) & _CONTENT_WORDS]
         root = likely[0] if likely else core
-        continues = root.tag == "section" or (root.names and root.tag != "article")
+        continues = root.tag == "section" or (root.style and root.tag != "article")
         article = {root}
         for element in self._page.elements:
-            is_twin = continues and (element.parent, element.tag, element.names) == (root.parent, root.tag, root.names)
+            is_twin = continues and (element.parent, element.make) == (root.parent, root.make)
             if is_twin or element.parent in article:
                 article.add(element)
         return article
 
+    def _inserts_around(self, core: Element) -> set[Element]:
+        """The groups in the article, from its core on, that are of another make than the core and its paragraphs.
+
+        Unmarked adverts and comments look like this. So do captions and boxes, which is why it is only a hint.
+        """
+        around, paragraphs, groups = set(_lineage(core)), Counter(), Counter()
+        for number in range(core.first, core.end):
+            box = self._page.blocks[number].element.box
+            paragraphs[box.make] += self._prose[number]
+            groups[(box.parent or box).box.make] += self._prose[number]
+        usual = {element.make for element in around} | {max(prose, key=prose.get) for prose in (paragraphs, groups)}
+        inserts = set()
+        for element in self._page.elements:
+            is_group = element.tag in _GROUPING_TAGS and element.style and element.first > core.first
+            is_odd = is_group and element.parent in around and element.make not in usual
+            if element.parent in inserts or (is_odd and not _purpose_words(element) & _TEXT_WORDS):
+                inserts.add(element)
+        return inserts & self.article
+
 
 def _lineage(element: Element | None) -> list[Element]:
     lineage = []
@@ -126,6 +159,6 @@ def _lineage(element: Element | None) -> list[Element]:
 
 def _purpose_words(element: Element) -> frozenset[str]:
     # The classes of the body describe the whole layout, and the id of a heading repeats its text.
-    if not element.names or element.tag in ("body", "html") or element.tag in HEADINGS:
+    if not element.names or element.tag in _PAGE_TAGS or element.tag in HEADINGS:
         return frozenset()
     return frozenset(word.lower() for word in _NAME_WORD.findall(_INCIDENTAL_NAME.sub("", element.names)))

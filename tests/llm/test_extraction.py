@@ -29,6 +29,12 @@ LAYOUTS = {
         <div class="sidebar">{COMMENT}</div></div><div class="comment-body">{COMMENT * 3}</div>""",
     "meaningless names": f"""<div class=a1>{MENU}</div><div class=b2><h1>Flood</h1><div class=c3>{BODY}</div></div>
         <div class=d4><h3>More</h3>{MENU}<p>We are a small team.</p></div><div class=e5>© 2024 The Daily</div>""",
+    "unmarked extras": f"""<div class=k1><h1>Flood</h1><div class=k2><p>{FIRST}</p><div class=k3>Boots, half price</div>
+        <p>{SECOND}</p></div><div class=k4><div class=k5><b>Kim</b><p>It was worse last time.</p></div></div></div>
+        <div class=k6>{COMMENT}</div>""",
+    "no names": f"<div><h1>Flood</h1><div>{BODY}</div><div><h3>2 Comments</h3>{COMMENT * 2}</div></div>",
+    "no paragraphs": f"<div>{MENU}</div><div><h2>Flood</h2><div class=x>{FIRST}</div><div class=x>{SECOND}</div></div>",
+    "sections": f"<main><h1>Flood</h1><section id=a><p>{FIRST}</section><section id=b><p>{SECOND}</section></main>",
     "table": f"<table><tr><td>{MENU}<td><h1>Flood</h1>{FIRST}<br><br>{SECOND}<tr><td>© The Daily</table>",
     "all in a form": f"<form><div>{MENU}</div><main><h1>Flood</h1>{BODY}</main><div class=foot>Imprint.</div></form>",
     "title outside": f"<nav>{MENU}</nav><h1>Flood</h1><div class=entry>{BODY}</div><div>{MENU}</div>",
