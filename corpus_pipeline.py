@@ -14,8 +14,9 @@ from quotelake.llm.decontamination import drop_contaminated
 from quotelake.llm.jaccard_join import drop_near_duplicates
 from quotelake.llm.language import train_language_model
 from quotelake.llm.queries import pack_by_words, toxicity_model
+from quotelake.sources.files import TemporaryFolder
 from quotelake.sources.inputs import read_table, use_all_cores
-from quotelake.sources.scratch import materialize
+from quotelake.sources.scratch import shared_folder, short_lived_scratch
 
 MAX_TOXICITY = 0.5
 MIN_LANGUAGE_SCORE = 0.5
@@ -62,8 +63,17 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents. Each result is stored as Parquet in the shared scratch folder."""
-    docs = use_all_cores(read_table(spark, sf_dir, "documents"))
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    """Apply all stages to the folder's documents.
+
+    Each result is stored as Parquet in the shared scratch folder, and given back when the next one is complete. The
+    last one lasts as long as the application.
+    """
+    docs, consumed = use_all_cores(read_table(spark, sf_dir, "documents")), None
+    for name, stage in STAGES:
+        folder = TemporaryFolder(spark, shared_folder(spark))
+        with short_lived_scratch():
+            stage(spark, docs, sf_dir).write.parquet(folder / name)
+        if consumed:
+            consumed.discard()
+        docs, consumed = spark.read.parquet(folder / name), folder
     return docs
