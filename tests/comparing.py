@@ -11,7 +11,7 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from quotelake.sql_statements import statement_for
+from tests.sql_statements import statement_for
 
 JSON_COLUMNS = ("raw_json", "data")
 

@@ -12,6 +12,8 @@ from collections.abc import Callable, Iterable
 from functools import cache
 from pathlib import Path
 
+import quotelake
+
 _USES = re.compile(r"^-- uses: (.*)$", re.MULTILINE)
 _REPEATS = re.compile(r"^-- repeats: (\w+) with (\w+) as (\w+)$", re.MULTILINE)
 
@@ -28,7 +30,7 @@ def statement_for(query: Callable | str) -> str:
 
 @cache
 def _files() -> dict[str, str]:
-    return {file.stem: file.read_text() for file in Path(__file__).parent.glob("*/sql/*.sql")}
+    return {file.stem: file.read_text() for file in Path(quotelake.__file__).parent.glob("*/sql/*.sql")}
 
 
 def _with_dependencies(name: str, given: str | None = None) -> list[str]:
