@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, CountVectorizerModel, StringIndexer
+from pyspark.ml.feature import IDF, HashingTF, StringIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotelake.models.companies import latest_pulls, type_pulls
 
-_ROWS_TO_JUDGE_WORDS = 20
+_WORD_BUCKETS = 1 << 15
 
 
 def labelled_texts(bronze_overview: DataFrame) -> DataFrame:
@@ -23,22 +23,21 @@ def labelled_texts(bronze_overview: DataFrame) -> DataFrame:
 
 
 def train_classifier(texts: DataFrame) -> PipelineModel | None:
-    """Naive Bayes on the word counts of the training rows; none if there are no such rows.
+    """Complement naive Bayes on the hashed words of the training rows; none if there are no such rows.
 
-    Given enough rows, it ignores the words that cannot tell sectors apart: those of a single company, such as its
-    name, and those that most companies use.
+    No word is dropped, however many there are. Each counts once per company, so that a very long description does not
+    outweigh the rest of its sector, and those that most companies use weigh less.
     """
-    training = texts.where("role = 'train'")
-    rows = training.count()
-    if not rows:
+    training = texts.where("role = 'train'").withColumnRenamed("sector", "known_sector")
+    if training.isEmpty():
         return None
-    telling_words = {"minDF": 2, "maxDF": 0.5} if rows >= _ROWS_TO_JUDGE_WORDS else {}
-    columns = {"inputCol": "words", "outputCol": "features"}
-    counter = CountVectorizer(**columns, **telling_words).fit(training)
-    if not counter.vocabulary:
-        counter = CountVectorizerModel.from_vocabulary([""], **columns)
-    indexer = StringIndexer(inputCol="known_sector", outputCol="label", stringOrderType="alphabetAsc")
-    return Pipeline(stages=[indexer, counter, NaiveBayes()]).fit(training.withColumnRenamed("sector", "known_sector"))
+    stages = [
+        StringIndexer(inputCol="known_sector", outputCol="label", stringOrderType="alphabetAsc"),
+        HashingTF(inputCol="words", outputCol="counts", numFeatures=_WORD_BUCKETS, binary=True),
+        IDF(inputCol="counts", outputCol="features"),
+        NaiveBayes(modelType="complement"),
+    ]
+    return Pipeline(stages=stages).fit(training)
 
 
 def predict_sectors(texts: DataFrame, classifier: PipelineModel | None) -> DataFrame:

@@ -43,6 +43,16 @@ def test_sectors_are_learned_without_looking_at_test_labels(spark, data_root, da
         assert dict(predicted.collect()) == {row.ticker: row.predicted_sector for row in rows}
 
 
+@pytest.mark.parametrize("rows", [8, 19, 20, 200])
+def test_a_sector_that_holds_most_rows_keeps_its_words_at_every_size(spark, rows):
+    kinds = [("OIL", ["drills", "oil"])] * 3 + [("BANKS", ["lends", "money"])]
+    known = [(f"T{n}", "train", *kinds[n % 4]) for n in range(rows)]
+    asked = [("X", "test", "OIL", ["drills", "oil"] * 10 + ["money"]), ("Y", "test", "BANKS", ["lends", "money"])]
+    texts = frame(spark, "ticker string, role string, sector string, words array<string>", known + asked)
+    predictions = sectors.predict_sectors(texts, sectors.train_classifier(texts))
+    assert predictions.where("predicted_sector != sector").isEmpty()
+
+
 @pytest.mark.parametrize(("sector", "expected"), [(None, (None, None)), ("", ("", 1.0))])
 def test_sector_imputation_with_no_or_one_known_sector(spark, tmp_path, sector, expected):
     pulls = [overview_row("A", None, {"Symbol": "AAA", "Sector": sector}), overview_row("B", None, {"Symbol": "BBB"})]
