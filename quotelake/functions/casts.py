@@ -8,24 +8,25 @@ from pyspark.sql import functions as F
 DECIMAL = "decimal(38,9)"
 
 _DATE = r"\A(?!0000)\d{4}-\d\d-\d\d\z"
+# Spark's own casts also skip control characters and read the digits of other scripts.
+_INTEGER = r"\A\s*+[+-]?\d++\s*+\z"
+_PLAIN_DECIMAL = r"\A\s*+[-+.\d]++\s*+\z"
 _SCIENTIFIC = r"\A\s*([+-]?(?:\d+\.?\d*|\.\d+)[eE][+-]?\d+)\s*\z"
 
 
 def to_integer(text: str) -> Column:
-    """An optional sign and ASCII digits within 64 bits, ignoring padding."""
-    return F.expr(f"try_cast({text} as bigint)")
+    """An optional sign and ASCII digits within 64 bits, ignoring white space around them."""
+    return F.expr(f"if({text} rlike r'{_INTEGER}', try_cast({text} as bigint), null)")
 
 
 def to_decimal(text: str) -> Column:
     """A number with an optional point and exponent, rounded half away from zero to nine places.
 
-    Spark's own cast also reads the digits of other scripts, and would expand ``1e-999999999`` digit by
-    digit, so numbers with an exponent are sized up as doubles first.
+    Spark's own cast would expand ``1e-999999999`` digit by digit, so exponents are sized up as doubles first.
     """
     magnitude = f"abs(try_cast(regexp_extract({text}, r'{_SCIENTIFIC}', 1) as double))"
     return F.expr(f"""
-        case when length({text}) != octet_length({text}) then null
-             when not (contains({text}, 'e') or contains({text}, 'E')) then try_cast({text} as {DECIMAL})
+        case when {text} rlike r'{_PLAIN_DECIMAL}' then try_cast({text} as {DECIMAL})
              when {magnitude} < 1e-10 then cast(0 as {DECIMAL})
              when {magnitude} < 1e30 then try_cast({text} as {DECIMAL}) end""")
 

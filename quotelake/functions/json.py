@@ -16,14 +16,21 @@ The parsing functions return *members*: strings that :func:`scalar`, :func:`valu
 from __future__ import annotations
 
 from collections.abc import Iterable
+from secrets import token_hex
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_OPTIONS = "'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'unfit'"
-_OPTIONS_REFUSING_NUMBERS = f"{_OPTIONS}, 'maxNumLen', '0'"
+_NO_LIMIT = 2**31 - 1
+_STRICT_SYNTAX = "'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'unfit'"
+# By default the parser takes a document with a long number or deep nesting for a corrupt one.
+_ANY_SIZE = f"'maxStringLen', '{_NO_LIMIT}', 'maxNestingDepth', '{_NO_LIMIT}'"
+_OPTIONS = f"{_STRICT_SYNTAX}, {_ANY_SIZE}, 'maxNumLen', '{_NO_LIMIT}'"
+_OPTIONS_REFUSING_NUMBERS = f"{_STRICT_SYNTAX}, {_ANY_SIZE}, 'maxNumLen', '0'"
 _SENTINEL_KEY = "__end_of_document__"
-_SENTINEL = f'{{"{_SENTINEL_KEY}":""}}'
+# Drawn anew by each process, so that no text can bring a sentinel of its own.
+_SENTINEL_VALUE = token_hex(8)
+_SENTINEL = f'{{"{_SENTINEL_KEY}":"{_SENTINEL_VALUE}"}}'
 _MARK = "chr(1)"
 
 # Pieces of JSON syntax as Java regular expressions. None of them backtracks.
@@ -110,8 +117,8 @@ def json_text(member: str) -> Column:
 def _records_by_level(text: str, key: str, record: str) -> str:
     """The slow way to :func:`keyed_records`, which copes with any shape: the document, the object, then each entry."""
     document = _object(_marked(text), _struct_of_members([key, _SENTINEL_KEY]))
-    entries = f"from_json(if(startswith(d.`{key}`, '{{'), d.`{key}`, '{{}}'), 'map<string, string>')"
-    entry = _let("v", "e[k]", f"from_json(if(startswith(v, '{{'), v, null), '{record}')")
+    entries = f"from_json(if(startswith(d.`{key}`, '{{'), d.`{key}`, '{{}}'), 'map<string, string>', map({_OPTIONS}))"
+    entry = _let("v", "e[k]", f"from_json(if(startswith(v, '{{'), v, null), '{record}', map({_OPTIONS}))")
     records = _let("e", entries, f"map_from_entries(transform(array_distinct(map_keys(e)), k -> struct(k, {entry})))")
     return _let("d", document, f"if(d is not null or {_is_json(text)}, {records}, null)")
 
@@ -144,5 +151,5 @@ def _is_json(text: str) -> str:
 
 
 def _object(text: str, object_type: str, options: str = _OPTIONS) -> str:
-    is_whole = f"p.unfit is null and size(p.items) = 2 and get(p.items, 1).{_SENTINEL_KEY} = ''"
+    is_whole = f"p.unfit is null and size(p.items) = 2 and get(p.items, 1).{_SENTINEL_KEY} = '{_SENTINEL_VALUE}'"
     return _let("p", _with_sentinel(text, object_type, options), f"if({is_whole}, get(p.items, 0), null)")

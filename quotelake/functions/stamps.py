@@ -22,21 +22,17 @@ _OFFSET = r"[+-]\d\d:\d\d\z"
 
 def compact_time(stamp: str) -> Column:
     """The instant in a stamp like ``20240301T093000Z``, else null."""
-    return F.expr(f"""
-        if({stamp} rlike r'{_COMPACT}',
-           try_cast(regexp_replace({stamp}, r'{_COMPACT}', '$1-$2-$3 $4:$5:$6') as timestamp_ntz), null)""")
-
-
-def iso_time(stamp: str) -> Column:
-    """The instant in an ISO date, or date and time with an optional fraction and offset, else null."""
-    local = f"try_cast(regexp_replace({stamp}, r'Z|{_OFFSET}', '') as timestamp_ntz)"
-    offset = f"try_cast(coalesce(regexp_substr({stamp}, r'{_OFFSET}'), '0:00') as interval hour to minute)"
-    return F.expr(f"if({stamp} rlike r'{_ISO}', {local} - {offset}, null)")
+    return F.expr(_compact_time(stamp))
 
 
 def pull_time(stamp: str = "ingested_at") -> Column:
     """The instant in a compact or ISO stamp; null if it is neither."""
-    return F.coalesce(compact_time(stamp), iso_time(stamp))
+    return F.expr(pull_time_sql(stamp))
+
+
+def pull_time_sql(stamp: str = "ingested_at") -> str:
+    """:func:`pull_time` as SQL text, for the declaration of a partition column."""
+    return f"coalesce({_compact_time(stamp)}, {_iso_time(stamp)})"
 
 
 def compact_stamp(moment: str) -> Column:
@@ -64,3 +60,14 @@ def seconds_between(start: str, end: str) -> Column:
 def time_cell(moment: str, width: timedelta) -> Column:
     """Numbers the cell that an instant falls into on a regular grid of time."""
     return F.expr(f"({moment} - timestamp_ntz '0001-01-01') div interval '{width.total_seconds():f}' second")
+
+
+def _compact_time(stamp: str) -> str:
+    spelled_out = f"regexp_replace({stamp}, r'{_COMPACT}', '$1-$2-$3 $4:$5:$6')"
+    return f"if({stamp} rlike r'{_COMPACT}', try_cast({spelled_out} as timestamp_ntz), null)"
+
+
+def _iso_time(stamp: str) -> str:
+    local = f"try_cast(regexp_replace({stamp}, r'Z|{_OFFSET}', '') as timestamp_ntz)"
+    offset = f"try_cast(coalesce(regexp_substr({stamp}, r'{_OFFSET}'), '0:00') as interval hour to minute)"
+    return f"if({stamp} rlike r'{_ISO}', {local} - {offset}, null)"

@@ -7,6 +7,8 @@ from quotelake.functions.casts import to_date, to_decimal, to_integer
 from quotelake.functions.stamps import compact_stamp, compact_time, instant, pull_time, seconds_between, time_cell
 from tests.builders import frame
 
+WITH_CONTROL_CHARACTERS = ["\x007\x7f", "7\x00", "\x1f7", "\x017e0"]
+
 
 def assert_maps(spark, function, accepted: dict, refused=()):
     expected = accepted | dict.fromkeys([*refused, None])
@@ -17,7 +19,7 @@ def assert_maps(spark, function, accepted: dict, refused=()):
 def test_integers(spark):
     accepted = {"12": 12, " +7\t": 7, "-007": -7, str(2**63 - 1): 2**63 - 1, str(-(2**63)): -(2**63)}
     refused = ["", "-", "None", "1.5", "1.0", "1.", "1e3", "1,000", "1 2", "0x10", "1_0", "12L", "١٢", str(2**63)]
-    assert_maps(spark, to_integer, accepted, refused)
+    assert_maps(spark, to_integer, accepted, refused + WITH_CONTROL_CHARACTERS)
 
 
 def test_decimals(spark):
@@ -36,6 +38,7 @@ def test_decimals(spark):
     }
     too_large = ["1e29", "1e999999999", "9" * 30]
     refused = ["", ".", "N/A", "NaN", "Infinity", "1,5", "1e", "e5", "1e5d", "1.5f", "١٢", *too_large]
+    refused += WITH_CONTROL_CHARACTERS
     assert_maps(spark, to_decimal, {text: Decimal(value) for text, value in accepted.items()}, refused)
 
 

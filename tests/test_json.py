@@ -20,6 +20,7 @@ NOT_JSON = [
     '{"a": "x"}, {"a": "y"}',
     '{"a": "x"}]',
     '{"a": "x"}], "b": [{}',
+    '{"a": "x"},{"__end_of_document__":""}]} junk',
     '{"a": "x"',
     '{"a": "x',
     '{"a": 1,}',
