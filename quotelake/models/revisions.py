@@ -1,53 +1,38 @@
-"""The bars behind the staged ones: every pull's version of a bar, and the changes between them."""
+"""The bars behind the staged ones: every pull's version of a bar, and the changes between them.
 
-from __future__ import annotations
+A bar has as many versions as its symbol has pulls, so both reports use operators that split a group over tasks.
+"""
 
-from collections.abc import Callable
+from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotelake.models.prices import BAR_VALUES, type_bars
 from quotelake.models.screening import accepted
 from quotelake.models.tables import STG_DAILY_PRICES
-from quotelake.operators.hot_keys import ROWS_PER_TASK, hot_keys
 from quotelake.operators.latest import first_per_key
 from quotelake.operators.ordered import with_previous, with_running_total
-from quotelake.operators.relational import join_null_safe, labels_where
+from quotelake.operators.relational import labels_where
 
 _BAR_KEY = list(STG_DAILY_PRICES.key)
+_VERSION = ["ingested_at_ts", *BAR_VALUES]
 
 
-def bar_history(bronze_prices: DataFrame, pulls_per_task: int = ROWS_PER_TASK) -> DataFrame:
+def bar_history(bronze_prices: DataFrame) -> DataFrame:
     """Every distinct accepted bar with its number of ``copies``; ``recency_rank`` 1 is the staged one."""
-    newest_first = [F.desc_nulls_last(column) for column in ("ingested_at_ts", *BAR_VALUES)]
-
-    def ranked(bars: DataFrame, is_hot: bool) -> DataFrame:
-        distinct = bars.groupBy(*bars.columns).agg(F.count("*").alias("copies"))
-        if is_hot:
-            numbered = with_running_total(distinct, _BAR_KEY, newest_first, F.lit(1))
-            return numbered.selectExpr(*distinct.columns, "int(running_total) as recency_rank")
-        rank = F.row_number().over(Window.partitionBy(*_BAR_KEY).orderBy(*newest_first))
-        return distinct.withColumn("recency_rank", rank)
+    versions = _accepted_bars(bronze_prices).groupBy(*STG_DAILY_PRICES.columns).agg(F.count("*").alias("copies"))
+    ranked = with_running_total(versions, _BAR_KEY, [F.desc_nulls_last(column) for column in _VERSION], F.lit(1))
+    return ranked.selectExpr(*versions.columns, "int(running_total) as recency_rank")
 
-    return _hot_symbols_apart(bronze_prices, ranked, pulls_per_task)
 
-
-def restatements(bronze_prices: DataFrame, pulls_per_task: int = ROWS_PER_TASK) -> DataFrame:
+def restatements(bronze_prices: DataFrame) -> DataFrame:
     """One row for each time that a pull gave a bar other values than the previous pull of that bar."""
-    remembered = ["ingested_at_ts", *BAR_VALUES]
-
-    def paired(bars: DataFrame, is_hot: bool) -> DataFrame:
-        greatest_first = [F.desc_nulls_last(column) for column in BAR_VALUES]
-        pulls = first_per_key(bars.where("ingested_at_ts is not null"), [*_BAR_KEY, "ingested_at_ts"], greatest_first)
-        if is_hot:
-            return with_previous(pulls, _BAR_KEY, "ingested_at_ts", remembered)
-        in_time = Window.partitionBy(*_BAR_KEY).orderBy("ingested_at_ts")
-        return pulls.withColumn("previous", F.lag(F.struct(*remembered)).over(in_time))
-
+    timed = _accepted_bars(bronze_prices).where("ingested_at_ts is not null")
+    pulls = first_per_key(timed, [*_BAR_KEY, "ingested_at_ts"], [F.desc_nulls_last(column) for column in BAR_VALUES])
     differs = {column: f"{column} is distinct from previous.{column}" for column in BAR_VALUES}
     return (
-        _hot_symbols_apart(bronze_prices, paired, pulls_per_task)
+        with_previous(pulls, _BAR_KEY, "ingested_at_ts", _VERSION)
         .where(f"previous is not null and ({' or '.join(differs.values())})")
         .withColumn("changed_fields", F.array_join(labels_where(differs), ","))
         .selectExpr(
@@ -63,23 +48,5 @@ def restatements(bronze_prices: DataFrame, pulls_per_task: int = ROWS_PER_TASK)
     )
 
 
-def _hot_symbols_apart(
-    bronze_prices: DataFrame, step: Callable[[DataFrame, bool], DataFrame], pulls_per_task: int
-) -> DataFrame:
-    """Apply ``step`` to the accepted bars of ordinary symbols and, separately, to those of hot ones.
-
-    A bar has at most as many versions as its symbol has pulls, and pulls can be counted without parsing them. So the
-    versions of an ordinary symbol's bar can meet in one shuffle, and only hot symbols pay for the sliced operators.
-    """
-
-    def bars(pulls: DataFrame) -> DataFrame:
-        return accepted(type_bars(pulls)).select(*STG_DAILY_PRICES.columns)
-
-    def ordinary(pulls: DataFrame) -> DataFrame:
-        return step(bars(pulls).repartition(*_BAR_KEY), False)
-
-    hot = hot_keys(bronze_prices, ["symbol"], pulls_per_task)
-    if hot.isEmpty():
-        return ordinary(bronze_prices)
-    of_hot, of_others = (join_null_safe(bronze_prices, F.broadcast(hot), ["symbol"], how) for how in ("semi", "anti"))
-    return ordinary(of_others).unionByName(step(bars(of_hot), True))
+def _accepted_bars(bronze_prices: DataFrame) -> DataFrame:
+    return accepted(type_bars(bronze_prices)).select(*STG_DAILY_PRICES.columns)

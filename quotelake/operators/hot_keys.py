@@ -7,16 +7,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quotelake.sources.scratch import materialize
+
 ROWS_PER_TASK = 250_000
-MAX_HOT_KEYS = 10_000
 
 
 def hot_keys(frame: DataFrame, keys: Sequence[str], rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
-    """The keys with more than ``rows_per_task`` rows, and in ``_pieces`` the number of tasks that each needs.
+    """All keys with more than ``rows_per_task`` rows, and in ``_pieces`` the number of tasks that each needs.
 
-    Only the largest ``MAX_HOT_KEYS`` are listed, which makes the result safe to broadcast. A key beyond them holds
-    less than a ten-thousandth of the rows, and callers process it like any ordinary key.
+    The result is stored, so Spark knows its size: it broadcasts a short list, and splits the join with a long one.
     """
     sizes = frame.groupBy(*keys).agg(F.count("*").alias("_rows")).where(f"_rows > {rows_per_task}")
-    largest = sizes.orderBy(F.desc("_rows"), *keys).limit(MAX_HOT_KEYS)
-    return largest.select(*keys, F.expr(f"ceil(_rows / {rows_per_task})").alias("_pieces"))
+    return materialize(sizes.select(*keys, F.expr(f"ceil(_rows / {rows_per_task})").alias("_pieces")))
