@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from quotelake.operators.latest import top_per_key
 from quotelake.operators.relational import with_group_totals
+from quotelake.sources.scratch import materialize
 
 # Tasks carry this module's code with them, so executors don't need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -31,6 +32,10 @@ BLOCK_SIZE = 2048
 # Similarities are ranked and compared at this many decimals, which hides the noise of summation order.
 DECIMALS = 9
 
+_MIN_SIGNATURE_BITS = 512
+# A pair right at the threshold differs in more bits than its mean plus so many deviations once in 30,000 times.
+_SCREEN_DEVIATIONS = 4
+
 
 @dataclass(frozen=True)
 class _Tile:
@@ -103,35 +108,52 @@ def similar_pairs(
     Only vectors that share a bucket in some band are compared (Charikar, "Similarity Estimation Techniques from
     Rounding Algorithms", 2002). Bands get more bits as the vectors get more numerous, which keeps buckets small, and
     there are enough bands for a pair right at the threshold to be missed with a chance below ``miss_rate``.
+
+    What goes to the bands is a vector's signature of one bit per hyperplane. Pairs in a bucket are screened on all of
+    these bits, and only those that pass are joined with their vectors.
     """
     total, dimensions = vectors.agg(F.count("*"), F.coalesce(F.max(F.size("vector")), F.lit(0))).first()
     bits = max(4, math.ceil(math.log2(1 + 8 * total / block_size)))
     collision = (1 - math.acos(threshold) / math.pi) ** bits
     bands = math.ceil(math.log(miss_rate) / math.log1p(-collision)) if collision < 1 else 1
-    planes = np.random.default_rng(seed).standard_normal((dimensions, bands * bits))
-
-    @F.arrow_udf("array<bigint>")
-    def buckets(column: pa.Array) -> pa.Array:
-        signs = (as_matrix(column) @ planes > 0).reshape(-1, bits)
-        return as_lists((signs @ (1 << np.arange(bits))).reshape(-1, bands))
-
-    def verify(tile: _Tile) -> Iterator[pa.Table]:
-        is_similar = tile.similarity.round(DECIMALS) >= threshold
-        rows, columns = np.nonzero(np.triu(is_similar) if tile.is_diagonal else is_similar)
+    length = max(_MIN_SIGNATURE_BITS, 64 * math.ceil(bands * bits / 64))
+    planes = np.random.default_rng(seed).standard_normal((dimensions, length))
+    flip = math.acos(threshold) / math.pi
+    least_agreement = 1 - 2 * (flip + _SCREEN_DEVIATIONS * math.sqrt(flip * (1 - flip) / length))
+
+    @F.arrow_udf("struct<signature: array<bigint>, buckets: array<bigint>>")
+    def hashes(column: pa.Array) -> pa.Array:
+        signs = as_matrix(column) @ planes > 0
+        buckets = signs[:, : bands * bits].reshape(-1, bands, bits) @ (1 << np.arange(bits))
+        fields = [as_lists(np.packbits(signs, axis=1).view(np.int64)), as_lists(buckets)]
+        return pa.StructArray.from_arrays(fields, ["signature", "buckets"])
+
+    def signs_of(rows: pa.Table) -> np.ndarray:
+        return np.unpackbits(as_matrix(rows["signature"]).view(np.uint8), axis=1)
+
+    def screen(tile: _Tile) -> Iterator[pa.Table]:
+        agrees = tile.similarity.round(DECIMALS) >= least_agreement
+        rows, columns = np.nonzero(np.triu(agrees) if tile.is_diagonal else agrees)
         # A pair belongs to the first band in which it collides, so that no other band repeats it.
-        for left, right in zip(as_matrix(tile.left["earlier"]).T, as_matrix(tile.right["earlier"]).T):
-            is_first = left[rows] != right[columns]
+        left, right = signs_of(tile.left), signs_of(tile.right)
+        for start in range(0, tile.left["band"][0].as_py() * bits, bits):
+            is_first = (left[rows, start : start + bits] != right[columns, start : start + bits]).any(axis=1)
             rows, columns = rows[is_first], columns[is_first]
-        found = {"a": tile.left["id"].take(rows), "b": tile.right["id"].take(columns)}
-        yield pa.table({**found, "similarity": tile.similarity[rows, columns]})
-
-    hashed = (
-        vectors.select("id", "vector", buckets("vector").alias("buckets"))
-        .selectExpr("*", "posexplode_outer(buckets) as (band, bucket)")
-        .selectExpr("id", "vector", "band", "bucket", "slice(buckets, 1, band) as earlier")
+        yield pa.table({"a": tile.left["id"].take(rows), "b": tile.right["id"].take(columns)})
+
+    def unit_signatures(rows: pa.Table) -> np.ndarray:
+        return (2.0 * signs_of(rows) - 1) / math.sqrt(length)
+
+    hashed = materialize(vectors.select("id", hashes("vector").alias("hashes")).select("id", "hashes.*"))
+    banded = hashed.selectExpr("id", "signature", "posexplode(buckets) as (band, bucket)")
+    candidates = _map_tiles(banded, ["band", "bucket"], block_size, screen, "a string, b string", unit_signatures)
+    product = "aggregate(zip_with(vector_a, vector_b, (x, y) -> x * y), 0D, (total, term) -> total + term)"
+    return (
+        candidates.join(vectors.selectExpr("id as a", "vector as vector_a"), "a")
+        .join(vectors.selectExpr("id as b", "vector as vector_b"), "b")
+        .selectExpr("least(a, b) as id_a", "greatest(a, b) as id_b", f"least({product}, 1D) as similarity")
+        .where(F.round("similarity", DECIMALS) >= threshold)
     )
-    pairs = _map_tiles(hashed, ["band", "bucket"], block_size, verify, "a string, b string, similarity double")
-    return pairs.selectExpr("least(a, b) as id_a", "greatest(a, b) as id_b", "similarity")
 
 
 def principal_direction(vectors: DataFrame) -> tuple[list[float], float]:
@@ -191,13 +213,14 @@ def _map_tiles(
     block_size: int,
     kernel: Callable[[_Tile], Iterator[pa.Table]],
     schema: str,
+    unit_vectors: Callable[[pa.Table], np.ndarray] = lambda rows: as_matrix(rows["vector"]),
 ) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = pa.Table.from_batches(batches).sort_by("id")
         left = rows.filter(pc.less_equal(rows["block"], rows["other"]))
         right = rows.filter(pc.greater_equal(rows["block"], rows["other"]))
         if left.num_rows and right.num_rows:
-            similarity = np.clip(as_matrix(left["vector"]) @ as_matrix(right["vector"]).T, -1, 1)
+            similarity = np.clip(unit_vectors(left) @ unit_vectors(right).T, -1, 1)
             is_diagonal = left.num_rows == rows.num_rows
             if is_diagonal:
                 np.fill_diagonal(similarity, -np.inf)

@@ -64,6 +64,12 @@ def test_hashing_finds_nearly_all_similar_pairs_once_and_no_others(points, vecto
     assert found == pytest.approx({pair: true[pair] for pair in found})
 
 
+def test_no_vector_is_shuffled_to_the_bands(vectors, capsys):
+    similarity.similar_pairs(vectors, 0.9).explain("formatted")
+    banded = [line for line in capsys.readouterr().out.splitlines() if line.startswith("Input") and "band#" in line]
+    assert banded and not any("vector" in line for line in banded)
+
+
 def test_principal_direction_matches_the_singular_value_decomposition(points, vectors):
     matrix = points[2]
     _, strengths, directions = np.linalg.svd(matrix)
