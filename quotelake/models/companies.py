@@ -31,11 +31,13 @@ ATTRIBUTES = [column for column in PROFILE_KEYS if column != "ticker"]
 PROFILE_TIE_BREAKERS = [*ATTRIBUTES, "symbol", "ingested_at"]
 
 
-def type_pulls(bronze_overview: DataFrame, extra_keys: Mapping[str, str] | None = None) -> DataFrame:
+def type_pulls(
+    bronze_overview: DataFrame, extra_keys: Mapping[str, str] | None = None, lenient: bool = False
+) -> DataFrame:
     """One screened row per payload that names a ticker; notices and broken JSON name none.
 
-    A market cap that is present but no integer is the reason ``bad_market_cap``. ``extra_keys`` maps further text
-    columns to their payload keys.
+    A market cap that is present but no integer is the reason ``bad_market_cap``, or with ``lenient`` just null.
+    ``extra_keys`` maps further text columns to their payload keys.
     """
     keys = {**PROFILE_KEYS, **(extra_keys or {})}
     parsed = {"ingested_at_ts": pull_time(), "payload": named_members("raw_json", keys.values())}
@@ -45,7 +47,7 @@ def type_pulls(bronze_overview: DataFrame, extra_keys: Mapping[str, str] | None
         "ingested_at_ts",
         *(scalar(f"payload.`{key}`").alias(column) for column, key in keys.items()),
     )
-    refused = F.when(F.isnull(to_integer("market_cap")), F.col("market_cap"))
+    refused = F.when(F.isnull(to_integer("market_cap")) & F.lit(not lenient), F.col("market_cap"))
     typed = fields.withColumns({"market_cap": to_integer("market_cap"), "record": refused})
     return typed.where("ticker is not null").withColumn("reason", F.expr("if(record is null, null, 'bad_market_cap')"))
 
@@ -82,9 +84,9 @@ def company_versions(snapshots: DataFrame) -> DataFrame:
     return history.withColumnsRenamed({"valid_from": "dbt_valid_from", "valid_to": "dbt_valid_to"})
 
 
-def company_dimension(bronze_overview: DataFrame, strict: bool = False) -> DataFrame:
+def company_dimension(bronze_overview: DataFrame, strict: bool = False, lenient: bool = False) -> DataFrame:
     """The dimension straight from bronze."""
-    return company_versions(company_snapshots(type_pulls(bronze_overview), strict))
+    return company_versions(company_snapshots(type_pulls(bronze_overview, lenient=lenient), strict))
 
 
 def deciding_snapshots(snapshots: DataFrame) -> DataFrame:

@@ -38,10 +38,12 @@ def fact_rows(prices: DataFrame, dimension: DataFrame, attributes: Sequence[str]
     return with_company(prices.drop("ingested_at_ts"), dimension, attributes)
 
 
-def daily_fact(bronze: Bronze, attributes: Sequence[str] = FACT_ATTRIBUTES, strict: bool = False) -> DataFrame:
+def daily_fact(
+    bronze: Bronze, attributes: Sequence[str] = FACT_ATTRIBUTES, strict: bool = False, lenient: bool = False
+) -> DataFrame:
     """The fact straight from bronze. Naming fewer ``attributes`` makes the rows narrower and nothing else."""
-    prices = staged_prices(bronze.time_series_daily, strict)
-    return fact_rows(prices, companies.company_dimension(bronze.overview, strict), attributes)
+    prices = staged_prices(bronze.time_series_daily, strict, lenient)
+    return fact_rows(prices, companies.company_dimension(bronze.overview, strict, lenient), attributes)
 
 
 def as_known_at(bronze: Bronze, known_at: datetime) -> Bronze:

@@ -54,11 +54,15 @@ def is_refused(column: str) -> str:
     return f"({column} is null and {column}_text is not null)"
 
 
-def type_bars(bronze_prices: DataFrame) -> DataFrame:
-    """One screened row per bar. The reasons are ``invalid_json``, ``bad_date`` and ``bad_number``."""
+def type_bars(bronze_prices: DataFrame, lenient: bool = False) -> DataFrame:
+    """One screened row per bar. The reasons are ``invalid_json``, ``bad_date`` and ``bad_number``.
+
+    With ``lenient``, a number that cannot be read is no reason, and just null.
+    """
+    has_bad_number = "false" if lenient else " or ".join(map(is_refused, BAR_VALUES))
     reason = F.expr(f"""
         case when broken_json is not null then 'invalid_json' when price_date is null then 'bad_date'
-             when {" or ".join(map(is_refused, BAR_VALUES))} then 'bad_number' end""")
+             when {has_bad_number} then 'bad_number' end""")
     as_written = ", ".join(f"'{key}', {column}_text" for column, key in BAR_KEYS.items())
     record = F.expr(f"if(reason is null, null, coalesce(broken_json, to_json(named_struct({as_written}))))")
     typed = {column: F.expr(column) for column in ("price_date", *BAR_VALUES)}
@@ -74,9 +78,9 @@ def latest_bars(bars: DataFrame) -> DataFrame:
     return latest_per_key(bars.select(*STG_DAILY_PRICES.columns), STG_DAILY_PRICES.key, "ingested_at_ts", BAR_VALUES)
 
 
-def staged_prices(bronze_prices: DataFrame, strict: bool = False) -> DataFrame:
+def staged_prices(bronze_prices: DataFrame, strict: bool = False, lenient: bool = False) -> DataFrame:
     """The model ``stg_daily_prices``: one typed bar per symbol and date."""
-    return latest_bars(accepted(type_bars(bronze_prices), strict))
+    return latest_bars(accepted(type_bars(bronze_prices, lenient), strict))
 
 
 def staged_keys(bars: DataFrame) -> DataFrame:
@@ -84,10 +88,10 @@ def staged_keys(bars: DataFrame) -> DataFrame:
     return accepted(bars).select(*STG_DAILY_PRICES.key).distinct()
 
 
-def staged_prices_and_rejects(bronze_prices: DataFrame) -> DataFrame:
+def staged_prices_and_rejects(bronze_prices: DataFrame, lenient: bool = False) -> DataFrame:
     """The rows of :func:`staged_prices` together with the distinct rejected ones, from one pass over the payloads."""
     details = [column for column in STG_DAILY_PRICES_QUARANTINE.columns if column != "symbol"]
-    bars = type_bars(bronze_prices).selectExpr(
+    bars = type_bars(bronze_prices, lenient).selectExpr(
         *STG_DAILY_PRICES.columns, f"if(reason is null, null, struct({', '.join(details)})) as reject"
     )
     latest = latest_per_key(bars, [*STG_DAILY_PRICES.key, "reject"], "ingested_at_ts", BAR_VALUES)

@@ -1,7 +1,8 @@
 """The models over a folder of input tables.
 
 The four main ones are also published as views under their own names, each next to a ``<name>_quarantine`` view of
-the rows that it refused. To store them instead, see :mod:`quotelake.plans.build`.
+the rows that it refused. Given a ``database``, a model stores its quarantine there. For the ``strict`` and ``lenient``
+modes see :mod:`quotelake.models.screening`; to store the models themselves, :mod:`quotelake.plans.build`.
 """
 
 from __future__ import annotations
@@ -11,36 +12,45 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from quotelake.models import companies, fact, prices, revisions, tables
-from quotelake.models.readers import read_bars, read_pulls
+from quotelake.models.readers import read_pulls
 from quotelake.models.screening import accepted, rejected
+from quotelake.sources.database import Database
 from quotelake.sources.inputs import read_bronze_payloads, read_payloads
+from quotelake.sources.scratch import materialize
 from quotelake.sources.tables import Table
 
 
-def stg_overview(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+def stg_overview(
+    spark: SparkSession, data_dir: str, strict: bool = False, lenient: bool = False, database: Database | None = None
+) -> DataFrame:
     """The latest typed company profile per ticker."""
-    pulls = read_pulls(spark, data_dir)
-    _publish_rejects(pulls, tables.STG_OVERVIEW_QUARANTINE)
+    pulls = companies.type_pulls(read_payloads(spark, data_dir, "bronze_overview"), lenient=lenient)
+    pulls = _quarantining(pulls, tables.STG_OVERVIEW_QUARANTINE, database)
     return _published(companies.latest_profiles(pulls, strict), tables.STG_OVERVIEW)
 
 
-def stg_daily_prices(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+def stg_daily_prices(
+    spark: SparkSession, data_dir: str, strict: bool = False, lenient: bool = False, database: Database | None = None
+) -> DataFrame:
     """The latest typed bar per symbol and date."""
-    bars = read_bars(spark, data_dir)
-    _publish_rejects(bars, tables.STG_DAILY_PRICES_QUARANTINE)
+    bars = prices.type_bars(read_payloads(spark, data_dir, "bronze_time_series_daily"), lenient)
+    bars = _quarantining(bars, tables.STG_DAILY_PRICES_QUARANTINE, database)
     return _published(prices.latest_bars(accepted(bars, strict)), tables.STG_DAILY_PRICES)
 
 
-def dim_company_overview_scd2(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+def dim_company_overview_scd2(
+    spark: SparkSession, data_dir: str, strict: bool = False, lenient: bool = False, database: Database | None = None
+) -> DataFrame:
     """Each ticker's versions with their validity intervals."""
-    pulls = read_pulls(spark, data_dir)
-    _publish_rejects(companies.require_pull_time(pulls), tables.DIM_COMPANY_QUARANTINE)
+    pulls = companies.type_pulls(read_payloads(spark, data_dir, "bronze_overview"), lenient=lenient)
+    pulls = _quarantining(companies.require_pull_time(pulls), tables.DIM_COMPANY_QUARANTINE, database)
     return _published(companies.company_versions(companies.company_snapshots(pulls, strict)), tables.DIM_COMPANY)
 
 
-def fct_daily_prices(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+def fct_daily_prices(spark: SparkSession, data_dir: str, strict: bool = False, lenient: bool = False) -> DataFrame:
     """Every daily bar with the company attributes that were valid on its date."""
-    return _published(fact.daily_fact(read_bronze_payloads(spark, data_dir), strict=strict), tables.FCT_DAILY_PRICES)
+    rows = fact.daily_fact(read_bronze_payloads(spark, data_dir), strict=strict, lenient=lenient)
+    return _published(rows, tables.FCT_DAILY_PRICES)
 
 
 def fct_as_known_at(spark: SparkSession, data_dir: str, known_at: datetime = datetime(2024, 7, 1)) -> DataFrame:
@@ -68,5 +78,11 @@ def _published(model: DataFrame, table: Table) -> DataFrame:
     return model
 
 
-def _publish_rejects(screened: DataFrame, quarantine: Table) -> None:
-    rejected(screened, quarantine).createOrReplaceTempView(quarantine.name)
+def _quarantining(screened: DataFrame, quarantine: Table, database: Database | None) -> DataFrame:
+    """``screened``, after publishing its rejects. Storing them does not parse the payloads a second time."""
+    if database is None:
+        _published(rejected(screened, quarantine), quarantine)
+        return screened
+    stored = materialize(screened)
+    _published(database.save(quarantine, rejected(stored, quarantine).distinct()), quarantine)
+    return stored

@@ -1,7 +1,8 @@
 """What happens to rows that cannot be typed.
 
 Typing never drops such a row or fails on it. It gives it a ``reason`` and keeps the offending text in ``record``,
-so that one pass over the payloads can feed both a model and its quarantine.
+so that one pass over the payloads can feed both a model and its quarantine. Two modes change that: *lenient* typing
+takes a number that it cannot read for null and keeps the row, and a *strict* job fails on any row with a reason.
 """
 
 from __future__ import annotations
@@ -11,12 +12,15 @@ from pyspark.sql import DataFrame
 from quotelake.sources.tables import Table
 
 
+class StrictTypingError(ValueError):
+    """A strict job met a row that would have been quarantined."""
+
+
 def accepted(screened: DataFrame, strict: bool = False) -> DataFrame:
-    """The rows without a reason. In ``strict`` mode any other row fails the query that reaches it."""
-    if not strict:
-        return screened.where("reason is null")
-    message = "concat_ws(' ', 'Strict typing refused a row:', reason, 'in the pull of', symbol, 'at', ingested_at)"
-    return screened.where(f"assert_true(reason is null, {message}) is null")
+    """The rows without a reason. In ``strict`` mode all rows are searched for any other first."""
+    if strict and (bad := screened.where("reason is not null").select("reason", "symbol", "ingested_at").first()):
+        raise StrictTypingError("Strict typing refused a row: {} in the pull of {} at {}".format(*bad))
+    return screened.where("reason is null")
 
 
 def rejected(screened: DataFrame, quarantine: Table) -> DataFrame:

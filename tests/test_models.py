@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections import Counter
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from decimal import Decimal
 
 import pytest
 
 from quotelake.models import companies, fact, prices, queries, revisions
+from quotelake.models.screening import StrictTypingError
 from tests.awkward import awkward_tables
 from tests.builders import bar, bronze, overview_row, price_row, profile, series, stamp, write_tables
 from tests.comparing import rows_of
@@ -74,6 +75,46 @@ def test_strict_mode_fails_on_rows_that_would_be_quarantined(spark, folder, tmp_
     assert query(spark, clean, strict=True).count() > 0
 
 
+@pytest.mark.parametrize(
+    ("reason", "profiles", "bars"),
+    [
+        ("bad_market_cap", PROFILES[3:4], []),
+        ("unreadable_time", PROFILES[4:5], []),
+        ("invalid_json", [], PRICES[3:]),
+        ("bad_date", [], [price_row("A", None, series({"latest": bar("1")}))]),
+        ("bad_number", [], [price_row("A", None, series({"2024-01-02": bar("1", volume="\x007\x7f")}))]),
+    ],
+)
+def test_strict_mode_fails_on_each_reason_alone(spark, reason, profiles, bars):
+    with pytest.raises(StrictTypingError, match=reason):
+        fact.daily_fact(bronze(spark, [PROFILES[0], *profiles], [PRICES[0], *bars]), strict=True)
+
+
+def test_lenient_mode_keeps_a_row_with_null_for_its_bad_numbers(spark, folder):
+    assert rows_of(queries.stg_overview(spark, folder, lenient=True), "sector", "market_cap") == {("UNTYPED", None): 1}
+    restated = queries.stg_daily_prices(spark, folder, lenient=True).where("price_date = '2024-01-19'")
+    assert rows_of(restated, "close_price", "volume") == {(None, 100): 1}
+    assert rows_of(spark.table("stg_daily_prices_quarantine"), "reason") == {("bad_date",): 1, ("invalid_json",): 1}
+
+
+def test_quarantines_are_stored_in_a_given_database(spark, folder, database):
+    for query in (queries.stg_overview, queries.dim_company_overview_scd2, queries.stg_daily_prices):
+        assert rows_of(query(spark, folder, database=database)) == rows_of(query(spark, folder))
+    assert [database.read(table).count() for table in database.tables().values()] == [1, 2, 3]
+
+
+def test_a_very_long_number_or_deep_nesting_beside_the_fields_loses_no_row(spark):
+    extra = f'"long": {"7" * 1200}, "deep": {"[" * 1500}{"]" * 1500}'
+    profiles = [f'{{"Symbol": "A", {extra}}}', {"Symbol": "B", "long": 7**1500}]
+    tables = bronze(
+        spark,
+        [overview_row(None, None, payload) for payload in profiles],
+        [price_row("A", None, f'{{"Time Series (Daily)": {{"2024-01-02": {{"4. close": "1"}}}}, {extra}}}')],
+    )
+    assert companies.latest_profiles(companies.type_pulls(tables.overview)).count() == 2
+    assert prices.staged_prices(tables.time_series_daily).count() == 1
+
+
 def test_bare_numbers_are_typed_from_their_text(spark):
     payload = '{"Time Series (Daily)": {"2024-01-02": {"4. close": 12345678901234567890.1234567895}}}'
     tables = bronze(
@@ -96,7 +137,11 @@ def test_row_order_and_repeated_loads_change_no_model(spark):
         assert rows_of(model) == rows_of(twice[name])
 
 
-@pytest.mark.parametrize("report", [revisions.bar_history, revisions.restatements])
-def test_hot_symbols_get_the_same_revisions(uncoalesced_spark, report):
-    pulls = bronze(uncoalesced_spark, prices=awkward_tables()["bronze_time_series_daily"]).time_series_daily
-    assert rows_of(report(pulls, pulls_per_task=7)) == rows_of(report(pulls))
+def test_the_versions_of_a_hot_bar_are_ranked_and_compared_across_tasks(uncoalesced_spark):
+    times = [datetime(2024, 1, 3) + timedelta(minutes=7 * n) for n in range(400)]
+    rows = [price_row("HOT", stamp(time), series({"2024-01-02": bar(str(n // 3))})) for n, time in enumerate(times)]
+    pulls = bronze(uncoalesced_spark, prices=rows * 2).time_series_daily
+    ranks = rows_of(revisions.bar_history(pulls), "ingested_at_ts", "recency_rank", "copies")
+    assert ranks == Counter((time, 400 - n, 2) for n, time in enumerate(times))
+    changes = rows_of(revisions.restatements(pulls), "previous_pulled_at", "restated_at", "new_close")
+    assert changes == Counter((times[n - 1], times[n], n // 3) for n in range(3, 400, 3))
