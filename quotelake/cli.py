@@ -31,11 +31,13 @@ from quotelake.quality import suite
 from quotelake.quality.freshness import table_freshness
 from quotelake.quality.rules import RULE_REPORT, run_rules
 from quotelake.session import build_session
-from quotelake.sources.database import Database
+from quotelake.sources import upkeep
+from quotelake.sources.database import DEFAULT_BUCKETS, Database
 from quotelake.sources.inputs import SCHEMAS, Bronze
-from quotelake.sources.raw_folder import read_raw_folder, stream_raw_folder
+from quotelake.sources.raw_folder import read_raw_folder
+from quotelake.sources.scratch import short_lived_scratch
 from quotelake.streaming.jobs import STREAMING_JOBS
-from quotelake.streaming.warehouse import ingest_raw_files
+from quotelake.streaming.warehouse import watch_raw_folder
 
 _OPTIONS = {
     "responses": {"required": True, "help": "Parquet table of vendor responses"},
@@ -49,6 +51,9 @@ _OPTIONS = {
     "exclude": {"nargs": "+", "default": [], "choices": list(MODELS), "metavar": "MODEL", "help": "models to leave"},
     "warnings-as-errors": {"action": "store_true", "help": "let every failed check block dependants"},
     "resume": {"action": "store_true", "help": "reuse the models that the previous build finished"},
+    "lenient": {"action": "store_true", "help": "keep rows with a number that cannot be read, and make it null"},
+    "buckets": {"type": int, "default": DEFAULT_BUCKETS, "help": "hash buckets of a new target; about one per GB"},
+    "skip-checks": {"action": "store_true", "help": "do not check the models afterwards; empty the check report"},
     "as-of": {"type": datetime.fromisoformat, "help": "the moment to check, in UTC (default: now)"},
     "older-than": {"type": datetime.fromisoformat, "required": True, "help": "only pulls before this moment, in UTC"},
     "first-day": {"type": date.fromisoformat, "required": True},
@@ -88,12 +93,12 @@ def import_bronze(spark: SparkSession, data: str, bronze: str) -> None:
 
 def stream(spark: SparkSession, raw: str, bronze: str, every: str | None) -> None:
     """Append the raw files that arrived since the last time to bronze, each exactly once."""
-    ingest_raw_files(stream_raw_folder(spark, raw), _open(spark, bronze), every).awaitTermination()
+    watch_raw_folder(raw, _open(spark, bronze), every).awaitTermination()
 
 
-def follow(spark: SparkSession, job: str, data: str, target: str, every: str | None) -> None:
+def follow(spark: SparkSession, job: str, data: str, target: str, every: str | None, buckets: int) -> None:
     """Keep a table current from input tables that grow by new files."""
-    STREAMING_JOBS[job](data, _open(spark, target), every).awaitTermination()
+    STREAMING_JOBS[job](data, _open(spark, target, buckets), every).awaitTermination()
 
 
 def freshness(spark: SparkSession, bronze: str, as_of: datetime | None) -> bool:
@@ -103,17 +108,24 @@ def freshness(spark: SparkSession, bronze: str, as_of: datetime | None) -> bool:
 
 
 def build(
-    spark: SparkSession, bronze: str, target: str, exclude: list[str], warnings_as_errors: bool, resume: bool
+    spark: SparkSession,
+    bronze: str,
+    target: str,
+    exclude: list[str],
+    warnings_as_errors: bool,
+    resume: bool,
+    lenient: bool,
+    buckets: int,
 ) -> bool:
     """Build, store and check the four models."""
-    results = build_warehouse(_payloads(spark, bronze), _open(spark, target), exclude, warnings_as_errors, resume)
-    return _summarize(results)
+    source, database = _payloads(spark, bronze), _open(spark, target, buckets)
+    return _summarize(build_warehouse(source, database, exclude, warnings_as_errors, resume, lenient))
 
 
 def check(spark: SparkSession, target: str, rules: str | None) -> bool:
     """Check the stored models again, and store the failing rows."""
     database = _open(spark, target)
-    models = {name: database.read(table) for name, table in MODELS.items()}
+    models = _stored_models(database)
     lines = _print(database.save(suite.CHECK_REPORT, suite.check_models(models)))
     database.save("check_failure_rows", suite.rows_behind_failures(models))
     if rules:
@@ -121,23 +133,26 @@ def check(spark: SparkSession, target: str, rules: str | None) -> bool:
     return _has_errors(lines)
 
 
-def refresh(spark: SparkSession, responses: str, raw: str, bronze: str, target: str) -> bool:
+def refresh(spark: SparkSession, responses: str, raw: str, bronze: str, target: str, buckets: int) -> bool:
     """Land, load, build and check in one run."""
     answers = _read(spark, responses, "api_responses")
-    return _summarize(refresh_warehouse(answers, raw, _open(spark, bronze), _open(spark, target)))
+    return _summarize(refresh_warehouse(answers, raw, _open(spark, bronze, buckets), _open(spark, target, buckets)))
 
 
-def update(spark: SparkSession, raw: str, target: str) -> None:
-    """Apply the pulls of a raw folder to the stored models, without a full build."""
-    database = _open(spark, target)
+def update(spark: SparkSession, raw: str, target: str, skip_checks: bool, buckets: int) -> bool:
+    """Apply the pulls of a raw folder to the stored models without a full build, and check them."""
+    database = _open(spark, target, buckets)
     new_pulls = incremental.admit_files(database, read_raw_folder(spark, raw))
     incremental.upsert_profiles(database, new_pulls.overview)
     print("Fact rows changed:", incremental.refresh_fact(database, new_pulls).count())
+    return _recheck(database, skip_checks)
 
 
-def backfill(spark: SparkSession, bronze: str, target: str, first_day: date, last_day: date) -> None:
-    """Rebuild a range of dates in the stored fact."""
-    backfill_fact(_open(spark, target), _payloads(spark, bronze), first_day, last_day)
+def backfill(spark: SparkSession, bronze: str, target: str, first_day: date, last_day: date, skip_checks: bool) -> bool:
+    """Rebuild a range of dates in the stored fact, and check the models."""
+    database = _open(spark, target)
+    backfill_fact(database, _payloads(spark, bronze), first_day, last_day)
+    return _recheck(database, skip_checks)
 
 
 def compact(spark: SparkSession, bronze: str) -> None:
@@ -150,10 +165,15 @@ def archive(spark: SparkSession, bronze: str, older_than: datetime) -> None:
     retention.archive_superseded(_open(spark, bronze), older_than)
 
 
+def merge_folders(spark: SparkSession, database: str) -> None:
+    """Merge the many small folders that appends and streams leave in a database's tables."""
+    print("Folders saved:", upkeep.merge_folders(_open(spark, database)))
+
+
 def list_unused(spark: SparkSession, database: str) -> None:
     """List the folders of a database that no table refers to any more."""
     opened = _open(spark, database)
-    for folder in opened.unused_folders():
+    for folder in upkeep.unused_folders(opened):
         print(opened.folder / folder)
 
 
@@ -187,6 +207,7 @@ _COMMANDS = (
     backfill,
     compact,
     archive,
+    merge_folders,
     list_unused,
     list_reports,
     report,
@@ -199,7 +220,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(message)s")
     logging.getLogger("quotelake").setLevel(logging.INFO)
     try:
-        has_failed = options.pop("command")(SparkSession.getActiveSession() or build_session(), **options)
+        with short_lived_scratch():
+            has_failed = options.pop("command")(SparkSession.getActiveSession() or build_session(), **options)
     except (BadFileError, incremental.NeedsFullBuildError) as error:
         print("Stopped:", error)
         return 1
@@ -219,9 +241,20 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _open(spark: SparkSession, database: str) -> Database:
+def _open(spark: SparkSession, database: str, buckets: int = DEFAULT_BUCKETS) -> Database:
     name, _, location = database.partition("=")
-    return Database(spark, location, name) if location and name.isidentifier() else Database(spark, database)
+    is_named = location and name.isidentifier()
+    return Database(spark, location, name, buckets) if is_named else Database(spark, database, buckets=buckets)
+
+
+def _stored_models(database: Database) -> dict[str, DataFrame]:
+    return {name: database.read(table) for name, table in MODELS.items()}
+
+
+def _recheck(database: Database, skip: bool) -> bool:
+    """Replace the check report after a write, which stands whatever the checks say."""
+    report = suite.check_models(_stored_models(database))
+    return _has_errors(_print(database.save(suite.CHECK_REPORT, report.limit(0) if skip else report)))
 
 
 def _read(spark: SparkSession, path: str, table: str) -> DataFrame:

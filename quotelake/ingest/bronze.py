@@ -10,13 +10,19 @@ from quotelake.operators.relational import join_null_safe, union_all
 from quotelake.session import concurrently
 from quotelake.sources.database import Database, Write
 from quotelake.sources.inputs import BRONZE_SCHEMA, OVERVIEW, TIME_SERIES_DAILY, Bronze, use_all_cores
+from quotelake.sources.raw_folder import list_raw_folder, read_raw_files
 from quotelake.sources.scratch import materialize
 from quotelake.sources.tables import Table
 
 BRONZE_OVERVIEW = Table(OVERVIEW, BRONZE_SCHEMA)
 BRONZE_PRICES = Table(TIME_SERIES_DAILY, BRONZE_SCHEMA)
 BRONZE_TABLES = (BRONZE_OVERVIEW, BRONZE_PRICES)
-FILE_QUARANTINE = Table("quarantined_files", "path string, status string, missing_keys string, content string")
+FILE_QUARANTINE = Table(
+    "quarantined_files",
+    "path string, modified_at timestamp_ntz, status string, missing_keys string, content string",
+    key=("path", "modified_at"),
+)
+APPENDED_PATHS = Table("appended_paths", "path string")
 LOADED_FILES = Table(
     "loaded_files",
     "path string, modified_at timestamp_ntz, table_name string, symbol string, ingested_at string, "
@@ -88,6 +94,27 @@ def load_new_pulls(database: Database, files: DataFrame, strict: bool = False) -
     return run
 
 
+def append_unseen_files(database: Database, raw_folder: str) -> None:
+    """Append the files of a raw folder that this job has not appended before, each path exactly once.
+
+    The paths are published together with the rows. A bad file is quarantined once and tried again next time, since
+    it may have been caught while it was being written.
+    """
+    paths = list_raw_folder(database.spark, raw_folder).join(database.read(APPENDED_PATHS), "path", "anti")
+    opened = materialize(loadable_files(read_raw_files(paths, raw_folder)))
+    good, quarantined = opened.where("status = 'ok'"), database.read(FILE_QUARANTINE).select(*_FILE_IDENTITY)
+    bad = join_null_safe(opened.where("status != 'ok'"), quarantined, _FILE_IDENTITY, "anti")
+    if database.has(APPENDED_PATHS) and good.isEmpty() and bad.isEmpty():
+        return
+    rows, noted, refused = concurrently(
+        database.spark,
+        lambda: database.write_routed(BRONZE_TABLES, good, F.col("table_name")),
+        lambda: database.write(APPENDED_PATHS, good),
+        lambda: database.write(FILE_QUARANTINE, bad),
+    )
+    database.publish(*rows, noted, refused)
+
+
 def _write_new_pulls(database: Database, opened: DataFrame, run: int) -> list[Write]:
     held = read_stored_bronze(database).stacked().select(*PULL_IDENTITY).distinct()
     offered = opened.where("status = 'ok'").groupBy(*PULL_IDENTITY).agg(F.min("path").alias("path"))

@@ -15,6 +15,7 @@ PAYLOAD_KEY = "data"
 
 BRONZE_COLUMNS = [*HEADER_KEYS, "raw_json"]
 FILE_NAME = "concat(symbol, '_', ingested_at, '.json')"
+IMPLIED_PATH = f"concat(lower(function), '/', {FILE_NAME})"
 _LOADABLE_PATH = rf"\A({'|'.join(BRONZE_NAMES)})/[^/]+\.json\z"
 
 
@@ -72,5 +73,5 @@ def validate_files(files: DataFrame) -> DataFrame:
         "path",
         F.when(is_loadable, F.col("status")).otherwise("ignored").alias("status"),
         "missing_keys",
-        F.expr(f"if(status = 'ok', path <=> concat(lower(function), '/', {FILE_NAME}), null)").alias("path_matches"),
+        F.expr(f"if(status = 'ok', path <=> {IMPLIED_PATH}, null)").alias("path_matches"),
     )

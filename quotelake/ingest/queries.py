@@ -31,11 +31,11 @@ def response_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def land_raw_envelopes(spark: SparkSession, data_dir: str, raw_folder: str | None = None) -> DataFrame:
-    """Land the good responses as envelope files, and read the files back."""
+    """Land the good responses as envelope files, and read them back. Paths are shown without escapes."""
     raw_folder = raw_folder or scratch_folder(spark)
     responses.land_responses(read_payloads(spark, data_dir, "api_responses"), raw_folder, Database.scratch(spark))
     landed = envelopes.open_envelopes(read_raw_folder(spark, raw_folder))
-    return landed.selectExpr("path", *envelopes.HEADER_KEYS, "raw_json as data")
+    return landed.selectExpr(f"{envelopes.IMPLIED_PATH} as path", *envelopes.HEADER_KEYS, "raw_json as data")
 
 
 def raw_file_validation(spark: SparkSession, data_dir: str, raw_folder: str | None = None) -> DataFrame:

@@ -10,16 +10,24 @@ from quotelake.functions.stamps import compact_stamp
 from quotelake.ingest.envelopes import FILE_NAME, envelope
 from quotelake.operators.latest import latest_per_key
 from quotelake.operators.relational import computed_once
+from quotelake.plans.merge import write_missing
+from quotelake.session import concurrently
 from quotelake.sources.database import Database
 from quotelake.sources.inputs import SCHEMAS
 from quotelake.sources.raw_folder import write_raw_files
-from quotelake.sources.tables import Table
+from quotelake.sources.scratch import materialize, short_lived_scratch
+from quotelake.sources.tables import Partitioning, Table
 
 SOURCE = "quote_feed"
 # The top-level keys with which the vendor reports a failure under a success status, in order of precedence.
 FAILURE_KEYS = {"api_error": "Error Message", "rate_limit": "Note"}
 
-RESPONSE_QUARANTINE = Table("quarantined_responses", f"{SCHEMAS['api_responses']}, outcome string, message string")
+RESPONSE_QUARANTINE = Table(
+    "quarantined_responses",
+    f"{SCHEMAS['api_responses']}, outcome string, message string",
+    key=("request_id",),
+    partitions=(Partitioning.by_day("requested_at"),),
+)
 
 
 def classify_responses(responses: DataFrame) -> DataFrame:
@@ -49,7 +57,7 @@ def distinct_requests(responses: DataFrame) -> DataFrame:
 
 def quarantine_failures(classified: DataFrame, database: Database) -> None:
     """Record each failed response once, with its outcome."""
-    database.publish(database.write_missing(RESPONSE_QUARANTINE, classified.where("outcome != 'ok'")))
+    database.publish(write_missing(database, RESPONSE_QUARANTINE, classified.where("outcome != 'ok'")))
 
 
 def to_raw_files(classified: DataFrame, source: str = SOURCE) -> DataFrame:
@@ -67,9 +75,11 @@ def land_responses(responses: DataFrame, raw_folder: str, database: Database, so
 
     Running it again writes the same files and quarantines nothing twice.
     """
-    classified = classify_responses(responses).persist()
-    try:
-        quarantine_failures(classified, database)
-        return write_raw_files(to_raw_files(classified, source), raw_folder)
-    finally:
-        classified.unpersist()
+    with short_lived_scratch():
+        classified = materialize(classify_responses(responses))
+        landed, _ = concurrently(
+            database.spark,
+            lambda: write_raw_files(to_raw_files(classified, source), raw_folder),
+            lambda: quarantine_failures(classified, database),
+        )
+    return landed

@@ -8,7 +8,7 @@ from functools import partial
 
 from pyspark.sql import functions as F
 
-from quotelake.functions.stamps import instant, pull_time
+from quotelake.functions.stamps import instant, pull_time, pull_time_sql
 from quotelake.ingest.bronze import BRONZE_PRICES, BRONZE_TABLES
 from quotelake.models.prices import type_bars
 from quotelake.models.screening import accepted
@@ -20,7 +20,7 @@ from quotelake.sources.tables import Partitioning, Table
 
 PRICE_ARCHIVE = Table(f"{BRONZE_PRICES.name}_archive", BRONZE_SCHEMA)
 
-_BY_PULL_DATE = Partitioning("pull_date", "cast(pulled_at as date)")
+_BY_PULL_DATE = Partitioning("pull_date", "ingested_at", f"cast({pull_time_sql()} as date)")
 
 
 def compact_bronze(database: Database) -> None:
@@ -31,8 +31,8 @@ def compact_bronze(database: Database) -> None:
 
     def compacted(table: Table) -> Write:
         folders = database.folders(table)
-        rows = database.read(table, folders).distinct().withColumn("pulled_at", pull_time())
-        return database.write(replace(table, partitioning=_BY_PULL_DATE), rows).superseding(folders)
+        rows = database.read(table, folders).distinct()
+        return database.write(replace(table, partitions=(_BY_PULL_DATE,)), rows).superseding(folders)
 
     database.publish_all(*(partial(compacted, table) for table in BRONZE_TABLES))
 
@@ -58,6 +58,6 @@ def archive_superseded(database: Database, older_than: datetime) -> None:
     marked = join_null_safe(pulls, needed, ["symbol", "pulled_at"], "left")
     is_obsolete = F.isnull("is_needed") & (F.col("pulled_at") < instant(older_than))
     target = F.when(is_obsolete, PRICE_ARCHIVE.name).otherwise(BRONZE_PRICES.name)
-    bronze = replace(BRONZE_PRICES, partitioning=_BY_PULL_DATE) if any(pull_dates.values()) else BRONZE_PRICES
+    bronze = replace(BRONZE_PRICES, partitions=(_BY_PULL_DATE,)) if any(pull_dates.values()) else BRONZE_PRICES
     kept, archived = database.write_routed([bronze, PRICE_ARCHIVE], marked, target)
     database.publish(archived, kept.superseding(folders))

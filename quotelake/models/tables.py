@@ -1,38 +1,44 @@
-"""How the models, and the tables that go with them, are stored."""
+"""How the models, and the tables that go with them, are stored.
+
+Readers filter by time, and updates concern a few symbols from some date on. So most tables are partitioned by both.
+"""
 
 from __future__ import annotations
 
 from quotelake.functions.casts import DECIMAL
+from quotelake.functions.stamps import pull_time_sql
 from quotelake.sources.tables import Partitioning, Table
 
 _PROFILE = "company_name string, sector string, industry string, exchange string, country string"
 _ATTRIBUTES = f"{_PROFILE}, currency string, market_cap bigint"
 _BAR = f"open_price {DECIMAL}, high_price {DECIMAL}, low_price {DECIMAL}, close_price {DECIMAL}, volume bigint"
+_BY_SYMBOL, _BY_TICKER = Partitioning.by_hash("symbol"), Partitioning.by_hash("ticker")
+_BY_PULL = (Partitioning("quarter", "ingested_at", f"trunc(cast({pull_time_sql()} as date), 'quarter')"), _BY_SYMBOL)
 
 STG_OVERVIEW = Table(
     "stg_overview",
     f"symbol string, ingested_at string, ingested_at_ts timestamp_ntz, ticker string, {_ATTRIBUTES}",
     key=("ticker",),
-    partitioning=Partitioning.by_hash("ticker"),
+    partitions=(_BY_TICKER,),
 )
 STG_DAILY_PRICES = Table(
     "stg_daily_prices",
     f"symbol string, price_date date, ingested_at_ts timestamp_ntz, {_BAR}",
     key=("symbol", "price_date"),
-    partitioning=Partitioning.by_quarter("price_date"),
+    partitions=(Partitioning.by_quarter("price_date"), _BY_SYMBOL),
 )
 DIM_COMPANY = Table(
     "dim_company_overview_scd2",
     f"ticker string, {_ATTRIBUTES}, dbt_valid_from timestamp_ntz, dbt_valid_to timestamp_ntz, is_current boolean",
     key=("ticker", "dbt_valid_from"),
-    partitioning=Partitioning.by_quarter("dbt_valid_from"),
+    partitions=(Partitioning.by_quarter("dbt_valid_from"), _BY_TICKER),
 )
 FCT_DAILY_PRICES = Table(
     "fct_daily_prices",
     f"symbol string, price_date date, {_BAR}, {_PROFILE}, market_cap bigint, "
     "company_info_valid_from timestamp_ntz, company_info_valid_to timestamp_ntz",
     key=("symbol", "price_date"),
-    partitioning=Partitioning.by_month("price_date"),
+    partitions=(Partitioning.by_month("price_date"), _BY_SYMBOL),
 )
 MODELS = {table.name: table for table in (STG_OVERVIEW, STG_DAILY_PRICES, DIM_COMPANY, FCT_DAILY_PRICES)}
 
@@ -41,12 +47,14 @@ MODELS = {table.name: table for table in (STG_OVERVIEW, STG_DAILY_PRICES, DIM_CO
 COMPANY_PULLS = Table(
     "company_pulls",
     f"ticker string, pulled_at timestamp_ntz, {_ATTRIBUTES}",
-    partitioning=Partitioning.by_quarter("pulled_at"),
+    partitions=(Partitioning.by_quarter("pulled_at"), _BY_TICKER),
 )
 
 _REJECTED_PULL = "symbol string, ingested_at string, ticker string, reason string, record string"
-STG_OVERVIEW_QUARANTINE = Table("stg_overview_quarantine", _REJECTED_PULL)
-DIM_COMPANY_QUARANTINE = Table("dim_company_overview_scd2_quarantine", _REJECTED_PULL)
+STG_OVERVIEW_QUARANTINE = Table("stg_overview_quarantine", _REJECTED_PULL, partitions=_BY_PULL)
+DIM_COMPANY_QUARANTINE = Table("dim_company_overview_scd2_quarantine", _REJECTED_PULL, partitions=_BY_PULL)
 STG_DAILY_PRICES_QUARANTINE = Table(
-    "stg_daily_prices_quarantine", "symbol string, ingested_at string, date_key string, reason string, record string"
+    "stg_daily_prices_quarantine",
+    "symbol string, ingested_at string, date_key string, reason string, record string",
+    partitions=_BY_PULL,
 )

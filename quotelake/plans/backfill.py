@@ -11,6 +11,7 @@ from quotelake.models.fact import fact_rows
 from quotelake.models.prices import latest_bars, type_bars
 from quotelake.models.screening import accepted
 from quotelake.models.tables import FCT_DAILY_PRICES
+from quotelake.plans.build import is_lenient
 from quotelake.sources.database import Database
 from quotelake.sources.inputs import Bronze
 
@@ -25,10 +26,11 @@ def backfill_fact(database: Database, bronze: Bronze, first_day: date, last_day:
     if last_day < first_day:
         raise ValueError(f"the range ends on {last_day}, before it starts on {first_day}")
     in_range = F.col("price_date").between(first_day, last_day)
-    months = _months(first_day, last_day)
-    prices = latest_bars(accepted(type_bars(bronze.time_series_daily.where(_may_mention(months)))).where(in_range))
-    rebuilt = fact_rows(prices, company_dimension(bronze.overview))
-    touched = database.folders(FCT_DAILY_PRICES, months)
+    months, lenient = _months(first_day, last_day), is_lenient(database)
+    bars = accepted(type_bars(bronze.time_series_daily.where(_may_mention(months)), lenient))
+    rebuilt = fact_rows(latest_bars(bars.where(in_range)), company_dimension(bronze.overview, lenient=lenient))
+    by_month, wanted = FCT_DAILY_PRICES.partitions[0], set(map(str, months))
+    touched = [folder for folder in database.folders(FCT_DAILY_PRICES) if by_month.value_in(folder) in wanted]
     rows = database.read(FCT_DAILY_PRICES, touched).where(~in_range).unionByName(rebuilt)
     database.publish(database.write(FCT_DAILY_PRICES, rows).superseding(touched))
 

@@ -26,6 +26,9 @@ BUILD_RUNS = Table(
     "run int, model string, action string, status string, row_count bigint, error_checks int, warn_checks int",
 )
 
+# The marks that say whether a model under the fact was updated without it, and how the last build typed numbers.
+FACT_BEHIND = "fact_behind"
+_LENIENT = "lenient"
 _FACT_PARENTS = (STG_DAILY_PRICES, DIM_COMPANY)
 
 
@@ -70,7 +73,8 @@ def write_prices(target: Database, bronze_prices: DataFrame) -> list[Write]:
     """``stg_daily_prices`` and its quarantine, in one pass over the payloads."""
     quarantine = tables.STG_DAILY_PRICES_QUARANTINE
     destination = F.expr(f"if(reason is null, '{STG_DAILY_PRICES.name}', '{quarantine.name}')")
-    return target.write_routed([STG_DAILY_PRICES, quarantine], staged_prices_and_rejects(bronze_prices), destination)
+    screened = staged_prices_and_rejects(bronze_prices, is_lenient(target))
+    return target.write_routed([STG_DAILY_PRICES, quarantine], screened, destination)
 
 
 def write_fact(target: Database) -> list[Write]:
@@ -84,30 +88,33 @@ def build_warehouse(
     exclude: Collection[str] = (),
     warnings_as_errors: bool = False,
     resume: bool = False,
+    lenient: bool = False,
 ) -> dict[str, ModelResult]:
     """Build, store and check the models, and record the run in ``build_runs`` and ``check_report``.
 
     A model whose own checks fail stays stored, but one error skips the models that depend on it. An excluded model
     is left as it is, and its dependants read what is stored. With ``resume``, the models that the previous build
-    finished are checked again but not rebuilt; those of older builds are never taken for current.
+    finished are checked again but not rebuilt; those of older builds are never taken for current. With ``lenient``,
+    numbers that cannot be read become null; a resumed build and later updates keep to that choice.
     """
     if unknown := set(exclude) - set(MODELS):
         raise ValueError(f"unknown models: {', '.join(sorted(unknown))}")
     run = target.mark("run") + 1
     first_run = target.mark("first_run", run) if resume else run
-    target.publish(marks={"run": run, "first_run": first_run})
+    typing = target.mark(_LENIENT, int(lenient)) if resume else int(lenient)
+    target.publish(marks={"run": run, "first_run": first_run, _LENIENT: typing})
 
     def process(table: Table, write: Callable[[], list[Write]]) -> ModelResult:
         if table.name in exclude:
             return ModelResult(table.name, "excluded")
-        is_finished = target.mark(_build_mark(table)) >= first_run
+        is_finished, marks = target.mark(_build_mark(table)) >= first_run, {_build_mark(table): run}
         if table is FCT_DAILY_PRICES:
-            is_finished = is_finished and is_fact_current(target)
+            is_finished, marks[FACT_BEHIND] = is_finished and is_fact_current(target), 0
         if not is_finished:
-            target.publish(*map(target.replacing, write()), marks={_build_mark(table): run})
+            target.publish(*map(target.replacing, write()), marks=marks)
         return _checked(target, table, "reused" if is_finished else "built", warnings_as_errors)
 
-    pulls = once(lambda: materialize(companies.type_pulls(bronze.overview)))
+    pulls = once(lambda: materialize(companies.type_pulls(bronze.overview, lenient=is_lenient(target))))
     staged = concurrently(
         target.spark,
         partial(process, STG_OVERVIEW, lambda: write_profiles(target, pulls())),
@@ -124,8 +131,14 @@ def build_warehouse(
 
 
 def is_fact_current(target: Database) -> bool:
-    """Whether no run has replaced a model under the fact without replacing the fact too."""
-    return all(target.mark(_build_mark(model)) <= target.mark(_build_mark(FCT_DAILY_PRICES)) for model in _FACT_PARENTS)
+    """Whether no job has changed a model under the fact without changing the fact too."""
+    fact_run = target.mark(_build_mark(FCT_DAILY_PRICES))
+    return not target.mark(FACT_BEHIND) and all(target.mark(_build_mark(model)) <= fact_run for model in _FACT_PARENTS)
+
+
+def is_lenient(target: Database) -> bool:
+    """Whether the stored models hold null for numbers that could not be read."""
+    return bool(target.mark(_LENIENT))
 
 
 def _build_mark(model: Table) -> str:

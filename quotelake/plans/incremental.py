@@ -1,12 +1,13 @@
 """Bring stored models up to date with new pulls, without reading bronze again.
 
 After each of these steps a model equals a full build over the old and the new pulls together. Pulls may be late or
-repeated, and a step that is interrupted or run twice does no harm.
+repeated, and a step that is interrupted or run twice does no harm: each step publishes all of its tables at once.
+A step reads only the hash buckets of the symbols that arrived, and of those only the periods that they can affect.
 """
 
 from __future__ import annotations
 
-from datetime import date
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,11 +22,12 @@ from quotelake.models.tables import COMPANY_PULLS, DIM_COMPANY, FCT_DAILY_PRICES
 from quotelake.operators.changes import changes
 from quotelake.operators.point_in_time import EPOCH
 from quotelake.operators.relational import join_null_safe, union_all
-from quotelake.plans.build import is_fact_current
-from quotelake.plans.merge import write_changes, write_recomputed, write_upsert
+from quotelake.plans.build import FACT_BEHIND, is_fact_current, is_lenient
+from quotelake.plans.merge import write_changes, write_missing, write_recomputed, write_upsert
 from quotelake.session import concurrently
 from quotelake.sources.database import Database, Write
 from quotelake.sources.inputs import BRONZE_NAMES, Bronze
+from quotelake.sources.pruning import read_buckets, read_since
 from quotelake.sources.scratch import materialize
 from quotelake.sources.tables import Table
 
@@ -41,98 +43,112 @@ class NeedsFullBuildError(RuntimeError):
 def admit_files(database: Database, files: DataFrame, folders: tuple[str, ...] = BRONZE_NAMES) -> Bronze:
     """The new pulls in some folders of the raw files. Malformed and incomplete files are quarantined."""
     opened = materialize(loadable_files(files, folders))
-    database.publish(database.write_missing(FILE_QUARANTINE, opened.where("status != 'ok'")))
+    database.publish(write_missing(database, FILE_QUARANTINE, opened.where("status != 'ok'")))
     return bronze_rows(opened)
 
 
 def upsert_profiles(database: Database, new_overview: DataFrame) -> None:
     """Upsert new profile pulls into ``stg_overview``."""
-    pulls = materialize(companies.type_pulls(new_overview))
+    pulls = materialize(companies.type_pulls(new_overview, lenient=is_lenient(database)))
     database.publish_all(
         lambda: write_upsert(database, STG_OVERVIEW, accepted(pulls), "ingested_at_ts", companies.PROFILE_TIE_BREAKERS),
         lambda: write_rejects(database, pulls, tables.STG_OVERVIEW_QUARANTINE),
     )
 
 
-def upsert_prices(database: Database, new_prices: DataFrame) -> DataFrame:
-    """Upsert the bars of new price pulls into ``stg_daily_prices``; return each ``symbol`` and its earliest date."""
-    bars = materialize(type_bars(new_prices))
-    database.publish_all(
-        lambda: write_upsert(database, STG_DAILY_PRICES, accepted(bars), "ingested_at_ts", BAR_VALUES),
-        lambda: write_rejects(database, bars, tables.STG_DAILY_PRICES_QUARANTINE),
-    )
-    return accepted(bars).groupBy("symbol").agg(F.min("price_date").alias("since"))
+def upsert_prices(database: Database, new_prices: DataFrame) -> None:
+    """Upsert the bars of new price pulls into ``stg_daily_prices`` alone; see also :func:`refresh_fact`."""
+    _publish_without_fact(database, _write_prices(database, new_prices)[0])
 
 
-def merge_company_history(database: Database, new_overview: DataFrame) -> DataFrame:
-    """Merge new profile pulls into the dimension; return each ``ticker`` and the time of its earliest new pull.
-
-    Nothing before that time can change, except for the end of the version that was then in force. So a ticker's
-    history is recomputed only from that version on, and pulls that arrive in order need no older pull at all.
-    """
-    if database.has(DIM_COMPANY) and not database.has(COMPANY_PULLS):
-        raise NeedsFullBuildError("the dimension was stored without the pulls behind it")
-    pulls = materialize(companies.require_pull_time(companies.type_pulls(new_overview)))
-    arrived = companies.company_snapshots(pulls)
-    earliest = arrived.groupBy("ticker").agg(F.min("pulled_at").alias("since"))
-
-    known = _rows_where(_pulls_from_quarter_of(database, arrived), earliest, "pulled_at >= since").drop("since")
-    stale = _rows_where(database.read(DIM_COMPANY), earliest, "is_current or dbt_valid_to >= since")
-    in_force = stale.where("dbt_valid_from < since").withColumnRenamed("dbt_valid_from", "pulled_at")
-    fresh = companies.company_versions(union_all([in_force.select(*arrived.columns), known, arrived]))
-    database.publish_all(
-        lambda: write_recomputed(database, DIM_COMPANY, stale, fresh),
-        lambda: database.write(COMPANY_PULLS, arrived.subtract(known)),
-        lambda: write_rejects(database, pulls, tables.DIM_COMPANY_QUARANTINE),
-    )
-    return earliest
+def merge_company_history(database: Database, new_overview: DataFrame) -> None:
+    """Merge new profile pulls into the dimension alone; see also :func:`refresh_fact`."""
+    _publish_without_fact(database, _write_history(database, new_overview)[0])
 
 
 def refresh_fact(database: Database, new_pulls: Bronze) -> DataFrame:
     """Refresh the fact and the two models under it, and return the fact rows that changed.
 
     Only the symbols that the new pulls name are recomputed, each from the first date that they can affect. The
-    changed rows are appended to the table ``fct_daily_prices_changes`` under the number of this refresh, and appear
-    there exactly when the fact changes.
+    changed rows are appended to the table ``fct_daily_prices_changes`` under the number of this refresh. All of these
+    tables change in one step, so a refresh that stops has changed nothing.
     """
     if not is_fact_current(database):
-        raise NeedsFullBuildError("the last build did not get as far as the fact")
-    new_bars, new_profiles = concurrently(
+        raise NeedsFullBuildError("the stored fact is behind the models under it")
+    (price_writes, new_bars), (history_writes, new_profiles) = concurrently(
         database.spark,
-        lambda: upsert_prices(database, new_pulls.time_series_daily),
-        lambda: merge_company_history(database, new_pulls.overview),
+        lambda: _write_prices(database, new_pulls.time_series_daily),
+        lambda: _write_history(database, new_pulls.overview),
     )
-    dimension = database.read(DIM_COMPANY)
+    pending = [*price_writes, *history_writes]
+    named = new_bars.select("symbol").union(new_profiles.select("ticker"))
+    dimension = read_buckets(database, DIM_COMPANY, named, pending)
     reasons = new_bars.unionByName(_dates_reached(new_profiles, dimension))
     affected = materialize(reasons.groupBy("symbol").agg(F.min("since").alias("since")))
-    prices = _rows_where(database.read(STG_DAILY_PRICES), affected, "price_date >= since").drop("since")
-    stale = _rows_where(database.read(FCT_DAILY_PRICES), affected, "price_date >= since")
+    prices = _rows_since(database, STG_DAILY_PRICES, affected, pending)
+    stale = _rows_since(database, FCT_DAILY_PRICES, affected)
     fresh = fact_rows(prices, dimension.join(affected, F.col("ticker") == F.col("symbol"), "semi"))
 
     refresh = database.mark(_REFRESHES) + 1
     feed = database.write(FACT_FEED, changes(stale, fresh, FCT_DAILY_PRICES.key).withColumn("refresh", F.lit(refresh)))
     changed = database.read(FACT_FEED, feed.folders).drop("refresh")
-    database.publish(feed, write_changes(database, FCT_DAILY_PRICES, changed), marks={_REFRESHES: refresh})
+    database.publish(*pending, feed, write_changes(database, FCT_DAILY_PRICES, changed), marks={_REFRESHES: refresh})
     return changed
 
 
 def write_rejects(database: Database, screened: DataFrame, quarantine: Table) -> Write:
     """The screened rows with a reason that the quarantine doesn't hold yet."""
-    return database.write_missing(quarantine, rejected(screened, quarantine))
+    return write_missing(database, quarantine, rejected(screened, quarantine))
+
+
+def _write_prices(database: Database, new_prices: DataFrame) -> tuple[list[Write], DataFrame]:
+    """The writes of the staged prices and their quarantine, and each ``symbol`` with its earliest new date."""
+    bars = materialize(type_bars(new_prices, is_lenient(database)))
+    writes = concurrently(
+        database.spark,
+        lambda: write_upsert(database, STG_DAILY_PRICES, accepted(bars), "ingested_at_ts", BAR_VALUES),
+        lambda: write_rejects(database, bars, tables.STG_DAILY_PRICES_QUARANTINE),
+    )
+    return writes, accepted(bars).groupBy("symbol").agg(F.min("price_date").alias("since"))
+
+
+def _write_history(database: Database, new_overview: DataFrame) -> tuple[list[Write], DataFrame]:
+    """The writes of the dimension, its pulls and its quarantine, and each ``ticker`` with its earliest new pull.
+
+    Nothing before that pull can change, except for the end of the version that was then in force. So a ticker's
+    history is recomputed only from that version on, and pulls that arrive in order need no older pull at all.
+    """
+    if database.has(DIM_COMPANY) and not database.has(COMPANY_PULLS):
+        raise NeedsFullBuildError("the dimension was stored without the pulls behind it")
+    pulls = materialize(companies.require_pull_time(companies.type_pulls(new_overview, lenient=is_lenient(database))))
+    arrived = companies.company_snapshots(pulls)
+    earliest = arrived.groupBy("ticker").agg(F.min("pulled_at").alias("since"))
+
+    known = _rows_since(database, COMPANY_PULLS, earliest)
+    versions = read_buckets(database, DIM_COMPANY, arrived.select("ticker"))
+    stale = join_null_safe(versions, earliest, ["ticker"]).where("is_current or dbt_valid_to >= since")
+    in_force = stale.where("dbt_valid_from < since").withColumnRenamed("dbt_valid_from", "pulled_at")
+    fresh = companies.company_versions(union_all([in_force.select(*arrived.columns), known, arrived]))
+    writes = concurrently(
+        database.spark,
+        lambda: write_recomputed(database, DIM_COMPANY, stale, fresh),
+        lambda: database.write(COMPANY_PULLS, arrived.subtract(known)),
+        lambda: write_rejects(database, pulls, tables.DIM_COMPANY_QUARANTINE),
+    )
+    return writes, earliest
 
 
-def _rows_where(table: DataFrame, limits: DataFrame, condition: str) -> DataFrame:
-    """The rows that meet a condition on ``since``, which ``limits`` gives for each value of its first column."""
-    return join_null_safe(table, limits, limits.columns[:1]).where(condition)
+def _publish_without_fact(database: Database, writes: list[Write]) -> None:
+    """Publish a model under the fact, which comes first in ``writes``, and note it if the fact falls behind."""
+    has_changed = writes[0].folders or writes[0].supersedes
+    database.publish(*writes, marks={FACT_BEHIND: 1} if has_changed else {})
 
 
-def _pulls_from_quarter_of(database: Database, arrived: DataFrame) -> DataFrame:
-    """The stored pulls from the quarter of the earliest arrival on."""
-    folders, by_quarter = database.folders(COMPANY_PULLS), COMPANY_PULLS.partitioning
-    if folders:
-        first = arrived.selectExpr(f"min({by_quarter.value})").first()[0] or date.max
-        folders = [folder for folder in folders if by_quarter.value_in(folder) >= str(first)]
-    return database.read(COMPANY_PULLS, folders)
+def _rows_since(database: Database, table: Table, starts: DataFrame, pending: Sequence[Write] = ()) -> DataFrame:
+    """The rows of the keys in the first column of ``starts``, each from its own time ``since`` on."""
+    period, bucket = table.partitions
+    rows = join_null_safe(read_since(database, table, starts, pending), starts, [bucket.source])
+    return rows.where(f"{period.source} >= since").drop("since")
 
 
 def _dates_reached(new_profiles: DataFrame, dimension: DataFrame) -> DataFrame:

@@ -1,14 +1,17 @@
-"""Row-level changes to a partitioned table, made by rewriting only the partitions that they touch."""
+"""Row-level changes to a partitioned table. New keys are appended; only partitions that lose a row are rewritten."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from quotelake.operators.changes import apply_changes, changes
 from quotelake.operators.latest import latest_per_key
+from quotelake.operators.relational import join_null_safe
 from quotelake.sources.database import Database, Write
+from quotelake.sources.pruning import touched_folders
 from quotelake.sources.scratch import materialize
 from quotelake.sources.tables import Table
 
@@ -19,20 +22,28 @@ def write_upsert(
     incoming: DataFrame,
     time: str,
     tie_breakers: Sequence[str],
-    touched: Sequence[str] | None = None,
+    complete: Callable[[DataFrame], DataFrame] = lambda winners: winners,
 ) -> Write:
-    """Let ``incoming`` compete with the stored rows: per key the latest wins, whichever arrived first.
+    """Let ``incoming``, which should be materialized, compete with the stored rows: per key the latest wins.
 
-    Unless the caller already knows the ``touched`` folders, ``incoming`` is read twice and should be materialized.
+    Only the keys that arrived are compared, and rows that win nothing cause no write. ``complete`` adds to the winners
+    any columns of the table that ``incoming`` lacks.
     """
-    touched = database.touched_folders(table, incoming) if touched is None else touched
-    rivals = database.read(table, touched).unionByName(incoming.select(*table.columns))
-    return database.write(table, latest_per_key(rivals, table.key, time, tie_breakers)).superseding(touched)
+    offers = latest_per_key(incoming, table.key, time, tie_breakers)
+    touched = touched_folders(database, table, incoming)
+    if not touched:
+        return database.write(table, complete(offers))
+    strength = F.struct(time, *tie_breakers)
+    stored = database.read(table, touched).select(*table.key, strength.alias("_stored"))
+    contests = join_null_safe(offers, stored, table.key, "left")
+    action = F.when(F.isnull("_stored"), "inserted").when(strength > F.col("_stored"), "updated")
+    winners = contests.withColumn("action", action).where("action is not null").drop("_stored")
+    return write_changes(database, table, materialize(complete(winners)))
 
 
 def write_changes(database: Database, table: Table, changed: DataFrame) -> Write:
     """Insert, update and delete rows as the ``action`` column of ``changed`` says; it should be materialized."""
-    touched = database.touched_folders(table, changed)
+    touched = touched_folders(database, table, changed.where("action != 'inserted'"))
     return database.write(table, apply_changes(database.read(table, touched), changed, table.key)).superseding(touched)
 
 
@@ -41,3 +52,13 @@ def write_recomputed(database: Database, table: Table, stale: DataFrame, fresh:
     if not database.folders(table):
         return database.write(table, fresh)
     return write_changes(database, table, materialize(changes(stale, fresh, table.key)))
+
+
+def write_missing(database: Database, table: Table, rows: DataFrame) -> Write:
+    """Append the distinct rows that ``table`` doesn't hold yet, so that repeating the append adds nothing.
+
+    Only the partitions of ``rows`` are searched, and only by the table's key if it has one.
+    """
+    identity = table.key or table.columns
+    held = database.read(table, touched_folders(database, table, rows)).select(*identity)
+    return database.write(table, join_null_safe(rows.select(*table.columns), held, identity, "anti").distinct())

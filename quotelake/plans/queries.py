@@ -28,14 +28,14 @@ from quotelake.sources.scratch import materialize
 
 def warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's status, rows and failed checks after a full build."""
-    target = Database.scratch(spark, "warehouse")
+    target = Database.scratch(spark, "warehouse", sized_for=data_dir)
     build.build_warehouse(read_bronze_payloads(spark, data_dir), target)
     return target.read(build.BUILD_RUNS).select("model", "status", "row_count", "error_checks", "warn_checks")
 
 
 def warehouse_build_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """A build that stops on warnings, and a second run that finishes it knowing only what the first one stored."""
-    bronze, target = read_bronze_payloads(spark, data_dir), Database.scratch(spark)
+    bronze, target = read_bronze_payloads(spark, data_dir), Database.scratch(spark, sized_for=data_dir)
     build.build_warehouse(bronze, target, warnings_as_errors=True)
     reopened = Database(spark, target.folder.location)
     build.build_warehouse(bronze, reopened, resume=True)
@@ -44,7 +44,7 @@ def warehouse_build_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def end_to_end_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored fact after a whole run on a copy of bronze; empty if the quality gate skipped it."""
-    bronze, target = Database.scratch(spark), Database.scratch(spark)
+    bronze, target = (Database.scratch(spark, sized_for=data_dir) for _ in range(2))
     copy_bronze(bronze, data_dir)
     responses, listed_files = (read_payloads(spark, data_dir, name) for name in ("api_responses", "raw_files"))
     refresh_warehouse(responses, bronze.folder / "raw", bronze, target, listed_files)
@@ -53,7 +53,7 @@ def end_to_end_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stg_overview_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest profiles after an upsert, each marked as inserted, updated or unchanged."""
-    database = Database.scratch(spark)
+    database = Database.scratch(spark, sized_for=data_dir)
     before, new_pulls = concurrently(
         spark,
         lambda: database.save(STG_OVERVIEW, companies.latest_profiles(read_pulls(spark, data_dir))),
@@ -65,7 +65,7 @@ def stg_overview_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stg_daily_prices_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged bars after an upsert, each marked as inserted, restated, refreshed or unchanged."""
-    database = Database.scratch(spark)
+    database = Database.scratch(spark, sized_for=data_dir)
     before, new_pulls = concurrently(
         spark,
         lambda: database.save(STG_DAILY_PRICES, read_prices(spark, data_dir)),
@@ -80,7 +80,7 @@ def stg_daily_prices_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def company_history_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The company versions before or after a merge, each marked as inserted, deleted, updated or unchanged."""
-    database = Database.scratch(spark)
+    database = Database.scratch(spark, sized_for=data_dir)
     before, new_pulls = concurrently(
         spark, lambda: _store_dimension(database, data_dir), lambda: _new_pulls(database, data_dir, OVERVIEW)
     )
@@ -90,7 +90,7 @@ def company_history_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fct_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact rows that an incremental refresh inserts or updates."""
-    database = Database.scratch(spark)
+    database = Database.scratch(spark, sized_for=data_dir)
     new_pulls, _, _ = concurrently(
         spark,
         lambda: _new_pulls(database, data_dir, OVERVIEW, TIME_SERIES_DAILY),
@@ -105,7 +105,7 @@ def fct_month_backfill(
     spark: SparkSession, data_dir: str, first_day: date = date(2024, 6, 1), last_day: date = date(2024, 9, 30)
 ) -> DataFrame:
     """The whole stored fact after a range of it was backfilled with the new pulls."""
-    database, bronze = Database.scratch(spark), read_bronze_payloads(spark, data_dir)
+    database, bronze = Database.scratch(spark, sized_for=data_dir), read_bronze_payloads(spark, data_dir)
     _, new_pulls = concurrently(
         spark,
         lambda: database.publish(database.write(FCT_DAILY_PRICES, daily_fact(bronze))),

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from quotelake.ingest.bronze import load_bronze, read_stored_payloads
 from quotelake.ingest.responses import land_responses
-from quotelake.plans.build import ModelResult, build_warehouse
+from quotelake.plans.build import ModelResult, build_warehouse, is_lenient
 from quotelake.sources.database import Database
 from quotelake.sources.raw_folder import read_raw_folder
 
@@ -29,4 +29,4 @@ def refresh_warehouse(
     if listed_files is not None:
         files = listed_files.join(files.select("path"), "path", "anti").unionByName(files)
     log.info("Rows loaded: %s", load_bronze(bronze, files))
-    return build_warehouse(read_stored_payloads(bronze), target)
+    return build_warehouse(read_stored_payloads(bronze), target, lenient=is_lenient(target))

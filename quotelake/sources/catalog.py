@@ -2,38 +2,52 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import SparkSession
 
 from quotelake.sources.files import Folder
-from quotelake.sources.tables import Table
+from quotelake.sources.layout import DATA, all_columns, by_levels
+from quotelake.sources.tables import NULL_PARTITION, Partitioning, Table
 
 
 def create_database(spark: SparkSession, name: str, root: Folder) -> None:
     """Create a catalog database unless it exists."""
+    root.make(DATA)
     spark.sql(f"create database if not exists `{name}` location {_quoted(root.location)}")
 
 
-def expose_table(spark: SparkSession, database: str, root: Folder, table: Table, folders: Sequence[str]) -> None:
-    """Let ``database.table`` show the rows in some folders, creating it if it is missing.
+def expose_table(
+    spark: SparkSession, database: str, root: Folder, table: Table, folders: Sequence[str], known: Collection[str]
+) -> None:
+    """Let ``database.table`` show the rows in some folders, with their partition columns.
 
-    Each folder becomes a partition of the external table ``<table>_folders``. The name itself is a view of the current
-    ones, so that it switches from one set to the next in a single step.
+    Each folder that is not yet ``known`` becomes a partition of an external table. The name itself is a view of the
+    current ones, so that it switches from one set to the next in a single step.
     """
-    name, backing = (f"`{database}`.`{table.name}{suffix}`" for suffix in ("", "_folders"))
-    own = [folder for folder in folders if root / folder != folder]
-    spark.sql(f"""
-        create table if not exists {backing} ({table.schema}, _folder string) using parquet
-        partitioned by (_folder) location {_quoted(root / "data")}""")
-    if own:
-        partitions = (f"partition (_folder = {_quoted(folder)}) location {_quoted(root / folder)}" for folder in own)
-        spark.sql(f"alter table {backing} add if not exists {' '.join(partitions)}")
-    sources = [f"{backing} where _folder in ({', '.join(map(_quoted, own)) or 'null'})"]
-    sources += [f"parquet.`{folder}`" for folder in folders if folder not in own]
-    columns = ", ".join(f"`{column}`" for column in table.columns)
-    rows = " union all ".join(f"select {columns} from {source}" for source in sources)
-    spark.sql(f"create or replace view {name} as {rows}")
+    selects = []
+    for levels, members in (by_levels(folders) or {("table",): []}).items():
+        columns = ", ".join(all_columns(table, levels))
+        if not levels:
+            selects += [f"select {columns} from parquet.`{folder}`" for folder in members]
+            continue
+        parts = [part for part in table.partitions if part.name in levels]
+        backing = f"`{database}`.`{'_'.join([table.name, *(part.name for part in parts), 'folders'])}`"
+        declared = ", ".join([*(f"{part.name} {part.type}" for part in parts), "_folder string"])
+        spark.sql(f"""
+            create table if not exists {backing} ({table.schema}) using parquet
+            partitioned by ({declared}) location {_quoted(root / DATA)}""")
+        if added := [_partition(parts, root, folder) for folder in members if folder not in known]:
+            spark.sql(f"alter table {backing} add if not exists {' '.join(added)}")
+        current = ", ".join(map(_quoted, members)) or "null"
+        selects.append(f"select {columns} from {backing} where _folder in ({current})")
+    spark.sql(f"create or replace view `{database}`.`{table.name}` as {' union all '.join(selects)}")
+
+
+def _partition(parts: Sequence[Partitioning], root: Folder, folder: str) -> str:
+    values = {**{part.name: part.value_in(folder) for part in parts}, "_folder": folder}
+    spec = (f"{name} = {'null' if value == NULL_PARTITION else _quoted(value)}" for name, value in values.items())
+    return f"partition ({', '.join(spec)}) location {_quoted(root / folder)}"
 
 
 def _quoted(text: str) -> str:

@@ -1,18 +1,15 @@
-"""Parquet tables that are written first and published afterwards.
+"""The atomic switch that plain Parquet lacks: tables are written to new folders first, and published afterwards.
 
-Every write goes to a new folder ``data/<id>/table=<name>``. A small numbered listing names the folders that make up
-each table, and publishing is the creation of the next listing. So readers never see half a write, and a job that
-changes several tables changes all or none. Nothing is overwritten or deleted.
-
-Plain Parquet cannot promise this: Spark's overwrite removes the old files first. Where a transactional table format is
-at hand, this is the one module to replace.
+A small numbered listing names the folders of each table, and publishing is the creation of the next listing. So
+readers never see half a write, and a job that changes several tables changes all or none. Where a transactional table
+format is at hand, this is the one module to replace.
 """
 
 from __future__ import annotations
 
 import json
 from collections.abc import Callable, Collection, Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import astuple, dataclass, replace
 from functools import lru_cache, partial
 from threading import RLock
 from uuid import uuid4
@@ -20,14 +17,17 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotelake.session import concurrently, report_frame
-from quotelake.sources import catalog
+from quotelake.session import concurrently
+from quotelake.sources import catalog, layout
 from quotelake.sources.files import Folder
 from quotelake.sources.scratch import scratch_folder
 from quotelake.sources.tables import Partitioning, Table
 
+DEFAULT_BUCKETS = 8
+
 _LISTINGS = "_listings"
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_INPUT_BYTES_PER_BUCKET = 1 << 30
+_MAX_SCRATCH_BUCKETS = 1024
 
 
 @dataclass(frozen=True)
@@ -41,6 +41,11 @@ class Write:
     def superseding(self, folders: Collection[str]) -> Write:
         return replace(self, supersedes=frozenset(folders))
 
+    def applied_to(self, folders: Sequence[str]) -> list[str]:
+        if not set(folders).issuperset(self.supersedes):
+            raise RuntimeError(f"{self.table.name} was rewritten by another job in the meantime")
+        return [*(folder for folder in folders if folder not in self.supersedes), *self.folders]
+
 
 class Database:
     """A folder of tables. One process at a time may write to it, from any number of threads.
@@ -49,77 +54,69 @@ class Database:
     table can be queried as ``name.table``. ``buckets`` applies to a new database and is remembered.
     """
 
-    def __init__(self, spark: SparkSession, location: str, name: str | None = None, buckets: int = 8):
-        self.spark = spark
-        self.name = name
-        self.folder = Folder(spark, location)
-        self._lock = RLock()
+    def __init__(self, spark: SparkSession, location: str, name: str | None = None, buckets: int = DEFAULT_BUCKETS):
+        if buckets < 1:
+            raise ValueError("a database needs at least one bucket")
+        self.spark, self.name, self.folder = spark, name, Folder(spark, location)
+        self._lock, self._exposed = RLock(), {}
         # A written folder never changes, so its files need to be listed only once.
-        self._scan = lru_cache(maxsize=16)(self._scan)
+        self._scan = lru_cache(maxsize=16)(partial(layout.read_folders, spark, self.folder))
         self._listing = {"number": 0, "buckets": buckets, "tables": {}, "marks": {}}
         if listings := self.folder.names(_LISTINGS):
             self._listing = json.loads(self.folder.read_text(f"{_LISTINGS}/{listings[-1]}"))
+        self.buckets: int = self._listing["buckets"]
         if name:
-            self.folder.make("data")
             catalog.create_database(spark, name, self.folder)
-            self._register(self._listing["tables"])
+            self._expose()
 
     @classmethod
-    def scratch(cls, spark: SparkSession, name: str | None = None) -> Database:
-        """A new database that lasts as long as the application. A ``name`` gets a unique suffix."""
-        return cls(spark, scratch_folder(spark), name and f"{name}_{uuid4().hex[:12]}")
+    def scratch(cls, spark: SparkSession, name: str | None = None, *, sized_for: str | None = None) -> Database:
+        """A new database that lasts as long as the application. A ``name`` gets a unique suffix.
+
+        With the folder of its input as ``sized_for``, it gets one hash bucket for each gigabyte there.
+        """
+        buckets = 1 + Folder(spark, sized_for).size() // _INPUT_BYTES_PER_BUCKET if sized_for else DEFAULT_BUCKETS
+        unique_name = name and f"{name}_{uuid4().hex[:12]}"
+        return cls(spark, scratch_folder(spark), unique_name, min(buckets, _MAX_SCRATCH_BUCKETS))
 
     def has(self, table: Table) -> bool:
         return table.name in self._current()["tables"]
 
+    def tables(self) -> dict[str, Table]:
+        """The published tables by name, with their schemas and partition columns."""
+        return {
+            name: Table(name, entry["schema"], partitions=tuple(Partitioning(*part) for part in entry["partitions"]))
+            for name, entry in self._current()["tables"].items()
+        }
+
     def mark(self, name: str, default: int = 0) -> int:
         """A progress counter that was published together with the rows that it describes."""
         return self._current()["marks"].get(name, default)
 
-    def folders(self, table: Table, partitions: Collection[object] | None = None) -> list[str]:
-        """The published folders of a table, or of some of its partitions."""
+    def folders(self, table: Table, pending: Sequence[Write] = ()) -> list[str]:
+        """The folders of a table as it is published, or as it will be after the ``pending`` writes."""
         folders = self._current()["tables"].get(table.name, {}).get("folders", [])
-        if partitions is None:
-            return folders
-        wanted = {_NULL_PARTITION if value is None else str(value) for value in partitions}
-        return [folder for folder in folders if table.partitioning.value_in(folder) in wanted]
-
-    def touched_folders(self, table: Table, rows: DataFrame) -> list[str]:
-        """The published folders of the partitions that ``rows`` fall into."""
-        if not self.folders(table):
-            return []
-        # There are never more partitions than days in the calendar, or than hash buckets.
-        partitions = rows.select(self._partition_value(table.partitioning)).distinct().collect()
-        return self.folders(table, [value for (value,) in partitions])
+        for write in pending:
+            folders = write.applied_to(folders) if write.table.name == table.name else folders
+        return folders
 
     def read(self, table: Table, folders: Sequence[str] | None = None) -> DataFrame:
-        """The table as it is published now, or just ``folders`` of it. Later writes don't affect the result."""
-        return self._scan(table.schema, tuple(self.folders(table) if folders is None else folders))
+        """The table as it is published now, or just ``folders`` of it. Later writes don't affect the result.
+
+        Partition columns are not shown, but a filter may name them, and then reads only those partitions.
+        """
+        partitions = table.partitions or self.tables().get(table.name, table).partitions
+        laid_out = replace(table, partitions=partitions).with_buckets(self.buckets)
+        return self._scan(laid_out, tuple(self.folders(table) if folders is None else folders)).select(*table.columns)
 
     def write(self, table: Table, rows: DataFrame) -> Write:
         """Write rows for ``table`` without publishing them."""
         return self.write_routed([table], rows, F.lit(table.name))[0]
 
-    def write_missing(self, table: Table, rows: DataFrame) -> Write:
-        """Write the distinct rows that ``table`` doesn't hold yet, so that repeating the append adds nothing."""
-        return self.write(table, rows.select(*table.columns).subtract(self.read(table)))
-
     def write_routed(self, tables: Sequence[Table], rows: DataFrame, target: Column) -> list[Write]:
-        """Write rows for several tables in one pass; ``target`` names the table that each row belongs to.
-
-        Only the first of the tables may be partitioned.
-        """
-        routes = {"table": target}
-        if partitioning := tables[0].partitioning:
-            routes[partitioning.name] = F.when(target.isin(tables[0].name), self._partition_value(partitioning))
-        columns = dict.fromkeys(column for table in tables for column in table.columns)
-        routed = rows.select(*columns, *(route.alias(name) for name, route in routes.items()))
-        if partitioning:
-            # Rebalancing gathers a small partition into one file and splits a large one over many tasks.
-            routed = routed.hint("rebalance", partitioning.name)
-        folder = f"data/{uuid4().hex}"
-        routed.write.partitionBy(*routes).parquet(self.folder / folder)
-        return [Write(table, self._leaves(f"{folder}/table={table.name}")) for table in tables]
+        """Write rows for several tables in one pass; ``target`` names the table that each row belongs to."""
+        laid_out = [table.with_buckets(self.buckets) for table in tables]
+        return list(map(Write, laid_out, layout.write_folders(self.folder, laid_out, rows, target)))
 
     def replacing(self, write: Write) -> Write:
         """``write`` as the whole new content of its table. On its own a write is an append."""
@@ -128,19 +125,17 @@ class Database:
     def publish(self, *writes: Write, marks: Mapping[str, int] | None = None) -> None:
         """Make the writes and marks visible, all at once."""
         with self._lock:
-            old = self._current()
+            old, declared = self._current(), self.tables()
             tables = dict(old["tables"])
-            for write in writes:
-                published = tables.get(write.table.name, {}).get("folders", [])
-                if not set(published).issuperset(write.supersedes):
-                    raise RuntimeError(f"{write.table.name} was rewritten by another job in the meantime")
-                kept = [folder for folder in published if folder not in write.supersedes]
-                tables[write.table.name] = {"schema": write.table.schema, "folders": [*kept, *write.folders]}
+            for table in (write.table for write in writes):
+                partitions = [astuple(part) for part in table.partitions or declared.get(table.name, table).partitions]
+                folders = self.folders(table, writes)
+                tables[table.name] = {"schema": table.schema, "partitions": partitions, "folders": folders}
             new = {**old, "number": old["number"] + 1, "tables": tables, "marks": {**old["marks"], **(marks or {})}}
             self.folder.write_text(_listing_file(new["number"]), json.dumps(new, indent=1))
             self._listing = new
             if self.name:
-                self._register({name: entry for name, entry in tables.items() if entry != old["tables"].get(name)})
+                self._expose()
 
     def publish_all(self, *writers: Callable[[], Write]) -> None:
         """Run the writers side by side and publish their writes together."""
@@ -158,36 +153,19 @@ class Database:
         writes = (Write(table, [Folder(self.spark, path).location]) for table, path in paths.items())
         self.publish(*map(self.replacing, writes))
 
-    def unused_folders(self) -> list[str]:
-        """Folders that no table refers to. They can be expired once no job is running on the database."""
-        used = {folder for entry in self._current()["tables"].values() for folder in entry["folders"]}
-        tables = (table for write in self.folder.names("data") for table in self._leaves(f"data/{write}"))
-        return [leaf for table in tables for leaf in self._leaves(table) if leaf not in used]
-
     def _current(self) -> dict:
         with self._lock:
             while self.folder.exists(following := _listing_file(self._listing["number"] + 1)):
                 self._listing = json.loads(self.folder.read_text(following))
             return self._listing
 
-    def _scan(self, schema: str, folders: tuple[str, ...]) -> DataFrame:
-        if not folders:
-            return report_frame(self.spark, [], schema)
-        paths = [self.folder / folder for folder in folders]
-        return self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
-
-    def _partition_value(self, partitioning: Partitioning) -> Column:
-        return F.expr(partitioning.value.replace(":buckets", str(self._listing["buckets"])))
-
-    def _leaves(self, folder: str) -> list[str]:
-        """The ``name=value`` subfolders of a folder, or else the folder itself if it has any data."""
-        names = [name for name in self.folder.names(folder) if not name.startswith(("_", "."))]
-        return [f"{folder}/{name}" for name in names if "=" in name] or ([folder] if names else [])
-
-    def _register(self, tables: Mapping[str, dict]) -> None:
+    def _expose(self) -> None:
+        current = {table: self.folders(table) for table in self.tables().values()}
         expose = partial(catalog.expose_table, self.spark, self.name, self.folder)
-        steps = (partial(expose, Table(name, entry["schema"]), entry["folders"]) for name, entry in tables.items())
+        changed = (table for table, folders in current.items() if folders != self._exposed.get(table))
+        steps = (partial(expose, table, current[table], set(self._exposed.get(table, ()))) for table in changed)
         concurrently(self.spark, *steps)
+        self._exposed = current
 
 
 def _listing_file(number: int) -> str:

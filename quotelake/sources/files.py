@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -29,6 +30,19 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path(relative)))
 
+    def partition_folders(self, relative: str, depth: int) -> list[str]:
+        """The ``name=value`` folders that lie ``depth`` levels below a subfolder; none if it is missing."""
+        if not self.exists(relative):
+            return []
+        literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self / relative)
+        found = self._fs.globStatus(self._new_path(literal + "/*=*" * depth))
+        paths = (status.getPath().toString().split("/") for status in found)
+        return sorted("/".join([relative, *levels[len(levels) - depth :]]) for levels in paths)
+
+    def size(self) -> int:
+        """The bytes in all files below the folder."""
+        return self._fs.getContentSummary(self._path("")).getLength()
+
     def make(self, relative: str = "") -> None:
         self._fs.mkdirs(self._path(relative))
 

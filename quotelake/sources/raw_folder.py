@@ -1,119 +1,166 @@
 """The raw landing folder: one JSON file per pull, in one subfolder per vendor function.
 
-Jobs see the folder as a table of ``path`` (relative), ``modified_at`` and ``content``. On disk, characters that
-a file system would misread, as in the symbols ``BRK/B``, ``TSX:RY`` or ``.DJI``, are percent-encoded. A name
-that is too long continues in a subfolder after ``%%``, which also stands in for an empty name.
+Jobs see the folder as a table of ``path`` (relative, as on disk), ``modified_at`` and ``content``. Spark's own file
+scans pass over empty files and names that start with a dot or an underscore, and hold the whole listing in one
+process. So here tasks list the names into a table, and other tasks read the files, several at a time.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import os
+import sys
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from functools import cache
+from hashlib import sha256
+from itertools import batched
+from math import ceil
 from urllib.parse import quote
 from uuid import uuid4
 
 import pyarrow as pa
 from pyarrow import fs
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotelake.session import report_frame
 from quotelake.sources.files import Folder
-from quotelake.sources.inputs import BRONZE_NAMES, FILE_STREAM_OPTIONS, SCHEMAS
+from quotelake.sources.inputs import BRONZE_NAMES
+from quotelake.sources.scratch import materialize
 
-_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-_SPLITS_PER_TASK = 256
-_HIDDEN = (".", "_")
+# Tasks carry this module's code with them, so executors don't need the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+_FILES_PER_TASK = 10_000
+_CONCURRENT_REQUESTS = 16
+_DRAFT = ".draft-"
 _MAX_NAME = 240
-_FILLER = "%%"
 
 
 def read_raw_folder(spark: SparkSession, raw_folder: str) -> DataFrame:
-    """The files below ``raw_folder``; none if it is missing."""
-    folder = Folder(spark, raw_folder)
-    if not folder.exists():
-        return report_frame(spark, [], SCHEMAS["raw_files"])
-    scan = spark.read.load(folder.location, "binaryFile", _FILE_SCHEMA, recursiveFileLookup=True)
-    return _as_listing(_pack_small_files(scan).unionByName(_skipped_files(spark, folder)), folder)
+    """Every file below ``raw_folder``, as it is listed now; none if the folder is missing."""
+    return read_raw_files(list_raw_folder(spark, raw_folder), raw_folder)
+
+
+def list_raw_folder(spark: SparkSession, raw_folder: str) -> DataFrame:
+    """The ``path`` of every file. Each function's folder is listed by a task of its own, and the rest by another."""
+    uri = _arrow_uri(Folder(spark, raw_folder))
+    tops = [*(f"{name}/" for name in BRONZE_NAMES), ""]
+
+    def list_paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, root = fs.FileSystem.from_uri(uri)
+
+        def walk(folder: str) -> Iterator[str]:
+            for name, is_folder in _entries(system, f"{root}/{folder}"):
+                if not is_folder and not f"{folder}{name}".startswith(_DRAFT):
+                    yield os.fsencode(f"{folder}{name}").decode(errors="replace")
+                elif is_folder and f"{folder}{name}/" not in tops:
+                    yield from walk(f"{folder}{name}/")
+
+        for number in (number for batch in batches for number in batch["id"].to_pylist()):
+            for paths in batched(walk(tops[number]), _FILES_PER_TASK):
+                yield pa.record_batch({"path": paths})
 
+    return spark.range(0, len(tops), 1, len(tops)).mapInArrow(list_paths, "path string")
 
-def stream_raw_folder(spark: SparkSession, raw_folder: str, files_per_batch: int = 100_000) -> DataFrame:
-    """The files that arrive below ``raw_folder``, as a stream. It cannot see empty or hidden files."""
-    folder = Folder(spark, raw_folder)
-    folder.make()
-    reader = spark.readStream.options(**FILE_STREAM_OPTIONS, maxFilesPerTrigger=files_per_batch)
-    files = reader.load(folder.location, "binaryFile", _FILE_SCHEMA)
-    return _as_listing(files.coalesce(spark.sparkContext.defaultParallelism), folder)
+
+def read_raw_files(paths: DataFrame, raw_folder: str) -> DataFrame:
+    """The files with these paths. Only the columns that a query uses are fetched; a vanished file has null for both."""
+    spark = paths.sparkSession
+    uri, listing = _arrow_uri(Folder(spark, raw_folder)), materialize(paths.select("path"))
+
+    def each_file(fetch: Callable, result: pa.DataType) -> Callable[[pa.Array], pa.Array]:
+        def fetch_all(names: pa.Array) -> pa.Array:
+            system, root = fs.FileSystem.from_uri(uri)
+            found = _overlapped(system, lambda name: fetch(system, f"{root}/{name}"), names.to_pylist())
+            return pa.array(found, result)
+
+        return fetch_all
+
+    modified_at = F.arrow_udf(each_file(_modified_micros, pa.timestamp("us")), "timestamp_ntz")
+    content = F.arrow_udf(each_file(_content, pa.binary()), "binary")
+    tasks = max(spark.sparkContext.defaultParallelism, ceil(listing.count() / _FILES_PER_TASK))
+    return listing.repartition(tasks, "path").select(
+        "path", modified_at("path").alias("modified_at"), content("path").cast("string").alias("content")
+    )
 
 
 def write_raw_files(files: DataFrame, raw_folder: str) -> int:
     """Write each row's ``content`` to ``<raw_folder>/<subfolder>/<file_name>`` and return the number of files.
 
     Spark's writers choose their own file names, so tasks write these through Arrow's file systems. A file appears
-    whole or not at all, and a repeated task writes the same bytes again.
+    whole or not at all, and a repeated task writes the same bytes again. See :func:`name_on_disk` for odd names.
     """
     uri = _arrow_uri(Folder(files.sparkSession, raw_folder))
     # An object store shows an upload only when it is complete; elsewhere a rename does the same.
     needs_rename = uri.startswith(("file:", "hdfs:", "viewfs:"))
 
-    def on_disk(name: str) -> str:
-        encoded = quote(name, safe=" ()^+")
-        if encoded.startswith(_HIDDEN):
-            encoded = f"%{ord(encoded[0]):02X}{encoded[1:]}"
-        pieces = (encoded[start : start + _MAX_NAME] for start in range(0, len(encoded), _MAX_NAME))
-        return f"/{_FILLER}".join(pieces) or _FILLER
-
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = fs.FileSystem.from_uri(uri)
         create_folder = cache(system.create_dir)
+
+        def write_file(row: dict[str, str]) -> None:
+            folder = f"{root}/{name_on_disk(row['subfolder'])}"
+            target = f"{folder}/{name_on_disk(row['file_name'])}"
+            create_folder(folder)
+            draft = f"{root}/{_DRAFT}{uuid4().hex}" if needs_rename else target
+            with system.open_output_stream(draft, compression=None) as stream:
+                stream.write(row["content"].encode())
+            if needs_rename:
+                system.move(draft, target)
+
         for batch in batches:
-            for subfolder, file_name, content in zip(*batch.columns):
-                target = f"{root}/{on_disk(subfolder.as_py())}/{on_disk(file_name.as_py())}"
-                create_folder(target.rpartition("/")[0])
-                draft = f"{root}/.draft-{uuid4().hex}" if needs_rename else target
-                with system.open_output_stream(draft, compression=None) as stream:
-                    stream.write(content.as_buffer())
-                if needs_rename:
-                    system.move(draft, target)
-            yield pa.RecordBatch.from_pydict({"files": [batch.num_rows]})
+            yield pa.record_batch({"files": [len(_overlapped(system, write_file, batch.to_pylist()))]})
 
     written = files.select("subfolder", "file_name", "content").mapInArrow(write, "files bigint")
     return written.agg(F.sum("files")).first()[0] or 0
 
 
-def _skipped_files(spark: SparkSession, folder: Folder) -> DataFrame:
-    """The loadable files that Spark's scans pass over without a word: those that are empty or have a hidden name."""
-    uri, location = _arrow_uri(folder), folder.location
+def name_on_disk(name: str) -> str:
+    """A name that every file system takes as one visible entry, so that the file lands where the load looks for it.
 
-    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, root = fs.FileSystem.from_uri(uri)
-        for subfolder in (BRONZE_NAMES[number] for batch in batches for number in batch["id"].to_pylist()):
-            for file in system.get_file_info(fs.FileSelector(f"{root}/{subfolder}", allow_not_found=True)):
-                if file.is_file and file.extension == "json" and (not file.size or file.base_name.startswith(_HIDDEN)):
-                    with system.open_input_file(file.path) as opened:
-                        details = {"modificationTime": file.mtime, "length": file.size, "content": opened.read()}
-                    yield pa.RecordBatch.from_pylist([{"path": f"{location}/{subfolder}/{file.base_name}", **details}])
+    Characters such as those in ``BRK/B``, ``TSX:RY`` or ``.DJI`` are percent-encoded, and the middle of a very long
+    name gives way to its hash. The envelope inside still has the exact symbol.
+    """
+    encoded = quote(name, safe=" ()^+")
+    if encoded.startswith((".", "_")):
+        encoded = f"%{ord(encoded[0]):02X}{encoded[1:]}"
+    if len(encoded) > _MAX_NAME:
+        encoded = f"{encoded[: _MAX_NAME // 3]}%%{sha256(encoded.encode()).hexdigest()}{encoded[-_MAX_NAME // 3 :]}"
+    return encoded or "%%"
 
-    return spark.range(len(BRONZE_NAMES), numPartitions=len(BRONZE_NAMES)).mapInArrow(find, _FILE_SCHEMA)
 
+def _entries(system: fs.FileSystem, folder: str) -> Iterator[tuple[str, bool]]:
+    """The names in a folder, and whether each is a folder. A mounted file system yields them one at a time."""
+    if system.get_file_info(folder.rstrip("/")).type != fs.FileType.Directory:
+        return
+    if isinstance(system, fs.LocalFileSystem):
+        with os.scandir(folder) as entries:
+            yield from ((entry.name, entry.is_dir()) for entry in entries)
+    else:
+        yield from ((entry.base_name, not entry.is_file) for entry in system.get_file_info(fs.FileSelector(folder)))
 
-def _arrow_uri(folder: Folder) -> str:
-    return quote(folder.location.replace("s3a://", "s3://", 1), safe=":/@")
 
+def _overlapped(system: fs.FileSystem, request: Callable, arguments: Iterable) -> list:
+    """The answers to some requests, in order. A remote store gets several at once, as each is mostly waiting."""
+    if isinstance(system, fs.LocalFileSystem):
+        return list(map(request, arguments))
+    with ThreadPoolExecutor(_CONCURRENT_REQUESTS) as pool:
+        return list(pool.map(request, arguments))
 
-def _pack_small_files(scan: DataFrame) -> DataFrame:
-    """Give each task of a scan thousands of raw files instead of dozens, but keep all cores busy.
 
-    Spark reckons every file at 4 MB or more. Left at that, a load would write a tiny Parquet file per 32 pulls.
-    """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.coalesce(max(cores, scan.rdd.getNumPartitions() // _SPLITS_PER_TASK))
+def _modified_micros(system: fs.FileSystem, path: str) -> int | None:
+    nanoseconds = system.get_file_info(path).mtime_ns
+    return None if nanoseconds is None else nanoseconds // 1000
 
 
-def _as_listing(files: DataFrame, folder: Folder) -> DataFrame:
-    relative = f"regexp_replace(substr(path, {len(folder.location) + 2}), '/?{_FILLER}', '')"
-    return files.selectExpr(
-        f"coalesce(try_url_decode(replace({relative}, '+', '%2B')), {relative}) as path",
-        "timestamp_ntz '1970-01-01' + unix_micros(modificationTime) * interval '0.000001' second as modified_at",
-        "cast(content as string) as content",
-    )
+def _content(system: fs.FileSystem, path: str) -> bytes | None:
+    try:
+        with system.open_input_stream(path, compression=None) as stream:
+            return stream.read()
+    except FileNotFoundError:
+        return None
+
+
+def _arrow_uri(folder: Folder) -> str:
+    return quote(folder.location.replace("s3a://", "s3://", 1), safe=":/@")

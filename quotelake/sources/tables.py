@@ -2,39 +2,44 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark.sql.types import StructType
 
+# What Spark calls the folder of a null partition value.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 @dataclass(frozen=True)
 class Partitioning:
-    """A table's subfolders: ``name=value``, where the value is a SQL expression over its columns."""
+    """A partition column. Its ``value`` is a SQL expression over the table's column ``source``."""
 
     name: str
+    source: str
     value: str
+    type: str = "date"
 
     def value_in(self, folder: str) -> str:
         """The partition value that a folder is named after, as text; empty if it is no such partition."""
-        return folder.partition(f"/{self.name}=")[2]
+        return folder.partition(f"/{self.name}=")[2].partition("/")[0]
 
     @classmethod
     def by_quarter(cls, column: str) -> Partitioning:
-        return cls("quarter", f"trunc(cast({column} as date), 'quarter')")
+        return cls("quarter", column, f"trunc(cast({column} as date), 'quarter')")
 
     @classmethod
     def by_month(cls, column: str) -> Partitioning:
-        return cls("month", f"trunc(cast({column} as date), 'month')")
+        return cls("month", column, f"trunc(cast({column} as date), 'month')")
 
     @classmethod
-    def by_day(cls, column: str) -> Partitioning:
-        return cls("day", f"cast({column} as date)")
+    def by_day(cls, column: str, name: str = "day") -> Partitioning:
+        return cls(name, column, f"cast({column} as date)")
 
     @classmethod
     def by_hash(cls, column: str) -> Partitioning:
         """One subfolder per hash bucket. Their number is a setting of the database."""
-        return cls("bucket", f"pmod(xxhash64({column}), :buckets)")
+        return cls("bucket", column, f"pmod(xxhash64({column}), :buckets)", "bigint")
 
 
 @dataclass(frozen=True)
@@ -44,8 +49,16 @@ class Table:
     name: str
     schema: str
     key: tuple[str, ...] = ()
-    partitioning: Partitioning | None = None
+    partitions: tuple[Partitioning, ...] = ()
 
     @cached_property
     def columns(self) -> list[str]:
         return StructType.fromDDL(self.schema).names
+
+    def with_buckets(self, count: int) -> Table:
+        """The table as a database with so many hash buckets lays it out."""
+        bound = (replace(part, value=part.value.replace(":buckets", str(count))) for part in self.partitions)
+        return replace(self, partitions=tuple(bound))
+
+    def partition_of(self, folder: str) -> tuple[str, ...]:
+        return tuple(part.value_in(folder) for part in self.partitions)

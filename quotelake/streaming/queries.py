@@ -54,13 +54,13 @@ def stream_pull_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_feed_silences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stretch in which a symbol went unpulled for longer than the warning limit."""
-    database, names = Database.scratch(spark), [f"bronze_{name}" for name in BRONZE_NAMES]
+    database, names = Database.scratch(spark, sized_for=data_dir), [f"bronze_{name}" for name in BRONZE_NAMES]
     logs = {name: read_table(spark, data_dir, name).drop("raw_json") for name in names}
     replay(spark, logs, lambda inbox: STREAMING_JOBS["silences"](inbox, database))
     return silences.current_silences(database)
 
 
 def _replayed(spark: SparkSession, data_dir: str, log: str, job: str, **options: DataFrame) -> Database:
-    database, logs = Database.scratch(spark), {log: read_payloads(spark, data_dir, log)}
+    database, logs = Database.scratch(spark, sized_for=data_dir), {log: read_payloads(spark, data_dir, log)}
     replay(spark, logs, lambda inbox: STREAMING_JOBS[job](inbox, database, **options))
     return database

@@ -1,13 +1,14 @@
 """Streams that monitor the fetch job's log of requests.
 
-A watermark would bound the state of these jobs by dropping late rows. Instead, runs and pairs keep the requests in
-a narrow table partitioned by day, and each batch repairs only the stretch of time around its own requests.
+A watermark would bound the state of these jobs by dropping late rows. Instead, each job keeps the requests in a narrow
+table partitioned by day, and each batch reads and repairs only the days around its own requests.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from dataclasses import dataclass, replace
-from datetime import date, timedelta
+from datetime import timedelta
 from functools import cached_property
 
 from pyspark.sql import DataFrame, Window
@@ -18,8 +19,9 @@ from quotelake.functions.stamps import time_cell
 from quotelake.ingest.responses import classify_responses, distinct_requests
 from quotelake.operators.intervals import with_island_start
 from quotelake.operators.relational import join_null_safe
-from quotelake.plans.merge import write_changes
+from quotelake.plans.merge import write_missing
 from quotelake.sources.database import Database
+from quotelake.sources.pruning import partitions_of, touched_folders
 from quotelake.sources.scratch import materialize
 from quotelake.sources.tables import Partitioning, Table
 from quotelake.streaming.runner import start_stream
@@ -27,30 +29,39 @@ from quotelake.streaming.runner import start_stream
 MAX_PAUSE = timedelta(minutes=5)
 MAX_PAIR_DELAY = timedelta(seconds=60)
 
+_BY_ACCOUNT = Partitioning.by_hash("account_id")
+_BY_DAY_AND_ACCOUNT = (Partitioning.by_day("requested_at"), _BY_ACCOUNT)
+
 HOURLY_OUTCOMES = Table(
     "hourly_outcomes",
     "hour_start timestamp_ntz, function string, outcome string, requests bigint, body_bytes bigint",
     key=("hour_start", "function", "outcome"),
-    partitioning=Partitioning.by_month("hour_start"),
+    partitions=(Partitioning.by_day("hour_start"),),
+)
+COUNTED_REQUESTS = Table(
+    "counted_requests",
+    "request_id bigint, hour_start timestamp_ntz, function string, outcome string, body_bytes bigint",
+    key=("request_id",),
+    partitions=HOURLY_OUTCOMES.partitions,
 )
 FETCH_RUNS = Table(
     "fetch_runs",
     "account_id bigint, started_at timestamp_ntz, ended_at timestamp_ntz, "
     "requests bigint, symbols bigint, failed bigint",
     key=("account_id", "started_at"),
-    partitioning=Partitioning.by_day("started_at"),
+    partitions=(Partitioning.by_day("started_at"), Partitioning.by_day("ended_at", "last_day"), _BY_ACCOUNT),
 )
 PULL_PAIRS = Table(
     "pull_pairs",
     "price_request_id bigint, account_id bigint, symbol string, requested_at timestamp_ntz, "
     "overview_request_id bigint, overview_requested_at timestamp_ntz",
     key=("price_request_id",),
-    partitioning=Partitioning.by_day("requested_at"),
+    partitions=_BY_DAY_AND_ACCOUNT,
 )
 RUN_REQUESTS = Table(
     "fetch_run_requests",
     "request_id bigint, account_id bigint, requested_at timestamp_ntz, function string, symbol string, outcome string",
-    partitioning=Partitioning.by_day("requested_at"),
+    partitions=_BY_DAY_AND_ACCOUNT,
 )
 PAIR_REQUESTS = replace(RUN_REQUESTS, name="pull_pair_requests")
 
@@ -60,22 +71,21 @@ _PAIR_KEY = ["account_id", "symbol"]
 def monitor_outcomes(responses: DataFrame, database: Database, every: str | None = None) -> StreamingQuery:
     """Keep ``hourly_outcomes`` current: requests and bytes per hour, function and outcome, each request once.
 
-    The state holds one id per request, which is why the recommended session keeps state on disk, in RocksDB.
+    The copies of a request share its time, so a batch looks for them only among the ids counted on its own days.
     """
     hour_start = "cast(concat(left(cast(requested_at as string), 13), ':00:00') as timestamp_ntz) as hour_start"
-    totals = (
-        classify_responses(responses)
-        .selectExpr("request_id", hour_start, "function", "outcome", "coalesce(octet_length(body), 0) as bytes")
-        .dropDuplicates(["request_id"])
-        .groupBy(*HOURLY_OUTCOMES.key)
-        .agg(F.count("*").alias("requests"), F.sum("bytes").alias("body_bytes"))
-    )
+    body_bytes = "bigint(coalesce(octet_length(body), 0)) as body_bytes"
 
-    def store(updated: DataFrame, _: int) -> None:
-        changed = materialize(updated.withColumn("action", F.lit("updated")))
-        database.publish(write_changes(database, HOURLY_OUTCOMES, changed))
+    def count(batch: DataFrame, _: int) -> None:
+        arrived = classify_responses(batch).selectExpr("request_id", hour_start, "function", "outcome", body_bytes)
+        noted = write_missing(database, COUNTED_REQUESTS, materialize(arrived))
+        new = database.read(COUNTED_REQUESTS, noted.folders).withColumn("requests", F.lit(1)).drop("request_id")
+        touched = touched_folders(database, HOURLY_OUTCOMES, new)
+        hours = database.read(HOURLY_OUTCOMES, touched).unionByName(new).groupBy(*HOURLY_OUTCOMES.key)
+        totals = hours.agg(*(F.sum(column).alias(column) for column in ("requests", "body_bytes")))
+        database.publish(noted, database.write(HOURLY_OUTCOMES, totals).superseding(touched))
 
-    return start_stream(totals, database, HOURLY_OUTCOMES.name, store, every, output_mode="update")
+    return start_stream(responses, database, HOURLY_OUTCOMES.name, count, every)
 
 
 def fetch_runs(requests: DataFrame) -> DataFrame:
@@ -102,16 +112,16 @@ def track_fetch_runs(responses: DataFrame, database: Database, every: str | None
 
     def repair(batch: DataFrame, _: int) -> None:
         arrived = materialize(distinct_requests(batch))
-        reach = _spans(arrived, ["account_id"], MAX_PAUSE)
+        reach = _Scope(database, _spans(arrived, ["account_id"], MAX_PAUSE), ["account_id"])
         spans = (
-            join_null_safe(database.read(FETCH_RUNS), reach, ["account_id"])
+            join_null_safe(database.read(FETCH_RUNS, reach.folders(FETCH_RUNS)), reach.spans, ["account_id"])
             .where("ended_at >= since and started_at <= until")
             .groupBy("account_id")
             .agg(F.min("started_at").alias("since"), F.max("ended_at").alias("until"))
         )
-        scope = _Scope(materialize(spans), ["account_id"])
-        requests = scope.requests(database, RUN_REQUESTS, arrived)
-        touched = database.folders(FETCH_RUNS, scope.days)
+        scope = _Scope(database, materialize(spans), ["account_id"])
+        requests = scope.requests(RUN_REQUESTS, arrived)
+        touched = scope.folders(FETCH_RUNS)
         runs = scope.outside(database.read(FETCH_RUNS, touched), "started_at").unionByName(fetch_runs(requests))
         database.publish_all(
             lambda: database.write(FETCH_RUNS, runs).superseding(touched),
@@ -157,11 +167,11 @@ def track_pull_pairs(responses: DataFrame, database: Database, every: str | None
     def repair(batch: DataFrame, _: int) -> None:
         arrived = materialize(distinct_requests(batch).where("outcome = 'ok'"))
         reach = _spans(arrived, _PAIR_KEY, MAX_PAIR_DELAY)
-        scope = _Scope(reach, _PAIR_KEY)
-        requests = scope.requests(database, PAIR_REQUESTS, arrived)
+        scope = _Scope(database, reach, _PAIR_KEY)
+        requests = scope.requests(PAIR_REQUESTS, arrived)
         # A price request after the last arrival keeps its partner, which may lie beyond the scope.
-        affected = _Scope(reach.withColumn("until", F.col("until") - F.lit(MAX_PAIR_DELAY)), _PAIR_KEY)
-        touched = database.folders(PULL_PAIRS, scope.days)
+        affected = _Scope(database, reach.withColumn("until", F.col("until") - F.lit(MAX_PAIR_DELAY)), _PAIR_KEY)
+        touched = scope.folders(PULL_PAIRS)
         pairs = affected.outside(database.read(PULL_PAIRS, touched)).unionByName(affected.inside(pull_pairs(requests)))
         database.publish_all(
             lambda: database.write(PULL_PAIRS, pairs).superseding(touched),
@@ -181,14 +191,27 @@ def _spans(requests: DataFrame, keys: list[str], margin: timedelta) -> DataFrame
 class _Scope:
     """What a batch has to repair: for each of some keys, one span of time from ``since`` to ``until``."""
 
+    database: Database
     spans: DataFrame
     keys: list[str]
 
     @cached_property
-    def days(self) -> list[date]:
-        """The distinct days that the spans cover."""
-        covered = self.spans.selectExpr("explode(sequence(cast(since as date), cast(until as date)))").distinct()
-        return [day for (day,) in covered.collect()]
+    def days_by_bucket(self) -> dict[str, list[str]]:
+        """The days that the spans cover in each hash bucket of accounts."""
+        days = "explode(sequence(cast(since as date), cast(until as date))) as requested_at"
+        covered = defaultdict(list)
+        for day, bucket in partitions_of(self.database, RUN_REQUESTS, self.spans.selectExpr("account_id", days)):
+            covered[bucket].append(day)
+        return covered
+
+    def folders(self, table: Table) -> list[str]:
+        """The folders in scope, of a table that is partitioned by a day, or a first and a last one, and by account."""
+
+        def is_in_scope(folder: str) -> bool:
+            *days, bucket = table.partition_of(folder)
+            return any(days[0] <= day <= days[-1] for day in self.days_by_bucket.get(bucket, ()))
+
+        return list(filter(is_in_scope, self.database.folders(table)))
 
     def inside(self, rows: DataFrame, time: str = "requested_at") -> DataFrame:
         matched = join_null_safe(rows, self.spans, self.keys)
@@ -198,8 +221,8 @@ class _Scope:
         matched = join_null_safe(rows, self.spans, self.keys, "left")
         return matched.where(f"({time} between since and until) is not true").select(*rows.columns)
 
-    def requests(self, database: Database, log: Table, arrived: DataFrame) -> DataFrame:
+    def requests(self, log: Table, arrived: DataFrame) -> DataFrame:
         """The arrived requests and the stored ones in scope, each once; ``is_new`` marks those not stored yet."""
-        stored = self.inside(database.read(log, database.folders(log, self.days)))
+        stored = self.inside(self.database.read(log, self.folders(log)))
         both = stored.withColumn("is_new", F.lit(False)).unionByName(arrived.withColumn("is_new", F.lit(True)))
         return materialize(both.groupBy(*log.columns).agg(F.every("is_new").alias("is_new")))

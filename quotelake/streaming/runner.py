@@ -26,7 +26,6 @@ def start_stream(
     name: str,
     apply_batch: Callable[[DataFrame, int], object],
     every: str | None = None,
-    output_mode: str = "append",
 ) -> StreamingQuery:
     """Feed a stream's batches to ``apply_batch``, which must tolerate getting the last one again after a restart.
 
@@ -39,7 +38,7 @@ def start_stream(
             apply_batch(batch, batch_id)
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = stream.writeStream.outputMode(output_mode).foreachBatch(apply_and_tidy_up).trigger(**trigger)
+    writer = stream.writeStream.foreachBatch(apply_and_tidy_up).trigger(**trigger)
     return writer.start(checkpointLocation=database.folder / f"_streams/{name}")
 
 

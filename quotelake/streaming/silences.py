@@ -13,40 +13,46 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quotelake.functions.stamps import pull_time, time_cell
 from quotelake.operators.intervals import with_island_start
+from quotelake.operators.relational import join_null_safe
+from quotelake.plans.merge import write_recomputed
 from quotelake.quality.freshness import WARN_AFTER, staleness
 from quotelake.sources.database import Database
+from quotelake.sources.pruning import read_buckets
+from quotelake.sources.scratch import materialize
 from quotelake.sources.tables import Partitioning, Table
 from quotelake.streaming.runner import start_stream
 
 PULL_STRETCHES = Table(
     "pull_stretches",
     "table_name string, symbol string, first_pull timestamp_ntz, last_pull timestamp_ntz, next_pull timestamp_ntz",
-    partitioning=Partitioning.by_hash("symbol"),
+    key=("table_name", "symbol", "first_pull"),
+    partitions=(Partitioning.by_quarter("first_pull"), Partitioning.by_hash("symbol")),
 )
 
 _FEED = ["table_name", "symbol"]
 
 
 def track_silences(pulls: DataFrame, database: Database, every: str | None = None) -> StreamingQuery:
-    """Keep ``pull_stretches`` current from a stream of stacked bronze rows."""
+    """Keep ``pull_stretches`` current from a stream of stacked bronze rows, writing only what changed."""
 
     def absorb(batch: DataFrame, _: int) -> None:
-        arrived = (
+        arrived = materialize(
             batch.select(*_FEED, pull_time().alias("pulled_at"))
             .groupBy(*_FEED, time_cell("pulled_at", WARN_AFTER).alias("cell"))
             .agg(F.min("pulled_at").alias("first_pull"), F.max("pulled_at").alias("last_pull"))
             .where("symbol is not null and first_pull is not null")
             .drop("cell")
         )
-        touched = database.touched_folders(PULL_STRETCHES, batch)
-        pieces = database.read(PULL_STRETCHES, touched).drop("next_pull").unionByName(arrived)
+        stored = read_buckets(database, PULL_STRETCHES, arrived.select("symbol"))
+        stale = join_null_safe(stored, arrived.select(*_FEED), _FEED, "semi")
+        pieces = stale.drop("next_pull").unionByName(arrived)
         stretches = (
             with_island_start(pieces, _FEED, "first_pull", "last_pull", WARN_AFTER)
             .groupBy(*_FEED, F.col("island_start").alias("first_pull"))
             .agg(F.max("last_pull").alias("last_pull"))
             .withColumn("next_pull", F.lead("first_pull").over(Window.partitionBy(*_FEED).orderBy("first_pull")))
         )
-        database.publish(database.write(PULL_STRETCHES, stretches).superseding(touched))
+        database.publish(write_recomputed(database, PULL_STRETCHES, stale, stretches))
 
     return start_stream(pulls.select(*_FEED, "ingested_at"), database, PULL_STRETCHES.name, absorb, every)
 

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from quotelake.ingest.bronze import write_files
+from quotelake.ingest.bronze import append_unseen_files, write_files
 from quotelake.models.fact import with_company
 from quotelake.models.prices import BAR_VALUES, staged_prices_and_rejects
 from quotelake.models.screening import accepted
@@ -35,6 +36,20 @@ def ingest_raw_files(files: DataFrame, database: Database, every: str | None = N
     return start_stream(files, database, name, append, every)
 
 
+def watch_raw_folder(raw_folder: str, database: Database, every: str | None = None) -> StreamingQuery:
+    """Append each file that arrives in a raw folder to bronze, or to the quarantine, exactly once.
+
+    The stream itself only sets the pace. Each batch looks for files with the reader of the batch loads, so both see
+    the same ones, and the paths already loaded are a table instead of a set in memory.
+    """
+    ticks = database.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+
+    def append(tick: DataFrame, _: int) -> None:
+        append_unseen_files(database, raw_folder)
+
+    return start_stream(ticks, database, "raw_folder", append, every)
+
+
 def maintain_profiles(overview: DataFrame, database: Database, every: str | None = None) -> StreamingQuery:
     """Keep ``stg_overview`` current from a stream of bronze profile pulls."""
     return start_stream(overview, database, "profiles", lambda batch, _: upsert_profiles(database, batch), every)
@@ -53,10 +68,9 @@ def maintain_fact(
     def upsert(batch: DataFrame, _: int) -> None:
         screened = materialize(staged_prices_and_rejects(batch))
         bars = accepted(screened).select(*STG_DAILY_PRICES.columns)
-        touched = database.touched_folders(STREAMED_FACT, bars)
-        incoming = with_company(bars, dimension)
+        attach = partial(with_company, dimension=dimension)
         database.publish_all(
-            lambda: write_upsert(database, STREAMED_FACT, incoming, "ingested_at_ts", BAR_VALUES, touched),
+            lambda: write_upsert(database, STREAMED_FACT, bars, "ingested_at_ts", BAR_VALUES, attach),
             lambda: write_rejects(database, screened, STG_DAILY_PRICES_QUARANTINE),
         )
 

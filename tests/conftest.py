@@ -30,6 +30,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -51,6 +53,19 @@ def uncoalesced_spark(spark):
     return session
 
 
+@pytest.fixture
+def folders_read(monkeypatch) -> set[str]:
+    """Gathers the folders that are read from any database."""
+    read, seen = Database.read, set()
+
+    def noting(database, table, folders=None):
+        seen.update(database.folders(table) if folders is None else folders)
+        return read(database, table, folders)
+
+    monkeypatch.setattr(Database, "read", noting)
+    return seen
+
+
 @pytest.fixture
 def interrupt(monkeypatch):
     """Run a job that stops, as if killed, when it is about to publish for the n-th time; tell whether it did."""

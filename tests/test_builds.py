@@ -92,9 +92,9 @@ def test_an_update_equals_a_rebuild_however_often_it_is_interrupted_or_repeated(
         incremental.upsert_profiles(database, new.overview)
         return incremental.refresh_fact(database, new)
 
-    stops = next(n for n in count(3) if not interrupt(update, at_publish=n))
+    stops = next(n for n in count(1) if not interrupt(update, at_publish=n))
     folders = database.folders(FCT_DAILY_PRICES)
-    assert stops > 3 and update().isEmpty() and database.folders(FCT_DAILY_PRICES) == folders
+    assert stops == 3 and update().isEmpty() and database.folders(FCT_DAILY_PRICES) == folders
     for name, rebuilt in all_models(old.union(new)).items():
         assert rows_of(database.read(MODELS[name])) == rows_of(rebuilt)
     feed = rows_of(database.read(incremental.FACT_FEED), *FCT_DAILY_PRICES.columns)
@@ -102,6 +102,58 @@ def test_an_update_equals_a_rebuild_however_often_it_is_interrupted_or_repeated(
     assert [database.read(quarantine).count() for quarantine in QUARANTINES] == [1, 2, 1]
 
 
+def test_a_refresh_that_stops_leaves_no_trace_for_one_with_other_pulls(spark, database, interrupt):
+    old, lost = bronze(spark, PROFILES, PRICES), bronze(spark, LATE_PROFILES, LATE_PRICES)
+    other = bronze(spark, prices=[price_row("BBB", stamp("2024-04-02"), series({DAYS[0]: bar("5")}))])
+    build_warehouse(old, database)
+    assert interrupt(lambda: incremental.refresh_fact(database, lost))
+    assert not interrupt(lambda: incremental.refresh_fact(database, other), at_publish=2)
+    for name, rebuilt in all_models(old.union(other)).items():
+        assert rows_of(database.read(MODELS[name])) == rows_of(rebuilt)
+    assert rows_of(database.read(incremental.FACT_FEED), "symbol", "close_price") == {("BBB", 5): 1}
+
+
+def test_a_fact_is_never_taken_for_current_after_a_model_under_it_was_updated_alone(spark, database):
+    old, new = bronze(spark, PROFILES, PRICES), bronze(spark, prices=LATE_PRICES[:2])
+    build_warehouse(old, database)
+    incremental.upsert_prices(database, new.time_series_daily)
+    with pytest.raises(incremental.NeedsFullBuildError):
+        incremental.refresh_fact(database, bronze(spark))
+    assert build_warehouse(old, database, resume=True)[FCT_DAILY_PRICES.name].action == "built"
+    assert rows_of(database.read(FCT_DAILY_PRICES)) == rows_of(all_models(old.union(new))[FCT_DAILY_PRICES.name])
+
+
+def test_an_update_reads_and_rewrites_only_what_is_near_its_pulls(spark, tmp_path, folders_read):
+    database, symbols = Database(spark, str(tmp_path), buckets=8), [f"S{n}" for n in range(40)]
+    bars = series({day: bar("1") for day in ("2023-06-01", "2024-03-15")})
+    prices = [price_row(symbol, stamp("2024-04-01"), bars) for symbol in symbols]
+    build_warehouse(bronze(spark, [overview_row(symbol, stamp("2024-01-10")) for symbol in symbols], prices), database)
+
+    def stored() -> set[str]:
+        return {folder for table in database.tables().values() for folder in database.folders(table)}
+
+    def update(symbol: str) -> tuple[set[str], set[str], set[str]]:
+        """The old folders that a pull of one bar reads, those that it replaces, and those that it adds."""
+        before, pull = stored(), price_row(symbol, stamp("2024-04-02"), series({"2024-03-15": bar("2")}))
+        folders_read.clear()
+        incremental.refresh_fact(database, bronze(spark, prices=[pull]))
+        return folders_read & before, before - stored(), stored() - before
+
+    read, replaced, _ = update("S1")
+    assert len({folder.partition("/bucket=")[2] for folder in read}) == 1
+    assert len(read) == 3 and len(replaced) == 2 and not any("=2023-" in folder for folder in read)
+    assert update("S1")[1:] == (set(), set())
+    _, replaced, added = update("NEW")
+    assert not replaced and [spark.read.parquet(database.folder / folder).count() for folder in added] == [1, 1, 1]
+
+
+def test_updates_type_numbers_as_leniently_as_the_build_did(spark, database):
+    build_warehouse(bronze(spark, LATE_PROFILES[2:3], PRICES[:1]), database, lenient=True)
+    pull = price_row("AAA", stamp("2024-05-02"), series({"2024-05-01": bar("2", volume="N/A")}))
+    changed = incremental.refresh_fact(database, bronze(spark, prices=[pull]))
+    assert rows_of(changed, "close_price", "volume", "sector", "market_cap") == {(2, None, "RETAIL", None): 1}
+
+
 def test_updates_with_narrow_stretches_of_time_in_any_order_equal_a_rebuild(spark, database):
     log = awkward_tables()
     profiles = sorted(log["bronze_overview"], key=lambda row: (row[0] or "").replace("-", ""))
@@ -131,7 +183,8 @@ def test_a_backfill_changes_its_range_and_rewrites_no_other_month(spark, databas
     rebuilt = all_models(everything)[FCT_DAILY_PRICES.name]
     expected = before.where("price_date < '2024-02-15'").union(rebuilt.where("price_date >= '2024-02-15'"))
     assert rows_of(database.read(FCT_DAILY_PRICES)) == rows_of(expected)
-    assert [folder[-10:] for folder in folders.intersection(database.folders(FCT_DAILY_PRICES))] == ["2024-01-01"]
+    kept = folders.intersection(database.folders(FCT_DAILY_PRICES))
+    assert kept == {folder for folder in folders if "/month=2024-01-01/" in folder} != set()
 
 
 def test_a_restarted_refresh_grows_bronze_but_gives_the_same_fact(spark, database, tmp_path, interrupt):

@@ -8,12 +8,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from quotelake.sources.database import Database
+from quotelake.sources.pruning import touched_folders
 from quotelake.sources.scratch import materialize, shared_folder
 from quotelake.sources.tables import Partitioning, Table
+from quotelake.sources.upkeep import merge_folders, unused_folders
 from tests.builders import frame
 from tests.comparing import rows_of
 
-EVENTS = Table("events", "id int, at date", partitioning=Partitioning.by_month("at"))
+EVENTS = Table("events", "id int, at date", partitions=(Partitioning.by_month("at"),))
 NOTES = Table("notes", "id int")
 JANUARY, FEBRUARY = date(2024, 1, 5), date(2024, 2, 5)
 
@@ -50,13 +52,13 @@ def test_readers_keep_their_snapshot_and_other_handles_see_the_new_one(spark, da
 
 def test_only_touched_partitions_are_rewritten(spark, database):
     database.save(EVENTS, events(spark, (1, JANUARY), (2, FEBRUARY), (3, None)))
-    january = database.folders(EVENTS, [date(2024, 1, 1)])
+    january = touched_folders(database, EVENTS, events(spark, (0, JANUARY)))
     new = events(spark, (4, FEBRUARY), (5, None))
-    touched = database.touched_folders(EVENTS, new)
+    touched = touched_folders(database, EVENTS, new)
     database.publish(database.write(EVENTS, new).superseding(touched))
     assert ids(database.read(EVENTS)) == [1, 4, 5]
-    assert len(january) == 1 and database.folders(EVENTS, [date(2024, 1, 1)]) == january
-    assert sorted(database.unused_folders()) == sorted(touched)
+    assert len(january) == 1 and touched_folders(database, EVENTS, events(spark, (0, JANUARY))) == january
+    assert sorted(unused_folders(database)) == sorted(touched)
 
 
 def test_a_rewrite_keeps_rows_appended_meanwhile_but_refuses_a_rival_rewrite(spark, database):
@@ -84,15 +86,43 @@ def test_a_named_database_can_be_queried_with_sql(spark, tmp_path):
     database.save(EVENTS, events(spark, (1, JANUARY), (2, FEBRUARY)))
     database.adopt({NOTES: str(tmp_path / "existing")})
     database.publish(database.write(NOTES, events(spark, (2, None))))
-    assert rows_of(spark.table("named_for_test.events")) == rows_of(database.read(EVENTS))
+    assert rows_of(spark.table("named_for_test.events"), *EVENTS.columns) == rows_of(database.read(EVENTS))
     assert ids(spark.table("named_for_test.notes")) == [1, 2]
     assert ids(spark.read.parquet(str(tmp_path / "existing"))) == [1]
     Database(spark, database.folder.location, "renamed_for_test")
     assert ids(spark.table("renamed_for_test.notes")) == [1, 2]
 
 
+def partitions_read(table) -> int:
+    query = table.select("*")
+    query.collect()
+    scan = query._jdf.queryExecution().executedPlan().collectLeaves().head()
+    return scan.metrics().apply("numPartitions").value()
+
+
+def test_a_month_filter_reads_one_partition_by_either_way_to_the_table(spark, tmp_path):
+    database = Database(spark, str(tmp_path / "a space"), "pruned_for_test")
+    for rows in ([(1, JANUARY), (2, FEBRUARY)], [(3, None), (4, date(2024, 3, 5))]):
+        database.publish(database.write(EVENTS, events(spark, *rows)))
+    for table in (database.read(EVENTS), spark.table("pruned_for_test.events")):
+        february = table.where("month = date '2024-02-01'")
+        assert (ids(february), partitions_read(february), partitions_read(table)) == ([2], 1, 4)
+        assert ids(table.where("month is null")) == [3]
+
+
+def test_merging_leaves_one_folder_per_partition_and_all_rows(spark, database):
+    database.save(EVENTS, events(spark, (0, FEBRUARY)))
+    untouched = database.folders(EVENTS)
+    for number in (1, 2, 2):
+        database.publish(*(database.write(table, events(spark, (number, JANUARY))) for table in (EVENTS, NOTES)))
+    reopened = Database(spark, database.folder.location)
+    assert merge_folders(reopened) == {"events": 2, "notes": 2} and merge_folders(reopened) == {}
+    assert (ids(database.read(EVENTS)), ids(database.read(NOTES))) == ([0, 1, 2, 2], [1, 2, 2])
+    assert database.folders(EVENTS)[:-1] == untouched
+
+
 def test_the_number_of_buckets_is_remembered(spark, database):
-    table = Table("hashed", "id bigint", partitioning=Partitioning.by_hash("id"))
+    table = Table("hashed", "id bigint", partitions=(Partitioning.by_hash("id"),))
     database.save(table, spark.range(100))
     reopened = Database(spark, database.folder.location, buckets=16)
     reopened.save(table, spark.range(100))

@@ -10,16 +10,16 @@ from pathlib import Path
 import pytest
 
 from quotelake.ingest import bronze, retention
-from quotelake.ingest.envelopes import validate_files
+from quotelake.ingest.envelopes import open_envelopes, validate_files
 from quotelake.ingest.queries import bronze_reload
 from quotelake.ingest.responses import RESPONSE_QUARANTINE, land_responses
 from quotelake.models.prices import staged_prices
 from quotelake.sources.inputs import read_table
 from quotelake.sources.raw_folder import read_raw_folder
-from quotelake.sql_statements import statement_for
 from tests.awkward import awkward_tables
 from tests.builders import bar, overview_row, price_row, raw_file, response, series, table, write_folder, write_tables
 from tests.comparing import assert_same_table, rows_of, run_sql
+from tests.sql_statements import statement_for
 
 MOMENT = datetime(2024, 5, 6, 7, 8, 9)
 PROFILE_FILE = raw_file(overview_row("AAA", "20240101T000000Z"))
@@ -56,14 +56,16 @@ def test_landing_writes_one_envelope_per_pull_and_can_be_repeated(spark, databas
 
 
 def test_no_symbol_or_function_can_leave_the_raw_folder_or_stop_the_landing(spark, database, tmp_path):
-    names = [("OVERVIEW", symbol) for symbol in ("../../x", "a:b*?", "\0", "long" * 100)]
+    names = [("OVERVIEW", symbol) for symbol in ("../../x", "BRK/B", "_X", "a:b*?", "\0", "long" * 100)]
     names += [(function, "x") for function in ("..", "/etc", "")]
     responses = [response(n, MOMENT, symbol, function=function) for n, (function, symbol) in enumerate(names)]
     raw = tmp_path / "deep/down/raw folder"
     land_responses(table(spark, "api_responses", responses), str(raw), database)
     assert all(path.is_relative_to(raw) for path in (tmp_path / "deep").rglob("*.json"))
-    landed = {row.path for row in read_raw_folder(spark, str(raw)).collect()}
-    assert landed == {f"{function.lower()}/{symbol}_20240506T070809Z.json" for function, symbol in names}
+    files = read_raw_folder(spark, str(raw))
+    assert rows_of(open_envelopes(files), "function", "symbol") == Counter(names)
+    bronze.load_bronze(database, files, strict=True)
+    assert rows_of(database.read(bronze.BRONZE_OVERVIEW), "function", "symbol") == Counter(names[:-3])
 
 
 def test_a_real_folder_reads_like_its_listing(spark, tmp_path):

@@ -12,12 +12,12 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from quotelake.ingest.bronze import BRONZE_OVERVIEW, FILE_QUARANTINE
+from quotelake.ingest.bronze import BRONZE_OVERVIEW, FILE_QUARANTINE, load_bronze
 from quotelake.ingest.responses import distinct_requests
 from quotelake.models.tables import DIM_COMPANY, DIM_COMPANY_QUARANTINE
 from quotelake.sources.database import Database
 from quotelake.sources.inputs import SCHEMAS, Bronze
-from quotelake.sources.raw_folder import stream_raw_folder
+from quotelake.sources.raw_folder import read_raw_folder
 from quotelake.sources.scratch import materialize
 from quotelake.streaming import requests, silences, warehouse
 from quotelake.streaming.runner import read_stream
@@ -68,7 +68,7 @@ def crash_after_publishing(monkeypatch):
 
 def test_raw_files_are_appended_once_however_old(spark, database, tmp_path: Path, crash_after_publishing):
     def ingest():
-        warehouse.ingest_raw_files(stream_raw_folder(spark, str(tmp_path / "raw")), database).awaitTermination()
+        warehouse.watch_raw_folder(str(tmp_path / "raw"), database).awaitTermination()
 
     pull = overview_row("AAA", "20240101T000000Z")
     ingest()
@@ -82,6 +82,31 @@ def test_raw_files_are_appended_once_however_old(spark, database, tmp_path: Path
     assert rows_of(database.read(FILE_QUARANTINE), "path") == {("overview/cut.json",): 1}
 
 
+def test_the_stream_and_the_batch_load_see_the_same_files(spark, database, tmp_path):
+    pull = overview_row("AAA", "20240101T000000Z")
+    files = [raw_file(pull, f"overview/{name}.json") for name in ("A", "_X", ".Y", "BRK%2FB", "sub/folder")]
+    raw, batch = write_folder(tmp_path / "raw", [*files, ("overview/empty.json", None, "")]), Database.scratch(spark)
+    warehouse.watch_raw_folder(raw, database).awaitTermination()
+    load_bronze(batch, read_raw_folder(spark, raw))
+    for stored, rows in ((BRONZE_OVERVIEW, 4), (FILE_QUARANTINE, 1)):
+        assert rows_of(database.read(stored)) == rows_of(batch.read(stored)) and batch.read(stored).count() == rows
+
+    write_folder(tmp_path / "raw", [raw_file(pull, "overview/empty.json")])
+    warehouse.watch_raw_folder(raw, database).awaitTermination()
+    assert database.read(BRONZE_OVERVIEW).count() == 5
+
+
+@pytest.mark.parametrize("job", [requests.monitor_outcomes, requests.track_fetch_runs, requests.track_pull_pairs])
+def test_a_late_batch_reads_no_unrelated_day(arrive, folders_read, job):
+    def on(day: int, request_id: int) -> tuple:
+        return response(request_id, datetime(2024, 3, day, 12, request_id), function="TIME_SERIES_DAILY")
+
+    arrive(job, "api_responses", [on(1, 1), on(5, 2), on(9, 3)])
+    folders_read.clear()
+    arrive(job, "api_responses", [on(5, 4)])
+    assert folders_read and all("/day=2024-03-05" in folder for folder in folders_read)
+
+
 def test_late_pulls_split_move_and_remove_versions(database, arrive, crash_after_publishing):
     def pulls(*sectors_by_minute):
         rows = [overview_row("A", stamp(at(n)), profile("A", Sector=sector)) for n, sector in sectors_by_minute]
