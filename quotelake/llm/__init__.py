@@ -1,7 +1,7 @@
 """Operators that prepare a text corpus for training a language model.
 
 Nothing else in the library depends on this package. Its functions travel to the executors inside each task, so the
-executors need NumPy, PyArrow and zstandard, but not the library itself.
+executors need NumPy, PyArrow, zstandard and tiktoken, but not the library itself.
 """
 
 import sys

@@ -10,7 +10,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from quotelake.llm.arrays import GOLDEN, offsets_of, row_of_each, row_sums
 from quotelake.llm.texts import slices, text_function

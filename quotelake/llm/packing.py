@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotelake.operators.ordered import with_running_total
+from quotelake.operators.relational import join_null_safe
 from quotelake.sources.scratch import materialize
 
 
@@ -47,9 +48,8 @@ def pack_documents(
     cut = sized.toDF("doc_id", "source", "cluster", "length").withColumn(
         "piece", F.explode(F.expr(f"sequence(0, greatest(length - 1, 0) div {capacity})"))
     )
-    pieces = cut.withColumns(
-        {"first_token": F.col("piece") * capacity, "n_tokens": F.expr(f"least(length - piece * {capacity}, {capacity})")}
-    ).drop("length")
+    placed = cut.withColumn("first_token", F.col("piece") * capacity)
+    pieces = placed.withColumn("n_tokens", F.expr(f"least(length - first_token, {capacity})")).drop("length")
     names = pieces.columns
     # The running id splits even a flood of identical rows over many tasks.
     order = {"draw": F.xxhash64(F.struct(*names).cast("string")), "repeat": F.monotonically_increasing_id()}
@@ -68,6 +68,20 @@ def pack_documents(
     return pools.groupBy("pool").applyInArrow(pack_pool, schema)
 
 
+def fill_sequences(pieces: DataFrame, docs: DataFrame, *, tokens: Column | str, cluster: Column | str) -> DataFrame:
+    """The content of the bins that :func:`pack_documents` planned: ``bin_id``, ``tokens`` and the pieces' ``starts``.
+
+    Rows of ``docs`` with the same ``doc_id`` and ``cluster`` are taken to have the same tokens.
+    """
+    keys = ["doc_id", "cluster"]
+    texts = docs.select("doc_id", cluster, tokens).toDF(*keys, "tokens").dropDuplicates(keys)
+    parts = join_null_safe(pieces.where("bin_id is not null"), texts, keys).selectExpr(
+        "bin_id", "struct(bin_offset, slice(tokens, int(first_token) + 1, int(n_tokens)) as tokens) as part"
+    )
+    bins = parts.groupBy("bin_id").agg(F.sort_array(F.collect_list("part")).alias("parts"))
+    return bins.selectExpr("bin_id", "flatten(parts.tokens) as tokens", "parts.bin_offset as starts")
+
+
 def best_fit(
     lengths: Sequence[int], sources: Sequence[Hashable], clusters: Sequence[Hashable], capacity: int
 ) -> Iterator[tuple[int | None, int | None]]:

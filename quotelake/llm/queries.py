@@ -13,12 +13,12 @@ from quotelake.llm.licences import LicenceScanner
 from quotelake.llm.packing import pack_documents
 from quotelake.llm.quality import train_quality
 from quotelake.llm.sharding import assign_shards
-from quotelake.llm.texts import count_words
+from quotelake.llm.tokens import Tokeniser
 from quotelake.llm.top_k import exact_top_k, quantise
 from quotelake.llm.toxicity import ToxicityModel, train_toxicity
 from quotelake.sources.inputs import read_table, use_all_cores
 
-SEQUENCE_WORDS = 1024
+SEQUENCE_TOKENS = 2048
 SHARDS = 24
 # A document is held out of training if the checksum of its id leaves this remainder: (modulus, remainder).
 _TOXICITY_FOLD = (5, 0)
@@ -92,9 +92,9 @@ def licence_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The place of every document in the training sequences; see :func:`pack_by_words`."""
-    return pack_by_words(_read_texts(spark, data_dir, "documents"))
+def packed_sequences(spark: SparkSession, data_dir: str, vocabulary: str | None = None) -> DataFrame:
+    """The place of every document's tokens in the training sequences; see :func:`pack_for_training`."""
+    return pack_for_training(_read_texts(spark, data_dir, "documents"), vocabulary)
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,9 +124,10 @@ def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
     return train_toxicity(read_table(spark, data_dir, "documents"), labels)
 
 
-def pack_by_words(docs: DataFrame) -> DataFrame:
-    """Pack documents into sequences of 1,024 words, none with two pieces of one source or of equal texts."""
-    return pack_documents(docs, SEQUENCE_WORDS, length=count_words("text"), source="source", cluster=F.xxhash64("text"))
+def pack_for_training(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
+    """Pack documents into sequences of 2,048 tokens, none with two pieces of one source or of equal texts."""
+    length = Tokeniser(vocabulary).count("text")
+    return pack_documents(docs, SEQUENCE_TOKENS, length=length, source="source", cluster=F.xxhash64("text"))
 
 
 def _read_texts(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -98,8 +98,3 @@ def gram_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
         combined *= GOLDEN
         combined += hashes[step : step + count]
     return mix(combined)
-
-
-def count_words(text: Column | str) -> Column:
-    """The number of words between white space; 0 for null."""
-    return text_function(lambda texts: pa.array(Words(texts, NON_SPACE).counts), "bigint")(text)

@@ -41,7 +41,7 @@ def numbered(first: int, last: int) -> str:
 def test_divide_skip_finds_exactly_the_records_on_enough_lists():
     random = np.random.default_rng(0)
     # Neighbouring records share tokens, so most lists lack most pages and the heap has to skip.
-    records = [np.unique([*random.integers(n // 20, n // 20 + 12, 9), *random.integers(900, 903, 2)]) for n in range(700)]
+    records = [np.union1d(n // 20 + random.integers(0, 12, 9), random.integers(900, 903, 2)) for n in range(700)]
     index = InvertedIndex(np.concatenate(records), offsets_of([len(record) for record in records]))
     for _ in range(300):
         query = np.unique([*records[random.integers(700)], *random.integers(-5, 60, 5), 999])
@@ -81,7 +81,8 @@ def test_odd_rows_and_the_exact_threshold(spark):
 
     kept = join.drop_near_duplicates(table)
     assert kept.columns == table.columns and rows_of(kept) <= rows_of(table)
-    assert Counter(row.doc_id for row in kept.collect()) == Counter([1, 2, 3, 4, 5, 7, 8, 9, 10, 12, 13, 19, 20, 30, None, None])
+    staying = [1, 2, 3, 4, 5, 7, 8, 9, 10, 12, 13, 19, 20, 30, None, None]
+    assert Counter(row.doc_id for row in kept.collect()) == Counter(staying)
 
 
 def test_an_empty_table_gives_no_rows_and_the_session_keeps_its_settings(spark):

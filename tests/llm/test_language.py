@@ -34,7 +34,8 @@ def test_scores_equal_those_of_naive_bayes_without_hashing(spark):
         for language, prior in (("x", 2 / 3), ("y", 1 / 3)):
             counts = sum((grams_of(example) for example, own in rows if own == language), Counter())
             total = counts.total() + 0.1 * 2**18
-            odds[language] = prior * exp(sum(log((counts[gram] + 0.1) / total) for gram in grams_of(text).elements()) / 4)
+            likelihood = sum(log((counts[gram] + 0.1) / total) for gram in grams_of(text).elements())
+            odds[language] = prior * exp(likelihood / 4)
         assert guess.language == max(odds, key=odds.get)
         assert guess.score == pytest.approx(max(odds.values()) / sum(odds.values()), rel=1e-4)
 

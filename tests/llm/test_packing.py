@@ -3,10 +3,15 @@ from __future__ import annotations
 from collections import Counter, defaultdict
 from random import Random
 
-from quotelake.llm.packing import best_fit, pack_documents
-from quotelake.llm.queries import SEQUENCE_WORDS, packed_sequences
+from pyspark.sql import functions as F
+
+from quotelake.llm.packing import best_fit, fill_sequences, pack_documents
+from quotelake.llm.queries import SEQUENCE_TOKENS, packed_sequences
+from quotelake.llm.tokens import Tokeniser
+from quotelake.sources.inputs import read_table
+from quotelake.sources.scratch import materialize
 from tests.comparing import rows_of
-from tests.llm.corpus import cluttered, spaced_words, stored_rows
+from tests.llm.corpus import applied, cluttered, prose
 
 SIZED = "doc_id bigint, tokens int, site string, family bigint"
 
@@ -67,9 +72,22 @@ def test_long_empty_repeated_and_null_rows(spark):
     assert packed(cluttered(spark, SIZED, [])).collect() == []
 
 
-def test_every_word_of_the_given_documents_gets_a_place(spark, data_dir):
-    pieces, placed = packed_sequences(spark, data_dir).collect(), Counter()
-    for piece in pieces:
-        placed[piece.doc_id] += piece.n_tokens
-    assert placed == {n: len(spaced_words(doc["text"])) for n, doc in stored_rows(data_dir, "documents").items()}
-    assert placed.total() > 0.97 * SEQUENCE_WORDS * len(checked_bins(pieces, SEQUENCE_WORDS))
+def test_stretches_give_the_tokens_of_the_whole_text(spark):
+    texts = [None, "", "it's  <|endoftext|>\n\n é", prose(Random(2), 40_000, "жи").replace("ло ", "ло.  \n")]
+    expected = [Tokeniser()._encoding.encode_ordinary(text or "") for text in texts]
+    assert applied(spark, Tokeniser().ids, texts) == expected
+    assert applied(spark, Tokeniser().count, texts) == list(map(len, expected))
+    runs = ["x" * 200_000, " " * 200_000]
+    assert list(map(Tokeniser()._encoding.decode, applied(spark, Tokeniser().ids, runs))) == runs
+
+
+def test_the_given_documents_can_be_read_back_from_their_sequences(spark, data_dir):
+    plan, docs = materialize(packed_sequences(spark, data_dir)), read_table(spark, data_dir, "documents")
+    filled = fill_sequences(plan, docs, tokens=Tokeniser().ids("text"), cluster=F.xxhash64("text"))
+    sequences, pieces, restored = {row.bin_id: row for row in filled.collect()}, plan.collect(), defaultdict(list)
+    for piece in sorted(pieces, key=lambda piece: piece.piece):
+        assert piece.bin_offset in sequences[piece.bin_id].starts
+        restored[piece.doc_id] += sequences[piece.bin_id].tokens[piece.bin_offset :][: piece.n_tokens]
+    decode = Tokeniser()._encoding.decode
+    assert {n: decode(ids) for n, ids in restored.items()} == dict(docs.select("doc_id", "text").collect())
+    assert sum(map(len, restored.values())) > 0.97 * SEQUENCE_TOKENS * len(checked_bins(pieces, SEQUENCE_TOKENS))

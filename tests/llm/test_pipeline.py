@@ -1,14 +1,16 @@
 from __future__ import annotations
 
 from collections import Counter
+from pathlib import Path
 from random import Random
 
 import pytest
 
 import corpus_pipeline
+from quotelake.llm.tokens import Tokeniser
 from quotelake.sources.scratch import materialize
 from tests.comparing import rows_of
-from tests.llm.corpus import SCHEMAS, SYLLABLES, cluttered, edited, insulting, prose, write_corpus
+from tests.llm.corpus import SCHEMAS, SYLLABLES, applied, cluttered, edited, insulting, prose, write_corpus
 
 CLEAN = range(200)
 LABELLED_TOXIC = range(200, 260)
@@ -49,10 +51,13 @@ def test_each_stage_removes_what_was_planted_for_it_and_keeps_all_columns(spark,
     assert set(rows_of(corpus_pipeline.pack(spark, docs, folder), "doc_id")) == set(rows_of(docs, "doc_id"))
 
 
-def test_a_whole_run_packs_every_word_of_the_clean_documents(spark, corpus):
-    folder, documents = corpus
+def test_a_whole_run_packs_every_token_of_the_clean_documents_and_keeps_only_its_result(spark, corpus):
+    folder, shared = corpus[0], Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.iterdir())
     placed = dict(corpus_pipeline.run(spark, folder).groupBy("doc_id").sum("n_tokens").collect())
-    assert placed == {doc_id: len(text.split()) for doc_id, text, *_ in documents if doc_id in (*CLEAN, None)}
+    clean = {doc_id: text for doc_id, text, *_ in corpus[1] if doc_id in (*CLEAN, None)}
+    assert placed == dict(zip(clean, applied(spark, Tokeniser().count, clean.values())))
+    assert before < set(shared.iterdir()) and len(set(shared.iterdir()) - before) == 1
 
 
 def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):

@@ -58,7 +58,8 @@ def test_no_score_depends_on_held_out_labels_or_on_sources(spark, tmp_path_facto
         marks = [int((n % 4 == 0) != (n in flipped)) for n in range(200)]
         documents = [(n, text, ("ka", "öl")[marks[n]], source, 0) for n, text in enumerate(texts)]
         labels = [(n, mark, mark) for n, mark in enumerate(marks)]
-        return rows_of(query(spark, write_corpus(tmp_path_factory.mktemp("corpus"), documents=documents, labels=labels)))
+        folder = write_corpus(tmp_path_factory.mktemp("corpus"), documents=documents, labels=labels)
+        return rows_of(query(spark, folder))
 
     honest = scores(set(), "one")
     assert honest == scores(held_out, "another") and {row[0] for row in honest if row[1]} == held_out

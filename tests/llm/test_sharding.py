@@ -66,6 +66,7 @@ def test_odd_rows_keep_their_columns_and_survive_a_round_trip_through_files(spar
 def test_the_given_documents_fill_all_shards_evenly(spark, data_dir):
     texts = {doc_id: doc["text"].encode() for doc_id, doc in stored_rows(data_dir, "documents").items()}
     rows = document_shards(spark, data_dir).collect()
-    assert sorted(row[:4] for row in rows) == [(n, len(text) + 8, crc32(text), "bytes") for n, text in sorted(texts.items())]
+    expected = [(n, len(text) + 8, crc32(text), "bytes") for n, text in sorted(texts.items())]
+    assert sorted(row[:4] for row in rows) == expected
     loads = checked_loads(rows, lambda row: texts[row.doc_id], lambda row: row.size)
     assert sorted(loads) == list(range(SHARDS)) and max(loads.values()) < 1.01 * min(loads.values())

@@ -6,8 +6,8 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from quotelake.llm.texts import ALPHANUMERIC, NON_SPACE, Words, count_words, gram_hashes, slices
-from tests.llm.corpus import applied, plain_words, spaced_words
+from quotelake.llm.texts import ALPHANUMERIC, NON_SPACE, Words, gram_hashes, slices
+from tests.llm.corpus import plain_words, spaced_words
 
 texts = st.lists(st.text("aAzZ09_-@[`{ \t\n\v\x00\x1c\x7f\x85\xa0éÉ𝔸", max_size=40), max_size=6)
 
@@ -35,7 +35,3 @@ def test_slices_keep_every_text_whole():
     rows = [None, "x" * 300_000, "", "é" * 100_000, "y" * 100_000, "z"]
     parts = list(slices(pa.array(rows)))
     assert len(parts) == 3 and [text for part in parts for text in part] == [(row or "").encode() for row in rows]
-
-
-def test_words_are_counted_in_odd_texts(spark):
-    assert applied(spark, count_words, [None, "", " \n", "a\tb c", "w " * 400_000]) == [0, 0, 0, 3, 400_000]
