@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from quotelake.llm.decontamination import drop_contaminated
 from quotelake.llm.jaccard_join import drop_near_duplicates
 from quotelake.llm.language import train_language_model
-from quotelake.llm.queries import pack_by_words, toxicity_model
+from quotelake.llm.queries import pack_for_training, toxicity_model
 from quotelake.sources.files import TemporaryFolder
 from quotelake.sources.inputs import read_table, use_all_cores
 from quotelake.sources.scratch import shared_folder, short_lived_scratch
@@ -49,8 +49,8 @@ def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every word its place in a training sequence. A document without words gets a row, but no place."""
-    return pack_by_words(docs)
+    """Give every token its place in a training sequence. A null or empty text gets a row, but no place."""
+    return pack_for_training(docs)
 
 
 STAGES = [
