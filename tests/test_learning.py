@@ -47,10 +47,11 @@ def test_sectors_are_learned_without_looking_at_test_labels(spark, data_root, da
 def test_a_sector_that_holds_most_rows_keeps_its_words_at_every_size(spark, rows):
     kinds = [("OIL", ["drills", "oil"])] * 3 + [("BANKS", ["lends", "money"])]
     known = [(f"T{n}", "train", *kinds[n % 4]) for n in range(rows)]
-    asked = [("X", "test", "OIL", ["drills", "oil"] * 10 + ["money"]), ("Y", "test", "BANKS", ["lends", "money"])]
+    asked = [("X", "test", "OIL", ["drills"]), ("Y", "test", "BANKS", ["money"]), ("WORDLESS", "unlabelled", None, [])]
     texts = frame(spark, "ticker string, role string, sector string, words array<string>", known + asked)
     predictions = sectors.predict_sectors(texts, sectors.train_classifier(texts))
-    assert predictions.where("predicted_sector != sector").isEmpty()
+    confidence = dict(predictions.select("ticker", "confidence").collect())
+    assert predictions.where("predicted_sector != sector").isEmpty() and confidence["X"] > confidence["WORDLESS"]
 
 
 @pytest.mark.parametrize(("sector", "expected"), [(None, (None, None)), ("", ("", 1.0))])
