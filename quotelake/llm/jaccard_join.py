@@ -2,10 +2,11 @@
 
 A document with n shingles shares at least T = ceil(similarity * n) of them with any partner. Each step uses that:
 
-1. A document with more than n - T shingles that no other document has is alone. That settles most of a corpus.
-2. Equal sets become one. Each set then puts aside its T - 1 longest inverted lists, which is where boilerplate ends
-   up. Two linked sets both keep the rarest shingle that they share, so they meet in the block of that list's leader,
-   its first member. Near copies have nearly the same leaders, so a set travels to a few blocks, not to every list.
+1. Equal sets become one. A set with more than n - T shingles that no other has is alone. That settles most of a
+   corpus, and only the remaining texts are ever shuffled.
+2. Each remaining set puts aside its T - 1 longest inverted lists, which is where boilerplate ends up. Two linked sets
+   both keep the rarest shingle that they share, so they meet in the block of that list's leader, its first member.
+   Near copies have nearly the same leaders, so a set travels to a few blocks, not to every list.
 3. Blocks are cut into tiles of bounded size, and DivideSkip finds and counts the links in each tile. A tile reports
    one row per set, never the pairs.
 
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 
 from quotelake.llm.arrays import as_lists, from_lists, offsets_of, row_of_each
 from quotelake.llm.divide_skip import InvertedIndex
-from quotelake.llm.identity import document_key, thinned
+from quotelake.llm.identity import document_key, may_be_among, thinned
 from quotelake.llm.texts import NON_SPACE, Words, gram_hashes, text_function
 from quotelake.operators.components import with_component
 from quotelake.operators.relational import join_null_safe, with_group_totals
@@ -52,16 +53,21 @@ def jaccard_join(
     """
     if not 0 < min_percent <= 100 or shingle_words < 1:
         raise ValueError("min_percent must be from 1 to 100, and a shingle must have a word")
+    texts, shingles = docs.select(document_key(), "text"), shingle_set("text", shingle_words)
     with _shuffle_files_released(docs.sparkSession):
-        rows = materialize(_screened(docs.select("doc_id", "text"), shingle_words, min_percent))
+        rows = materialize(_described(texts, shingles))
         sets = materialize(_distinct_sets(rows))
-        links = materialize(_links(sets, materialize(_block_members(sets, min_percent)), min_percent, tile_shingles))
-
-    linked = sets.drop("shingles").join(links.groupBy("set_id").agg(F.sum("links").alias("links")), "set_id", "left")
-    labelled = with_component(linked, "set_id", links.select("set_id", "root"), "component")
-    classes = with_group_totals(labelled, ["component"], F.min("first_key").alias("component_key"))
+        unsettled = materialize(_not_proven_alone(sets, rows, _list_counts(texts, shingles, min_percent), min_percent))
+        searched = materialize(_with_shingles(unsettled, texts, shingles))
+        members = materialize(_block_members(searched, min_percent))
+        links = materialize(_links(searched, members, min_percent, tile_shingles))
+
+    linked = sets.join(links.groupBy("set_id").agg(F.sum("links").alias("links")), "set_id", "left")
+    related = linked.where("links > 0 or copies > 1")
+    labelled = materialize(with_component(related, "set_id", links.select("set_id", "root"), "component"))
+    classes = with_group_totals(labelled, ["component"], F.min("key").alias("component_key"))
     first = F.coalesce("component_key", "key")
-    return rows.join(classes.drop("n_shingles"), "digest", "left").select(
+    return rows.join(classes.drop("key", "n_shingles"), "digest", "left").select(
         "key.doc_id",
         "key",
         "n_shingles",
@@ -113,41 +119,50 @@ def _least_overlap(min_percent: int) -> Column:
     return F.expr(f"(n_shingles * {min_percent} + 99) div 100")
 
 
-def _screened(docs: DataFrame, shingle_words: int, min_percent: int) -> DataFrame:
-    """Each row's ``key``, ``n_shingles`` and ``digest``, and its ``shingles`` unless it is proven to be alone."""
-    shingles = shingle_set("text", shingle_words)
-    counted = (
-        docs.join(materialize(_private_shingles(docs, shingles, min_percent)), "doc_id", "left")
-        .select(document_key(), "n_private", shingles.alias("shingles"))
-        .withColumn("n_shingles", F.size("shingles").cast("bigint"))
-    )
-    may_link = F.expr("n_shingles - coalesce(n_private, 0)") >= F.greatest(_least_overlap(min_percent), F.lit(1))
+def _described(texts: DataFrame, shingles: Column) -> DataFrame:
+    """Each row's ``key``, and the size and a 128-bit ``digest`` of its set."""
+    sized = texts.select("key", shingles.alias("shingles")).selectExpr("*", "bigint(size(shingles)) as n_shingles")
     digest = F.struct(F.xxhash64("shingles").alias("high"), F.xxhash64("n_shingles", "shingles").alias("low"))
-    return counted.select(
-        "key", "n_shingles", digest.alias("digest"), F.when(may_link, F.col("shingles")).alias("shingles")
-    )
+    return sized.select("key", "n_shingles", digest.alias("digest"))
+
+
+def _distinct_sets(rows: DataFrame) -> DataFrame:
+    """Each non-empty set with the ``key`` of its first row. ``set_id`` means something only once it is stored."""
+    copies = rows.where("n_shingles > 0").groupBy("digest", "n_shingles")
+    counted = copies.agg(F.min("key").alias("key"), F.count("*").alias("copies"))
+    return counted.withColumn("set_id", F.monotonically_increasing_id())
 
 
-def _private_shingles(docs: DataFrame, shingles: Column, min_percent: int) -> DataFrame:
-    """``n_private``: a lower bound on the shingles that only this document has, for each id that names one row.
+def _list_counts(texts: DataFrame, shingles: Column, min_percent: int) -> DataFrame:
+    """``n_lists``: how many inverted lists begin with ``doc_id`` and have ``length`` rows.
 
-    Only a fixed range of hashes is counted, half as wide again as the share of its shingles that a document may lack
-    in a partner. A low count proves nothing and sends the document on to the search, so no link is lost.
+    Only a fixed range of hashes is counted, half as wide again as the share of its shingles that a set may lack in a
+    partner. A low count proves nothing and sends the set on to the search, so no link is lost.
     """
     share = min(1.0, 1.5 * (100 - min_percent) / 100)
-    postings = docs.select("doc_id", F.explode_outer(shingles).alias("shingle"))
+    postings = texts.select("key.doc_id", F.explode_outer(shingles).alias("shingle"))
     lists = postings.where(F.col("shingle") < min(int(share * 2**64) - 2**63, 2**63 - 1)).groupBy("shingle")
-    owners = lists.agg(F.count("*").alias("length"), F.max("doc_id").alias("doc_id")).where("length = 1")
-    unambiguous = docs.groupBy("doc_id").count().where("count = 1")
-    return owners.groupBy("doc_id").agg(F.count("*").alias("n_private")).join(unambiguous.select("doc_id"), "doc_id")
+    heads = lists.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("length"))
+    return heads.groupBy("doc_id", "length").agg(F.count("*").alias("n_lists"))
 
 
-def _distinct_sets(rows: DataFrame) -> DataFrame:
-    """The sets that may have links, once each. ``set_id`` is arbitrary, and means something only once it is stored."""
-    copies = rows.where("shingles is not null").groupBy("digest", "n_shingles")
-    return copies.agg(
-        F.min("key").alias("first_key"), F.count("*").alias("copies"), F.first("shingles").alias("shingles")
-    ).withColumn("set_id", F.monotonically_increasing_id())
+def _not_proven_alone(sets: DataFrame, rows: DataFrame, lists: DataFrame, min_percent: int) -> DataFrame:
+    """The sets that may share T shingles with another.
+
+    A list with a set's first row, and no more rows than the set has copies, has no other set. That takes an id which
+    names a single row; the sets of other ids are all searched.
+    """
+    unambiguous = rows.groupBy("key.doc_id").count().where("count = 1").select("doc_id")
+    private = lists.join(unambiguous, "doc_id").withColumnRenamed("length", "copies")
+    counted = sets.select("*", "key.doc_id").join(private, ["doc_id", "copies"], "left")
+    may_link = F.expr("n_shingles - coalesce(n_lists, 0)") >= _least_overlap(min_percent)
+    return counted.where(may_link).select("key", "set_id", "n_shingles", "copies")
+
+
+def _with_shingles(sets: DataFrame, texts: DataFrame, shingles: Column) -> DataFrame:
+    """Stored ``sets`` with the ``shingles`` of their first rows."""
+    wanted = texts.where(may_be_among(sets)).dropDuplicates(["key"])
+    return wanted.join(sets, "key").select("set_id", "n_shingles", "copies", shingles.alias("shingles"))
 
 
 def _block_members(sets: DataFrame, min_percent: int) -> DataFrame:
