@@ -10,12 +10,15 @@ A document with n shingles shares at least T = ceil(similarity * n) of them with
 3. Blocks are cut into tiles of bounded size, and DivideSkip finds and counts the links in each tile. A tile reports
    one row per set, never the pairs.
 
+Counting all links of a group of near copies is quadratic work. Where only the components matter, a large block is first
+tied to its most typical set, and sets that this connects are not compared again.
+
 Shingles are compared by their 64-bit hashes.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 import numpy as np
@@ -27,7 +30,7 @@ from quotelake.llm.arrays import as_lists, from_lists, offsets_of, row_of_each
 from quotelake.llm.divide_skip import InvertedIndex
 from quotelake.llm.identity import document_key, may_be_among, thinned
 from quotelake.llm.texts import NON_SPACE, Words, gram_hashes, text_function
-from quotelake.operators.components import with_component
+from quotelake.operators.components import connected_components, with_component
 from quotelake.operators.relational import join_null_safe, with_group_totals
 from quotelake.sources.scratch import materialize
 
@@ -35,7 +38,12 @@ _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def jaccard_join(
-    docs: DataFrame, *, shingle_words: int = 5, min_percent: int = 75, tile_shingles: int = 1 << 17
+    docs: DataFrame,
+    *,
+    shingle_words: int = 5,
+    min_percent: int = 75,
+    count_links: bool = True,
+    tile_shingles: int = 1 << 17,
 ) -> DataFrame:
     """Link the documents (``doc_id``, ``text``) whose shingle sets are at least ``min_percent`` similar.
 
@@ -43,7 +51,7 @@ def jaccard_join(
 
     - ``doc_id``, and ``key`` as in :func:`document_key`;
     - ``n_shingles``, the size of its set; see :func:`shingle_set`;
-    - ``n_links``, the number of other rows that it is linked with;
+    - ``n_links``, the number of other rows that it is linked with, unless ``count_links`` is off;
     - ``component_id``, the smallest id that it reaches by links, its own included;
     - ``is_first``, true for the one document that stands for its component, and for repeats of that row.
 
@@ -54,13 +62,17 @@ def jaccard_join(
     if not 0 < min_percent <= 100 or shingle_words < 1:
         raise ValueError("min_percent must be from 1 to 100, and a shingle must have a word")
     texts, shingles = docs.select(document_key(), "text"), shingle_set("text", shingle_words)
+
+    def search(blocks: DataFrame, is_passive: Column) -> DataFrame:
+        return materialize(_links(searched, _routes(blocks, is_passive, tile_shingles), min_percent))
+
     with _shuffle_files_released(docs.sparkSession):
         rows = materialize(_described(texts, shingles))
         sets = materialize(_distinct_sets(rows))
         unsettled = materialize(_not_proven_alone(sets, rows, _list_counts(texts, shingles, min_percent), min_percent))
         searched = materialize(_with_shingles(unsettled, texts, shingles))
         members = materialize(_block_members(searched, min_percent))
-        links = materialize(_links(searched, members, min_percent, tile_shingles))
+        links = search(members, F.lit(False)) if count_links else _connecting_links(members, search, tile_shingles)
 
     linked = sets.join(links.groupBy("set_id").agg(F.sum("links").alias("links")), "set_id", "left")
     related = linked.where("links > 0 or copies > 1")
@@ -71,7 +83,7 @@ def jaccard_join(
         "key.doc_id",
         "key",
         "n_shingles",
-        F.expr("coalesce(links, 0) + coalesce(copies - 1, 0) as n_links"),
+        *([F.expr("coalesce(links, 0) + coalesce(copies - 1, 0) as n_links")] if count_links else []),
         first["doc_id"].alias("component_id"),
         (first == F.col("key")).alias("is_first"),
     )
@@ -79,7 +91,8 @@ def jaccard_join(
 
 def drop_near_duplicates(docs: DataFrame, **options: int) -> DataFrame:
     """Keep, with all its columns, one row of each component of :func:`jaccard_join`: that with the smallest id."""
-    keys = jaccard_join(docs, **options).groupBy("key", F.col("is_first").alias("spare_one")).count()
+    joined = jaccard_join(docs, count_links=False, **options)
+    keys = joined.groupBy("key", F.col("is_first").alias("spare_one")).count()
     return thinned(docs, keys.where("count > 1 or not spare_one"))
 
 
@@ -166,7 +179,10 @@ def _with_shingles(sets: DataFrame, texts: DataFrame, shingles: Column) -> DataF
 
 
 def _block_members(sets: DataFrame, min_percent: int) -> DataFrame:
-    """Each set with the leaders of the lists that remain when its T - 1 longest are put aside."""
+    """Each set with the leaders of the lists that remain when its T - 1 longest are put aside.
+
+    ``typicality`` is the mean length of its lists, which is highest for the text that near copies were made from.
+    """
     postings = sets.select("set_id", "n_shingles", F.explode("shingles").alias("shingle"))
     lists = postings.groupBy("shingle").agg(F.count("*").alias("length"), F.min("set_id").alias("leader"))
     longest_first = Window.partitionBy("set_id").orderBy(F.desc("length"), F.desc("leader"))
@@ -175,24 +191,46 @@ def _block_members(sets: DataFrame, min_percent: int) -> DataFrame:
         .groupBy("set_id", "n_shingles", "length", "leader")
         .count()
         .withColumn("lists_so_far", F.sum("count").over(longest_first))
+        .withColumn("typicality", F.expr("sum(length * count) over (partition by set_id) / n_shingles"))
         .where(F.col("lists_so_far") >= _least_overlap(min_percent))
-        .select("set_id", "n_shingles", "leader")
+        .select("set_id", "n_shingles", "typicality", "leader")
         .distinct()
     )
 
 
-def _links(sets: DataFrame, members: DataFrame, min_percent: int, tile_shingles: int) -> DataFrame:
-    """For each tile and each set with links in it: the ``root`` of its component there, and the rows that it links."""
-    totals = F.count("*").alias("members"), F.ceil(F.sum("n_shingles") / tile_shingles).alias("parts")
-    tiles = "transform(sequence(0, parts - 1), other -> named_struct('leader', leader, 'part', part, 'other', other))"
-    routes = (
-        with_group_totals(members, ["leader"], *totals)
-        .where("members > 1")
-        .withColumn("parts", F.least("parts", "members"))
-        .withColumn("part", F.pmod(F.xxhash64("set_id"), F.col("parts")))
+def _connecting_links(
+    members: DataFrame, search: Callable[[DataFrame, Column], DataFrame], tile_shingles: int
+) -> DataFrame:
+    """Enough links to give the components of all links: only pairs that are already connected are left out."""
+    most_typical = F.max_by("set_id", F.struct("typicality", "set_id")).alias("pivot")
+    blocks = materialize(with_group_totals(members, ["leader"], F.sum("n_shingles").alias("total"), most_typical))
+    to_pivots = search(blocks.where(F.col("total") > tile_shingles), F.col("set_id") != F.col("pivot"))
+    labels = connected_components(to_pivots.select("set_id", "root"))
+    for node in ("set_id", "pivot"):
+        blocks = blocks.join(labels.toDF(node, f"{node}_label"), node, "left")
+    return to_pivots.union(search(materialize(blocks), F.expr("(set_id_label = pivot_label) is true")))
+
+
+def _routes(members: DataFrame, is_passive: Column, tile_shingles: int) -> DataFrame:
+    """Each set's ``leaders`` and ``tiles``. A tile pairs two parts of a block, but never two of passive sets."""
+
+    def parts(condition: str) -> str:
+        return f"least(ceil(sum(if({condition}, n_shingles, 0)) / {tile_shingles}), count_if({condition}))"
+
+    totals = ("count(*) as members", f"{parts('not is_passive')} as active", f"{parts('is_passive')} as passive")
+    part = "if(is_passive, active + pmod(xxhash64(set_id), passive), pmod(xxhash64(set_id), active))"
+    others = "sequence(0, active + if(is_passive, 0, passive) - 1)"
+    tiles = f"transform({others}, other -> named_struct('leader', leader, 'part', {part}, 'other', other))"
+    return (
+        with_group_totals(members.withColumn("is_passive", is_passive), ["leader"], *map(F.expr, totals))
+        .where("members > 1 and active > 0")
         .groupBy("set_id")
         .agg(F.collect_list("leader").alias("leaders"), F.flatten(F.collect_list(F.expr(tiles))).alias("tiles"))
     )
+
+
+def _links(sets: DataFrame, routes: DataFrame, min_percent: int) -> DataFrame:
+    """For each tile and each set with links in it: the ``root`` of its component there, and the rows that it links."""
     placed = sets.join(routes, "set_id").select("set_id", "copies", "shingles", "leaders", F.inline("tiles"))
 
     def search(tile: pa.Table) -> pa.Table:

@@ -1,7 +1,7 @@
 from __future__ import annotations
 
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, count
 from random import Random
 
 import numpy as np
@@ -65,8 +65,11 @@ def test_links_and_components_equal_brute_force(uncoalesced_spark, size, percent
         texts += [edited(random, base, random.randint(0, 2)) for _ in range(random.randint(1, 3))]
     docs = list(zip(random.sample(range(-500, 500), len(texts)), texts))
     table = cluttered(uncoalesced_spark, TEXTS, docs)
-    found = join.jaccard_join(table, shingle_words=size, min_percent=percent, tile_shingles=tile)
-    assert rows_of(found, *RESULT) == brute_force(docs, size, percent)
+    options = {"shingle_words": size, "min_percent": percent, "tile_shingles": tile}
+    expected = brute_force(docs, size, percent)
+    assert rows_of(join.jaccard_join(table, **options), *RESULT) == expected
+    components = join.jaccard_join(table, count_links=False, **options).select("doc_id", "component_id")
+    assert dict(components.collect()) == {doc_id: component for doc_id, *_, component in expected}
 
 
 def test_odd_rows_and_the_exact_threshold(spark):
@@ -91,18 +94,31 @@ def test_an_empty_table_gives_no_rows_and_the_session_keeps_its_settings(spark):
     assert join.jaccard_join(cluttered(spark, TEXTS, [])).collect() == [] and spark.conf.get(setting) == before
 
 
-def test_a_shared_passage_brings_no_unrelated_documents_into_one_block(spark, monkeypatch):
-    random, blocks, links = Random(3), Counter(), join._links
-    passage = prose(random, 60)
-    originals = [f"{passage} {numbered(100 * n, 100 * n + 60)}" for n in range(100)]
+@pytest.fixture
+def tile_sizes(monkeypatch) -> Counter:
+    """Counts the sets that are sent to each tile of each search."""
+    sizes, links, searches = Counter(), join._links, count()
 
-    def counting(sets, members, *settings):
-        blocks.update(row.leader for row in members.collect())
-        return links(sets, members, *settings)
+    def counting(sets, routes, min_percent):
+        search = next(searches)
+        sizes.update((search, leader, *sorted(parts)) for row in routes.collect() for leader, *parts in row.tiles)
+        return links(sets, routes, min_percent)
 
     monkeypatch.setattr(join, "_links", counting)
+    return sizes
+
+
+def test_a_shared_passage_brings_no_unrelated_documents_into_one_block(spark, tile_sizes):
+    originals = [f"{prose(Random(3), 60)} {numbered(100 * n, 100 * n + 60)}" for n in range(100)]
     docs = cluttered(spark, TEXTS, enumerate([*originals, *(f"{text} more" for text in originals)]))
-    assert rows_of(join.jaccard_join(docs), "n_links") == {(1,): 200} and set(blocks.values()) == {2}
+    assert rows_of(join.jaccard_join(docs), "n_links") == {(1,): 200} and set(tile_sizes.values()) == {2}
+
+
+def test_dropping_a_hot_group_of_near_copies_takes_a_few_tiles_per_copy(spark, tile_sizes):
+    random, original = Random(4), numbered(0, 200)
+    docs = cluttered(spark, TEXTS, enumerate([*(edited(random, original, 4) for _ in range(2000)), original]))
+    assert rows_of(join.drop_near_duplicates(docs, tile_shingles=4000), "doc_id") == {(0,): 1}
+    assert tile_sizes.total() < 5 * 2000 and max(tile_sizes.values()) < 50
 
 
 def test_the_query_matches_its_statement(spark, data_dir):
