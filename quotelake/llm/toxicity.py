@@ -28,6 +28,8 @@ from quotelake.sources.scratch import materialize
 
 _CODE_BYTES = 8
 _FOLDS = 5
+# The log-likelihood ratios of a word's counts from which it may enter a dictionary. Few labels call for a low one.
+_SIGNIFICANCES = (9.0, 6.0, 4.0)
 _GAIN_THRESHOLDS = (2, 3, 4, 6, 8, 12)
 # Chance hits cluster in some languages and topics, so a length may have to explain a multiple of their mean rate.
 _RATE_FACTORS = (1, 2, 4, 8)
@@ -97,15 +99,13 @@ def train_toxicity(
     max_bytes: int = 32 << 20,
     window_words: int = 32,
     dictionary_words: int = 8192,
-    significance: float = 9.0,
 ) -> ToxicityModel:
     """Train on ``docs`` (``doc_id``, ``text``) and ``labels`` (``doc_id``, ``label``; 1 is toxic).
 
     The fit takes a sample of whole labelled texts, at most ``max_rows`` of them and ``max_bytes`` in all; see
-    :func:`labelled_sample` for null and repeated ids. Other columns are ignored. A word enters a dictionary if the
-    log-likelihood ratio of its counts reaches ``significance``. The threshold and the probabilities are calibrated on
-    texts that the dictionaries have not seen. Unless both classes occur, every text scores the share of toxic labels,
-    and with no labels at all less than a half.
+    :func:`labelled_sample` for null and repeated ids. Other columns are ignored. How significant a word must be, the
+    threshold and the probabilities are all calibrated on texts that the dictionaries have not seen. Unless both
+    classes occur, every text scores the share of toxic labels, and with no labels at all less than a half.
     """
     texts, classes = _collect_coded(labelled_sample(docs, labels, max_rows), max_bytes)
     if len(set(classes)) < 2:
@@ -114,7 +114,7 @@ def train_toxicity(
     vocabulary, word, text = _word_uses(texts)
     folds = np.arange(len(texts)) % _FOLDS
 
-    def dictionaries_from(chosen: np.ndarray) -> Dictionaries:
+    def dictionaries_from(chosen: np.ndarray, significance: float) -> Dictionaries:
         ordinary, toxic = (
             np.bincount(word[(chosen & (classes == label))[text]], minlength=len(vocabulary)) for label in (0, 1)
         )
@@ -124,15 +124,19 @@ def train_toxicity(
         )
         return Dictionaries(*contents, window_words)
 
-    gains, windows = [], []
-    for fold in np.unique(folds):
-        unseen = list(compress(texts, folds == fold))
-        fold_gains, offsets = dictionaries_from(folds != fold).gains(*_ragged(unseen))
-        gains.append(fold_gains)
-        windows.append(np.diff(offsets))
-    by_fold = classes[np.argsort(folds, kind="stable")]
-    calibration = _calibrate(np.concatenate(gains), offsets_of(np.concatenate(windows)), by_fold)
-    return ToxicityModel(dictionaries_from(np.ones(len(texts), bool)), calibration)
+    def cross_validated(significance: float) -> tuple[float, Calibration]:
+        gains, windows = [], []
+        for fold in np.unique(folds):
+            unseen = list(compress(texts, folds == fold))
+            fold_gains, offsets = dictionaries_from(folds != fold, significance).gains(*_ragged(unseen))
+            gains.append(fold_gains)
+            windows.append(np.diff(offsets))
+        by_fold = classes[np.argsort(folds, kind="stable")]
+        return _calibrate(np.concatenate(gains), offsets_of(np.concatenate(windows)), by_fold)
+
+    fits = {significance: cross_validated(significance) for significance in _SIGNIFICANCES}
+    best = min(fits, key=lambda significance: fits[significance][0])
+    return ToxicityModel(dictionaries_from(np.ones(len(texts), bool), best), fits[best][1])
 
 
 def _collect_coded(sample: DataFrame, max_bytes: int) -> tuple[list[np.ndarray], np.ndarray]:
@@ -196,8 +200,8 @@ def _hits(gains: np.ndarray, offsets: np.ndarray, threshold: int) -> np.ndarray:
     return row_sums(np.maximum(gains, 0) // threshold, offsets)
 
 
-def _calibrate(gains: np.ndarray, offsets: np.ndarray, classes: np.ndarray) -> Calibration:
-    """The threshold and rate, and the line that goes with them, under which the labels are the most likely."""
+def _calibrate(gains: np.ndarray, offsets: np.ndarray, classes: np.ndarray) -> tuple[float, Calibration]:
+    """The least log loss of the labels, and the threshold, rate and line that reach it."""
     targets, ordinary = softened(classes), classes == 0
     ordinary_windows, fits = max(np.diff(offsets)[ordinary].sum(), 1), []
     for threshold, factor in product(_GAIN_THRESHOLDS, _RATE_FACTORS):
@@ -205,7 +209,7 @@ def _calibrate(gains: np.ndarray, offsets: np.ndarray, classes: np.ndarray) -> C
         evidence = Calibration(threshold, rate).evidence(gains, offsets)
         intercept, slope = _logistic_line(evidence, targets)
         fits.append((log_loss(intercept + slope * evidence, targets), Calibration(threshold, rate, intercept, slope)))
-    return min(fits)[1]
+    return min(fits)
 
 
 def _logistic_line(values: np.ndarray, targets: np.ndarray, ridge: float = 0.01, steps: int = 25) -> list[float]:
