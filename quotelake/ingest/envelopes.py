@@ -16,7 +16,7 @@ PAYLOAD_KEY = "data"
 BRONZE_COLUMNS = [*HEADER_KEYS, "raw_json"]
 FILE_NAME = "concat(symbol, '_', ingested_at, '.json')"
 IMPLIED_PATH = f"concat(lower(function), '/', {FILE_NAME})"
-_LOADABLE_PATH = rf"\A({'|'.join(BRONZE_NAMES)})/[^/]+\.json\z"
+LOADABLE_PATH = rf"\A({'|'.join(BRONZE_NAMES)})/[^/]+\.json\z"
 
 
 def envelope(payload: str) -> Column:
@@ -53,7 +53,7 @@ def loadable_files(files: DataFrame, tables: tuple[str, ...] = BRONZE_NAMES) ->
 
     Only a good file has a ``raw_json``, and only a bad one keeps its ``content``.
     """
-    named = files.withColumn("table_name", F.regexp_extract("path", _LOADABLE_PATH, 1))
+    named = files.withColumn("table_name", F.regexp_extract("path", LOADABLE_PATH, 1))
     return open_envelopes(named.where(F.col("table_name").isin(*tables))).withColumns(
         {"content": F.expr("if(status = 'ok', null, content)"), "raw_json": F.expr("if(status = 'ok', raw_json, null)")}
     )
@@ -67,7 +67,7 @@ def bronze_rows(opened: DataFrame) -> Bronze:
 
 def validate_files(files: DataFrame) -> DataFrame:
     """Every file's ``status`` for a load, and for good ones whether the path is the one that the envelope implies."""
-    is_loadable = F.col("path").rlike(_LOADABLE_PATH)
+    is_loadable = F.col("path").rlike(LOADABLE_PATH)
     opened = open_envelopes(files.select("path", F.when(is_loadable, F.col("content")).alias("content")))
     return opened.select(
         "path",

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quotelake.functions.json import all_members, is_json, scalar
 from quotelake.functions.stamps import compact_stamp
-from quotelake.ingest.envelopes import FILE_NAME, envelope
+from quotelake.ingest.envelopes import FILE_NAME, IMPLIED_PATH, LOADABLE_PATH, envelope
 from quotelake.operators.latest import latest_per_key
 from quotelake.operators.relational import computed_once
 from quotelake.plans.merge import write_missing
@@ -73,13 +73,20 @@ def to_raw_files(classified: DataFrame, source: str = SOURCE) -> DataFrame:
 def land_responses(responses: DataFrame, raw_folder: str, database: Database, source: str = SOURCE) -> int:
     """Write one envelope per good response, quarantine the others, and return the number of files.
 
-    Running it again writes the same files and quarantines nothing twice.
+    A response whose file no load would look at, because its symbol has a slash or its function is unknown, is landed
+    and also quarantined as ``unloadable``. Running it again writes the same files and quarantines nothing twice.
     """
     with short_lived_scratch():
         classified = materialize(classify_responses(responses))
         landed, _ = concurrently(
             database.spark,
             lambda: write_raw_files(to_raw_files(classified, source), raw_folder),
-            lambda: quarantine_failures(classified, database),
+            lambda: quarantine_failures(_marking_unloadable(classified), database),
         )
     return landed
+
+
+def _marking_unloadable(classified: DataFrame) -> DataFrame:
+    is_astray = (F.col("outcome") == "ok") & ~F.expr(IMPLIED_PATH).rlike(LOADABLE_PATH)
+    stamped = classified.withColumn("ingested_at", compact_stamp("requested_at"))
+    return stamped.withColumn("outcome", F.when(is_astray, "unloadable").otherwise(F.col("outcome")))

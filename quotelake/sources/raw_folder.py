@@ -89,7 +89,8 @@ def write_raw_files(files: DataFrame, raw_folder: str) -> int:
     """Write each row's ``content`` to ``<raw_folder>/<subfolder>/<file_name>`` and return the number of files.
 
     Spark's writers choose their own file names, so tasks write these through Arrow's file systems. A file appears
-    whole or not at all, and a repeated task writes the same bytes again. See :func:`name_on_disk` for odd names.
+    whole or not at all, and a repeated task writes the same bytes again. A name with a slash lands one folder
+    further down; see :func:`name_on_disk` for other odd names.
     """
     uri = _arrow_uri(Folder(files.sparkSession, raw_folder))
     # An object store shows an upload only when it is complete; elsewhere a rename does the same.
@@ -100,9 +101,8 @@ def write_raw_files(files: DataFrame, raw_folder: str) -> int:
         create_folder = cache(system.create_dir)
 
         def write_file(row: dict[str, str]) -> None:
-            folder = f"{root}/{name_on_disk(row['subfolder'])}"
-            target = f"{folder}/{name_on_disk(row['file_name'])}"
-            create_folder(folder)
+            target = "/".join([root, *map(name_on_disk, [row["subfolder"], *row["file_name"].split("/", 1)])])
+            create_folder(target.rpartition("/")[0])
             draft = f"{root}/{_DRAFT}{uuid4().hex}" if needs_rename else target
             with system.open_output_stream(draft, compression=None) as stream:
                 stream.write(row["content"].encode())
@@ -117,10 +117,10 @@ def write_raw_files(files: DataFrame, raw_folder: str) -> int:
 
 
 def name_on_disk(name: str) -> str:
-    """A name that every file system takes as one visible entry, so that the file lands where the load looks for it.
+    """A name that every file system takes as one visible entry.
 
-    Characters such as those in ``BRK/B``, ``TSX:RY`` or ``.DJI`` are percent-encoded, and the middle of a very long
-    name gives way to its hash. The envelope inside still has the exact symbol.
+    Characters such as those in ``TSX:RY`` or ``.DJI`` are percent-encoded, and the middle of a very long name
+    gives way to its hash. The envelope inside still has the exact symbol.
     """
     encoded = quote(name, safe=" ()^+")
     if encoded.startswith((".", "_")):

@@ -65,7 +65,9 @@ def test_no_symbol_or_function_can_leave_the_raw_folder_or_stop_the_landing(spar
     files = read_raw_folder(spark, str(raw))
     assert rows_of(open_envelopes(files), "function", "symbol") == Counter(names)
     bronze.load_bronze(database, files, strict=True)
-    assert rows_of(database.read(bronze.BRONZE_OVERVIEW), "function", "symbol") == Counter(names[:-3])
+    unloadable = database.read(RESPONSE_QUARANTINE).where("outcome = 'unloadable'")
+    assert rows_of(database.read(bronze.BRONZE_OVERVIEW), "function", "symbol") == Counter(names[2:-3])
+    assert rows_of(unloadable, "function", "symbol") == Counter(names[:2] + names[-3:])
 
 
 def test_a_real_folder_reads_like_its_listing(spark, tmp_path):
