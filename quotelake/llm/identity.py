@@ -24,16 +24,16 @@ def may_be_among(keys: DataFrame) -> Column:
     return BitFilter(keys.select(F.xxhash64("key"))).admits(F.xxhash64("key"))
 
 
-def thinned(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """``docs`` with all their columns, less the rows that ``verdicts`` removes.
+def thinned(docs: DataFrame, decisions: DataFrame) -> DataFrame:
+    """``docs`` with all their columns, less the rows that ``decisions`` removes.
 
     It names each ``key`` at most once. Where ``spare_one`` is true, one of the key's rows stays, chosen regardless of
     their order; otherwise all of them go.
     """
-    verdicts = materialize(verdicts.select("key", "spare_one"))
-    keyed, is_suspect = docs.select(document_key(), F.struct("*").alias("row")), may_be_among(verdicts)
+    decisions = materialize(decisions.select("key", "spare_one"))
+    keyed, is_suspect = docs.select(document_key(), F.struct("*").alias("row")), may_be_among(decisions)
     # Of the suspects only two kinds are left: the repeats to choose from, and the filter's false alarms.
-    judged = materialize(keyed.where(is_suspect).join(verdicts, "key", "left").where("spare_one is not false"))
-    spared = first_per_key(judged.where("spare_one"), ["key"], [F.xxhash64(F.col("row").cast("string"))])
-    parts = (keyed.where(~is_suspect), judged.where("spare_one is null"), spared)
+    left = materialize(keyed.where(is_suspect).join(decisions, "key", "left").where("spare_one is not false"))
+    spared = first_per_key(left.where("spare_one"), ["key"], [F.xxhash64(F.col("row").cast("string"))])
+    parts = (keyed.where(~is_suspect), left.where("spare_one is null"), spared)
     return union_all(part.select("row") for part in parts).select("row.*")
