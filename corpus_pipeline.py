@@ -7,6 +7,8 @@ in any column, repeated rows, texts of any length and an empty table.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from quotelake.llm.decontamination import drop_contaminated
 from quotelake.llm.jaccard_join import drop_near_duplicates
 from quotelake.llm.language import train_language_model
 from quotelake.llm.queries import pack_for_training, toxicity_model
+from quotelake.session import build_session
 from quotelake.sources.files import TemporaryFolder
 from quotelake.sources.inputs import read_table, use_all_cores
 from quotelake.sources.scratch import shared_folder, short_lived_scratch
@@ -77,3 +80,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             consumed.discard()
         docs, consumed = spark.read.parquet(folder / name), folder
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Filter, deduplicate and pack a corpus.")
+    parser.add_argument("data", help="folder with documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the place of every piece in the sequences, as Parquet")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.data).write.parquet(arguments.output)
