@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
@@ -17,6 +17,7 @@ NON_SPACE = bytes(byte for byte in range(256) if byte not in b" \t\n\v\f\r")
 ALPHANUMERIC = bytes(byte for byte in range(256) if byte >= 0x80 or chr(byte).isalnum())
 
 _SLICE_BYTES = 1 << 18
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
 _SPACE = ord(" ")
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
@@ -29,9 +30,19 @@ def text_function(
     def apply(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([kernel(rows) for rows in slices(texts)])
 
+    keep_batches_small(SparkSession.active())
     return F.arrow_udf(apply, returns if isinstance(returns, str) else from_arrow_type(returns))
 
 
+def keep_batches_small(spark: SparkSession) -> None:
+    """Have Spark hand Python 4 MB of rows at a time, unless the session has a limit of its own.
+
+    The default suits narrow rows. With whole texts, the buffers on both sides would take hundreds of megabytes a task.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
 def slices(texts: pa.Array) -> Iterator[list[bytes]]:
     """The texts in UTF-8, with null as empty, in lists that are small enough for the processor's cache.
 

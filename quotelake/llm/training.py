@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotelake.llm.arrays import from_lists, matrix_as_lists
+from quotelake.llm.texts import keep_batches_small
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
@@ -46,6 +47,7 @@ def count_matrix(
         used = np.flatnonzero(partial.any(axis=1))
         yield pa.record_batch({"line": used, "cells": matrix_as_lists(partial[used])})
 
+    keep_batches_small(rows.sparkSession)
     cells = F.array(*(F.sum(F.col("cells")[column]) for column in range(shape[1])))
     sums = rows.mapInArrow(partial_sums, "line bigint, cells array<bigint>").groupBy("line").agg(cells.alias("cells"))
     lines = sums.toArrow()
