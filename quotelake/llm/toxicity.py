@@ -163,15 +163,13 @@ def _word_uses(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndar
     A use counts only if no earlier text first has the word between the same neighbours. Otherwise a few copies of one
     toxic text would make all of its rare words look toxic.
     """
-    words, phrases = [], []
-    for codes in texts:
-        distinct, first = np.unique(codes, return_index=True)
-        words.append(distinct)
-        phrases.append(gram_hashes(np.pad(codes, 1), 3)[first])
-    used, offsets = _ragged(words)
-    original = np.unique(np.concatenate(phrases), return_index=True)[1]
-    vocabulary, word = np.unique(used[original], return_inverse=True)
-    return vocabulary, word, row_of_each(offsets)[original]
+    firsts = [np.unique(codes, return_index=True)[1].astype(np.int32) for codes in texts]
+    phrases, offsets = _ragged([gram_hashes(np.pad(codes, 1), 3)[first] for codes, first in zip(texts, firsts)])
+    original = np.unique(phrases, return_index=True)[1]
+    del phrases
+    used = np.concatenate([codes[first] for codes, first in zip(texts, firsts)])[original]
+    vocabulary = np.unique(used)
+    return vocabulary, np.searchsorted(vocabulary, used), row_of_each(offsets)[original]
 
 
 def _typical_words(own: np.ndarray, other: np.ndarray, significance: float) -> np.ndarray:
