@@ -90,6 +90,10 @@ class Words:
         hashes[long] += row_sums(rest, offsets_of(further))
         return hashes
 
+    def prefix_hashes(self, size: int) -> np.ndarray:
+        """A 64-bit hash of the first ``size`` bytes of every word, for a size of at most eight."""
+        return self._hash_eight_bytes(self.starts, np.minimum(self.lengths, size))
+
     def spell(self, numbers: np.ndarray) -> pa.StringArray:
         """The words with these numbers, as text."""
         lengths = self.lengths[numbers]

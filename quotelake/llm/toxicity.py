@@ -4,9 +4,10 @@ One zstandard dictionary is trained on toxic text and one on ordinary text. A do
 window is compressed with both. A window that the toxic dictionary shortens by a calibrated number of bytes is a hit,
 and the hits beyond those of an ordinary text of that length give the probability.
 
-Abuse is often one word in fifty, which the chance matches of general-purpose dictionaries would drown. So words are
-written as eight-byte codes, which makes only whole words match, and a dictionary takes only the words that are
-significantly more common in its own class than in the other.
+Abuse is often one word in fifty, which the chance matches of general-purpose dictionaries would drown. So a word is
+written as two eight-byte codes, one for itself and one for its stem, which makes only those match. A dictionary takes
+the words and stems that are significantly more common in its own class than in the other. Through the stems it also
+shortens forms of an insult that no labelled text has.
 """
 
 from __future__ import annotations
@@ -21,15 +22,18 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotelake.llm.arrays import offsets_of, ranges, row_of_each, row_sums
+from quotelake.llm.arrays import mix, offsets_of, ranges, row_of_each, row_sums
 from quotelake.llm.texts import ALPHANUMERIC, Words, gram_hashes, slices, text_function
 from quotelake.llm.training import labelled_sample, log_loss, prior_logit, sigmoid, softened
 from quotelake.sources.scratch import materialize
 
 _CODE_BYTES = 8
+_STEM_BYTES = 6
 _FOLDS = 5
 # The log-likelihood ratios of a word's counts from which it may enter a dictionary. Few labels call for a low one.
 _SIGNIFICANCES = (9.0, 6.0, 4.0)
+# One text may use a stem in several forms, so chance alone takes a stem's ratio further than a word's.
+_STEM_SIGNIFICANCE = 14.0
 _GAIN_THRESHOLDS = (2, 3, 4, 6, 8, 12)
 # Chance hits cluster in some languages and topics, so a length may have to explain a multiple of their mean rate.
 _RATE_FACTORS = (1, 2, 4, 8)
@@ -44,13 +48,14 @@ class Dictionaries(NamedTuple):
     ordinary: bytes
     window_words: int
 
-    def gains(self, codes: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def gains(self, keys: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """By how many bytes the toxic dictionary beats the ordinary one on each window, as a ragged array by text."""
         counts = -(-np.diff(offsets) // self.window_words)
         starts = np.repeat(offsets[:-1], counts) + self.window_words * ranges(np.zeros_like(counts), counts)
         ends = np.minimum(starts + self.window_words, np.repeat(offsets[1:], counts))
-        coded = codes.tobytes()
-        bounds = zip((starts * _CODE_BYTES).tolist(), (ends * _CODE_BYTES).tolist())
+        codes = word_codes(keys)
+        coded, width = codes.tobytes(), codes.shape[1] * _CODE_BYTES
+        bounds = zip((starts * width).tolist(), (ends * width).tolist())
         windows = [coded[start:end] + _TAIL for start, end in bounds]
         gains = _compressed_lengths(windows, self.ordinary) - _compressed_lengths(windows, self.toxic)
         return gains, offsets_of(counts)
@@ -88,7 +93,7 @@ class ToxicityModel:
 
     def _score_slice(self, texts: list[bytes]) -> pa.Array:
         words = Words(texts, ALPHANUMERIC)
-        return pa.array(self.calibration.probabilities(*self.dictionaries.gains(words.hashes(), words.offsets)))
+        return pa.array(self.calibration.probabilities(*self.dictionaries.gains(word_keys(words), words.offsets)))
 
 
 def train_toxicity(
@@ -98,7 +103,7 @@ def train_toxicity(
     max_rows: int = 10_000,
     max_bytes: int = 32 << 20,
     window_words: int = 32,
-    dictionary_words: int = 8192,
+    dictionary_codes: int = 8192,
 ) -> ToxicityModel:
     """Train on ``docs`` (``doc_id``, ``text``) and ``labels`` (``doc_id``, ``label``; 1 is toxic).
 
@@ -107,40 +112,76 @@ def train_toxicity(
     threshold and the probabilities are all calibrated on texts that the dictionaries have not seen. Unless both
     classes occur, every text scores the share of toxic labels, and with no labels at all less than a half.
     """
-    texts, classes = _collect_coded(labelled_sample(docs, labels, max_rows), max_bytes)
+    texts, classes = _collect_keys(labelled_sample(docs, labels, max_rows), max_bytes)
     if len(set(classes)) < 2:
         return ToxicityModel(Dictionaries(b"", b"", window_words), Calibration(1, 0.0, prior_logit(classes)))
 
-    vocabulary, word, text = _word_uses(texts)
-    folds = np.arange(len(texts)) % _FOLDS
-
-    def dictionaries_from(chosen: np.ndarray, significance: float) -> Dictionaries:
-        ordinary, toxic = (
-            np.bincount(word[(chosen & (classes == label))[text]], minlength=len(vocabulary)) for label in (0, 1)
-        )
-        contents = (
-            vocabulary[_typical_words(own, other, significance)[-dictionary_words:]].tobytes()
-            for own, other in ((toxic, ordinary), (ordinary, toxic))
-        )
-        return Dictionaries(*contents, window_words)
-
-    def cross_validated(significance: float) -> tuple[float, Calibration]:
-        gains, windows = [], []
-        for fold in np.unique(folds):
-            unseen = list(compress(texts, folds == fold))
-            fold_gains, offsets = dictionaries_from(folds != fold, significance).gains(*_ragged(unseen))
-            gains.append(fold_gains)
-            windows.append(np.diff(offsets))
-        by_fold = classes[np.argsort(folds, kind="stable")]
-        return _calibrate(np.concatenate(gains), offsets_of(np.concatenate(windows)), by_fold)
-
-    fits = {significance: cross_validated(significance) for significance in _SIGNIFICANCES}
-    best = min(fits, key=lambda significance: fits[significance][0])
-    return ToxicityModel(dictionaries_from(np.ones(len(texts), bool), best), fits[best][1])
-
-
-def _collect_coded(sample: DataFrame, max_bytes: int) -> tuple[list[np.ndarray], np.ndarray]:
-    """The word codes and labels of as many texts, in the order of their draw, as fit into ``max_bytes``."""
+    usage, folds = _Usage(texts), np.arange(len(texts)) % _FOLDS
+
+    def dictionaries_from(chosen: np.ndarray) -> list[Dictionaries]:
+        """A pair for each of the significances."""
+        ordinary, toxic = (usage.counts(chosen & (classes == label)) for label in (0, 1))
+        return [
+            Dictionaries(
+                usage.typical_codes(toxic, ordinary, significance)[-dictionary_codes:].tobytes(),
+                usage.typical_codes(ordinary, toxic, significance)[-dictionary_codes:].tobytes(),
+                window_words,
+            )
+            for significance in _SIGNIFICANCES
+        ]
+
+    def unseen_gains(fold: int) -> list[tuple[np.ndarray, np.ndarray]]:
+        unseen = _ragged(list(compress(texts, folds == fold)))
+        return [pair.gains(*unseen) for pair in dictionaries_from(folds != fold)]
+
+    fits, by_fold = [], classes[np.argsort(folds, kind="stable")]
+    for trials in zip(*map(unseen_gains, np.unique(folds))):
+        windows = np.concatenate([np.diff(offsets) for _, offsets in trials])
+        fits.append(_calibrate(np.concatenate([gains for gains, _ in trials]), offsets_of(windows), by_fold))
+    best = np.argmin([loss for loss, _ in fits])
+    return ToxicityModel(dictionaries_from(np.ones(len(texts), bool))[best], fits[best][1])
+
+
+def word_keys(words: Words) -> np.ndarray:
+    """A 64-bit key for every word. Its upper half depends only on the stem, which is the word's first six bytes."""
+    return words.prefix_hashes(_STEM_BYTES) << 32 | words.hashes() >> 32
+
+
+def word_codes(keys: np.ndarray) -> np.ndarray:
+    """What is compressed for each key: a row of the word's code and the stem's."""
+    return np.column_stack([mix(keys), mix(keys >> 32)])
+
+
+class _Counts(NamedTuple):
+    words: np.ndarray
+    stems: np.ndarray
+
+
+class _Usage:
+    """Which of some texts use which words and stems."""
+
+    def __init__(self, texts: list[np.ndarray]):
+        vocabulary, self._word, self._text = _word_uses(texts)
+        self._word_codes, stems = word_codes(vocabulary).T
+        self._stem_codes, self._stem_of = np.unique(stems, return_inverse=True)
+
+    def counts(self, chosen: np.ndarray) -> _Counts:
+        """The uses in the ``chosen`` texts. A stem that only one of them has counts once, whatever forms it takes."""
+        is_chosen = chosen[self._text]
+        word, text = self._word[is_chosen], self._text[is_chosen]
+        stem, some_user = self._stem_of[word], np.zeros(len(self._stem_codes), text.dtype)
+        some_user[stem] = text
+        is_shared = np.bincount(stem[text != some_user[stem]], minlength=len(some_user)) > 0
+        stems = np.bincount(stem, minlength=len(some_user))
+        return _Counts(np.bincount(word, minlength=len(self._word_codes)), np.where(is_shared, stems, stems > 0))
+
+    def typical_codes(self, own: _Counts, other: _Counts, significance: float) -> np.ndarray:
+        words = self._word_codes[_typical(own.words, other.words, significance)]
+        return np.concatenate([words, self._stem_codes[_typical(own.stems, other.stems, _STEM_SIGNIFICANCE)]])
+
+
+def _collect_keys(sample: DataFrame, max_bytes: int) -> tuple[list[np.ndarray], np.ndarray]:
+    """The word keys and labels of as many texts, in the order of their draw, as fit into ``max_bytes``."""
     sized = sample.withColumn("size", F.coalesce(F.octet_length("text"), F.lit(0)))
     stored = materialize(sized.where(F.col("size") <= max_bytes))
     sizes = stored.select("draw", "size").toArrow().sort_by("draw")
@@ -149,12 +190,12 @@ def _collect_coded(sample: DataFrame, max_bytes: int) -> tuple[list[np.ndarray],
     texts = []
     for part in slices(rows["text"]):
         words = Words(part, ALPHANUMERIC)
-        texts += np.split(words.hashes(), words.offsets[1:-1])
+        texts += np.split(word_keys(words), words.offsets[1:-1])
     return texts, rows["label"].to_numpy()
 
 
 def _ragged(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    return np.concatenate(texts), offsets_of([len(codes) for codes in texts])
+    return np.concatenate(texts), offsets_of([len(keys) for keys in texts])
 
 
 def _word_uses(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -163,17 +204,18 @@ def _word_uses(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndar
     A use counts only if no earlier text first has the word between the same neighbours. Otherwise a few copies of one
     toxic text would make all of its rare words look toxic.
     """
-    firsts = [np.unique(codes, return_index=True)[1].astype(np.int32) for codes in texts]
-    phrases, offsets = _ragged([gram_hashes(np.pad(codes, 1), 3)[first] for codes, first in zip(texts, firsts)])
+    firsts = [np.unique(keys, return_index=True)[1].astype(np.int32) for keys in texts]
+    phrases, offsets = _ragged([gram_hashes(np.pad(keys, 1), 3)[first] for keys, first in zip(texts, firsts)])
     original = np.unique(phrases, return_index=True)[1]
     del phrases
-    used = np.concatenate([codes[first] for codes, first in zip(texts, firsts)])[original]
+    used = np.concatenate([keys[first] for keys, first in zip(texts, firsts)])[original]
     vocabulary = np.unique(used)
-    return vocabulary, np.searchsorted(vocabulary, used), row_of_each(offsets)[original]
+    word = np.searchsorted(vocabulary, used).astype(np.int32)
+    return vocabulary, word, row_of_each(offsets)[original].astype(np.int32)
 
 
-def _typical_words(own: np.ndarray, other: np.ndarray, significance: float) -> np.ndarray:
-    """The words that a class uses far more than its share, the most typical last, where matches cost least."""
+def _typical(own: np.ndarray, other: np.ndarray, significance: float) -> np.ndarray:
+    """The words or stems that a class uses far more than its share, the most typical last, where matches cost least."""
     share, uses = (own.sum() + 1) / (own.sum() + other.sum() + 2), np.maximum(own + other, 1)
     ratio = own * np.log(np.maximum(own, 1) / (uses * share))
     ratio += other * np.log(np.maximum(other, 1) / (uses * (1 - share)))
