@@ -39,9 +39,9 @@ class Folder:
         paths = (status.getPath().toString().split("/") for status in found)
         return sorted("/".join([relative, *levels[len(levels) - depth :]]) for levels in paths)
 
-    def size(self) -> int:
-        """The bytes in all files below the folder."""
-        return self._fs.getContentSummary(self._path("")).getLength()
+    def size(self, relative: str = "") -> int:
+        """The bytes in all files below a subfolder."""
+        return self._fs.getContentSummary(self._path(relative)).getLength()
 
     def make(self, relative: str = "") -> None:
         self._fs.mkdirs(self._path(relative))

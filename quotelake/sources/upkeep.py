@@ -3,28 +3,51 @@
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Callable, Hashable, Sequence
+from functools import lru_cache
+from math import log
 
 from quotelake.sources.database import Database
+from quotelake.sources.files import Folder
 from quotelake.sources.layout import DATA
+from quotelake.sources.tables import Table
+
+MERGE_FAN_IN = 16
+
+_SMALL_FOLDER_BYTES = 1 << 20
+_FULL_FOLDER_BYTES = 1 << 32
 
 
 def merge_folders(database: Database) -> dict[str, int]:
     """Rewrite each partition that appends have spread over several folders, and tell how many folders a table lost.
 
-    No row changes. Logs, quarantines and streamed tables gain a folder with each batch, so run this now and then.
+    No row changes. Logs and quarantines gain a folder with each load or update, so run this now and then.
     """
     saved = {}
     for table in database.tables().values():
-        own = [folder for folder in database.folders(table) if folder.startswith(f"{DATA}/")]
-        pieces = Counter(map(table.partition_of, own))
-        scattered = [folder for folder in own if pieces[table.partition_of(folder)] > 1]
-        if scattered:
-            merged = database.write(table, database.read(table, scattered).hint("rebalance"))
-            database.publish(merged.superseding(scattered))
-            saved[table.name] = len(scattered) - len(merged.folders)
+        if scattered := _crowded(_own_folders(database, table), table.partition_of, 2):
+            saved[table.name] = _merge(database, table, scattered)
     return saved
 
 
+def merge_similar_folders(database: Database, table: Table) -> None:
+    """Merge the folders of a partition wherever ``MERGE_FAN_IN`` of them are of similar size. No row changes.
+
+    Unlike :func:`merge_folders` this is cheap enough to follow every append. A large folder is never rewritten for the
+    sake of small ones, and one of 4 GB not at all, so the cost of a row does not grow with the table.
+    """
+
+    def tier(folder: str) -> Hashable:
+        size = max(_size_of(database.folder, folder), _SMALL_FOLDER_BYTES)
+        if size >= _FULL_FOLDER_BYTES:
+            return folder
+        return table.partition_of(folder), int(log(size / _SMALL_FOLDER_BYTES, MERGE_FAN_IN))
+
+    scattered = _crowded(_own_folders(database, table), table.partition_of, MERGE_FAN_IN)
+    if similar := _crowded(scattered, tier, MERGE_FAN_IN):
+        _merge(database, table, similar)
+
+
 def unused_folders(database: Database) -> list[str]:
     """Folders that no table refers to. They can be expired once no job is running on the database."""
     used = {folder for table in database.tables().values() for folder in database.folders(table)}
@@ -34,3 +57,27 @@ def unused_folders(database: Database) -> list[str]:
         return [leaf for child in below for leaf in ([child] if child in used else leaves(child) or [child])]
 
     return [folder for folder in leaves(DATA) if folder not in used]
+
+
+def _own_folders(database: Database, table: Table) -> list[str]:
+    return [folder for folder in database.folders(table) if folder.startswith(f"{DATA}/")]
+
+
+def _crowded(folders: Sequence[str], group_of: Callable[[str], Hashable], least: int) -> list[str]:
+    """The folders of the groups that have at least so many."""
+    groups = list(map(group_of, folders))
+    sizes = Counter(groups)
+    return [folder for folder, group in zip(folders, groups) if sizes[group] >= least]
+
+
+@lru_cache(maxsize=1 << 16)
+def _size_of(root: Folder, folder: str) -> int:
+    """A written folder never changes, so it needs to be measured only once."""
+    return root.size(folder)
+
+
+def _merge(database: Database, table: Table, folders: Sequence[str]) -> int:
+    """Replace some folders by one for each of their partitions, and tell how many fewer that makes."""
+    merged = database.write(table, database.read(table, folders).hint("rebalance"))
+    database.publish(merged.superseding(folders))
+    return len(folders) - len(merged.folders)

@@ -85,7 +85,7 @@ def monitor_outcomes(responses: DataFrame, database: Database, every: str | None
         totals = hours.agg(*(F.sum(column).alias(column) for column in ("requests", "body_bytes")))
         database.publish(noted, database.write(HOURLY_OUTCOMES, totals).superseding(touched))
 
-    return start_stream(responses, database, HOURLY_OUTCOMES.name, count, every)
+    return start_stream(responses, database, HOURLY_OUTCOMES.name, count, every, [COUNTED_REQUESTS])
 
 
 def fetch_runs(requests: DataFrame) -> DataFrame:
@@ -128,7 +128,7 @@ def track_fetch_runs(responses: DataFrame, database: Database, every: str | None
             lambda: database.write(RUN_REQUESTS, requests.where("is_new")),
         )
 
-    return start_stream(responses, database, FETCH_RUNS.name, repair, every)
+    return start_stream(responses, database, FETCH_RUNS.name, repair, every, [RUN_REQUESTS])
 
 
 def pull_pairs(requests: DataFrame) -> DataFrame:
@@ -178,7 +178,7 @@ def track_pull_pairs(responses: DataFrame, database: Database, every: str | None
             lambda: database.write(PAIR_REQUESTS, requests.where("is_new")),
         )
 
-    return start_stream(responses, database, PULL_PAIRS.name, repair, every)
+    return start_stream(responses, database, PULL_PAIRS.name, repair, every, [PAIR_REQUESTS])
 
 
 def _spans(requests: DataFrame, keys: list[str], margin: timedelta) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +12,8 @@ from quotelake.sources.database import Database
 from quotelake.sources.files import Folder
 from quotelake.sources.inputs import FILE_STREAM_OPTIONS, SCHEMAS
 from quotelake.sources.scratch import scratch_folder, short_lived_scratch
+from quotelake.sources.tables import Table
+from quotelake.sources.upkeep import merge_similar_folders
 
 
 def read_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 10_000) -> DataFrame:
@@ -26,16 +28,20 @@ def start_stream(
     name: str,
     apply_batch: Callable[[DataFrame, int], object],
     every: str | None = None,
+    appends_to: Sequence[Table] = (),
 ) -> StreamingQuery:
     """Feed a stream's batches to ``apply_batch``, which must tolerate getting the last one again after a restart.
 
     Progress is kept in the database under ``name``, so starting again resumes. The query stops when it has caught
-    up, unless ``every`` gives an interval such as ``"1 minute"`` at which to keep going.
+    up, unless ``every`` gives an interval such as ``"1 minute"`` at which to keep going. The small folders that the
+    batches leave in the tables ``appends_to`` are merged as they pile up.
     """
 
     def apply_and_tidy_up(batch: DataFrame, batch_id: int) -> None:
         with short_lived_scratch():
             apply_batch(batch, batch_id)
+        for table in appends_to:
+            merge_similar_folders(database, table)
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(apply_and_tidy_up).trigger(**trigger)

@@ -54,7 +54,8 @@ def track_silences(pulls: DataFrame, database: Database, every: str | None = Non
         )
         database.publish(write_recomputed(database, PULL_STRETCHES, stale, stretches))
 
-    return start_stream(pulls.select(*_FEED, "ingested_at"), database, PULL_STRETCHES.name, absorb, every)
+    stamps = pulls.select(*_FEED, "ingested_at")
+    return start_stream(stamps, database, PULL_STRETCHES.name, absorb, every, [PULL_STRETCHES])
 
 
 def current_silences(database: Database) -> DataFrame:

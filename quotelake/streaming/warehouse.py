@@ -8,7 +8,8 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from quotelake.ingest.bronze import append_unseen_files, write_files
+from quotelake.ingest.bronze import APPENDED_PATHS, BRONZE_TABLES, FILE_QUARANTINE, append_unseen_files, write_files
+from quotelake.models import tables
 from quotelake.models.fact import with_company
 from quotelake.models.prices import BAR_VALUES, staged_prices_and_rejects
 from quotelake.models.screening import accepted
@@ -33,7 +34,7 @@ def ingest_raw_files(files: DataFrame, database: Database, every: str | None = N
         if batch_id > database.mark(name, -1):
             database.publish(*write_files(database, batch), marks={name: batch_id})
 
-    return start_stream(files, database, name, append, every)
+    return start_stream(files, database, name, append, every, [*BRONZE_TABLES, FILE_QUARANTINE])
 
 
 def watch_raw_folder(raw_folder: str, database: Database, every: str | None = None) -> StreamingQuery:
@@ -47,17 +48,27 @@ def watch_raw_folder(raw_folder: str, database: Database, every: str | None = No
     def append(tick: DataFrame, _: int) -> None:
         append_unseen_files(database, raw_folder)
 
-    return start_stream(ticks, database, "raw_folder", append, every)
+    return start_stream(ticks, database, "raw_folder", append, every, [*BRONZE_TABLES, FILE_QUARANTINE, APPENDED_PATHS])
 
 
 def maintain_profiles(overview: DataFrame, database: Database, every: str | None = None) -> StreamingQuery:
     """Keep ``stg_overview`` current from a stream of bronze profile pulls."""
-    return start_stream(overview, database, "profiles", lambda batch, _: upsert_profiles(database, batch), every)
+    written = [tables.STG_OVERVIEW, tables.STG_OVERVIEW_QUARANTINE]
+
+    def upsert(batch: DataFrame, _: int) -> None:
+        upsert_profiles(database, batch)
+
+    return start_stream(overview, database, "profiles", upsert, every, written)
 
 
 def maintain_company_history(overview: DataFrame, database: Database, every: str | None = None) -> StreamingQuery:
     """Keep the company dimension current, repairing a ticker's history when one of its pulls arrives late."""
-    return start_stream(overview, database, "history", lambda batch, _: merge_company_history(database, batch), every)
+    written = [tables.DIM_COMPANY, tables.COMPANY_PULLS, tables.DIM_COMPANY_QUARANTINE]
+
+    def merge(batch: DataFrame, _: int) -> None:
+        merge_company_history(database, batch)
+
+    return start_stream(overview, database, "history", merge, every, written)
 
 
 def maintain_fact(
@@ -74,4 +85,4 @@ def maintain_fact(
             lambda: write_rejects(database, screened, STG_DAILY_PRICES_QUARANTINE),
         )
 
-    return start_stream(prices, database, "fact", upsert, every)
+    return start_stream(prices, database, "fact", upsert, every, [STREAMED_FACT, STG_DAILY_PRICES_QUARANTINE])

@@ -11,7 +11,7 @@ from quotelake.sources.database import Database
 from quotelake.sources.pruning import touched_folders
 from quotelake.sources.scratch import materialize, shared_folder
 from quotelake.sources.tables import Partitioning, Table
-from quotelake.sources.upkeep import merge_folders, unused_folders
+from quotelake.sources.upkeep import MERGE_FAN_IN, merge_folders, merge_similar_folders, unused_folders
 from tests.builders import frame
 from tests.comparing import rows_of
 
@@ -121,6 +121,19 @@ def test_merging_leaves_one_folder_per_partition_and_all_rows(spark, database):
     assert database.folders(EVENTS)[:-1] == untouched
 
 
+def test_small_folders_are_merged_once_they_pile_up_but_never_with_a_large_one(spark, database):
+    table, many = Table("noise", "id bigint"), 3_000_000
+    database.save(table, spark.range(many).selectExpr("xxhash64(id) as id"))
+    large, counts = database.folders(table), []
+    for number in range(MERGE_FAN_IN):
+        database.publish(database.write(table, spark.range(number, number + 1)))
+        merge_similar_folders(database, table)
+        counts.append(len(database.folders(table)))
+    *untouched, merged = database.folders(table)
+    assert counts == [*range(2, MERGE_FAN_IN + 1), 2] and untouched == large
+    assert ids(database.read(table, [merged])) == list(range(MERGE_FAN_IN))
+
+
 def test_the_number_of_buckets_is_remembered(spark, database):
     table = Table("hashed", "id bigint", partitions=(Partitioning.by_hash("id"),))
     database.save(table, spark.range(100))

@@ -15,6 +15,7 @@ from pyspark.errors import StreamingQueryException
 from quotelake.ingest.bronze import BRONZE_OVERVIEW, FILE_QUARANTINE, load_bronze
 from quotelake.ingest.responses import distinct_requests
 from quotelake.models.tables import DIM_COMPANY, DIM_COMPANY_QUARANTINE
+from quotelake.sources import upkeep
 from quotelake.sources.database import Database
 from quotelake.sources.inputs import SCHEMAS, Bronze
 from quotelake.sources.raw_folder import read_raw_folder
@@ -136,6 +137,16 @@ def test_a_request_counts_once_across_batches_and_crashes(database, arrive, cras
     assert rows_of(database.read(requests.HOURLY_OUTCOMES)) == {(datetime(2024, 3, 9, 23), "OVERVIEW", "ok", 2, 8): 1}
 
 
+def test_a_stream_merges_its_own_folders_and_still_knows_every_request(database, arrive, monkeypatch):
+    monkeypatch.setattr(upkeep, "MERGE_FAN_IN", 3)
+    other_day, folders = response(9, at(60)), []
+    for number in range(4):
+        arrive(requests.monitor_outcomes, "api_responses", [other_day, response(0, at(0)), response(number, at(0))])
+        folders.append(len(database.folders(requests.COUNTED_REQUESTS)))
+    assert folders == [2, 3, 2, 3]
+    assert rows_of(database.read(requests.HOURLY_OUTCOMES), "requests") == {(4,): 1, (1,): 1}
+
+
 def test_a_late_request_unites_two_runs_across_midnight(database, arrive, crash_after_publishing):
     early = [response(1, at(-5)), response(2, at(0)), response(3, at(10), "BBB", status=503), response(4, at(15))]
     arrive(requests.track_fetch_runs, "api_responses", [*early, response(5, at(20.01))])
