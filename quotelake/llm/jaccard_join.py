@@ -10,8 +10,9 @@ A document with n shingles shares at least T = ceil(similarity * n) of them with
 3. Blocks are cut into tiles of bounded size, and DivideSkip finds and counts the links in each tile. A tile reports
    one row per set, never the pairs.
 
-Counting all links of a group of near copies is quadratic work. Where only the components matter, a large block is first
-tied to its most typical set, and sets that this connects are not compared again.
+Searching all of a large group of near copies would be quadratic work. Its sets that lie close to the group's centre are
+provably all linked, so their links are counted without a search. Where only the components matter, a large block is
+instead tied to its most typical set, and sets that this connects are not compared again.
 
 Shingles are compared by their 64-bit hashes.
 """
@@ -27,6 +28,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quotelake.llm.arrays import as_lists, from_lists, offsets_of, row_of_each
+from quotelake.llm.cliques import find_cliques
 from quotelake.llm.divide_skip import InvertedIndex
 from quotelake.llm.identity import document_key, may_be_among, thinned
 from quotelake.llm.texts import NON_SPACE, Words, gram_hashes, text_function
@@ -63,8 +65,9 @@ def jaccard_join(
         raise ValueError("min_percent must be from 1 to 100, and a shingle must have a word")
     texts, shingles = docs.select(document_key(), "text"), shingle_set("text", shingle_words)
 
-    def search(blocks: DataFrame, is_passive: Column) -> DataFrame:
-        return materialize(_links(searched, _routes(blocks, is_passive, tile_shingles), min_percent))
+    def search(blocks: DataFrame, is_passive: str, clique: str = "bigint(null)") -> DataFrame:
+        marked = blocks.withColumns({"is_passive": F.expr(is_passive), "clique": F.expr(clique)})
+        return materialize(_links(searched, _routes(marked, tile_shingles), min_percent))
 
     with _shuffle_files_released(docs.sparkSession):
         rows = materialize(_described(texts, shingles))
@@ -72,7 +75,10 @@ def jaccard_join(
         unsettled = materialize(_not_proven_alone(sets, rows, _list_counts(texts, shingles, min_percent), min_percent))
         searched = materialize(_with_shingles(unsettled, texts, shingles))
         members = materialize(_block_members(searched, min_percent))
-        links = search(members, F.lit(False)) if count_links else _connecting_links(members, search, tile_shingles)
+        if count_links:
+            links = _all_links(members, find_cliques(searched, members, min_percent, tile_shingles), search)
+        else:
+            links = _connecting_links(members, search, tile_shingles)
 
     linked = sets.join(links.groupBy("set_id").agg(F.sum("links").alias("links")), "set_id", "left")
     related = linked.where("links > 0 or copies > 1")
@@ -182,6 +188,7 @@ def _block_members(sets: DataFrame, min_percent: int) -> DataFrame:
     """Each set with the leaders of the lists that remain when its T - 1 longest are put aside.
 
     ``typicality`` is the mean length of its lists, which is highest for the text that near copies were made from.
+    ``family`` is the leader of most of its lists, which near copies tend to agree on.
     """
     postings = sets.select("set_id", "n_shingles", F.explode("shingles").alias("shingle"))
     lists = postings.groupBy("shingle").agg(F.count("*").alias("length"), F.min("set_id").alias("leader"))
@@ -192,27 +199,39 @@ def _block_members(sets: DataFrame, min_percent: int) -> DataFrame:
         .count()
         .withColumn("lists_so_far", F.sum("count").over(longest_first))
         .withColumn("typicality", F.expr("sum(length * count) over (partition by set_id) / n_shingles"))
+        .withColumn("lists_led", F.expr("sum(count) over (partition by set_id, leader)"))
+        .withColumn("family", F.expr("max_by(leader, struct(lists_led, leader)) over (partition by set_id)"))
         .where(F.col("lists_so_far") >= _least_overlap(min_percent))
-        .select("set_id", "n_shingles", "typicality", "leader")
+        .select("set_id", "n_shingles", "typicality", "family", "leader")
         .distinct()
     )
 
 
-def _connecting_links(
-    members: DataFrame, search: Callable[[DataFrame, Column], DataFrame], tile_shingles: int
-) -> DataFrame:
+def _all_links(members: DataFrame, cliques: DataFrame, search: Callable[..., DataFrame]) -> DataFrame:
+    """Every link once: those within a clique from its size, and the others by search."""
+    labelled = materialize(members.join(cliques.select("set_id", "clique"), "set_id", "left"))
+    blocks = with_group_totals(labelled, ["leader"], F.mode("clique", deterministic=True).alias("main_clique"))
+    sized = with_group_totals(cliques, ["clique"], F.min("set_id").alias("root"), F.sum("copies").alias("rows"))
+    within = materialize(sized.selectExpr("set_id", "root", "rows - copies as links").where("links > 0"))
+    return within.union(search(materialize(blocks), "(clique = main_clique) is true", "clique"))
+
+
+def _connecting_links(members: DataFrame, search: Callable[..., DataFrame], tile_shingles: int) -> DataFrame:
     """Enough links to give the components of all links: only pairs that are already connected are left out."""
     most_typical = F.max_by("set_id", F.struct("typicality", "set_id")).alias("pivot")
     blocks = materialize(with_group_totals(members, ["leader"], F.sum("n_shingles").alias("total"), most_typical))
-    to_pivots = search(blocks.where(F.col("total") > tile_shingles), F.col("set_id") != F.col("pivot"))
+    to_pivots = search(blocks.where(F.col("total") > tile_shingles), "set_id != pivot")
     labels = connected_components(to_pivots.select("set_id", "root"))
     for node in ("set_id", "pivot"):
         blocks = blocks.join(labels.toDF(node, f"{node}_label"), node, "left")
-    return to_pivots.union(search(materialize(blocks), F.expr("(set_id_label = pivot_label) is true")))
+    return to_pivots.union(search(materialize(blocks), "(set_id_label = pivot_label) is true"))
 
 
-def _routes(members: DataFrame, is_passive: Column, tile_shingles: int) -> DataFrame:
-    """Each set's ``leaders`` and ``tiles``. A tile pairs two parts of a block, but never two of passive sets."""
+def _routes(members: DataFrame, tile_shingles: int) -> DataFrame:
+    """Each set's ``leaders`` and ``tiles``. A tile pairs two parts of a block, but never two where ``is_passive``.
+
+    A set's ``clique`` counts as a leader before all others, so no tile takes the pairs within it for its own.
+    """
 
     def parts(condition: str) -> str:
         return f"least(ceil(sum(if({condition}, n_shingles, 0)) / {tile_shingles}), count_if({condition}))"
@@ -221,11 +240,12 @@ def _routes(members: DataFrame, is_passive: Column, tile_shingles: int) -> DataF
     part = "if(is_passive, active + pmod(xxhash64(set_id), passive), pmod(xxhash64(set_id), active))"
     others = "sequence(0, active + if(is_passive, 0, passive) - 1)"
     tiles = f"transform({others}, other -> named_struct('leader', leader, 'part', {part}, 'other', other))"
+    leaders = F.expr("concat(collect_set(-1 - clique), collect_list(leader)) as leaders")
     return (
-        with_group_totals(members.withColumn("is_passive", is_passive), ["leader"], *map(F.expr, totals))
+        with_group_totals(members, ["leader"], *map(F.expr, totals))
         .where("members > 1 and active > 0")
         .groupBy("set_id")
-        .agg(F.collect_list("leader").alias("leaders"), F.flatten(F.collect_list(F.expr(tiles))).alias("tiles"))
+        .agg(leaders, F.flatten(F.collect_list(F.expr(tiles))).alias("tiles"))
     )
 
 

@@ -121,5 +121,13 @@ def test_dropping_a_hot_group_of_near_copies_takes_a_few_tiles_per_copy(spark, t
     assert tile_sizes.total() < 5 * 2000 and max(tile_sizes.values()) < 50
 
 
+def test_counting_the_links_of_a_hot_group_searches_only_for_its_stragglers(spark, tile_sizes):
+    random, original = Random(5), numbered(0, 200)
+    texts = [*(edited(random, original, 2) for _ in range(2000)), *(edited(random, original, 3) for _ in range(5))]
+    joined = join.jaccard_join(cluttered(spark, TEXTS, enumerate(texts)), tile_shingles=4000)
+    assert rows_of(joined.where("doc_id < 2000"), "n_links", "component_id") == {(2004, 0): 2000}
+    assert 0 < tile_sizes.total() < 5 * 2000 and max(tile_sizes.values()) < 50
+
+
 def test_the_query_matches_its_statement(spark, data_dir):
     assert_matches_sql(spark, near_duplicate_components, data_dir)
