@@ -12,8 +12,9 @@ shortens forms of an insult that no labelled text has.
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import compress, product
+from itertools import batched, compress, product
 from typing import NamedTuple
 
 import numpy as np
@@ -22,7 +23,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotelake.llm.arrays import mix, offsets_of, ranges, row_of_each, row_sums
+from quotelake.llm.arrays import mix, offsets_of, ranges, row_sums
 from quotelake.llm.texts import ALPHANUMERIC, Words, gram_hashes, slices, text_function
 from quotelake.llm.training import labelled_sample, log_loss, prior_logit, sigmoid, softened
 from quotelake.sources.scratch import materialize
@@ -30,6 +31,7 @@ from quotelake.sources.scratch import materialize
 _CODE_BYTES = 8
 _STEM_BYTES = 6
 _FOLDS = 5
+_TEXTS_AT_ONCE = 256
 # The log-likelihood ratios of a word's counts from which it may enter a dictionary. Few labels call for a low one.
 _SIGNIFICANCES = (9.0, 6.0, 4.0)
 # One text may use a stem in several forms, so chance alone takes a stem's ratio further than a word's.
@@ -130,12 +132,14 @@ def train_toxicity(
             for significance in _SIGNIFICANCES
         ]
 
-    def unseen_gains(fold: int) -> list[tuple[np.ndarray, np.ndarray]]:
-        unseen = _ragged(list(compress(texts, folds == fold)))
-        return [pair.gains(*unseen) for pair in dictionaries_from(folds != fold)]
+    def unseen_gains() -> Iterator[list[tuple[np.ndarray, np.ndarray]]]:
+        for fold in np.unique(folds):
+            pairs = dictionaries_from(folds != fold)
+            for unseen in map(_ragged, batched(compress(texts, folds == fold), _TEXTS_AT_ONCE)):
+                yield [pair.gains(*unseen) for pair in pairs]
 
     fits, by_fold = [], classes[np.argsort(folds, kind="stable")]
-    for trials in zip(*map(unseen_gains, np.unique(folds))):
+    for trials in zip(*unseen_gains()):
         windows = np.concatenate([np.diff(offsets) for _, offsets in trials])
         fits.append(_calibrate(np.concatenate([gains for gains, _ in trials]), offsets_of(windows), by_fold))
     best = np.argmin([loss for loss, _ in fits])
@@ -186,15 +190,16 @@ def _collect_keys(sample: DataFrame, max_bytes: int) -> tuple[list[np.ndarray],
     stored = materialize(sized.where(F.col("size") <= max_bytes))
     sizes = stored.select("draw", "size").toArrow().sort_by("draw")
     beyond = sizes["draw"].to_numpy()[np.cumsum(sizes["size"].to_numpy()) > max_bytes]
-    rows = (stored.where(F.col("draw") < int(beyond[0])) if len(beyond) else stored).toArrow().sort_by("draw")
+    rows = (stored.where(F.col("draw") < int(beyond[0])) if len(beyond) else stored).toArrow()
     texts = []
     for part in slices(rows["text"]):
         words = Words(part, ALPHANUMERIC)
         texts += np.split(word_keys(words), words.offsets[1:-1])
-    return texts, rows["label"].to_numpy()
+    order = np.argsort(rows["draw"].to_numpy())
+    return [texts[row] for row in order], rows["label"].to_numpy()[order]
 
 
-def _ragged(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+def _ragged(texts: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(texts), offsets_of([len(keys) for keys in texts])
 
 
@@ -206,12 +211,21 @@ def _word_uses(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndar
     """
     firsts = [np.unique(keys, return_index=True)[1].astype(np.int32) for keys in texts]
     phrases, offsets = _ragged([gram_hashes(np.pad(keys, 1), 3)[first] for keys, first in zip(texts, firsts)])
-    original = np.unique(phrases, return_index=True)[1]
+    original = _is_first_occurrence(phrases)
     del phrases
     used = np.concatenate([keys[first] for keys, first in zip(texts, firsts)])[original]
     vocabulary = np.unique(used)
     word = np.searchsorted(vocabulary, used).astype(np.int32)
-    return vocabulary, word, row_of_each(offsets)[original].astype(np.int32)
+    return vocabulary, word, np.repeat(np.arange(len(texts), dtype=np.int32), np.diff(offsets))[original]
+
+
+def _is_first_occurrence(hashes: np.ndarray) -> np.ndarray:
+    """Sorting takes several copies of its input, so the hashes are taken a sixteenth at a time."""
+    parts, is_first = hashes.astype(np.uint8) % 16, np.zeros(len(hashes), bool)
+    for part in range(16):
+        places = np.flatnonzero(parts == part)
+        is_first[places[np.unique(hashes[places], return_index=True)[1]]] = True
+    return is_first
 
 
 def _typical(own: np.ndarray, other: np.ndarray, significance: float) -> np.ndarray:
