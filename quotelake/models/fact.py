@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from quotelake.functions.stamps import instant, pull_time
 from quotelake.models import companies
@@ -18,10 +18,13 @@ from quotelake.sources.scratch import materialize
 FACT_ATTRIBUTES = ("company_name", "sector", "industry", "exchange", "country", "market_cap")
 
 
-def with_company(bars: DataFrame, dimension: DataFrame, attributes: Sequence[str] = FACT_ATTRIBUTES) -> DataFrame:
+def with_company(
+    bars: DataFrame, dimension: DataFrame, attributes: Sequence[str] = FACT_ATTRIBUTES, bucket: Column | None = None
+) -> DataFrame:
     """Add ``attributes`` and their validity to rows that are unique by ``symbol`` and ``price_date``.
 
     Bars from before a company's first pull get its first version. Bars of unknown companies stay, with nulls.
+    With the ``bucket`` of a symbol, the rows come grouped by quarter and bucket, ready to be stored.
     """
     history = dimension.selectExpr(
         "ticker as symbol",
@@ -30,7 +33,7 @@ def with_company(bars: DataFrame, dimension: DataFrame, attributes: Sequence[str
         "dbt_valid_to as company_info_valid_to",
     )
     validity = ("company_info_valid_from", "company_info_valid_to")
-    return point_in_time_join(bars, history, ["symbol"], "price_date", *validity, one_fact_per_day=True)
+    return point_in_time_join(bars, history, ["symbol"], "price_date", *validity, one_fact_per_day=True, bucket=bucket)
 
 
 def fact_rows(prices: DataFrame, dimension: DataFrame, attributes: Sequence[str] = FACT_ATTRIBUTES) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotelake.operators.hot_keys import ROWS_PER_TASK, hot_keys
@@ -25,6 +25,7 @@ def point_in_time_join(
     extend_to: date | None = EPOCH,
     one_fact_per_day: bool = False,
     rows_per_task: int = ROWS_PER_TASK,
+    bucket: Column | None = None,
 ) -> DataFrame:
     """Every fact exactly once, with the other columns of ``history``; these are null where no version applies.
 
@@ -36,6 +37,9 @@ def point_in_time_join(
     into one timeline per key, and each fact takes the last version before it. At most one version per day enters a
     timeline, and the facts of a hot key are salted over copies of it. Pass ``one_fact_per_day`` if no key has two
     facts on one date: the calendar then bounds every timeline, which saves the search for hot keys.
+
+    With ``bucket``, an expression over the keys, timelines are cut into quarters and the result comes grouped by
+    quarter and bucket, so it can be stored that way without another shuffle. ``facts`` should then be materialized.
     """
     attached = [column for column in history.columns if column not in keys]
     starts = _daily_starts(history, keys, valid_from, valid_to, extend_to)
@@ -48,8 +52,14 @@ def point_in_time_join(
         rows = facts.join(hot, is_hot, "left").withColumn("_salt", salt)
         versions = versions.join(hot, is_hot, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
         timeline_keys = [*keys, "_salt"]
+    if bucket is not None:
+        rows = rows.withColumn("_quarter", F.trunc(fact_date, "quarter"))
+        versions = _per_quarter(versions, facts, keys, fact_date, valid_to)
+        timeline_keys = ["_quarter", "_bucket", *timeline_keys]
 
     timeline = rows.unionByName(versions, allowMissingColumns=True).withColumn("_is_fact", F.isnull("_version"))
+    if bucket is not None:
+        timeline = timeline.withColumn("_bucket", bucket).repartitionByRange(*timeline_keys)
     so_far = Window.partitionBy(*timeline_keys).orderBy(fact_date, "_is_fact").rowsBetween(Window.unboundedPreceding, 0)
     return (
         timeline.withColumn("_version", F.last("_version", ignorenulls=True).over(so_far))
@@ -59,6 +69,15 @@ def point_in_time_join(
     )
 
 
+def _per_quarter(versions: DataFrame, facts: DataFrame, keys: Sequence[str], day: str, valid_to: str) -> DataFrame:
+    """Each version once for every ``_quarter`` in which it applies and its key has facts."""
+    needed = facts.select(*keys, F.trunc(day, "quarter").alias("_quarter")).distinct()
+    quarters = needed.groupBy(*keys).agg(F.collect_list("_quarter").alias("_quarters"))
+    applies = f"q >= trunc(`{day}`, 'quarter') and (q < cast(_version.`{valid_to}` as date)) is not false"
+    copies = F.expr(f"explode(filter(_quarters, q -> {applies}))")
+    return versions.join(quarters, list(keys)).withColumn("_quarter", copies).drop("_quarters")
+
+
 def _daily_starts(
     history: DataFrame, keys: Sequence[str], valid_from: str, valid_to: str, extend_to: date | None
 ) -> DataFrame:

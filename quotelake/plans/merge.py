@@ -8,12 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotelake.operators.changes import apply_changes, changes
+from quotelake.operators.key_filter import split_by_keys
 from quotelake.operators.latest import latest_per_key
-from quotelake.operators.relational import join_null_safe
+from quotelake.operators.relational import join_null_safe, union_all
 from quotelake.sources.database import Database, Write
 from quotelake.sources.pruning import touched_folders
 from quotelake.sources.scratch import materialize
 from quotelake.sources.tables import Table
+from quotelake.sources.upkeep import fragmented_folders
 
 
 def write_upsert(
@@ -22,29 +24,44 @@ def write_upsert(
     incoming: DataFrame,
     time: str,
     tie_breakers: Sequence[str],
-    complete: Callable[[DataFrame], DataFrame] = lambda winners: winners,
+    complete: Callable[[DataFrame], DataFrame] | None = None,
 ) -> Write:
     """Let ``incoming``, which should be materialized, compete with the stored rows: per key the latest wins.
 
     Only the keys that arrived are compared, and rows that win nothing cause no write. ``complete`` adds to the winners
-    any columns of the table that ``incoming`` lacks.
+    any columns of the table that ``incoming`` lacks, and should leave them grouped by partition.
     """
-    offers = latest_per_key(incoming, table.key, time, tie_breakers)
-    touched = touched_folders(database, table, incoming)
-    if not touched:
-        return database.write(table, complete(offers))
-    strength = F.struct(time, *tie_breakers)
-    stored = database.read(table, touched).select(*table.key, strength.alias("_stored"))
-    contests = join_null_safe(offers, stored, table.key, "left")
-    action = F.when(F.isnull("_stored"), "inserted").when(strength > F.col("_stored"), "updated")
-    winners = contests.withColumn("action", action).where("action is not null").drop("_stored")
-    return write_changes(database, table, materialize(complete(winners)))
+    if touched := touched_folders(database, table, incoming):
+        winners = _winners(incoming, database.read(table, touched), table.key, time, tie_breakers)
+    else:
+        winners = latest_per_key(incoming, table.key, time, tie_breakers).withColumn("action", F.lit("inserted"))
+        if not complete:
+            return database.write(table, winners)
+    winners = materialize(winners, compact=True)
+    if not complete:
+        return write_changes(database, table, winners)
+    lacking = {column: F.lit(None) for column in table.columns if column not in incoming.columns}
+    beaten = winners.where("action = 'updated'").withColumns({**lacking, "action": F.lit("deleted")})
+    return write_changes(database, table, beaten, [complete(winners.drop("action")).select(*table.columns)])
+
 
+def write_changes(database: Database, table: Table, changed: DataFrame, grouped: Sequence[DataFrame] = ()) -> Write:
+    """Insert, update and delete rows as the ``action`` column of ``changed`` says; it should be materialized.
 
-def write_changes(database: Database, table: Table, changed: DataFrame) -> Write:
-    """Insert, update and delete rows as the ``action`` column of ``changed`` says; it should be materialized."""
-    touched = touched_folders(database, table, changed.where("action != 'inserted'"))
-    return database.write(table, apply_changes(database.read(table, touched), changed, table.key)).superseding(touched)
+    ``grouped`` are further rows to insert, which are grouped by partition already. So are the unchanged rows of a
+    rewritten partition: they go from their old files to new ones without a shuffle. The changed ones add files each
+    time, so a partition that has come to consist of many small ones is shuffled whole instead.
+    """
+    replaced = changed.where("action != 'inserted'")
+    touched = touched_folders(database, table, replaced)
+    fragmented = fragmented_folders(database, table, touched)
+    loose = database.read(table, fragmented)
+    if tidy := sorted(set(touched).difference(fragmented)):
+        candidates, unchanged = split_by_keys(database.read(table, tidy), replaced, table.key)
+        loose, grouped = loose.unionByName(candidates), [*grouped, unchanged]
+    inserted = changed.where("action = 'inserted'").select(*table.columns)
+    merged = database.group(table, apply_changes(loose, replaced, table.key).unionByName(inserted))
+    return database.write(table, union_all([merged, *grouped]), grouped=True).superseding(touched)
 
 
 def write_recomputed(database: Database, table: Table, stale: DataFrame, fresh: DataFrame) -> Write:
@@ -62,3 +79,17 @@ def write_missing(database: Database, table: Table, rows: DataFrame) -> Write:
     identity = table.key or table.columns
     held = database.read(table, touched_folders(database, table, rows)).select(*identity)
     return database.write(table, join_null_safe(rows.select(*table.columns), held, identity, "anti").distinct())
+
+
+def _winners(
+    incoming: DataFrame, stored: DataFrame, keys: Sequence[str], time: str, tie_breakers: Sequence[str]
+) -> DataFrame:
+    """The latest incoming row of each key, with an ``action``, unless a stored row is as strong."""
+    # Inside a struct null equals null, and unlike a null-safe join, one on the struct reuses the offers' shuffle.
+    key, strength = F.struct(*keys).alias("_key"), F.struct(time, *tie_breakers)
+    offers = latest_per_key(incoming.select(key, "*"), ["_key"], time, tie_breakers)
+    rivals, _ = split_by_keys(stored, incoming, keys)
+    contests = offers.join(rivals.select(key, strength.alias("_stored")), "_key", "left")
+    action = F.when(F.isnull("_stored"), "inserted").when(strength > F.col("_stored"), "updated")
+    values = [column for column in incoming.columns if column not in keys]
+    return contests.select("_key.*", *values, action.alias("action")).where("action is not null")

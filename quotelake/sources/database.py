@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from quotelake.session import concurrently
 from quotelake.sources import catalog, layout
 from quotelake.sources.files import Folder
+from quotelake.sources.parquet import small_tasks
 from quotelake.sources.scratch import scratch_folder
 from quotelake.sources.tables import Partitioning, Table
 
@@ -109,14 +110,29 @@ class Database:
         laid_out = replace(table, partitions=partitions).with_buckets(self.buckets)
         return self._scan(laid_out, tuple(self.folders(table) if folders is None else folders)).select(*table.columns)
 
-    def write(self, table: Table, rows: DataFrame) -> Write:
-        """Write rows for ``table`` without publishing them."""
-        return self.write_routed([table], rows, F.lit(table.name))[0]
+    def bucket_of(self, table: Table) -> Column:
+        """The hash bucket of a row, in a table that is partitioned by period and bucket."""
+        _, bucket = table.with_buckets(self.buckets).partitions
+        return F.expr(bucket.value)
 
-    def write_routed(self, tables: Sequence[Table], rows: DataFrame, target: Column) -> list[Write]:
+    def group(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Bring the rows of each partition together, to be written along with rows that are ``grouped`` already."""
+        return layout.group_by_partition(table.with_buckets(self.buckets), rows)
+
+    def write(self, table: Table, rows: DataFrame, grouped: bool = False) -> Write:
+        """Write rows for ``table`` without publishing them.
+
+        ``grouped`` saves the shuffle by partition, for rows that come with only a few partitions in each task.
+        """
+        return self.write_routed([table], rows, F.lit(table.name), grouped)[0]
+
+    def write_routed(
+        self, tables: Sequence[Table], rows: DataFrame, target: Column, grouped: bool = False
+    ) -> list[Write]:
         """Write rows for several tables in one pass; ``target`` names the table that each row belongs to."""
         laid_out = [table.with_buckets(self.buckets) for table in tables]
-        return list(map(Write, laid_out, layout.write_folders(self.folder, laid_out, rows, target)))
+        with small_tasks(self.spark):
+            return list(map(Write, laid_out, layout.write_folders(self.folder, laid_out, rows, target, grouped)))
 
     def replacing(self, write: Write) -> Write:
         """``write`` as the whole new content of its table. On its own a write is an append."""

@@ -12,12 +12,15 @@ from pyspark.sql import functions as F
 from quotelake.operators.relational import union_all
 from quotelake.session import report_frame
 from quotelake.sources.files import Folder
+from quotelake.sources.parquet import write_compact
 from quotelake.sources.tables import Table
 
 DATA = "data"
 
 
-def write_folders(root: Folder, tables: Sequence[Table], rows: DataFrame, target: Column) -> list[list[str]]:
+def write_folders(
+    root: Folder, tables: Sequence[Table], rows: DataFrame, target: Column, grouped: bool = False
+) -> list[list[str]]:
     """Write each row for the table that ``target`` names, and return each table's new folders."""
     values = defaultdict(list)
     for table in tables:
@@ -28,12 +31,20 @@ def write_folders(root: Folder, tables: Sequence[Table], rows: DataFrame, target
     routed = rows.select(*columns, *(route.alias(name) for name, route in routes.items()))
     if values:
         # Rebalancing gathers a small partition into one file and splits a large one over many tasks.
-        routed = routed.hint("rebalance", *values)
+        routed = routed if grouped else routed.hint("rebalance", *values)
+        # The writer has to sort by partition anyway, and neighbouring keys have similar values, which compress well.
+        routed = routed.sortWithinPartitions(*routes, *dict.fromkeys(key for table in tables for key in table.key))
     folder = f"{DATA}/write={uuid4().hex}"
-    routed.write.partitionBy(*routes).parquet(root / folder)
+    write_compact(routed, root / folder, *routes)
     return [root.partition_folders(f"{folder}/table={table.name}", len(values)) for table in tables]
 
 
+def group_by_partition(table: Table, rows: DataFrame) -> DataFrame:
+    """``rows``, shuffled as :func:`write_folders` would shuffle them."""
+    routed = rows.selectExpr(*all_columns(table, ()))
+    return routed.hint("rebalance", *(part.name for part in table.partitions)).select(*table.columns)
+
+
 def read_folders(spark: SparkSession, root: Folder, table: Table, folders: Sequence[str]) -> DataFrame:
     """The rows in some folders with the table's partition columns, on which Spark prunes the scan."""
     scans = []

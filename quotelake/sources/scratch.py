@@ -10,6 +10,7 @@ from contextvars import ContextVar
 from pyspark.sql import DataFrame, SparkSession
 
 from quotelake.sources.files import TemporaryFolder
+from quotelake.sources.parquet import write_compact
 
 _cleanup: ContextVar[ExitStack | None] = ContextVar("scratch_cleanup", default=None)
 
@@ -41,13 +42,16 @@ def short_lived_scratch() -> Iterator[None]:
         yield
 
 
-def materialize(frame: DataFrame) -> DataFrame:
+def materialize(frame: DataFrame, compact: bool = False) -> DataFrame:
     """Compute ``frame`` once into scratch space and read it from there.
 
     This cuts the lineage and survives the loss of any executor. Unlike a cache it also gives later plans
-    true sizes, column pruning and filter pushdown.
+    true sizes, column pruning and filter pushdown. ``compact`` spends some time to take less space.
     """
     spark = frame.sparkSession
     folder = f"{scratch_folder(spark)}/rows"
-    frame.write.parquet(folder)
+    if compact:
+        write_compact(frame, folder)
+    else:
+        frame.write.parquet(folder)
     return spark.read.schema(frame.schema).parquet(folder)

@@ -14,6 +14,8 @@ from quotelake.sources.tables import Table
 
 MERGE_FAN_IN = 16
 
+_SPARE_FILES = 4
+_SMALL_FILE_BYTES = 2 << 20
 _SMALL_FOLDER_BYTES = 1 << 20
 _FULL_FOLDER_BYTES = 1 << 32
 
@@ -48,6 +50,16 @@ def merge_similar_folders(database: Database, table: Table) -> None:
         _merge(database, table, similar)
 
 
+def fragmented_folders(database: Database, table: Table, folders: Sequence[str]) -> list[str]:
+    """Of some folders, those of the partitions that have far more files than their size calls for."""
+    files, sizes = Counter(map(table.partition_of, database.read(table, folders).inputFiles())), Counter()
+    for folder in folders:
+        if files[partition := table.partition_of(folder)] > _SPARE_FILES:
+            sizes[partition] += _size_of(database.folder, folder)
+    crowded = {part for part, size in sizes.items() if files[part] > _SPARE_FILES + size // _SMALL_FILE_BYTES}
+    return [folder for folder in folders if table.partition_of(folder) in crowded]
+
+
 def unused_folders(database: Database) -> list[str]:
     """Folders that no table refers to. They can be expired once no job is running on the database."""
     used = {folder for table in database.tables().values() for folder in database.folders(table)}

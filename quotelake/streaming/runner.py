@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from quotelake.sources.database import Database
 from quotelake.sources.files import Folder
 from quotelake.sources.inputs import FILE_STREAM_OPTIONS, SCHEMAS
+from quotelake.sources.parquet import write_compact
 from quotelake.sources.scratch import scratch_folder, short_lived_scratch
 from quotelake.sources.tables import Table
 from quotelake.sources.upkeep import merge_similar_folders
@@ -59,7 +60,7 @@ def replay(
     inbox = Folder(spark, scratch_folder(spark))
     for name, log in logs.items():
         dealt = log.withColumn("arrival", F.monotonically_increasing_id() % arrivals)
-        dealt.write.partitionBy("arrival").parquet(inbox / f"waiting/{name}")
+        write_compact(dealt, inbox / f"waiting/{name}", "arrival")
         inbox.make(f"{name}.parquet")
     for arrival in range(arrivals):
         for name in logs:

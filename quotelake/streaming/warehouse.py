@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from quotelake.ingest.bronze import APPENDED_PATHS, BRONZE_TABLES, FILE_QUARANTINE, append_unseen_files, write_files
 from quotelake.models import tables
 from quotelake.models.fact import with_company
-from quotelake.models.prices import BAR_VALUES, staged_prices_and_rejects
+from quotelake.models.prices import BAR_VALUES, type_bars
 from quotelake.models.screening import accepted
 from quotelake.models.tables import FCT_DAILY_PRICES, STG_DAILY_PRICES, STG_DAILY_PRICES_QUARANTINE
 from quotelake.plans.incremental import merge_company_history, upsert_profiles, write_rejects
@@ -77,9 +77,9 @@ def maintain_fact(
     """Upsert the bars of a stream of price pulls into ``fct_daily_prices_live``, against a fixed ``dimension``."""
 
     def upsert(batch: DataFrame, _: int) -> None:
-        screened = materialize(staged_prices_and_rejects(batch))
+        screened = materialize(type_bars(batch), compact=True)
         bars = accepted(screened).select(*STG_DAILY_PRICES.columns)
-        attach = partial(with_company, dimension=dimension)
+        attach = partial(with_company, dimension=dimension, bucket=database.bucket_of(STREAMED_FACT))
         database.publish_all(
             lambda: write_upsert(database, STREAMED_FACT, bars, "ingested_at_ts", BAR_VALUES, attach),
             lambda: write_rejects(database, screened, STG_DAILY_PRICES_QUARANTINE),

@@ -1,10 +1,15 @@
 from __future__ import annotations
 
 import os
+import re
+from contextlib import redirect_stdout
+from io import StringIO
 from itertools import count
 from pathlib import Path
+from threading import Lock
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from quotelake.session import build_session
 from quotelake.sources.database import Database
@@ -66,6 +71,23 @@ def folders_read(monkeypatch) -> set[str]:
     return seen
 
 
+@pytest.fixture
+def rows_shuffled(monkeypatch) -> list[float]:
+    """Gathers the number of rows in each shuffle that leads up to a Parquet write."""
+    write, lock, counts = DataFrameWriter.parquet, Lock(), []
+
+    def noting(writer, path):
+        rows = writer._df.select("*")
+        rows.toArrow()
+        with lock, redirect_stdout(StringIO()) as plan:
+            rows.explain("formatted")
+        counts.extend(map(float, re.findall(r"ShuffleQueryStage.*rowCount=([\d.E+]+)", plan.getvalue())))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting)
+    return counts
+
+
 @pytest.fixture
 def interrupt(monkeypatch):
     """Run a job that stops, as if killed, when it is about to publish for the n-th time; tell whether it did."""

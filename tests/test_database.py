@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quotelake.sources.database import Database
+from quotelake.sources.parquet import TASK_LIMITS, small_tasks
 from quotelake.sources.pruning import touched_folders
 from quotelake.sources.scratch import materialize, shared_folder
 from quotelake.sources.tables import Partitioning, Table
@@ -43,6 +44,17 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, database):
     assert ids(database.read(NOTES)) == [1]
 
 
+def test_task_limits_are_only_lowered_and_only_for_a_while(spark):
+    session = spark.newSession()
+    for name, limit in zip(TASK_LIMITS, ("1GB", "4096")):
+        session.conf.set(name, limit)
+    with small_tasks(session):
+        with pytest.raises(InterruptedError), small_tasks(session):
+            raise InterruptedError
+        assert list(map(session.conf.get, TASK_LIMITS)) == ["16m", "4096"]
+    assert list(map(session.conf.get, TASK_LIMITS)) == ["1GB", "4096"]
+
+
 def test_readers_keep_their_snapshot_and_other_handles_see_the_new_one(spark, database):
     other = Database(spark, database.folder.location)
     before = database.save(EVENTS, events(spark, (1, JANUARY)))

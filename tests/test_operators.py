@@ -16,6 +16,7 @@ from quotelake.operators.components import connected_components
 from quotelake.operators.history import history_from_snapshots, number_versions
 from quotelake.operators.hot_keys import hot_keys
 from quotelake.operators.intervals import with_island_start
+from quotelake.operators.key_filter import MAX_FILTER_BYTES, split_by_keys
 from quotelake.operators.latest import latest_per_key
 from quotelake.operators.ordered import with_previous, with_running_total
 from quotelake.operators.point_in_time import EPOCH, point_in_time_join
@@ -141,6 +142,30 @@ def test_point_in_time_join_matches_brute_force(spark, extend_to, rows_per_task)
     assert rows_of(joined) == Counter((*fact, *lookup(*fact)) for fact in facts)
 
 
+@pytest.mark.parametrize("extend_to", [EPOCH, date(2024, 4, 1), None])
+def test_a_lookup_by_quarter_and_bucket_gives_the_same_rows(spark, extend_to):
+    edges = [datetime(2024, 2, 1), datetime(2024, 3, 31, 9), datetime(2024, 4, 1, 8), datetime(2024, 4, 1, 9)]
+    spans = [("busy", *span) for span in zip(edges, [*edges[1:], None])] + [(None, edges[0], None)]
+    spans += [("gappy", datetime(1960, 1, 1), datetime(2024, 4, 2)), ("gappy", datetime(2024, 10, 1), None)]
+    history = frame(spark, "key string, valid_from timestamp_ntz, valid_to timestamp_ntz", spans)
+    days = [None, date(1969, 12, 31), *(date(2023, 12, 30) + timedelta(days=n) for n in range(400))]
+    facts = frame(spark, "key string, day date", [(key, day) for key in ("busy", "gappy", "new", None) for day in days])
+    whole, cut = (
+        point_in_time_join(facts, history, ["key"], "day", extend_to=extend_to, one_fact_per_day=True, bucket=bucket)
+        for bucket in (None, F.xxhash64("key") % 2)
+    )
+    assert rows_of(cut) == rows_of(whole)
+
+
+@pytest.mark.parametrize(("max_bytes", "most_candidates"), [(MAX_FILTER_BYTES, 2_000), (512, 5_000)])
+def test_a_key_filter_loses_no_row_and_sets_no_match_aside(spark, max_bytes, most_candidates):
+    rows = spark.range(20_000).selectExpr("nullif(id, 0) as number", "if(id % 3 = 0, null, 'x') as text", "id")
+    batch = rows.where("id % 20 = 0").selectExpr("text", "int(number) as number")
+    candidates, others = split_by_keys(rows, batch, ["text", "number"], max_bytes)
+    assert rows_of(candidates) + rows_of(others) == rows_of(rows)
+    assert others.where("id % 20 = 0").isEmpty() and candidates.count() < most_candidates
+
+
 def test_changes_turn_one_state_into_the_other(spark):
     schema = "value string, key string"
     before = frame(spark, schema, [("1", "same"), (None, "null"), ("1", "gone"), ("1", None)])
