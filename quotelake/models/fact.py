@@ -36,9 +36,11 @@ def with_company(
     return point_in_time_join(bars, history, ["symbol"], "price_date", *validity, one_fact_per_day=True, bucket=bucket)
 
 
-def fact_rows(prices: DataFrame, dimension: DataFrame, attributes: Sequence[str] = FACT_ATTRIBUTES) -> DataFrame:
+def fact_rows(
+    prices: DataFrame, dimension: DataFrame, attributes: Sequence[str] = FACT_ATTRIBUTES, bucket: Column | None = None
+) -> DataFrame:
     """The model ``fct_daily_prices`` from the two models that it depends on."""
-    return with_company(prices.drop("ingested_at_ts"), dimension, attributes)
+    return with_company(prices.drop("ingested_at_ts"), dimension, attributes, bucket)
 
 
 def daily_fact(

@@ -4,22 +4,28 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotelake.operators.relational import join_null_safe
+from quotelake.operators.relational import join_null_safe, shuffle_narrow
 
 
-def compare(before: DataFrame, after: DataFrame, keys: Sequence[str]) -> DataFrame:
+def compare(before: DataFrame, after: DataFrame, keys: Sequence[str], series: Sequence[str] = ()) -> DataFrame:
     """One row per key of either state, with an ``action``: inserted, deleted, updated or unchanged.
 
     Deleted rows show their old values and all others their new ones; the struct ``previous`` always holds the old.
     Null equals null, in keys too.
+
+    Where keys are unique, ``series`` may name some of them that a bounded number of rows share, such as the symbol of
+    daily bars. Those rows are then shuffled together, and take less space because they are alike.
     """
     values = F.struct(*(column for column in after.columns if column not in keys))
-    paired = join_null_safe(
-        before.select(*keys, values.alias("previous")), after.select(*keys, values.alias("_now")), keys, "full"
-    )
+    if series:
+        paired = _paired_by_series(before, after, keys, values, series)
+    else:
+        paired = join_null_safe(
+            before.select(*keys, values.alias("previous")), after.select(*keys, values.alias("_now")), keys, "full"
+        )
     action = F.expr("""
         case when previous is null then 'inserted' when _now is null then 'deleted'
              when previous = _now then 'unchanged' else 'updated' end""")
@@ -27,12 +33,23 @@ def compare(before: DataFrame, after: DataFrame, keys: Sequence[str]) -> DataFra
     return shown.select(*(name if name in keys else f"_shown.`{name}`" for name in after.columns), "action", "previous")
 
 
-def changes(before: DataFrame, after: DataFrame, keys: Sequence[str]) -> DataFrame:
+def changes(before: DataFrame, after: DataFrame, keys: Sequence[str], series: Sequence[str] = ()) -> DataFrame:
     """The inserted, deleted and updated rows that turn ``before`` into ``after``."""
-    return compare(before, after, keys).where("action != 'unchanged'").drop("previous")
+    return compare(before, after, keys, series).where("action != 'unchanged'").drop("previous")
 
 
 def apply_changes(rows: DataFrame, changed: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``rows`` with the output of :func:`changes` applied."""
     untouched = join_null_safe(rows, changed.select(*keys), keys, "anti")
     return untouched.unionByName(changed.where("action != 'deleted'").select(*rows.columns))
+
+
+def _paired_by_series(
+    before: DataFrame, after: DataFrame, keys: Sequence[str], values: Column, series: Sequence[str]
+) -> DataFrame:
+    """The full join on unique keys as a grouping, which unlike a join is content with a shuffle by some of them."""
+    old = before.select(*after.columns, F.lit(True).alias("_is_old"))
+    both = old.unionByName(after.withColumn("_is_old", F.lit(False)))
+    sides = {"previous": F.when(F.col("_is_old"), values), "_now": F.when(~F.col("_is_old"), values)}
+    shuffled = shuffle_narrow(both, lambda narrow: narrow.repartition(*series))
+    return shuffled.groupBy(*keys).agg(*(F.first(side, ignorenulls=True).alias(name) for name, side in sides.items()))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from quotelake.operators.hot_keys import ROWS_PER_TASK, hot_keys
 from quotelake.operators.latest import first_per_key
+from quotelake.operators.relational import shuffle_narrow
 
 EPOCH = date(1970, 1, 1)
 
@@ -59,7 +60,8 @@ def point_in_time_join(
 
     timeline = rows.unionByName(versions, allowMissingColumns=True).withColumn("_is_fact", F.isnull("_version"))
     if bucket is not None:
-        timeline = timeline.withColumn("_bucket", bucket).repartitionByRange(*timeline_keys)
+        timeline = timeline.withColumn("_bucket", bucket)
+        timeline = shuffle_narrow(timeline, lambda narrow: narrow.repartitionByRange(*timeline_keys))
     so_far = Window.partitionBy(*timeline_keys).orderBy(fact_date, "_is_fact").rowsBetween(Window.unboundedPreceding, 0)
     return (
         timeline.withColumn("_version", F.last("_version", ignorenulls=True).over(so_far))

@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
+
+# The most digits that Spark keeps in a long, with the places that amounts of money usually have.
+_NARROW_DECIMAL = DecimalType(18, 4)
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -33,6 +38,23 @@ def with_group_totals(frame: DataFrame, keys: Sequence[str], *aggregates: Column
     return join_null_safe(frame, frame.groupBy(*keys).agg(*aggregates), keys)
 
 
+def shuffle_narrow(frame: DataFrame, shuffle: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply ``shuffle`` while wide decimals take a third of their space. No value changes.
+
+    A row with a value that needs more digits or places takes its exact values along.
+    """
+    decimals = {field.name: field.dataType for field in frame.schema if isinstance(field.dataType, DecimalType)}
+    wide = {name: kind for name, kind in decimals.items() if kind.precision > _NARROW_DECIMAL.precision}
+    if not wide:
+        return shuffle(frame)
+    narrow = {name: F.col(f"`{name}`").try_cast(_NARROW_DECIMAL) for name in wide}
+    fits = reduce(and_, (narrow[name].try_cast(kind).eqNullSafe(F.col(f"`{name}`")) for name, kind in wide.items()))
+    shuffled = shuffle(frame.withColumns({**narrow, "_exact": F.when(~fits, F.struct(*map("`{}`".format, wide)))}))
+    restored = {name: F.col(f"`{name}`").try_cast(kind) for name, kind in wide.items()}
+    exact = {name: F.coalesce(F.col("_exact")[name], value) for name, value in restored.items()}
+    return shuffled.withColumns(exact).drop("_exact")
+
+
 def computed_once(columns: Mapping[str, Column]) -> Column:
     """Columns for a ``select`` that later filters will not compute again.
 

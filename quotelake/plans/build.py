@@ -79,7 +79,8 @@ def write_prices(target: Database, bronze_prices: DataFrame) -> list[Write]:
 
 def write_fact(target: Database) -> list[Write]:
     """``fct_daily_prices`` from the stored models that it depends on."""
-    return [target.write(FCT_DAILY_PRICES, fact_rows(*map(target.read, _FACT_PARENTS)))]
+    rows = fact_rows(*map(target.read, _FACT_PARENTS), bucket=target.bucket_of(FCT_DAILY_PRICES))
+    return [target.write(FCT_DAILY_PRICES, rows, grouped=True)]
 
 
 def build_warehouse(

@@ -20,6 +20,7 @@ from quotelake.models.prices import BAR_VALUES, type_bars
 from quotelake.models.screening import accepted, rejected
 from quotelake.models.tables import COMPANY_PULLS, DIM_COMPANY, FCT_DAILY_PRICES, STG_DAILY_PRICES, STG_OVERVIEW
 from quotelake.operators.changes import changes
+from quotelake.operators.key_filter import split_by_keys
 from quotelake.operators.point_in_time import EPOCH
 from quotelake.operators.relational import join_null_safe, union_all
 from quotelake.plans.build import FACT_BEHIND, is_fact_current, is_lenient
@@ -42,7 +43,7 @@ class NeedsFullBuildError(RuntimeError):
 
 def admit_files(database: Database, files: DataFrame, folders: tuple[str, ...] = BRONZE_NAMES) -> Bronze:
     """The new pulls in some folders of the raw files. Malformed and incomplete files are quarantined."""
-    opened = materialize(loadable_files(files, folders))
+    opened = materialize(loadable_files(files, folders), compact=True)
     database.publish(write_missing(database, FILE_QUARANTINE, opened.where("status != 'ok'")))
     return bronze_rows(opened)
 
@@ -90,7 +91,8 @@ def refresh_fact(database: Database, new_pulls: Bronze) -> DataFrame:
     fresh = fact_rows(prices, dimension.join(affected, F.col("ticker") == F.col("symbol"), "semi"))
 
     refresh = database.mark(_REFRESHES) + 1
-    feed = database.write(FACT_FEED, changes(stale, fresh, FCT_DAILY_PRICES.key).withColumn("refresh", F.lit(refresh)))
+    differences = changes(stale, fresh, FCT_DAILY_PRICES.key, series=["symbol"])
+    feed = database.write(FACT_FEED, differences.withColumn("refresh", F.lit(refresh)))
     changed = database.read(FACT_FEED, feed.folders).drop("refresh")
     database.publish(*pending, feed, write_changes(database, FCT_DAILY_PRICES, changed), marks={_REFRESHES: refresh})
     return changed
@@ -103,7 +105,7 @@ def write_rejects(database: Database, screened: DataFrame, quarantine: Table) ->
 
 def _write_prices(database: Database, new_prices: DataFrame) -> tuple[list[Write], DataFrame]:
     """The writes of the staged prices and their quarantine, and each ``symbol`` with its earliest new date."""
-    bars = materialize(type_bars(new_prices, is_lenient(database)))
+    bars = materialize(type_bars(new_prices, is_lenient(database)), compact=True)
     writes = concurrently(
         database.spark,
         lambda: write_upsert(database, STG_DAILY_PRICES, accepted(bars), "ingested_at_ts", BAR_VALUES),
@@ -147,7 +149,8 @@ def _publish_without_fact(database: Database, writes: list[Write]) -> None:
 def _rows_since(database: Database, table: Table, starts: DataFrame, pending: Sequence[Write] = ()) -> DataFrame:
     """The rows of the keys in the first column of ``starts``, each from its own time ``since`` on."""
     period, bucket = table.partitions
-    rows = join_null_safe(read_since(database, table, starts, pending), starts, [bucket.source])
+    candidates, _ = split_by_keys(read_since(database, table, starts, pending), starts, [bucket.source])
+    rows = join_null_safe(candidates, starts, [bucket.source])
     return rows.where(f"{period.source} >= since").drop("since")
 
 

@@ -9,7 +9,7 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotelake.operators.relational import union_all
+from quotelake.operators.relational import shuffle_narrow, union_all
 from quotelake.session import report_frame
 from quotelake.sources.files import Folder
 from quotelake.sources.parquet import write_compact
@@ -30,8 +30,7 @@ def write_folders(
     columns = dict.fromkeys(column for table in tables for column in table.columns)
     routed = rows.select(*columns, *(route.alias(name) for name, route in routes.items()))
     if values:
-        # Rebalancing gathers a small partition into one file and splits a large one over many tasks.
-        routed = routed if grouped else routed.hint("rebalance", *values)
+        routed = routed if grouped else _rebalance(routed, *values)
         # The writer has to sort by partition anyway, and neighbouring keys have similar values, which compress well.
         routed = routed.sortWithinPartitions(*routes, *dict.fromkeys(key for table in tables for key in table.key))
     folder = f"{DATA}/write={uuid4().hex}"
@@ -42,7 +41,7 @@ def write_folders(
 def group_by_partition(table: Table, rows: DataFrame) -> DataFrame:
     """``rows``, shuffled as :func:`write_folders` would shuffle them."""
     routed = rows.selectExpr(*all_columns(table, ()))
-    return routed.hint("rebalance", *(part.name for part in table.partitions)).select(*table.columns)
+    return _rebalance(routed, *(part.name for part in table.partitions)).select(*table.columns)
 
 
 def read_folders(spark: SparkSession, root: Folder, table: Table, folders: Sequence[str]) -> DataFrame:
@@ -69,3 +68,8 @@ def all_columns(table: Table, levels: Sequence[str]) -> list[str]:
     """SQL for a table's own columns and its partition columns; those that no folder level gives are computed."""
     partitions = (part.name if part.name in levels else f"{part.value} as {part.name}" for part in table.partitions)
     return [*(f"`{column}`" for column in table.columns), *partitions]
+
+
+def _rebalance(rows: DataFrame, *partition_columns: str) -> DataFrame:
+    """Gather a small partition into one task, and split a large one over many."""
+    return shuffle_narrow(rows, lambda narrow: narrow.hint("rebalance", *partition_columns))

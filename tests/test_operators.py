@@ -21,6 +21,7 @@ from quotelake.operators.latest import latest_per_key
 from quotelake.operators.ordered import with_previous, with_running_total
 from quotelake.operators.point_in_time import EPOCH, point_in_time_join
 from quotelake.operators.profile import profile_columns
+from quotelake.operators.relational import shuffle_narrow
 from tests.builders import frame
 from tests.comparing import rows_of
 
@@ -175,6 +176,24 @@ def test_changes_turn_one_state_into_the_other(spark):
     assert rows_of(apply_changes(before, changes(before, after, ["key"]), ["key"])) == rows_of(after)
 
 
+def test_comparing_by_series_gives_the_same_rows(uncoalesced_spark):
+    random, schema = Random(3), "name string, price decimal(38,9), day int"
+    keys = [(name, day) for name in ("a", "b", "", None) for day in (None, *range(40))]
+    prices = [None, Decimal(1), Decimal("1.000000001")]
+    states = ([(name, random.choice(prices), day) for name, day in random.sample(keys, 120)] for _ in range(2))
+    before, after = (frame(uncoalesced_spark, schema, rows) for rows in states)
+    plain, by_series = (compare(before, after, ["name", "day"], series) for series in ([], ["name"]))
+    assert by_series.dtypes == plain.dtypes and rows_of(by_series) == rows_of(plain)
+
+
+def test_a_narrow_shuffle_changes_no_value(spark):
+    texts = ["0", "-12.3456", "0.00005", "-0.000000001", "99999999999999.99995", "1e14", "9" * 29 + "." + "9" * 9]
+    amounts = [None, *map(Decimal, texts)]
+    rows = frame(spark, "a decimal(38,9), n int, b decimal(38,9)", [(a, 1, b) for a in amounts for b in amounts])
+    shuffled = shuffle_narrow(rows, lambda narrow: narrow.repartition(3))
+    assert shuffled.dtypes == rows.dtypes and Counter(shuffled.collect()) == Counter(rows.collect())
+
+
 def test_islands_bridge_gaps_up_to_the_limit(spark):
     spans = [(0, 10), (1, 2), (11, 11), (12.5, 13), (12.5, 12.5), (14, 15)]
     intervals = frame(spark, "key int, a timestamp_ntz, b timestamp_ntz", [(1, at(a), at(b)) for a, b in spans])

@@ -7,9 +7,11 @@ from datetime import date, datetime, timedelta
 import pyarrow.parquet as pq
 import pytest
 
-from quotelake.models.companies import company_dimension
+from quotelake.models.companies import company_dimension, type_pulls
 from quotelake.models.fact import daily_fact
-from quotelake.models.tables import FCT_DAILY_PRICES
+from quotelake.models.prices import staged_prices
+from quotelake.models.tables import FCT_DAILY_PRICES, STG_DAILY_PRICES
+from quotelake.plans import build, incremental
 from quotelake.plans.merge import write_upsert
 from quotelake.sources.database import Database
 from quotelake.sources.inputs import BRONZE_SCHEMA
@@ -49,6 +51,20 @@ def test_a_stream_does_not_shuffle_the_bars_that_a_batch_leaves_alone(spark, one
     assert rows_of(one_bucket.read(STREAMED_FACT), *FCT_DAILY_PRICES.columns) == rows_of(rebuilt)
 
 
+def test_the_fact_is_shuffled_once_to_be_stored_and_not_again_to_be_refreshed(spark, one_bucket, rows_shuffled):
+    old, new = bronze(spark, PROFILES, PRICES), bronze(spark, prices=NEW_PRICES[2:])
+    one_bucket.save(STG_DAILY_PRICES, staged_prices(old.time_series_daily))
+    one_bucket.publish(*build.write_dimension(one_bucket, materialize(type_pulls(old.overview))))
+    rows_shuffled.clear()
+    one_bucket.publish(*build.write_fact(one_bucket))
+    assert BARS <= sum(rows_shuffled) < 1.2 * BARS
+    rows_shuffled.clear()
+    changed = incremental.refresh_fact(one_bucket, new)
+    assert 0 < sum(rows_shuffled) < BARS / 10
+    assert rows_of(changed, "symbol", "price_date", "action") == {(None, DAYS[-1], "updated"): 1}
+    assert rows_of(one_bucket.read(FCT_DAILY_PRICES)) == rows_of(daily_fact(old.union(new)))
+
+
 def test_files_do_not_pile_up_in_a_partition_that_is_updated_again_and_again(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.files.minPartitionNum", "100")
