@@ -74,7 +74,7 @@ def stg_daily_prices_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     incremental.upsert_prices(database, new_pulls.time_series_daily)
     same_values = " and ".join(f"{column} <=> previous.{column}" for column in BAR_VALUES)
     action = F.expr(f"if(action = 'updated', if({same_values}, 'refreshed', 'restated'), action)")
-    compared = compare(before, database.read(STG_DAILY_PRICES), STG_DAILY_PRICES.key)
+    compared = compare(before, database.read(STG_DAILY_PRICES), STG_DAILY_PRICES.key, series=["symbol"])
     return compared.withColumn("action", action).drop("previous")
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+from collections import Counter
 from datetime import date, datetime, timedelta
 
 import pyarrow.parquet as pq
@@ -11,7 +13,7 @@ from quotelake.models.companies import company_dimension, type_pulls
 from quotelake.models.fact import daily_fact
 from quotelake.models.prices import staged_prices
 from quotelake.models.tables import FCT_DAILY_PRICES, STG_DAILY_PRICES
-from quotelake.plans import build, incremental
+from quotelake.plans import build, incremental, queries
 from quotelake.plans.merge import write_upsert
 from quotelake.sources.database import Database
 from quotelake.sources.inputs import BRONZE_SCHEMA
@@ -19,7 +21,18 @@ from quotelake.sources.scratch import materialize
 from quotelake.sources.tables import Partitioning, Table
 from quotelake.streaming.runner import read_stream
 from quotelake.streaming.warehouse import STREAMED_FACT, maintain_fact
-from tests.builders import arrow_table, bar, bronze, frame, overview_row, price_row, series, stamp
+from tests.builders import (
+    arrow_table,
+    bar,
+    bronze,
+    frame,
+    overview_row,
+    price_row,
+    raw_file,
+    series,
+    stamp,
+    write_tables,
+)
 from tests.comparing import rows_of
 
 SYMBOLS = [None, *(f"S{n}" for n in range(19))]
@@ -65,6 +78,17 @@ def test_the_fact_is_shuffled_once_to_be_stored_and_not_again_to_be_refreshed(sp
     assert rows_of(one_bucket.read(FCT_DAILY_PRICES)) == rows_of(daily_fact(old.union(new)))
 
 
+def test_an_upsert_is_reported_with_one_narrow_shuffle_by_symbol(spark, tmp_path, rows_shuffled, capsys):
+    inputs = write_tables(tmp_path, bronze_time_series_daily=PRICES, raw_files=list(map(raw_file, NEW_PRICES)))
+    report = queries.stg_daily_prices_upsert(spark, inputs)
+    assert sum(rows_shuffled) < 2.1 * BARS
+    actions = Counter(row.action for row in report.collect())
+    assert actions == {"inserted": 1, "restated": 2, "refreshed": 1, "unchanged": BARS - 3}
+    report.explain()
+    plan = capsys.readouterr().out.split("== Initial Plan ==")[0]
+    assert plan.count("Exchange") == 1 and re.search(r"Exchange hashpartitioning\(symbol#\d+, \d+\)", plan)
+
+
 def test_files_do_not_pile_up_in_a_partition_that_is_updated_again_and_again(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.files.minPartitionNum", "100")
